@@ -1,0 +1,53 @@
+"""Running a stream into a warehouse, so that a restart neither loses nor doubles a batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tallyard.sources.scratch import materialize, scratch_scope
+from tallyard.sources.warehouse import Warehouse
+
+
+@dataclass(frozen=True)
+class StreamRunner:
+    """Runs streams whose progress and state are kept beside their output tables.
+
+    Attributes:
+        poll_every: an interval such as ``1 minute`` to run until stopped. Without it a stream works off what has
+            arrived and returns, and the next run goes on from there.
+    """
+
+    warehouse: Warehouse
+    poll_every: str | None = None
+
+    def run(
+        self, name: str, stream: DataFrame, store: Callable[[DataFrame, int], None], output_mode: str = "append"
+    ) -> None:
+        """Hand each batch and its number to ``store``.
+
+        After a failure Spark replays the unfinished batch under the same number, so ``store`` must write its
+        output as the version with that number.
+        """
+        spark = self.warehouse.spark
+
+        def handle(batch: DataFrame, number: int) -> None:
+            # Storing the batch first runs the stream's stateful steps exactly once. Reading it back in the caller's
+            # session restores adaptive execution, which a stateful stream turns off and hot keys need.
+            with scratch_scope(spark):
+                store(materialize(batch, spark), number)
+
+        trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{name}")
+            .trigger(**trigger)
+            .foreachBatch(handle)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
