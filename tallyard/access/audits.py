@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.principals import DIRECT, PUBLIC, VIA_PUBLIC, VIA_ROLE, memberships, source_flags, users
-from tallyard.access.rights import HOLDING, RIGHT, WHOLE_OBJECT, covering_columns, is_grant, right_events, standings
+from tallyard.access.rights import HOLDING, RIGHT, WHOLE_OBJECT, is_grant, right_events, standings
 from tallyard.functions.logic import equals, present
-from tallyard.operators.joins import anti_join, fan_out_join, semi_join, shared_items, skew_join, union_all
+from tallyard.operators.joins import (
+    anti_join,
+    by_shorter_side,
+    fan_out_join,
+    semi_join,
+    shared_items,
+    skew_join,
+    union_all,
+)
 from tallyard.operators.ordering import OrderedGroups
 from tallyard.sources.scratch import materialize
 
@@ -18,10 +26,12 @@ def revokes_without_effect(log: DataFrame, role_members: DataFrame) -> DataFrame
     standing = materialize(standings(log).select(*HOLDING, "held"))
     held = standing.where("held").drop("held")
     revoked = standing.where(~F.col("held")).drop("held").withColumnRenamed("grantee", "user_name")
-    revoked = skew_join(revoked, users(log, role_members), "user_name", "semi").withColumn("granted_on", covering_columns())
+    revoked = skew_join(revoked, users(log, role_members), "user_name", "semi")
+    covering_columns = F.array_distinct(F.array("column_name", F.lit(WHOLE_OBJECT)))
+    revoked = materialize(revoked.withColumn("granted_on", F.explode(covering_columns)))
 
     substitute = ["object_name", "privilege", "granted_on"]
-    sought = materialize(revoked.select("user_name", *substitute).distinct())
+    sought = revoked.select("user_name", *substitute).distinct()
     user_roles = memberships(role_members).withColumnRenamed("member", "user_name")
     sources = {
         DIRECT: skew_join(sought, held.toDF("user_name", *substitute), sought.columns, "semi"),
@@ -35,8 +45,33 @@ def revokes_without_effect(log: DataFrame, role_members: DataFrame) -> DataFrame
 def changes_without_right(changes: DataFrame, log: DataFrame, role_members: DataFrame, table: str) -> DataFrame:
     """The changes (``seq``, ``issued_by``, ``issued_at``, ``op``) whose issuer lacked that privilege on the table.
 
-    This is an as-of join. Each change is placed in the timeline of every grantee that could have allowed it, and
-    picks up the highest-numbered statement issued by then. No change is ever paired with a whole timeline.
+    This is an as-of join. A timeline steps up when a grantee gets the privilege and down when it loses it, and a
+    change is allowed where the running sum is positive. For each issuer and grantee behind them, either the
+    changes go into the grantee's timeline or the steps into a personal one of the issuer, whichever are fewer.
+    """
+    changes, steps = materialize(changes), materialize(_privilege_steps(log, table))
+    attributed = changes.where(present("issued_by", "issued_at"))
+    own_and_public = F.explode(F.array("issued_by", F.lit(PUBLIC))).alias("grantee")
+    behind = attributed.select("issued_by").distinct().select("*", own_and_public).union(memberships(role_members))
+    few_changes, few_steps = by_shorter_side(behind, attributed, steps, "issued_by", "grantee")
+
+    shared = union_all([steps, fan_out_join(attributed, few_changes, "issued_by")])
+    personal = union_all([attributed, fan_out_join(steps, few_steps, "grantee")])
+    entries = union_all(
+        rows.select(F.concat(F.lit(f"{owner} "), owner).alias("timeline"), "op", "issued_at", "seq", "step")
+        for owner, rows in {"grantee": shared, "issued_by": personal}.items()
+    )
+    # A step has no seq, so it sorts before the changes of the same instant.
+    timelines = OrderedGroups.of(materialize(entries), ["timeline", "op"], ["issued_at", "seq"])
+    allowed = timelines.running_sum("holders", F.col("step")).frame().where(F.col("holders") > 0)
+    reason = F.when(present("issued_by", "issued_at"), "no_right").otherwise("unattributed")
+    return anti_join(changes, allowed, "seq").select("seq", "issued_by", "op", reason.alias("reason"))
+
+
+def _privilege_steps(log: DataFrame, table: str) -> DataFrame:
+    """The instants at which a grantee gets (``step`` 1) or loses (-1) a privilege on the whole table.
+
+    At any instant, the highest-numbered statement issued by then decides.
     """
     statements = materialize(
         right_events(log)
@@ -44,15 +79,6 @@ def changes_without_right(changes: DataFrame, log: DataFrame, role_members: Data
         .groupBy("grantee", F.col("privilege").alias("op"), "issued_at")
         .agg(F.max(F.struct("seq", is_grant().alias("granted"))).alias("statement"))
     )
-    changes = materialize(changes)
-    attributed = changes.where(present("issued_by", "issued_at"))
-    roles = semi_join(memberships(role_members).toDF("issued_by", "grantee"), statements, "grantee")
-    claims = [
-        attributed.withColumn("grantee", F.explode(F.array("issued_by", F.lit(PUBLIC)))),
-        fan_out_join(attributed, roles, "issued_by"),
-    ]
-    # Statements have no seq column of their own here, so they sort before the changes of the same instant.
-    timelines = OrderedGroups.of(union_all([statements, *claims]), ["grantee", "op"], ["issued_at", "seq"])
-    allowed = timelines.running_max("in_force", F.col("statement")).frame().where("in_force.granted")
-    reason = F.when(present("issued_by", "issued_at"), "no_right").otherwise("unattributed")
-    return anti_join(changes, allowed, "seq").select("seq", "issued_by", "op", reason.alias("reason"))
+    timelines = OrderedGroups.of(statements, ["grantee", "op"], "issued_at").running_max("deciding", F.col("statement"))
+    turns = timelines.changes(F.col("deciding.granted"), initial=F.lit(False)).frame()
+    return turns.select("grantee", "op", "issued_at", F.when(F.col("deciding.granted"), 1).otherwise(-1).alias("step"))

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.rights import RIGHT
-from tallyard.functions.logic import present
+from tallyard.functions.logic import equals, present
 from tallyard.operators.joins import skew_join, union_all
-from tallyard.operators.keys import first_per_key
+from tallyard.operators.keys import first_per_key, top_per_key
 from tallyard.sources.scratch import materialize
 
 _GROUP = ("peer_kind", "peer_group")
+_SPECIFIC_ROLES = 3
 
 
 def peer_groups(users: DataFrame, memberships: DataFrame, employees: DataFrame) -> DataFrame:
-    """The groups that each user is in: each of their direct roles, their department, their job, and everyone.
+    """The few groups that each user is compared within, as ``peer_kind`` and ``peer_group``.
 
-    Of employees who share a name, the one with the lowest number stands for the user.
+    They are the users with exactly the same roles, those who share one of the user's most specific (smallest)
+    roles, the department, the job, and everyone. Of employees who share a name, the lowest number stands for the user.
     """
-    staff = first_per_key(employees, "name", "eno")
+    users = materialize(users)
+    roles = materialize(skew_join(memberships.toDF("user_name", "role_name"), users, "user_name", "semi"))
+    shared_roles = skew_join(roles, roles.groupBy("role_name").count().where(F.col("count") > 1), "role_name")
+    staff = skew_join(first_per_key(employees, "name", "eno"), users.toDF("name"), "name", "semi")
     kinds = {
-        "role": memberships.select("member", "role_name"),
+        "role_set": roles.groupBy("user_name").agg(F.hex(F.bit_xor(F.xxhash64("role_name")))),
+        "role": top_per_key(shared_roles, "user_name", _SPECIFIC_ROLES, "count", "role_name").select(*roles.columns),
         "department": staff.select("name", F.col("dno").cast("string")),
         "job": staff.select("name", "job"),
         "everyone": users.select("user_name", F.lit("everyone")),
@@ -29,7 +35,7 @@ def peer_groups(users: DataFrame, memberships: DataFrame, employees: DataFrame)
     groups = union_all(
         rows.toDF("user_name", "peer_group").withColumn("peer_kind", F.lit(kind)) for kind, rows in kinds.items()
     )
-    return skew_join(groups.where(present("peer_group")), users, "user_name", "semi")
+    return groups.where(present("peer_group"))
 
 
 def score_rights(grants: DataFrame, groups: DataFrame) -> DataFrame:
@@ -42,12 +48,13 @@ def score_rights(grants: DataFrame, groups: DataFrame) -> DataFrame:
     """
     groups = materialize(groups)
     sizes = groups.groupBy(*_GROUP).agg((F.count("*") - 1).alias("peers"))
-    in_groups = materialize(skew_join(grants.select("user_name", *RIGHT), skew_join(groups, sizes, _GROUP), "user_name"))
+    in_groups = skew_join(materialize(grants.select("user_name", *RIGHT)), groups, "user_name")
     holders = in_groups.groupBy(*_GROUP, *RIGHT).agg((F.count("*") - 1).alias("peer_holders"))
+    telling = holders.where((F.col("peer_holders") > 0) | equals(peer_kind="everyone"))
+    compared = skew_join(in_groups, materialize(skew_join(telling, sizes, _GROUP)), [*_GROUP, *RIGHT])
 
     # Counting the user among the non-holders keeps a tiny group from vouching for a right completely.
-    share = F.col("peer_holders") / (F.col("peers") + 1)
-    explanation = F.struct(share.alias("share"), "peers", *_GROUP, "peer_holders")
-    best = skew_join(in_groups, holders, [*_GROUP, *RIGHT]).groupBy("user_name", *RIGHT).agg(F.max(explanation).alias("best"))
     score = F.log2((F.col("peers") + 1) / F.greatest("peer_holders", F.lit(0.5)))
-    return best.select("*", "best.*").select("user_name", *RIGHT, score.alias("score"), *_GROUP, "peers", "peer_holders")
+    explanation = F.struct(score.alias("score"), *_GROUP, "peers", "peer_holders")
+    best = compared.groupBy("user_name", *RIGHT).agg(F.min(explanation).alias("best"))
+    return best.select("user_name", *RIGHT, "best.*")

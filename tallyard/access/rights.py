@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import equals, is_true, present
-from tallyard.operators.joins import skew_join
+from tallyard.operators.joins import skew_join, union_all
 from tallyard.operators.ordering import OrderedGroups
+from tallyard.sources.scratch import materialize
 
 RIGHT = ("object_name", "privilege", "column_name")
 HOLDING = ("grantee", *RIGHT)
@@ -89,13 +90,13 @@ def holding_periods(log: DataFrame) -> DataFrame:
     )
 
 
-def covering_columns() -> Column:
-    """One row for each column name under which a grant reaches ``column_name``: that name itself, and ``*``."""
-    return F.explode(F.array_distinct(F.array("column_name", F.lit(WHOLE_OBJECT))))
-
-
 def reached_columns(held: DataFrame, columns: DataFrame) -> DataFrame:
-    """Held rights resolved to those of ``columns`` that they reach, and whether by a grant on the ``whole_object``."""
-    listed = columns.select("object_name", "column_name").distinct().withColumn("granted_on", covering_columns())
-    reached = skew_join(held.withColumnRenamed("column_name", "granted_on"), listed, ["object_name", "granted_on"])
-    return reached.groupBy(*HOLDING).agg(F.bool_or(equals(granted_on=WHOLE_OBJECT)).alias("whole_object"))
+    """Held rights resolved to those of ``columns`` that they reach, and whether by a grant on the ``whole_object``.
+
+    Grants on single columns that a wider grant covers are dropped first, so the multiplied rows need no shuffle.
+    """
+    listed, held = columns.select("object_name", "column_name").distinct(), materialize(held.select(*HOLDING))
+    wide = held.where(equals(column_name=WHOLE_OBJECT)).drop("column_name")
+    narrow = skew_join(held.where(~equals(column_name=WHOLE_OBJECT)), wide, wide.columns, "anti")
+    reached = {True: skew_join(wide, listed, "object_name"), False: skew_join(narrow, listed, listed.columns, "semi")}
+    return union_all(rows.withColumn("whole_object", F.lit(whole)) for whole, rows in reached.items())

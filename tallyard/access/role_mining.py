@@ -13,7 +13,8 @@ from tallyard.access.rights import RIGHT
 from tallyard.operators.joins import skew_join, union_all
 from tallyard.sources.scratch import materialize, materialize_counted
 
-_CANDIDATES_PER_USER = 12
+# One pick gives wide groups with few common rights, two give narrow groups with many.
+_PICKS_PER_CANDIDATE = (1, 2) * 6
 
 
 def propose_roles(grants: DataFrame, min_members: int = 3, roles_per_user: int = 2) -> DataFrame:
@@ -45,11 +46,11 @@ def propose_roles(grants: DataFrame, min_members: int = 3, roles_per_user: int =
 
 
 def _candidate_groups(grants: DataFrame, attempt: int) -> DataFrame:
-    """Each user's candidate groups as ``role``. Users share one if two min-hashes pick the same rights for them."""
+    """Each user's candidate groups as ``role``: the users for whom one min-hash, or two, pick the same rights."""
     hashed = grants.select("user_name", F.xxhash64(F.lit(attempt), *RIGHT).alias("right"))
     groups = [
-        F.xxhash64(*(F.min(F.xxhash64("right", F.lit(seed))) for seed in (2 * band, 2 * band + 1)))
-        for band in range(_CANDIDATES_PER_USER)
+        F.xxhash64(*(F.min(F.xxhash64("right", F.lit(band), F.lit(pick))) for pick in range(picks)))
+        for band, picks in enumerate(_PICKS_PER_CANDIDATE)
     ]
     signatures = hashed.groupBy("user_name").agg(F.array(*groups).alias("groups"))
     return signatures.select("user_name", F.explode("groups").alias("role"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that cannot stand in a one-line text record, and the escapes that replace them.
-_ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0"}
+# Characters that a text reader takes for a line end, a terminator or a byte order mark, and their escapes.
+_ESCAPES = {"\n": r"\n", "\r": r"\r", "\0": r"\0", "\ufeff": r"\ufeff"}
 # Stands for an escaped backslash while the other escapes are undone. No escaped text contains it.
 _PARKED_BACKSLASH = r"\_"
 
@@ -17,7 +17,7 @@ def loose(text: Column) -> Column:
 
 
 def escape_line(text: Column) -> Column:
-    """The text on one line, with backslash escapes for backslashes, line breaks and NUL."""
+    """The text on one line, with backslash escapes for backslashes, line breaks, NUL and U+FEFF."""
     for raw, escaped in {"\\": r"\\", **_ESCAPES}.items():
         text = F.replace(text, F.lit(raw), F.lit(escaped))
     return text

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.logic import any_of, is_true, present
 from tallyard.functions.numbers import is_whole_number, unsigned_problem, unsigned_text_problem
 from tallyard.model.spec import Field, TableSpec
-from tallyard.operators.joins import anti_join, flag_matches, skew_join, union_all
+from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
 
 NOT_NULL = "not_null"
 TYPE = "type"
@@ -48,7 +48,8 @@ def screen_keys(screened: DataFrame, key: str, order: str, stored: DataFrame | N
     valid = F.col(VIOLATION).isNull()
     winners = screened.where(valid & present(key)).groupBy(key).agg(F.min(order).alias("_winner"))
     if stored is not None:
-        winners = anti_join(winners, stored, key)
+        # The semi join can broadcast a small batch, which spares the anti join a shuffle of all stored keys.
+        winners = anti_join(winners, semi_join(stored, screened, key), key)
     clashes = valid & present(key) & ~F.col(order).eqNullSafe(F.col("_winner"))
     judged = skew_join(screened, winners, key, "left")
     return judged.withColumn(VIOLATION, F.when(clashes, PRIMARY_KEY).otherwise(F.col(VIOLATION))).drop("_winner")

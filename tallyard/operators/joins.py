@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.logic import all_of, present
 from tallyard.operators.keys import Keys, key_list
-from tallyard.session import max_fan_out, shuffle_partitions
+from tallyard.session import shuffle_partitions, tile_rows
 from tallyard.sources.scratch import materialize
 
-_CELLS_PER_PARTITION = 8
+_TILES_PER_PARTITION = 8
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -73,69 +73,83 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """An inner join for keys that may have many rows on both sides.
+    """An inner join for keys that may have many rows on both sides. Both sides are counted first.
 
-    Spark sees skew in a join's input, not in its output. So a key's right rows are cut into tiles of bounded size
-    and its left rows are sent to each tile, which keeps every task's output in proportion to its input.
+    Spark sees skew in a join's input, not in its output. So a key whose output would exceed one tile is cut into a
+    grid of tiles, which are joined in different tasks.
     """
-    keys = key_list(on)
-    tile_counts = right.groupBy(*keys).agg(F.ceil(F.count("*") / max_fan_out(left.sparkSession)).alias("_tiles"))
-    wide = tile_counts.where(F.col("_tiles") > 1)
-    if wide.isEmpty():
+    keys, side = key_list(on), tile_rows(left.sparkSession)
+    height, width = F.col("_height"), F.col("_width")
+    sizes = _sizes(left, keys, "_height").join(_sizes(right, keys, "_width"), keys)
+    grids = sizes.where(height.cast("double") * width > side * side).select(
+        *keys,
+        F.ceil(height * F.least(width, F.lit(side)) / (side * side)).alias("_down"),
+        F.ceil(width / side).alias("_across"),
+    )
+    if grids.isEmpty():
         return skew_join(left, right, keys)
-    wide = materialize(wide)
-    tiles = F.coalesce("_tiles", F.lit(1))
-    left = skew_join(left, wide, keys, "left").withColumn("_tile", _each_below(tiles)).drop("_tiles")
-    right = skew_join(right, wide, keys, "left").withColumn("_tile", _hashed_below(tiles, right)).drop("_tiles")
-    return _join_tiles(left, right, [*keys, "_tile"]).drop("_tile")
+    grids = materialize(grids)
+    left, right = (skew_join(rows, grids, keys, "left").fillna(1, ["_down", "_across"]) for rows in (left, right))
+    return _join_tiles(left, right, keys)
 
 
 def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each left row with each right row, for results that are a full grid by definition.
 
-    The grid is cut into cells, and the cells are equi-joined across the cluster: no task sees all of either side
-    unless that side fits one tile. Pass the smaller side as ``right``; it is counted first.
+    The grid is cut into tiles that are equi-joined across the cluster, so no task sees all of either side unless
+    that side fits one tile. Pass the smaller side as ``right``; it is counted first.
     """
     spark = left.sparkSession
-    tiles = max(1, math.ceil(right.count() / max_fan_out(spark)))
-    bands = math.ceil(_CELLS_PER_PARTITION * shuffle_partitions(spark) / tiles)
-    left = left.withColumn("_band", _hashed_below(F.lit(bands), left)).withColumn("_tile", _each_below(F.lit(tiles)))
-    right = right.withColumn("_tile", _hashed_below(F.lit(tiles), right)).withColumn("_band", _each_below(F.lit(bands)))
-    return _join_tiles(left, right, ["_band", "_tile"]).drop("_band", "_tile")
+    across = max(1, math.ceil(right.count() / tile_rows(spark)))
+    down = math.ceil(_TILES_PER_PARTITION * shuffle_partitions(spark) / across)
+    grid = {"_down": F.lit(down), "_across": F.lit(across)}
+    return _join_tiles(left.withColumns(grid), right.withColumns(grid), keys=[])
+
+
+def by_shorter_side(
+    pairs: DataFrame, left_rows: DataFrame, right_rows: DataFrame, left: str, right: str
+) -> tuple[DataFrame, DataFrame]:
+    """Split pairs of owners into those whose ``left`` owner has the fewer rows, and the others.
+
+    A pair is left out if either owner has no rows. Spelling out only the shorter side of each pair keeps an owner
+    with very many rows from being copied once for each of its partners.
+    """
+    sized = skew_join(pairs, _sizes(left_rows, [left], "_left_size"), left)
+    sized = materialize(skew_join(sized, _sizes(right_rows, [right], "_right_size"), right))
+    left_is_shorter = F.col("_left_size") <= F.col("_right_size")
+    return sized.where(left_is_shorter).select(*pairs.columns), sized.where(~left_is_shorter).select(*pairs.columns)
 
 
 def shared_items(pairs: DataFrame, left_items: DataFrame, right_items: DataFrame, left: str, right: str) -> DataFrame:
     """For each given pair of owners, one row per item that both of them have.
 
     ``pairs`` has the owner columns ``left`` and ``right``. Each item table has one of them plus the item's columns,
-    and no repeated row. Only the shorter of a pair's two lists is spelt out and looked up in the other, so an owner
-    with a huge list costs nothing extra for each small partner.
+    and no repeated row. The shorter of a pair's two lists is looked up in the other.
     """
     item = [column for column in left_items.columns if column != left]
-    for owner, items, size in ((left, left_items, "_left_size"), (right, right_items, "_right_size")):
-        pairs = skew_join(pairs, items.groupBy(owner).agg(F.count("*").alias(size)), owner)
-    left_is_shorter = F.col("_left_size") <= F.col("_right_size")
-    pairs = materialize(pairs.withColumn("_from_left", left_is_shorter).drop("_left_size", "_right_size"))
-    from_left = skew_join(pairs.where("_from_left"), left_items, left)
-    from_right = skew_join(pairs.where(~F.col("_from_left")), right_items, right)
-    return union_all(
-        [
-            skew_join(from_left, right_items, [right, *item], "semi"),
-            skew_join(from_right, left_items, [left, *item], "semi"),
-        ]
-    ).drop("_from_left")
+    from_left, from_right = by_shorter_side(pairs, left_items, right_items, left, right)
+    return skew_join(skew_join(from_left, left_items, left), right_items, [right, *item], "semi").unionByName(
+        skew_join(skew_join(from_right, right_items, right), left_items, [left, *item], "semi")
+    )
 
 
-def _each_below(count: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))
+def _sizes(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _hashed_below(count: Column, rows: DataFrame) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), count)
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join rows that carry the size of their key's grid in ``_down`` and ``_across``.
+
+    A left row is hashed to one row of the grid and copied along it; a right row likewise to one column.
+    """
+    tile = [*keys, "_down", "_across"]
 
+    def place(rows: DataFrame, hashed: str, copied: str) -> DataFrame:
+        rows = rows.withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), F.col(hashed)))
+        rows = rows.withColumn(copied, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(copied) - 1)))
+        return rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
-def _join_tiles(left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
-    # Spark's size estimates ignore the copies made for tiling, and it would merge small inputs into one task
-    # whatever their output. The hint rules out a broadcast, and the fixed partition count rules out the merge.
-    partitions = shuffle_partitions(left.sparkSession)
-    return left.repartition(partitions, *cell).join(right.repartition(partitions, *cell).hint("merge"), cell)
+    # Spark's size estimates ignore the copies, and it would merge small inputs into one task whatever their output.
+    # The hint rules out a broadcast, and the fixed partition count rules out the merge.
+    joined = place(left, "_down", "_across").join(place(right, "_across", "_down").hint("merge"), tile)
+    return joined.drop("_down", "_across")

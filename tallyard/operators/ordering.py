@@ -17,6 +17,8 @@ from tallyard.sources.scratch import materialize
 _SLICE = "_slice"
 _UNSLICED = -1
 
+_Combine = Callable[[Column, Column], Column]
+
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, where: Column | None = None
@@ -93,14 +95,18 @@ class OrderedGroups:
         before = F.when(F.col("_before").isNotNull(), F.col("_before.state")).otherwise(initial)
         return replace(self, rows=seen.rows.where(~state.eqNullSafe(before)).drop("_before"))
 
+    def running_sum(self, name: str, value: Column) -> OrderedGroups:
+        """Add the sum of the values up to and including this row; a null counts as 0."""
+        value = F.coalesce(value, F.lit(0))
+        return self._running(name, value, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+
     def running_count(self, name: str, where: Column | None = None) -> OrderedGroups:
         """Add the number of rows up to and including this one, counting only those that meet ``where``."""
-        count = F.count(F.lit(1)) if where is None else F.count_if(where)
-        return self._running(name, count, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)))
+        return self.running_sum(name, F.lit(1) if where is None else where.cast("int"))
 
     def running_max(self, name: str, value: Column) -> OrderedGroups:
         """Add the greatest non-null value up to and including this row."""
-        return self._running(name, F.max(value), F.max, F.greatest)
+        return self._running(name, value, F.max, F.greatest)
 
     def _neighbour(
         self, name: str, value: Column, shift: Callable[..., Column], edge: Callable[..., Column]
@@ -114,20 +120,17 @@ class OrderedGroups:
             combine=F.coalesce,
         )._unbox(name)
 
-    def _running(
-        self, name: str, aggregate: Column, merge: Callable[[str], Column], combine: Callable[[Column, Column], Column]
-    ) -> OrderedGroups:
+    def _running(self, name: str, value: Column, aggregate: Callable[..., Column], combine: _Combine) -> OrderedGroups:
         return self._add(
             name,
-            own=aggregate.over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-            summary=aggregate,
-            carry=merge("_summary").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1)),
+            own=aggregate(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            summary=aggregate(value),
+            carry=aggregate("_summary").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1)),
             combine=combine,
         )
 
-    def _add(
-        self, name: str, own: Column, summary: Column, carry: Column, combine: Callable[[Column, Column], Column]
-    ) -> OrderedGroups:
+    def _add(self, name: str, own: Column, summary: Column, carry: Column, combine: _Combine) -> OrderedGroups:
+        """Add a window function's ``own`` value within the slice, combined with what other slices ``carry`` in."""
         rows = self.rows.withColumn(name, own)
         if self.sliced:
             slice_key = [*self.keys, _SLICE]

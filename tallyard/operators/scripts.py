@@ -1,7 +1,7 @@
-"""Change scripts: updates, deletes and inserts that are applied in order, each checked against the foreign keys.
+"""Change scripts: updates, deletes and inserts that are applied in order, each checked against the declared rules.
 
-A change that would leave a new orphan is refused whole, and the script goes on. Faults that the tables had before
-are no reason to refuse. The changes stack up lazily, so each table is rewritten once however long the script is.
+A change that would write a bad value or leave a new orphan is refused whole, and the script goes on. Faults that
+the tables had before are no reason to refuse. The changes stack up lazily, so each table is rewritten only once.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.logic import present
 from tallyard.model.spec import TableSpec
 from tallyard.operators.changes import conform, delete, next_id, referring_fields, update, with_defaults
 from tallyard.operators.constraints import FOREIGN_KEY, PRIMARY_KEY, VIOLATION, Tables, screen
@@ -44,12 +43,9 @@ class Update:
     def apply(self, tables: Tables) -> tuple[DataFrame, int]:
         rows = tables[self.table]
         written = update(rows.where(self.where), self.assignments, F.lit(True))
-        for field in self.table.foreign_keys:
-            if field.name in self.assignments:
-                keys = written.where(present(field.name)).select(F.col(field.name).alias(field.parent.key)).distinct()
-                if not anti_join(keys, tables[field.parent], field.parent.key).isEmpty():
-                    raise Refused(FOREIGN_KEY)
-        return update(rows, self.assignments, self.where), written.count()
+        assigned = tuple(field for field in self.table.fields if field.name in self.assignments)
+        affected = _count_valid(written, TableSpec(self.table.name, assigned), tables)
+        return update(rows, self.assignments, self.where), affected
 
 
 @dataclass(frozen=True)
@@ -82,8 +78,7 @@ class Insert:
         rows, key = tables[self.table], self.table.key
         named = literal_rows(rows.sparkSession, [self.values], self.table.offered_schema).select(*self.values)
         row = with_defaults(named, self.table)
-        if violation := screen(row, self.table, tables).first()[VIOLATION]:
-            raise Refused(violation)
+        _count_valid(row, self.table, tables)
         if self.values.get(key) is None:
             row = row.withColumn(key, F.lit(next_id(key, rows)))
         elif not rows.where(F.col(key) == self.values[key]).isEmpty():
@@ -118,3 +113,11 @@ def run_script(tables: Tables, script: Sequence[Change]) -> tuple[dict[TableSpec
             refused_for = str(refusal)
         log.append(ChangeRecord(step, type(change).__name__.lower(), change.table.name, affected, refused_for))
     return tables, log
+
+
+def _count_valid(rows: DataFrame, spec: TableSpec, parents: Tables) -> int:
+    """The number of rows, provided that none breaks a rule of ``spec``."""
+    count, violation = screen(rows, spec, parents).agg(F.count("*"), F.min(VIOLATION)).first()
+    if violation:
+        raise Refused(violation)
+    return count

@@ -20,7 +20,7 @@ from tallyard.model.tables import (
     SHIPMENTS,
     STUDENTS,
 )
-from tallyard.operators.joins import anti_join, skew_join, union_all
+from tallyard.operators.joins import anti_join, semi_join, skew_join, union_all
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -120,7 +120,7 @@ def salary_exposure(
     """Everyone who can read a sensitive column, through any stack of views and any nesting of roles."""
     data = Dataset(spark, data_dir)
     sensitive = lineage.derived_columns(data[OBJECT_COLUMNS], table, column)
-    selects = rights.held_rights(data[GRANT_LOG]).where(equals(privilege="select"))
+    selects = semi_join(rights.held_rights(data[GRANT_LOG]).where(equals(privilege="select")), sensitive, "object_name")
     readers = materialize(rights.reached_columns(selects, sensitive).select("grantee", "object_name", "column_name"))
     belongs_to = principals.nested_memberships(data[ROLE_MEMBERS], readers.select(F.col("grantee").alias("role_name")))
     return (

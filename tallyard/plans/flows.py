@@ -101,7 +101,7 @@ def single_source_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known parts that only one known supplier ships, with the projects and quantity that depend on each."""
     data = Dataset(spark, data_dir)
     from_known = semi_join(data[SHIPMENTS], data[SUPPLIERS], "sno")
-    sole = semi_join(_sole_suppliers(from_known, "pno"), data[PARTS], "pno")
+    sole = materialize(semi_join(_sole_suppliers(from_known, "pno"), data[PARTS], "pno"))
     dependent = skew_join(data[SHIPMENTS], sole, ["pno", "sno"], "semi")
     return dependent.groupBy("pno", "sno").agg(
         F.count_distinct("jno").alias("projects"), sum_or_zero("qty").alias("total_qty")

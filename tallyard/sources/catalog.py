@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.model.spec import TableSpec
+from tallyard.session import temporary_settings
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 
@@ -62,7 +63,9 @@ def define_view(spark: SparkSession, name: str, query: str | DataFrame, **values
     ``values`` fill its ``:name`` markers. A view given as a DataFrame stays bound to that DataFrame's inputs.
     """
     if isinstance(query, str):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}", values)
+        # The values become part of the stored text, in which Spark would otherwise expand ${...} on every read.
+        with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}", values)
     else:
         query.createOrReplaceTempView(_quoted(name))
     return spark.table(_quoted(name))

@@ -31,10 +31,8 @@ class Dataset:
         """The tables that ``spec`` refers to, as offered."""
         return self.tables(*(field.parent for field in spec.foreign_keys))
 
-    def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files, including those that arrive later."""
-        reader = self.spark.readStream.schema(spec.offered_schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
+        """The table as a stream of its files, including those that arrive later. A backlog takes several batches."""
+        reader = self.spark.readStream.schema(spec.offered_schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")

@@ -19,9 +19,9 @@ from tallyard.operators.keys import top_per_key
 from tallyard.operators.ordering import OrderedGroups, number_rows
 from tallyard.sources.scratch import materialize
 
-_LEAD_PARTS = 3
+_LEAD_PARTS = 2
 # How many parts the model keeps per trait for each place in a list, since projects already know some of them.
-_PARTS_PER_PLACE = 3
+_PARTS_PER_PLACE = 2
 
 
 @dataclass(frozen=True)

@@ -1,8 +1,8 @@
 import pytest
 
-from tallyard.session import MAX_FAN_OUT, MAX_GROUP_ROWS, build_session
+from tallyard.session import MAX_GROUP_ROWS, TILE_ROWS, build_session, temporary_settings
 from tests import odd_tables, worked_example
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,22 +28,22 @@ def as_if_large(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": 4,
         MAX_GROUP_ROWS: 3,
-        MAX_FAN_OUT: 2,
+        TILE_ROWS: 2,
     }
-    with settings(spark, values):
+    with temporary_settings(spark, values):
         yield
 
 
 @pytest.fixture(scope="session")
-def example(tmp_path_factory):
+def example(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("example"), worked_example.TABLES)
 
 
 @pytest.fixture(scope="session")
-def odd(tmp_path_factory):
+def odd(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables.generate(seed=1))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory):
+def empty(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -16,7 +16,7 @@ from tallyard.model.spec import TableSpec
 AWKWARD_TEXT = [
     *("", " ", "  padded  ", "NULL", "null", "\\N", "\\\\N", "\\", "\\n", "\\_", "ends\\", "#comment"),
     *('"', '""', 'say "hi"', '\\"', "a,b", "'", "tab\tstop", "two\nlines", "cr\rlf\r\n", "\n", "nul\0"),
-    *("﻿mark", "sep \u0085", "😀" * 20, "😀" * 21, "字" * 20, "字" * 20 + "  ", "字" * 31, "x" * 5000),
+    *("\ufeffmark", "sep\u2028\u0085", "😀" * 20, "😀" * 21, "字" * 20, "字" * 20 + "  ", "字" * 31, "x" * 5000),
 ]
 TYPED_AGES = ["19", " 20", "21 ", "021", "-0", "-1", "+1", "19.5", "2e1", "n/a", "", "1 9", "19\n", "\t19", "１９"]
 TYPED_AGES += ["4294967295", "4294967296", "9" * 22, "-" + "9" * 22, "0" * 30 + "7"]

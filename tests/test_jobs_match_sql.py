@@ -3,7 +3,8 @@
 import pytest
 
 from tallyard.cli import jobs
-from tests.support import assert_matches_sql, sample_folder, settings, sql_of
+from tallyard.session import temporary_settings
+from tests.support import assert_matches_sql, sample_folder, sql_of
 
 WITH_SQL = [pytest.param(job, id=name) for name, job in jobs().items() if sql_of(job)]
 WITHOUT_SQL = [pytest.param(job, id=name) for name, job in jobs().items() if not sql_of(job)]
@@ -17,7 +18,7 @@ def test_on_the_sample_tables(spark, job):
 
 @pytest.mark.parametrize("job", WITH_SQL)
 def test_on_odd_rows_by_the_routes_of_large_tables(spark, odd, as_if_large, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_matches_sql(job(spark, odd), sql_of(job), odd)
 
 
