@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import is_true
@@ -15,6 +15,7 @@ from tallyard.operators.constraints import ROW_RULES, VIOLATION, Tables, accepte
 from tallyard.operators.joins import anti_join, flag_matches, skew_join, union_all
 from tallyard.operators.keys import Keys, key_list
 from tallyard.operators.ordering import number_rows
+from tallyard.session import side_by_side
 from tallyard.sources.scratch import materialize
 
 # The violation of a valid row whose statement failed on another row.
@@ -74,6 +75,19 @@ def load(offered: DataFrame, spec: TableSpec, parents: Tables) -> Insertion:
     return Insertion(_rows_to_store(judged, spec), judged)
 
 
+def build_parents_first(
+    spark: SparkSession, specs: Sequence[TableSpec], build: Callable[[TableSpec, Tables], DataFrame]
+) -> Tables:
+    """Build each table from its finished parents. Tables that do not wait for each other are built side by side."""
+    built: dict[TableSpec, DataFrame] = {}
+    while waiting := [spec for spec in specs if spec not in built]:
+        ready = [spec for spec in waiting if all(field.parent in built for field in spec.foreign_keys)]
+        if not ready:
+            raise ValueError(f"The parents of {waiting[0].name} are missing, or refer back to it")
+        built |= side_by_side(spark, lambda spec: build(spec, built), ready)
+    return built
+
+
 def insert_ignore(
     table: DataFrame, offered: DataFrame, spec: TableSpec, parents: Tables, order: str, rules: Sequence[str] = ROW_RULES
 ) -> Insertion:

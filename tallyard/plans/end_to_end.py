@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyard.model.spec import TableSpec
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS, SUPPLY_TABLES
-from tallyard.operators.changes import load
+from tallyard.operators.changes import build_parents_first, load
 from tallyard.operators.constraints import Tables, rejected
+from tallyard.session import side_by_side
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import change_script, defaults, project_view, questions
@@ -42,14 +43,14 @@ def supply_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _load(data: Dataset, warehouse: Warehouse) -> Tables:
-    loaded: dict[TableSpec, DataFrame] = {}
-    for spec in SUPPLY_TABLES:
+    def load_once(spec: TableSpec, parents: Tables) -> DataFrame:
         if LOADED not in warehouse.versions(spec.name):
-            rows, judged = load(data[spec], spec, parents=loaded)
+            rows, judged = load(data[spec], spec, parents)
             warehouse.quarantine(spec.name, rejected(judged), LOADED)
-            warehouse.write(spec.name, rows, LOADED)
-        loaded[spec] = warehouse.read(spec.name, LOADED)
-    return loaded
+            return warehouse.write(spec.name, rows, LOADED)
+        return warehouse.read(spec.name, LOADED)
+
+    return build_parents_first(data.spark, SUPPLY_TABLES, load_once)
 
 
 def _answer_questions(tables: Tables, warehouse: Warehouse) -> None:
@@ -58,8 +59,9 @@ def _answer_questions(tables: Tables, warehouse: Warehouse) -> None:
         "sourcing_answers": lambda: questions.sourcing_answers(suppliers, parts, shipments),
         "usage_answers": lambda: questions.usage_answers(suppliers, parts, projects, shipments),
     }
-    for name, build in reports.items():
-        warehouse.write_once(name, build, partition_by=["question"])
+    side_by_side(
+        warehouse.spark, lambda name: warehouse.write_once(name, reports[name], partition_by=["question"]), reports
+    )
 
 
 def _change(tables: Tables, warehouse: Warehouse) -> Tables:

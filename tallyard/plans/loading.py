@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.model.spec import TableSpec
@@ -21,9 +21,10 @@ from tallyard.model.tables import (
     STUDENTS,
     SUPPLY_TABLES,
 )
-from tallyard.operators.changes import NEW_ID, load, stored_value
-from tallyard.operators.constraints import VIOLATION, origin, outcome, rejected
+from tallyard.operators.changes import NEW_ID, build_parents_first, load, stored_value
+from tallyard.operators.constraints import VIOLATION, Tables, origin, outcome, rejected
 from tallyard.operators.joins import union_all
+from tallyard.session import side_by_side
 from tallyard.sources.catalog import Database
 from tallyard.sources.csv_dump import dump_csv, restore_csv
 from tallyard.sources.dataset import Dataset
@@ -61,7 +62,7 @@ def school_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return union_all(reports).select("table_name", "row_no", "outcome", *shown_as[STUDENTS].values())
 
 
-def create_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "supply") -> DataFrame:
+def create_table(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "sites") -> DataFrame:
     """Create the typed table of projects unless it exists, fill it with the valid raw rows, and return it."""
     target = Database(Warehouse(spark, out_dir), database)
     _load_tables(Dataset(spark, data_dir), [PROJECTS], target)
@@ -104,24 +105,32 @@ def feed_load_resume(
 def dump_and_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export each supply table to a new folder of CSV files, and return the rows as restored from there."""
     data, folder = Dataset(spark, data_dir), out_dir or new_folder(spark, "dump")
-    restored = []
-    for spec in SUPPLY_TABLES:
+
+    def there_and_back(spec: TableSpec) -> DataFrame:
         written = dump_csv(data[spec], f"{folder}/{spec.name}")
-        rows = restore_csv(spark, f"{folder}/{spec.name}", spec.offered_schema, expected_rows=written)
-        values = [field for field in spec.fields if field.name != spec.row_id]
-        texts = [field.name for field in values if field.type == "string"]
-        shown = [F.col(name).alias(f"text_{number}") for number, name in enumerate(texts, start=1)]
-        shown += [F.col(field.name).cast("bigint").alias("amount") for field in values if field.name not in texts]
-        restored.append(rows.select(*origin(spec), *shown))
-    return union_all(restored)
+        return restore_csv(spark, f"{folder}/{spec.name}", spec.offered_schema, expected_rows=written)
+
+    restored = side_by_side(spark, there_and_back, SUPPLY_TABLES)
+    return union_all(rows.select(*origin(spec), *_texts_and_amount(spec)) for spec, rows in restored.items())
+
+
+def _texts_and_amount(spec: TableSpec) -> list[Column]:
+    """A supply table's values under names that all four tables share."""
+    values = [field for field in spec.fields if field.name != spec.row_id]
+    texts = [field.name for field in values if field.type == "string"]
+    amounts = [F.col(field.name).cast("bigint").alias("amount") for field in values if field.name not in texts]
+    return [*(F.col(name).alias(f"text_{number}") for number, name in enumerate(texts, start=1)), *amounts]
 
 
 def _load_tables(data: Dataset, specs: Sequence[TableSpec], target: Database) -> dict[TableSpec, DataFrame]:
-    """Load the tables, given parents first, and return every offered row of each with its verdict."""
-    loaded, judged = {}, {}
-    for spec in specs:
+    """Load the tables into the database, and return every offered row of each with its verdict."""
+    judged = {}
+
+    def load_table(spec: TableSpec, parents: Tables) -> DataFrame:
         target.create_table(spec)
-        rows, judged[spec] = load(data[spec], spec, parents=loaded)
+        rows, judged[spec] = load(data[spec], spec, parents)
         target.warehouse.quarantine(spec.name, rejected(judged[spec]))
-        loaded[spec] = target.publish(spec, rows)
-    return judged
+        return target.publish(spec, rows)
+
+    build_parents_first(data.spark, specs, load_table)
+    return {spec: judged[spec] for spec in specs}

@@ -93,7 +93,8 @@ def projects_using_both(
 
 def projects_covering_supplier(spark: SparkSession, data_dir: str, supplier: str = defaults.SUPPLIER) -> DataFrame:
     """The projects that use every part a supplier ships, whoever delivered it. An empty range admits them all."""
-    return questions.projects_covering(Dataset(spark, data_dir)[SHIPMENTS], supplier)
+    shipments = Dataset(spark, data_dir)[SHIPMENTS]
+    return divide(shipments, questions.supplier_parts(shipments, supplier), "jno", "pno")
 
 
 def projects_covering_part_names(spark: SparkSession, data_dir: str, supplier: str = defaults.SUPPLIER) -> DataFrame:

@@ -1,12 +1,19 @@
-"""The Spark session that the jobs are tuned for, and the settings they read from any session."""
+"""The Spark session that the jobs are tuned for, and helpers for working in any session."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 MAX_GROUP_ROWS = "spark.tallyard.maxGroupRows"
 TILE_ROWS = "spark.tallyard.tileRows"
 
@@ -20,6 +27,10 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs run many similar queries in one session. Without a class loader per session, and with room in the cache,
+    # their generated code is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -47,6 +58,13 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Do the work for a few items at once, so that Spark jobs too small to fill the cluster do not queue up."""
+    with ThreadPoolExecutor() as pool:
+        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items}
+    return {item: future.result() for item, future in running.items()}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

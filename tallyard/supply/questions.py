@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.logic import equals, present
 from tallyard.operators.division import divide, having_all
 from tallyard.operators.joins import anti_join, semi_join, skew_join, union_all
+from tallyard.sources.scratch import materialize
 from tallyard.supply import defaults
 
 
@@ -50,11 +51,6 @@ def projects_avoiding(shipments: DataFrame, unwanted: DataFrame) -> DataFrame:
     return anti_join(distinct_values(shipments, "jno"), unwanted, "jno")
 
 
-def projects_covering(shipments: DataFrame, supplier: str) -> DataFrame:
-    """The projects that received every part which the supplier ships, from anyone."""
-    return divide(shipments, supplier_parts(shipments, supplier), "jno", "pno")
-
-
 def quantities_by_name(shipments: DataFrame, parts: DataFrame) -> DataFrame:
     """Each project's ``total_qty`` per part name. Parts that share a name are added up."""
     per_part = shipments.where(present("jno")).groupBy("jno", "pno").agg(F.sum("qty").alias("qty"))
@@ -74,14 +70,17 @@ def sourcing_answers(
     color: str = defaults.RED,
 ) -> DataFrame:
     """One row per sourcing ``question`` and distinct ``answer``."""
+    # One scan gathers what all the questions about a named project, supplier or part need.
+    named = equals(jno=project) | equals(sno=supplier) | F.col("pno").isin(part, other_part)
+    concerned = materialize(shipments.where(named).select("sno", "pno", "jno").distinct())
     answers = {
-        "project_suppliers": project_suppliers(shipments, project),
-        "part_suppliers": project_suppliers(shipments.where(equals(pno=part)), project),
-        "color_suppliers": project_suppliers(of_color(shipments, parts, color), project),
+        "project_suppliers": project_suppliers(concerned, project),
+        "part_suppliers": project_suppliers(concerned.where(equals(pno=part)), project),
+        "color_suppliers": project_suppliers(of_color(concerned, parts, color), project),
         "avoiding": projects_avoiding(shipments, of_color(from_city(shipments, suppliers, city), parts, color)),
-        "supplier_parts": supplier_parts(shipments, supplier),
-        "using_both": having_all(shipments, "jno", "pno", [part, other_part]),
-        "covering": projects_covering(shipments, supplier),
+        "supplier_parts": supplier_parts(concerned, supplier),
+        "using_both": having_all(concerned, "jno", "pno", [part, other_part]),
+        "covering": divide(shipments, supplier_parts(concerned, supplier), "jno", "pno"),
     }
     return union_all(
         rows.toDF("answer").select(F.lit(question).alias("question"), "answer") for question, rows in answers.items()

@@ -1,8 +1,8 @@
 import pytest
 
-from tallyard.session import MAX_GROUP_ROWS, TILE_ROWS, build_session, temporary_settings
+from tallyard.session import build_session, temporary_settings
 from tests import odd_tables, worked_example
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +11,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
@@ -22,15 +23,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make a few rows take the routes that huge tables take: shuffled joins, sliced groups and tiled keys."""
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": 4,
-        MAX_GROUP_ROWS: 3,
-        TILE_ROWS: 2,
-    }
-    with temporary_settings(spark, values):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

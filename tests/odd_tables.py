@@ -100,7 +100,8 @@ def generate(seed: int) -> dict[TableSpec, list[tuple]]:
     return {
         tables.SUPPLIERS: numbered(
             40, lambda: (dice.key("S", 11), dice.text("甲", "乙"), dice.pick([10, 20], [2**31 - 1]), city())
-        ),
+        )
+        + [(700, "S700", "idle", 10, "天津")],
         tables.PARTS: numbered(
             60, lambda: (dice.key("P", 14), dice.text(*"ABCDEF"), dice.text("红", "蓝", "绿"), dice.pick([3, 40], [0, -2]))
         ),

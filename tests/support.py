@@ -19,6 +19,16 @@ from pyspark.sql.types import StructType
 from tallyard.cli import Job
 from tallyard.model.spec import TableSpec
 from tallyard.model.tables import ALL_TABLES
+from tallyard.session import MAX_GROUP_ROWS, TILE_ROWS
+
+# Makes a few rows take the routes that huge tables take: shuffled joins, sliced groups and tiled keys.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": 4,
+    MAX_GROUP_ROWS: 3,
+    TILE_ROWS: 2,
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -80,11 +90,12 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
-    """The result has the same columns, types and rows as the SQL gives."""
+def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
+    """The result has the same columns, types and rows as the SQL gives. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(sql, folder)
     got, wanted = ([(field.name, field.type) for field in table.schema] for table in (actual, expected))
     assert got == wanted, f"columns {got}, expected {wanted}"
     got, wanted = (Counter(zip(*table.to_pydict().values())) for table in (actual, expected))
     surplus, lacking = got - wanted, wanted - got
     assert not surplus and not lacking, f"surplus {list(surplus.items())[:5]}, lacking {list(lacking.items())[:5]}"
+    return actual.num_rows

@@ -1,32 +1,66 @@
-"""Every job whose result SQL can state returns exactly the columns, types and rows that DuckDB gets from that SQL."""
+"""Every job runs on sample, odd and empty tables, with plans that scale and the result that its SQL gives in DuckDB."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyard.cli import jobs
-from tallyard.session import temporary_settings
-from tests.support import assert_matches_sql, sample_folder, sql_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, sql_of
+
+UNSCALABLE = {
+    "a product": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "Python on the executors": r"EvalPython|InPandas|InArrow|Scan ExistingRDD",
+    "a window or sort in one task": r"Sort .*\n.*Exchange SinglePartition",
+}
+
+
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    for fault, pattern in UNSCALABLE.items():
+        assert not re.search(pattern, plan), f"The plan has {fault}:\n{plan}"
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
+        assert "BroadcastExchange" not in plan, f"The plan has a forced broadcast:\n{plan}"
 
-WITH_SQL = [pytest.param(job, id=name) for name, job in jobs().items() if sql_of(job)]
-WITHOUT_SQL = [pytest.param(job, id=name) for name, job in jobs().items() if not sql_of(job)]
 
+def check(job, session, folder, expect_rows):
+    result = job(session, folder)
+    assert_scalable(result)
+    if sql_of(job):
+        rows = assert_matches_sql(result, sql_of(job), folder)
+        assert rows or not expect_rows, "The comparison shows nothing, because the result is empty"
+    else:
+        assert result.isEmpty() != expect_rows
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_the_sample_tables(spark, job):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(job(spark, folder), sql_of(job), folder)
 
+@pytest.fixture(scope="module")
+def checks(request, spark, odd, empty):
+    """Starts the selected checks a few at a time, each in a session of its own. They spend most time planning."""
+    inputs = {
+        "sample": (sample_folder("sf0.001"), {}),
+        "odd": (odd, {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/New_York"}),
+        "empty": (empty, {}),
+    }
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_odd_rows_by_the_routes_of_large_tables(spark, odd, as_if_large, job):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(job(spark, odd), sql_of(job), odd)
+    def run(name, tables):
+        session, (folder, settings) = spark.newSession(), inputs[tables]
+        for key, value in settings.items():
+            session.conf.set(key, str(value))
+        check(jobs()[name], session, folder, expect_rows=tables != "empty")
 
+    def checked_write(writer, path):
+        assert_scalable(writer._df)
+        writer.format("parquet").save(path)
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_empty_tables(spark, empty, job):
-    assert_matches_sql(job(spark, empty), sql_of(job), empty)
+    selected = [item for item in request.session.items if item.module is request.module]
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", WITHOUT_SQL)
-def test_other_jobs_return_nothing_for_empty_tables(spark, empty, job):
-    assert job(spark, empty).collect() == []
+@pytest.mark.parametrize("name", jobs())
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job(request, checks, name, tables):
+    checks[request.node.name].result()
