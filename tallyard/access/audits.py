@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.principals import DIRECT, PUBLIC, VIA_PUBLIC, VIA_ROLE, memberships, source_flags, users
@@ -23,23 +23,12 @@ from tallyard.sources.scratch import materialize
 
 def revokes_without_effect(log: DataFrame, role_members: DataFrame) -> DataFrame:
     """The rights last revoked from a user who still has that access, with a flag for each way in which they do."""
-    standing = materialize(standings(log).select(*HOLDING, "held"))
-    held = standing.where("held").drop("held")
-    revoked = standing.where(~F.col("held")).drop("held").withColumnRenamed("grantee", "user_name")
-    revoked = skew_join(revoked, users(log, role_members), "user_name", "semi")
-    covering_columns = F.array_distinct(F.array("column_name", F.lit(WHOLE_OBJECT)))
-    revoked = materialize(revoked.withColumn("granted_on", F.explode(covering_columns)))
+    return _otherwise_covered(log, role_members, ~F.col("held"))
 
-    substitute = ["object_name", "privilege", "granted_on"]
-    sought = revoked.select("user_name", *substitute).distinct()
-    user_roles = memberships(role_members).withColumnRenamed("member", "user_name")
-    sources = {
-        DIRECT: skew_join(sought, held.toDF("user_name", *substitute), sought.columns, "semi"),
-        VIA_ROLE: shared_items(user_roles, sought, held.toDF("role_name", *substitute), "user_name", "role_name"),
-        VIA_PUBLIC: semi_join(sought, held.where(equals(grantee=PUBLIC)).toDF("grantee", *substitute), substitute),
-    }
-    found = union_all(rows.select(*sought.columns, F.lit(source).alias("source")) for source, rows in sources.items())
-    return skew_join(revoked, found.distinct(), sought.columns).groupBy("user_name", *RIGHT).agg(*source_flags())
+
+def grants_without_effect(log: DataFrame, role_members: DataFrame) -> DataFrame:
+    """The rights that a user holds without a grant option and would keep if they were revoked, flagged likewise."""
+    return _otherwise_covered(log, role_members, F.col("held") & ~F.col("grantable"))
 
 
 def changes_without_right(changes: DataFrame, log: DataFrame, role_members: DataFrame, table: str) -> DataFrame:
@@ -68,6 +57,29 @@ def changes_without_right(changes: DataFrame, log: DataFrame, role_members: Data
     return anti_join(changes, allowed, "seq").select("seq", "issued_by", "op", reason.alias("reason"))
 
 
+def _otherwise_covered(log: DataFrame, role_members: DataFrame, examined: Column) -> DataFrame:
+    """The users' ``examined`` standings that their own wider grant, a direct role or the public covers."""
+    standing = materialize(standings(log))
+    held = standing.where("held").select(*HOLDING)
+    cases = standing.where(examined).select(*HOLDING).toDF("user_name", *RIGHT)
+    cases = skew_join(cases, users(log, role_members), "user_name", "semi")
+    covering_columns = F.array_distinct(F.array("column_name", F.lit(WHOLE_OBJECT)))
+    cases = materialize(cases.withColumn("granted_on", F.explode(covering_columns)))
+
+    cover = ["object_name", "privilege", "granted_on"]
+    sought = cases.select("user_name", *cover).distinct()
+    user_roles = memberships(role_members).toDF("user_name", "role_name")
+    sources = {
+        DIRECT: skew_join(sought, held.toDF("user_name", *cover), sought.columns, "semi"),
+        VIA_ROLE: shared_items(user_roles, sought, held.toDF("role_name", *cover), "user_name", "role_name"),
+        VIA_PUBLIC: semi_join(sought, held.where(equals(grantee=PUBLIC)).toDF("grantee", *cover), cover),
+    }
+    found = union_all(rows.select(*sought.columns, F.lit(source).alias("source")) for source, rows in sources.items())
+    is_itself = equals(source=DIRECT) & (F.col("granted_on") == F.col("column_name"))
+    covered = skew_join(cases, found.distinct(), sought.columns).where(~is_itself)
+    return covered.groupBy("user_name", *RIGHT).agg(*source_flags())
+
+
 def _privilege_steps(log: DataFrame, table: str) -> DataFrame:
     """The instants at which a grantee gets (``step`` 1) or loses (-1) a privilege on the whole table.
 

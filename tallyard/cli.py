@@ -64,5 +64,10 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
-    form = {"nargs": "+"} if isinstance(default, tuple) else {"type": str if default is None else type(default)}
+    if isinstance(default, bool):
+        form = {"action": argparse.BooleanOptionalAction}
+    elif isinstance(default, tuple):
+        form = {"nargs": "+"}
+    else:
+        form = {"type": str if default is None else type(default)}
     command.add_argument(f"--{parameter.name.replace('_', '-')}", default=default, help="default: %(default)s", **form)

@@ -15,7 +15,10 @@ from tallyard.sources.scratch import materialize, materialize_counted
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to ``nodes`` (``node``) a ``component``, some member that stands for all that ``edges`` (``a``, ``b``) join."""
+    """Label each ``node`` with its ``component``, which is named after one of its members.
+
+    ``edges`` has the columns ``a`` and ``b`` and is undirected. A node without edges is a component of its own.
+    """
     merges = []
     edges, remaining = materialize_counted(_simple(edges))
     while remaining:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.logic import any_of, is_true, present
+from tallyard.functions.logic import any_of, present
 from tallyard.functions.numbers import is_whole_number, unsigned_problem, unsigned_text_problem
 from tallyard.model.spec import Field, TableSpec
 from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
@@ -21,7 +21,6 @@ PRIMARY_KEY = "primary_key"
 
 # In order of precedence: a row that breaks several rules is reported under the first.
 ROW_RULES = (NOT_NULL, TYPE, LENGTH, UNSIGNED, FOREIGN_KEY)
-ALL_RULES = (*ROW_RULES, PRIMARY_KEY)
 
 # The column in which screening names the rule that a row breaks. It is null on a valid row.
 VIOLATION = "violation"
@@ -154,7 +153,7 @@ def _faults(fields: Sequence[Field], rule: str) -> dict[Field, Column]:
     if rule == UNSIGNED:
         return {field: _range_problem(field).isin("negative", "too_large") for field in fields if field.unsigned}
     if rule == FOREIGN_KEY:
-        return {field: present(field.name) & ~is_true(F.col(_has_parent(field))) for field in fields if field.parent}
+        return {field: present(field.name) & ~F.col(_has_parent(field)) for field in fields if field.parent}
     raise ValueError(f"{rule!r} is not a rule about single rows")
 
 

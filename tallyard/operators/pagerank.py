@@ -11,6 +11,9 @@ from tallyard.functions.logic import present
 from tallyard.operators.joins import skew_join
 from tallyard.sources.scratch import materialize, materialize_measured
 
+# Floating-point noise in a hub's sum could keep a finer tolerance from ever being met.
+_FINEST_TOLERANCE = 1e-8
+
 
 def bipartite_pagerank(
     pairs: DataFrame, left: str, right: str, damping: float = 0.85, tolerance: float = 0.01
@@ -22,8 +25,8 @@ def bipartite_pagerank(
     tolerance of the exact solution, and the iteration stops. The eigenvalues of M lie in [0, damping²], which fixes
     the best step and momentum (Polyak, 1964) and takes a third of the sweeps of plain iteration.
     """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
+    if not 0 <= damping < 1 or tolerance < _FINEST_TOLERANCE:
+        raise ValueError(f"damping must lie in [0, 1) and tolerance must be at least {_FINEST_TOLERANCE}")
     edges = materialize(pairs.where(present(left, right)).select(left, right).distinct())
     restart, root = 1 - damping, math.sqrt(1 - damping**2)
     step, momentum = 4 / (1 + root) ** 2, ((1 - root) / (1 + root)) ** 2

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyard.model.spec import TableSpec
 from tallyard.operators.changes import conform, delete, next_id, referring_fields, update, with_defaults
-from tallyard.operators.constraints import FOREIGN_KEY, PRIMARY_KEY, VIOLATION, Tables, screen
+from tallyard.operators.constraints import PRIMARY_KEY, VIOLATION, Tables, screen
 from tallyard.operators.joins import anti_join, semi_join
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import materialize

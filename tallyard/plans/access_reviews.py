@@ -1,4 +1,7 @@
-"""Access reviews and audits. Unless a job says otherwise, a user has their own, their direct roles' and public rights."""
+"""Access reviews and audits.
+
+Unless a job says otherwise, a user has their own rights, those of their direct roles and those of the public.
+"""
 
 from __future__ import annotations
 
@@ -20,7 +23,7 @@ from tallyard.model.tables import (
     SHIPMENTS,
     STUDENTS,
 )
-from tallyard.operators.joins import anti_join, semi_join, skew_join, union_all
+from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -93,6 +96,21 @@ def ineffective_revokes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.revokes_without_effect(data[GRANT_LOG], data[ROLE_MEMBERS])
 
 
+def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users' grants that can all be revoked without loss, since a wider grant, a role or the public covers each."""
+    data = Dataset(spark, data_dir)
+    return audits.grants_without_effect(data[GRANT_LOG], data[ROLE_MEMBERS]).withColumnRenamed("direct", "via_wider")
+
+
+def dangling_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held rights whose object or column is ``missing`` from the catalog, and which a new namesake would revive."""
+    data = Dataset(spark, data_dir)
+    held = flag_matches(rights.held_rights(data[GRANT_LOG]), data[OBJECT_COLUMNS], "object_name", "object_listed")
+    in_doubt = held.where(~(F.col("object_listed") & equals(column_name=WHOLE_OBJECT)))
+    dangling = anti_join(in_doubt, data[OBJECT_COLUMNS], ["object_name", "column_name"])
+    return dangling.select(*HOLDING, F.when(F.col("object_listed"), "column").otherwise("object").alias("missing"))
+
+
 def leaver_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who are not employees but still hold rights or belong to roles."""
     data = Dataset(spark, data_dir)

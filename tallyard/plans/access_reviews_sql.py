@@ -38,6 +38,18 @@ SELECT user_name, object_name, privilege, r.column_name, bool_or(way = 'direct')
 FROM revoked r JOIN stands_for USING (user_name) JOIN held h USING (grantee, object_name, privilege)
 WHERE h.column_name IN ('*', r.column_name) GROUP BY ALL"""
 
+REDUNDANT_GRANTS_SQL = f"""WITH {GRANTS}, {USERS},
+own AS (SELECT grantee AS user_name, {RIGHT} FROM held WHERE NOT grantable)
+SELECT user_name, object_name, privilege, o.column_name, bool_or(way = 'direct') AS via_wider,
+    bool_or(way = 'role') AS via_role, bool_or(way = 'public') AS via_public
+FROM own o JOIN stands_for USING (user_name) JOIN held h USING (grantee, object_name, privilege)
+WHERE h.column_name IN ('*', o.column_name) AND (way <> 'direct' OR h.column_name <> o.column_name) GROUP BY ALL"""
+
+DANGLING_GRANTS_SQL = f"""WITH {GRANTS}
+SELECT grantee, {RIGHT}, if(object_name IN (SELECT object_name FROM object_columns), 'column', 'object') AS missing
+FROM held h WHERE NOT EXISTS (
+    FROM object_columns c WHERE c.object_name = h.object_name AND h.column_name IN ('*', c.column_name))"""
+
 LEAVER_ACCESS_SQL = f"""WITH {GRANTS}, {USERS}
 SELECT * FROM (
     SELECT user_name, (SELECT count(*) FROM held WHERE grantee = user_name) AS direct_rights,
@@ -46,7 +58,8 @@ SELECT * FROM (
 WHERE direct_rights + roles > 0"""
 
 UNAUTHORIZED_CHANGES_SQL = f"""WITH {GRANTS}, {USERS},
-changes AS (SELECT DISTINCT seq, issued_by, issued_at, op FROM shipment_feed WHERE op IN ('insert', 'update', 'delete')),
+changes AS (
+    SELECT DISTINCT seq, issued_by, issued_at, op FROM shipment_feed WHERE op IN ('insert', 'update', 'delete')),
 claims AS (
     SELECT *, issued_by AS grantee FROM changes
     UNION SELECT *, 'PUBLIC' FROM changes WHERE issued_by IS NOT NULL

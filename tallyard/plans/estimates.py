@@ -94,9 +94,10 @@ def recommend_parts(
     """
     warehouse, pair = Warehouse(spark, out_dir), ["jno", "pno"]
     shipments = Dataset(spark, data_dir)[SHIPMENTS].where(present(*pair))
-    first_uses = shipments.groupBy(*pair).agg(F.min("id").alias("id"))
+    orders = materialize(shipments.groupBy(*pair, "sno").agg(F.count("*").alias("orders"), F.min("id").alias("id")))
+    first_uses = orders.groupBy(*pair).agg(F.min("id").alias("id"))
     held_out = materialize(first_uses.where(F.col("id") % test_every == 0).select(*pair))
-    model = PartRecommender.fit(skew_join(shipments, held_out, pair, "anti"), places)
+    model = PartRecommender.fit(skew_join(orders, held_out, pair, "anti"), places)
     suggestions = warehouse.write("suggested_parts", model.suggestions())
 
     lists = {"model_hits": suggestions, "popularity_hits": model.popular}

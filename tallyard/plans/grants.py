@@ -69,16 +69,17 @@ def grants_delegable(spark: SparkSession, data_dir: str) -> DataFrame:
 def grants_effective(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every user's resulting rights from direct grants, direct roles and the public, after revokes."""
     data = Dataset(spark, data_dir)
-    log, members = data[GRANT_LOG], data[ROLE_MEMBERS]
-    reached = principals.spread_to_users(
-        rights.held_rights(log), principals.users(log, members), principals.memberships(members)
-    )
-    effective = reached.groupBy("user_name", *RIGHT).agg(
-        *principals.source_flags(), F.bool_or("grantable").alias("grantable")
-    )
+    effective = _effective(data, principals.memberships(data[ROLE_MEMBERS]))
     return Warehouse(spark, out_dir).write("effective_rights", effective)
 
 
+def grants_effective_nested(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store every user's resulting rights, counting the roles that they reach through other roles as well."""
+    data = Dataset(spark, data_dir)
+    effective = _effective(data, materialize(principals.nested_memberships(data[ROLE_MEMBERS])))
+    return Warehouse(spark, out_dir).write("nested_effective_rights", effective)
+
+
 def grant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the grant log into the periods during which each grantee held each right."""
     return rights.holding_periods(Dataset(spark, data_dir)[GRANT_LOG])
@@ -99,5 +100,12 @@ def view_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.base_columns(Dataset(spark, data_dir)[OBJECT_COLUMNS])
 
 
+def _effective(data: Dataset, belongs_to: DataFrame) -> DataFrame:
+    log = data[GRANT_LOG]
+    reached = principals.spread_to_users(rights.held_rights(log), principals.users(log, data[ROLE_MEMBERS]), belongs_to)
+    grantable = F.bool_or("grantable").alias("grantable")
+    return reached.groupBy("user_name", *RIGHT).agg(*principals.source_flags(), grantable)
+
+
 def _flattened(log: DataFrame) -> DataFrame:
     return rights.right_events(log).select("seq", *RIGHT, "action", "grantee", "grantable").distinct()

@@ -35,6 +35,13 @@ SELECT user_name, {RIGHT}, bool_or(way = 'direct') AS direct, bool_or(way = 'rol
     bool_or(way = 'public') AS via_public, bool_or(grantable) AS grantable
 FROM stands_for JOIN held USING (grantee) GROUP BY ALL"""
 
+GRANTS_EFFECTIVE_NESTED_SQL = f"""WITH RECURSIVE {GRANTS}, {USERS}, {NESTED_ROLES}
+SELECT user_name, {RIGHT}, bool_or(way = 'direct') AS direct, bool_or(way = 'role') AS via_role,
+    bool_or(way = 'public') AS via_public, bool_or(grantable) AS grantable
+FROM (FROM stands_for UNION SELECT user_name, role_name, 'role' FROM users JOIN nested ON member = user_name)
+    JOIN held USING (grantee)
+GROUP BY ALL"""
+
 GRANTS_PUBLIC_SQL = f"SELECT user_name, {RIGHT}, direct AS also_direct FROM ({GRANTS_EFFECTIVE_SQL}) WHERE via_public"
 
 GRANT_PERIODS_SQL = f"""WITH {GRANTS}, spells AS (

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tallyard.model.spec import TableSpec
 from tallyard.model.tables import (
     CLASSES,
-    DEPARTMENTS,
     EMPLOYEES,
     PARTS,
     PROJECTS,

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import equals
-from tallyard.model.tables import PARTS, SHIPMENTS, SUPPLIERS
+from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
 from tallyard.operators.division import coverage, divide, having_all, missing_items
-from tallyard.operators.joins import passes_not_in, semi_join, skew_join
+from tallyard.operators.joins import passes_not_in, semi_join, skew_join, union_all
 from tallyard.sources.dataset import Dataset
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, scratch_scope
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import defaults, questions
 
@@ -33,10 +33,10 @@ def sourcing_report(
 ) -> DataFrame:
     """Answer all sourcing questions in one run, and store the answers in a folder per question."""
     data = Dataset(spark, data_dir)
-    answers = questions.sourcing_answers(
-        data.master(SUPPLIERS), data.master(PARTS), data[SHIPMENTS], project, part, other_part, supplier, city, color
-    )
-    return Warehouse(spark, out_dir).write("sourcing_answers", answers, partition_by=["question"])
+    tables = data.master(SUPPLIERS), data.master(PARTS), data[SHIPMENTS]
+    with scratch_scope(spark):
+        answers = questions.sourcing_answers(*tables, project, part, other_part, supplier, city, color)
+        return Warehouse(spark, out_dir).write("sourcing_answers", answers, partition_by=["question"])
 
 
 def suppliers_for_project(spark: SparkSession, data_dir: str, project: str = defaults.PROJECT) -> DataFrame:
@@ -72,11 +72,19 @@ def city_color_shipments(
 
 
 def projects_avoiding_city_color(
-    spark: SparkSession, data_dir: str, city: str = defaults.TIANJIN, color: str = defaults.RED
+    spark: SparkSession,
+    data_dir: str,
+    city: str = defaults.TIANJIN,
+    color: str = defaults.RED,
+    include_idle: bool = False,
 ) -> DataFrame:
-    """The supplied projects with no single shipment that is both from a given city and of a given color."""
-    unwanted = city_color_shipments(spark, data_dir, city, color)
-    return questions.projects_avoiding(Dataset(spark, data_dir)[SHIPMENTS], unwanted)
+    """The supplied projects with no single shipment that is both from a given city and of a given color.
+
+    ``include_idle`` adds the projects that have no shipment at all.
+    """
+    data = Dataset(spark, data_dir)
+    candidates = union_all([data[SHIPMENTS], data[PROJECTS]]) if include_idle else data[SHIPMENTS]
+    return questions.projects_avoiding(candidates, city_color_shipments(spark, data_dir, city, color))
 
 
 def parts_of_supplier(spark: SparkSession, data_dir: str, supplier: str = defaults.SUPPLIER) -> DataFrame:

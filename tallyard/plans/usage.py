@@ -73,8 +73,9 @@ def project_names_using_city(spark: SparkSession, data_dir: str, city: str = def
 def projects_avoiding_city(spark: SparkSession, data_dir: str, city: str = defaults.TIANJIN) -> DataFrame:
     """The projects never supplied from a city. Those with no shipment at all are marked ``idle``."""
     data = Dataset(spark, data_dir)
-    mentions = data[SHIPMENTS].select("jno", F.lit(False).alias("idle")).union(data[PROJECTS].select("jno", F.lit(True)))
-    candidates = mentions.where(present("jno")).groupBy("jno").agg(F.bool_and("idle").alias("idle"))
+    supplied = data[SHIPMENTS].select("jno", F.lit(False).alias("idle"))
+    listed = data[PROJECTS].select("jno", F.lit(True).alias("idle"))
+    candidates = supplied.union(listed).where(present("jno")).groupBy("jno").agg(F.bool_and("idle").alias("idle"))
     return anti_join(candidates, _shipped_from(data, city), "jno")
 
 

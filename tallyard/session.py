@@ -60,8 +60,9 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Ite
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Do the work for a few items at once, so that Spark jobs too small to fill the cluster do not queue up."""
+    with_job_properties = inheritable_thread_target(spark)
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items}
+        running = {item: pool.submit(copy_context().run, with_job_properties(work), item) for item in items}
     return {item: future.result() for item, future in running.items()}
 
 

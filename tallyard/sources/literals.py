@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
@@ -16,7 +17,7 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]], sche
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
-def no_rows(like: DataFrame) -> DataFrame:
-    """An empty batch DataFrame with the columns of another, which may be a stream."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema]
-    return like.sparkSession.range(1).select(*columns).limit(0)
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame, which the optimizer knows to be empty."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)

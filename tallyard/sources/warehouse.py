@@ -11,16 +11,13 @@ import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyard.sources.files import hadoop_path
+from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import new_folder
 
 
-def quarantine_of(table: str) -> str:
-    """The name of the table that holds the rows which ``table`` refused."""
-    return f"{table}_quarantine"
-
-
 class Warehouse:
     """Numbered versions of Parquet tables: either successive states of a table or the batches appended to it."""
 
@@ -48,17 +45,21 @@ class Warehouse:
             self.write(table, build(), version, partition_by)
 
     def quarantine(self, table: str, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store rows that ``table`` refused beside it."""
-        return self.write(quarantine_of(table), rows, version)
+        """Store rows that ``table`` refused beside it, as ``TABLE_quarantine``."""
+        return self.write(_quarantine_of(table), rows, version)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """One state of the table, by default the latest."""
         return self.spark.read.parquet(self.path(table, version))
 
-    def read_batches(self, table: str, after: int = -1) -> DataFrame | None:
-        """All versions above ``after`` together, or None if there is none."""
+    def read_batches(self, table: str, schema: StructType | str, after: int = -1) -> DataFrame:
+        """All versions above ``after`` together. There may be none."""
         paths = [path for version, path in self.versions(table).items() if version > after]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def read_with_quarantine(self, table: str, schema: str) -> DataFrame:
+        """All batches of a table and of its quarantine. A column that only one of the two has is null in the other."""
+        return self.read_batches(table, schema).union(self.read_batches(_quarantine_of(table), schema))
 
     def path(self, table: str, version: int | None = None) -> str:
         """The folder of one finished version, by default the latest."""
@@ -73,3 +74,7 @@ class Warehouse:
         files, pattern = hadoop_path(self.spark, f"{self.folder}/{table}/[0-9]*-*/_SUCCESS")
         folders = sorted(marker.getPath().getParent().toString() for marker in files.globStatus(pattern) or ())
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
+
+
+def _quarantine_of(table: str) -> str:
+    return f"{table}_quarantine"

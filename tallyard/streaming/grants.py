@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.rights import HOLDING, RIGHT, is_grant, right_events, standings
@@ -11,6 +11,11 @@ from tallyard.sources.literals import no_rows
 from tallyard.streaming.runner import StreamRunner
 from tallyard.streaming.running_table import RunningTable, keep_newest
 
+ALERTS = "short_lived_grants"
+ALERT_SCHEMA = "grant_seq bigint, revoke_seq bigint, grantee string, rights bigint"
+
+_MICROS_PER_SECOND = 1_000_000
+
 
 def current_rights(runner: StreamRunner, log: DataFrame) -> DataFrame:
     """Keep the rights that each grantee holds.
@@ -26,7 +31,7 @@ def current_rights(runner: StreamRunner, log: DataFrame) -> DataFrame:
     def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
         return newest(table, changes).where("held")
 
-    held = RunningTable(runner.warehouse, "held_rights", numbered(no_rows(updates), 0), merge)
+    held = RunningTable(runner.warehouse, "held_rights", numbered(no_rows(log.sparkSession, updates.schema), 0), merge)
     runner.run(held.name, updates, lambda batch, number: held.apply(numbered(batch, number), number), "update")
     return held.read().select(*HOLDING, "last_seq", "grantable")
 
@@ -34,29 +39,34 @@ def current_rights(runner: StreamRunner, log: DataFrame) -> DataFrame:
 def short_lived_alerts(runner: StreamRunner, log: DataFrame, within_seconds: int) -> DataFrame:
     """Append an alert for each grant and later revoke that share rights and were issued within the given time.
 
-    Time is cut into slots of that length and the slot is part of the join key, so a statement only meets those of
-    its own and the next slot, however busy its grantee is.
+    Time is cut into slots of that length and the slot is part of the join key, so a revoke only meets the grants of
+    its own and the previous slot, however busy its grantee is.
     """
-    log = log.where(present("issued_at")).withColumns({name: F.array_distinct(name) for name in ("objects", "privileges")})
-    slot = F.floor(F.unix_seconds("issued_at") / max(within_seconds, 1))
-
-    def side(statements: DataFrame, name: str, slots: list) -> DataFrame:
-        return right_events(statements.dropDuplicates(["seq"])).select(
-            *HOLDING,
-            F.explode(F.array(*slots)).alias("slot"),
-            F.col("seq").alias(f"{name}_seq"),
-            F.unix_micros("issued_at").alias(f"{name}_micros"),
-        )
-
-    grants, revokes = side(log.where(is_grant()), "grant", [slot]), side(log.where(~is_grant()), "revoke", [slot, slot - 1])
-    in_time = (F.col("revoke_micros") - F.col("grant_micros")).between(0, within_seconds * 1_000_000)
-    matches = grants.join(revokes, [*HOLDING, "slot"]).where(in_time & (F.col("revoke_seq") > F.col("grant_seq")))
-
-    def alerts(rows: DataFrame) -> DataFrame:
+    window = within_seconds * _MICROS_PER_SECOND
+    grants = _timed_events(log.where(is_grant())).toDF(*HOLDING, "grant_seq", "granted")
+    revokes = _timed_events(log.where(~is_grant())).toDF(*HOLDING, "revoke_seq", "revoked")
+
+    def slot(micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(max(window, 1)))
+
+    reachable_slots = F.array_distinct(F.array(slot(F.col("revoked") - window), slot(F.col("revoked"))))
+    matches = (
+        grants.withColumn("slot", slot(F.col("granted")))
+        .join(revokes.withColumn("slot", F.explode(reachable_slots)), [*HOLDING, "slot"])
+        .where((F.col("revoked") - F.col("granted")).between(0, window) & (F.col("revoke_seq") > F.col("grant_seq")))
+    )
+
+    def store(batch: DataFrame, number: int) -> None:
         # A statement arrives whole, so all rights that two statements share are matched in the same batch.
-        return rows.groupBy("grant_seq", "revoke_seq", "grantee").agg(F.count_distinct(*RIGHT).alias("rights"))
+        alerts = batch.groupBy("grant_seq", "revoke_seq", "grantee").agg(F.count_distinct(*RIGHT).alias("rights"))
+        runner.warehouse.write(ALERTS, alerts, number)
+
+    runner.run(ALERTS, matches, store)
+    return runner.warehouse.read_batches(ALERTS, ALERT_SCHEMA)
+
 
-    table = "short_lived_grants"
-    runner.run(table, matches, lambda batch, number: runner.warehouse.write(table, alerts(batch), number))
-    stored = runner.warehouse.read_batches(table)
-    return alerts(no_rows(matches)) if stored is None else stored
+def _timed_events(log: DataFrame) -> DataFrame:
+    """The rights of each dated statement with its ``seq`` and time. Repeats are dropped before they can multiply."""
+    lists = {name: F.array_distinct(name) for name in ("objects", "privileges")}
+    statements = log.where(present("issued_at")).withColumns(lists).dropDuplicates(["seq"])
+    return right_events(statements).select(*HOLDING, "seq", F.unix_micros("issued_at"))

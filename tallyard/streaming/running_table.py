@@ -11,7 +11,7 @@ from tallyard.operators.joins import anti_join, semi_join
 from tallyard.operators.keys import Keys, key_list, last_per_key
 from tallyard.sources.warehouse import Warehouse
 
-# Takes a table and the changes of any number of batches, and gives the table after them.
+# Takes a table and the changes of any number of batches, which have the same columns, and gives the table after them.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -38,8 +38,9 @@ class RunningTable:
     def read(self) -> DataFrame:
         last_rewrite = max(self.warehouse.versions(self.name), default=-1)
         table = self.initial if last_rewrite < 0 else self.warehouse.read(self.name, last_rewrite)
-        changes = self.warehouse.read_batches(self._changes_name, after=last_rewrite)
-        return table if changes is None else self.merge(table, changes)
+        if max(self.warehouse.versions(self._changes_name), default=-1) <= last_rewrite:
+            return table
+        return self.merge(table, self.warehouse.read_batches(self._changes_name, table.schema, after=last_rewrite))
 
     @property
     def _changes_name(self) -> str:

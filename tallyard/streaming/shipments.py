@@ -10,11 +10,10 @@ from tallyard.functions.logic import equals, present
 from tallyard.functions.numbers import sum_or_zero
 from tallyard.model.tables import SHIPMENTS
 from tallyard.operators.changes import delete
-from tallyard.operators.constraints import Tables, accepted, outcome, rejected, screen
-from tallyard.operators.joins import semi_join, skew_join, union_all
+from tallyard.operators.constraints import VIOLATION, Tables, accepted, outcome, rejected, screen
+from tallyard.operators.joins import semi_join, skew_join
 from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import materialize
-from tallyard.sources.warehouse import quarantine_of
 from tallyard.streaming.runner import StreamRunner
 from tallyard.streaming.running_table import RunningTable, combine, keep_newest
 from tallyard.supply.feed import FEED_RULES, VALUES, keyed_changes, names_a_shipment
@@ -32,9 +31,8 @@ def ingest(runner: StreamRunner, feed: DataFrame, parents: Tables) -> DataFrame:
         warehouse.quarantine(table, rejected(screened), number)
 
     runner.run(table, arrivals, store)
-    nothing = no_rows(arrivals).withColumn("violation", F.lit(None).cast("string"))
-    stored = [warehouse.read_batches(name) for name in (table, quarantine_of(table))]
-    return union_all([nothing, *(rows for rows in stored if rows is not None)]).select("seq", *VALUES, outcome("loaded"))
+    stored = warehouse.read_with_quarantine(table, f"{arrivals.schema.toDDL()}, {VIOLATION} string")
+    return stored.select("seq", *VALUES, outcome("loaded"))
 
 
 def replicate(runner: StreamRunner, feed: DataFrame, shipments: DataFrame) -> DataFrame:
@@ -78,7 +76,8 @@ def daily_supply(runner: StreamRunner, feed: DataFrame, suppliers: DataFrame) ->
     dated = feed.where(present("issued_at")).withColumn("issued_on", utc_date(F.col("issued_at")))
     arrivals = _each_insert_once(dated, "issued_on", "sno", "qty")
     add_up = combine(["issued_on", "city"], shipments=F.sum, total_qty=F.sum)
-    totals = RunningTable(runner.warehouse, "daily_supply", per_day_and_city(no_rows(arrivals)), add_up)
+    nothing_yet = per_day_and_city(no_rows(feed.sparkSession, arrivals.schema))
+    totals = RunningTable(runner.warehouse, "daily_supply", nothing_yet, add_up)
     runner.run(totals.name, arrivals, lambda batch, number: totals.apply(per_day_and_city(batch), number))
     return totals.read()
 

@@ -60,7 +60,7 @@ def merged_shipments(shipments: DataFrame, screened_feed: DataFrame) -> DataFram
 
 
 def supplier_moves(shipments: DataFrame, feed: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Judge each shipment's last update as a request to move it from ``old_sno`` to ``asked_sno``."""
+    """Each shipment's last update as a request to move it from ``old_sno`` to ``asked_sno``, with its ``outcome``."""
     requests = last_per_key(feed.where(equals(op="update")).select("id", "seq", "sno"), "id", "seq")
     requests = flag_matches(requests, suppliers, "sno", "known").withColumnRenamed("sno", "asked_sno")
     stored = shipments.select("id", F.col("sno").alias("old_sno"), F.lit(True).alias("stored"))
@@ -76,7 +76,7 @@ def supplier_moves(shipments: DataFrame, feed: DataFrame, suppliers: DataFrame)
 
 
 def versions(shipments: DataFrame, feed: DataFrame) -> DataFrame:
-    """Every version of each shipment that the feed names, with the ``from_seq`` and ``to_seq`` between which it held."""
+    """Each version of the shipments that the feed names, with the span in which it held (``from_seq``, ``to_seq``)."""
     events = keyed_changes(feed).distinct()
     stored = semi_join(shipments, events, "id")  # has no seq, and so sorts before the shipment's events
     exists = ~is_true(equals(op="delete"))

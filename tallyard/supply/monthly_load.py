@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import utc_date
 from tallyard.model.tables import SHIPMENTS
 from tallyard.operators.constraints import VIOLATION, Tables, accepted, rejected, screen
-from tallyard.operators.joins import union_all
 from tallyard.operators.ordering import number_rows
 from tallyard.sources.literals import literal_rows
-from tallyard.sources.warehouse import Warehouse, quarantine_of
+from tallyard.sources.warehouse import Warehouse
 from tallyard.supply.feed import FEED_RULES, VALUES, inserts
 
 TABLE = "monthly_shipments"
 LEDGER = "monthly_shipments_ledger"
+LEDGER_SCHEMA = "batch string, highest_id bigint"
 UNDATED = "undated"  # sorts after every month
 
 
@@ -28,6 +28,7 @@ class MonthlyLoad:
 
     A batch is finished once it is in the ledger, together with the highest id so far. A restart skips the finished
     batches and writes an unfinished one again under the same number, which replaces what the stopped run left.
+    A finished month is never opened again, so a feed that is still receiving late rows needs the streaming ingest.
     """
 
     feed: DataFrame
@@ -39,8 +40,7 @@ class MonthlyLoad:
 
         ``should_stop`` is asked in the middle of each batch, which it is told by its number, counting from 1.
         """
-        ledger = self.warehouse.read_batches(LEDGER)
-        finished = {} if ledger is None else dict(ledger.collect())
+        finished = dict(self.warehouse.read_batches(LEDGER, LEDGER_SCHEMA).collect())
         highest_id = max(finished.values(), default=0)
         pending = self._numbered(skip=list(finished), start=highest_id + 1)
         months = sorted(pending.groupBy("batch").agg(F.max("id")).collect())
@@ -52,15 +52,13 @@ class MonthlyLoad:
                 return False
             self.warehouse.quarantine(TABLE, rejected(rows).drop("id"), number)
             highest_id = last_id or highest_id
-            entry = [{"batch": batch, "highest_id": highest_id}]
-            self.warehouse.write(LEDGER, self._rows(entry, "batch string, highest_id bigint"), number)
+            entry = {"batch": batch, "highest_id": highest_id}
+            self.warehouse.write(LEDGER, literal_rows(self.warehouse.spark, [entry], LEDGER_SCHEMA), number)
         return True
 
     def summary(self) -> DataFrame:
         """Per batch, what the table and the quarantine hold."""
-        stored = [self.warehouse.read_batches(name) for name in (TABLE, quarantine_of(TABLE))]
-        nothing = self._rows([], "batch string, id bigint, qty bigint, violation string")
-        rows = union_all([nothing, *(part for part in stored if part is not None)])
+        rows = self.warehouse.read_with_quarantine(TABLE, f"batch string, id bigint, qty bigint, {VIOLATION} string")
         return rows.groupBy("batch").agg(
             F.count("id").alias("loaded"),
             F.count(VIOLATION).alias("rejected"),
@@ -75,6 +73,3 @@ class MonthlyLoad:
         offered = inserts(self.feed.withColumn("batch", batch).where(~F.col("batch").isin(skip)), "batch", *VALUES)
         screened = screen(offered, SHIPMENTS, self.parents, FEED_RULES)
         return number_rows(screened, ["batch", "seq"], "id", start, where=F.col(VIOLATION).isNull())
-
-    def _rows(self, rows: list[dict[str, object]], schema: str) -> DataFrame:
-        return literal_rows(self.warehouse.spark, rows, schema)

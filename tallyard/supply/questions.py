@@ -46,9 +46,9 @@ def supplier_parts(shipments: DataFrame, supplier: str) -> DataFrame:
     return distinct_values(shipments.where(equals(sno=supplier)), "pno")
 
 
-def projects_avoiding(shipments: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The projects that have shipments, but none among ``unwanted``."""
-    return anti_join(distinct_values(shipments, "jno"), unwanted, "jno")
+def projects_avoiding(candidates: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The projects that occur in ``candidates`` and have no shipment among ``unwanted``."""
+    return anti_join(distinct_values(candidates, "jno"), unwanted, "jno")
 
 
 def quantities_by_name(shipments: DataFrame, parts: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Suggesting the parts that a project is likely to need next.
 
-A project is described by traits: the suppliers that it deals with, and the few parts that it orders most often. The
+A project is described by traits: the suppliers that it deals with, and the part that it orders most often. The
 model holds, for each trait, the parts that most often go with it. A part's score is the sum over the project's
 traits, and all parts without a score follow in order of popularity. The work is linear in the number of shipments:
 neither two projects nor all the parts of one project are ever paired.
@@ -19,7 +19,9 @@ from tallyard.operators.keys import top_per_key
 from tallyard.operators.ordering import OrderedGroups, number_rows
 from tallyard.sources.scratch import materialize
 
-_LEAD_PARTS = 2
+# A supplier's strength as a trait nears 1 once the project has ordered from it several times this often.
+_HABIT_ORDERS = 3
+_LEAD_PART_STRENGTH = 0.3
 # How many parts the model keeps per trait for each place in a list, since projects already know some of them.
 _PARTS_PER_PLACE = 2
 
@@ -35,18 +37,16 @@ class PartRecommender:
     places: int
 
     @classmethod
-    def fit(cls, shipments: DataFrame, places: int) -> PartRecommender:
-        orders = materialize(
-            shipments.where(present("jno", "pno")).groupBy("jno", "pno", "sno").agg(F.count("*").alias("orders"))
-        )
+    def fit(cls, orders: DataFrame, places: int) -> PartRecommender:
+        """Learn from the number of ``orders`` per project, part and supplier. Only the supplier may be null."""
+        orders = materialize(orders.select("jno", "pno", "sno", "orders"))
         known = materialize(orders.groupBy("jno", "pno").agg(F.sum("orders").alias("orders")))
 
         bought = orders.where(present("sno")).withColumn("trait", F.concat(F.lit("supplier "), "sno"))
-        leads = top_per_key(known, "jno", _LEAD_PARTS, F.desc("orders"), "pno")
-        leads = materialize(leads.select("jno", F.concat(F.lit("part "), "pno").alias("trait")))
-        # A supplier counts fully once a project has ordered from it a few times; the lead parts share one vote.
-        loyalty = bought.groupBy("jno", "trait").agg((1 - F.exp(-F.sum("orders") / 3)).alias("strength"))
-        traits = loyalty.unionByName(leads.withColumn("strength", F.lit(1 / _LEAD_PARTS)))
+        lead_part = F.concat(F.lit("part "), F.max_by("pno", F.struct("orders", "pno")))
+        leads = materialize(known.groupBy("jno").agg(lead_part.alias("trait")))
+        loyalty = bought.groupBy("jno", "trait").agg((1 - F.exp(-F.sum("orders") / _HABIT_ORDERS)).alias("strength"))
+        traits = materialize(loyalty.unionByName(leads.withColumn("strength", F.lit(_LEAD_PART_STRENGTH))))
 
         together = union_all([bought, skew_join(known, leads, "jno")]).groupBy("trait", "pno").count()
         strongest = top_per_key(together, "trait", _PARTS_PER_PLACE * places, F.desc("count"), "pno")
@@ -58,12 +58,13 @@ class PartRecommender:
 
     def suggestions(self) -> DataFrame:
         """Each project's best candidates by the model."""
-        votes = skew_join(self.traits, self.affinities, "trait").withColumn("vote", F.col("strength") * F.col("affinity"))
-        # Decimals add up to the same total in any order, which keeps ties, and so the lists, repeatable.
+        # Whole numbers add up to the same total in any order, which keeps ties, and so the lists, repeatable.
+        vote = (F.col("strength") * F.col("affinity") * 1_000_000).cast("bigint")
+        votes = skew_join(self.traits, self.affinities, "trait").withColumn("vote", vote)
         scores = (
             union_all([votes, self.popular])
             .groupBy("jno", "pno")
-            .agg(F.sum(F.col("vote").cast("decimal(8,7)")).alias("score"), F.min("place").alias("popularity"))
+            .agg(F.sum("vote").alias("score"), F.min("place").alias("popularity"))
         )
         candidates = skew_join(scores, self.known, ["jno", "pno"], "anti")
         best = top_per_key(candidates, "jno", self.places, F.desc("score"), F.asc_nulls_last("popularity"), "pno")

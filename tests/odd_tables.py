@@ -31,8 +31,9 @@ class _Dice(random.Random):
 
     def key(self, letter, count):
         accented = {"S": "Ś", "P": "Ṕ", "J": "Ĵ"}[letter]
-        odd = [f"{letter.lower()}1", f"{letter}1 ", f" {letter}1", f"{accented}2", f"{letter}99", f"{letter}3-OUTDATED", ""]
-        return self.pick([f"{letter}{number}" for number in range(1, count + 1)], odd)
+        respelt = [f"{letter.lower()}1", f"{letter}1 ", f" {letter}1", f"{accented}2"]
+        unknown = [f"{letter}99", f"{letter}3-OUTDATED", ""]
+        return self.pick([f"{letter}{number}" for number in range(1, count + 1)], respelt + unknown)
 
     def text(self, *usual):
         return self.pick(usual, AWKWARD_TEXT)
@@ -42,7 +43,8 @@ class _Dice(random.Random):
 
     def shipment_values(self):
         sno = self.key("S", 9)
-        return sno, self.key("P", 12) if sno != "S1" else self.pick(["P1", "P2", "P3"]), self.key("J", 40), self.unsigned([5, 10])
+        pno = self.pick(["P1", "P2", "P3"]) if sno == "S1" else self.key("P", 12)
+        return sno, pno, self.key("J", 40), self.unsigned([5, 10])
 
     def instant(self):
         """Times on and around the hour and the month's first midnight."""
@@ -75,11 +77,16 @@ def generate(seed: int) -> dict[TableSpec, list[tuple]]:
     def feed_row():
         op = dice.pick(["insert", "update", "delete"], ["check", "INSERT"])
         shipment = None if op == "insert" and dice.random() < 0.6 else dice.pick(range(25), [900, 901, 5_000_000_000])
-        return dice.randrange(150), dice.instant(), dice.pick(users, [*roles, "PUBLIC", "nobody"]), op, shipment, *dice.shipment_values()
+        origin = dice.randrange(150), dice.instant(), dice.pick(users, [*roles, "PUBLIC", "nobody"])
+        return *origin, op, shipment, *dice.shipment_values()
 
     def privilege():
         column = dice.pick(["*", "*", "salary", "name"], ["gone"], 0.05)
-        return dice.pick([{"privilege": dice.pick(privileges, ["index", "ALL"]), "column_name": column}], odd_share=0.03)
+        entry = {"privilege": dice.pick(privileges, ["index", "ALL"]), "column_name": column}
+        return dice.pick([entry], odd_share=0.03)
+
+    def membership():
+        return dice.pick(roles), dice.pick([dice.choice(users + roles)], ["PUBLIC", "guest"]), dice.pick([False, True])
 
     def statement():
         return (
@@ -134,12 +141,7 @@ def generate(seed: int) -> dict[TableSpec, list[tuple]]:
             ),
         ),
         tables.GRANT_LOG: dice.redelivered(numbered(300, statement)),
-        tables.ROLE_MEMBERS: dice.redelivered(
-            [
-                (dice.pick(roles), dice.pick([dice.choice(users + roles)], ["PUBLIC", "guest"]), dice.pick([False, True]))
-                for _ in range(30)
-            ]
-        ),
+        tables.ROLE_MEMBERS: dice.redelivered([membership() for _ in range(30)]),
         tables.OBJECT_COLUMNS: dice.redelivered(
             [(table, column, None, None) for table in objects[:3] for column in ("salary", "name")]
             + [view_column() for _ in range(45)]

@@ -23,6 +23,11 @@ def policy(folder, statements, members=(), employees=()):
     return write_tables(folder, {GRANT_LOG: log, ROLE_MEMBERS: members, EMPLOYEES: employees})
 
 
+def direct_rights(folder, condition="true"):
+    sql = f"WITH {GRANTS}, {USERS} SELECT grantee, {RIGHT} FROM held, users WHERE grantee = user_name AND {condition}"
+    return list(zip(*run_sql(sql, folder).to_pydict().values()))
+
+
 def test_school_policy(spark, tmp_path):
     folder = policy(
         tmp_path,
@@ -48,8 +53,10 @@ def test_school_policy(spark, tmp_path):
         ("U4", "classes", "select", False),
     ]
     assert spark.table("student_address").columns == ["address"]
-    assert bag(grants.grants_delegable(spark, folder).select("kind", "holder")) == {("privilege", "U1"): 10, ("role", "U1"): 1}
-    assert access_reviews.ineffective_revokes(spark, folder).collect() == [("U4", "classes", "select", "*", False, False, True)]
+    delegable = grants.grants_delegable(spark, folder)
+    assert bag(delegable.select("kind", "holder")) == {("privilege", "U1"): 10, ("role", "U1"): 1}
+    in_vain = access_reviews.ineffective_revokes(spark, folder)
+    assert in_vain.collect() == [("U4", "classes", "select", "*", False, False, True)]
 
 
 STAFF_RIGHTS = [
@@ -104,8 +111,7 @@ def test_role_mining_recovers_planted_bundles(spark, tmp_path):
 
 def test_proposed_roles_save_grants_and_change_nobodys_access(spark, odd):
     for folder in (odd, sample_folder("sf0.01")):
-        sql = f"WITH {GRANTS}, {USERS} SELECT grantee, {RIGHT} FROM held, users WHERE grantee = user_name AND NOT grantable"
-        held = set(zip(*run_sql(sql, folder).to_pydict().values()))
+        held = set(direct_rights(folder, "NOT grantable"))
         rows, roles = access_reviews.mine_roles(spark, folder).collect(), defaultdict(list)
         for row in rows:
             roles[row.role_name, row.members, row.rights, row.grants_saved].append(row[1:5])
@@ -119,7 +125,8 @@ def test_proposed_roles_save_grants_and_change_nobodys_access(spark, odd):
 
 def test_a_right_that_no_peer_holds_scores_highest(spark, tmp_path):
     clerks, fitters = [f"clerk{n}" for n in range(6)], [f"fitter{n}" for n in range(10)]
-    statements = [grant("select", "ledger", name) for name in clerks] + [grant("select", "plans", name) for name in fitters]
+    statements = [grant("select", "ledger", name) for name in clerks]
+    statements += [grant("select", "plans", name) for name in fitters]
     statements += [grant("select", "ledger", "fitter0"), grant("alter", "vault", "fitter1")]
     folder = policy(
         tmp_path,
@@ -128,7 +135,7 @@ def test_a_right_that_no_peer_holds_scores_highest(spark, tmp_path):
         employees=[(number, name, 30, "clerk", None, None) for number, name in enumerate(clerks)],
     )
     first, second, *usual = access_reviews.unusual_grants(spark, folder).orderBy("score", ascending=False).collect()
-    assert [(row.user_name, row.object_name) for row in (first, second)] == [("fitter1", "vault"), ("fitter0", "ledger")]
+    assert (first[:2], second[:2]) == (("fitter1", "vault"), ("fitter0", "ledger"))
     assert Counter((row.peer_group, row.peers, row.peer_holders) for row in usual) == {
         ("clerk", 5, 5): 6,
         ("workshop", 9, 9): 10,
@@ -136,7 +143,6 @@ def test_a_right_that_no_peer_holds_scores_highest(spark, tmp_path):
 
 
 def test_every_direct_right_of_a_user_gets_one_score(spark, odd):
-    sql = f"WITH {GRANTS}, {USERS} SELECT grantee, {RIGHT} FROM held, users WHERE grantee = user_name"
     scores = access_reviews.unusual_grants(spark, odd).collect()
-    assert sorted(row[:4] for row in scores) == sorted(zip(*run_sql(sql, odd).to_pydict().values()))
+    assert sorted(row[:4] for row in scores) == sorted(direct_rights(odd))
     assert all(row.score > 0 and 0 <= row.peer_holders <= row.peers for row in scores)

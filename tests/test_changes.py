@@ -149,6 +149,6 @@ def test_a_restarted_monthly_load_redoes_only_the_unfinished_batch(spark, odd, s
 
     attempts = Counter(int(path.name.split("-")[0]) for path in (tmp_path / monthly_load.TABLE).iterdir())
     assert attempts == {1: 1, 2: 1, 3: 2, 4: 1, 5: 1, 6: 1}
-    ids = column(stored.read_batches(monthly_load.TABLE).select("id"))
+    ids = column(stored.read_batches(monthly_load.TABLE, "id bigint"))
     assert ids == list(range(1, len(ids) + 1))
     assert_matches_sql(job.summary(), loading_sql.FEED_LOAD_RESUME_SQL, odd)

@@ -88,7 +88,8 @@ def test_importance_is_within_tolerance_of_the_exact_solution(spark, graph_folde
         equations[[index[other] for other in others], index[node]] -= 0.85 / len(others)
     exact = np.linalg.solve(equations, np.full(len(index), 0.15))
 
-    assert {sno: (degree, score) for sno, degree, score in network.supplier_importance(spark, graph_folder).collect()} == {
+    scores = network.supplier_importance(spark, graph_folder).collect()
+    assert {sno: (degree, score) for sno, degree, score in scores} == {
         name: (len(others), pytest.approx(exact[index[kind, name]], rel=0.01))
         for (kind, name), others in neighbours.items()
         if kind == "supplier"

@@ -11,7 +11,8 @@ from tests.support import AS_IF_LARGE, assert_matches_sql, sample_folder, sql_of
 
 UNSCALABLE = {
     "a product": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "Python on the executors": r"EvalPython|InPandas|InArrow|Scan ExistingRDD",
+    # A plan that is nothing but an RDD scan is a micro-batch as Spark hands it over, and involves no Python.
+    "Python on the executors": r"EvalPython|InPandas|InArrow|\n.*Scan ExistingRDD",
     "a window or sort in one task": r"Sort .*\n.*Exchange SinglePartition",
 }
 

@@ -50,7 +50,8 @@ def test_short_groups_are_not_sliced(spark):
 
 
 def test_first_and_last_row_keep_their_nulls(spark):
-    rows = spark.createDataFrame([("a", 2, "x", None), ("a", 1, None, "y"), (None, 0, "z", "z")], "k string, n int, p string, q string")
+    values = [("a", 2, "x", None), ("a", 1, None, "y"), (None, 0, "z", "z")]
+    rows = spark.createDataFrame(values, "k string, n int, p string, q string")
     assert first_per_key(rows, "k", "n").collect() == [("a", 1, None, "y")]
     assert last_per_key(rows, "k", "n").collect() == [("a", 2, "x", None)]
 

@@ -34,7 +34,7 @@ def test_a_batch_that_is_written_twice_is_read_once(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     for version, value in [(0, 10), (1, 11), (1, 12)]:
         warehouse.write("t", spark.range(value, value + 1), version)
-    assert column(warehouse.read_batches("t")) == [10, 12]
+    assert column(warehouse.read_batches("t", "id bigint")) == [10, 12]
 
 
 def test_dropping_a_table_keeps_its_files_and_creating_it_twice_changes_nothing(spark, example, tmp_path):

@@ -19,6 +19,7 @@ from tests.worked_example import TABLES
         (sourcing.suppliers_for_project_part, {}, "S1 S3"),
         (sourcing.suppliers_for_project_color, {}, "S1 S3"),
         (sourcing.projects_avoiding_city_color, {}, "J2 J5"),
+        (sourcing.projects_avoiding_city_color, {"include_idle": True}, "J2 J5 J6 J7"),
         (sourcing.parts_of_supplier, {}, "P1 P2"),
         (sourcing.projects_using_both, {}, "J4"),
         (sourcing.projects_covering_supplier, {}, "J4"),
