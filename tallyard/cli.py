@@ -37,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "out_dir" in inspect.signature(job).parameters:
         options["out_dir"] = out_dir
 
-    spark = build_session()
+    spark = build_session(settings=dict(options.pop("conf")))
     with scratch_scope(spark):
         result = job(spark, data_dir, **options)
         if out_dir:
@@ -56,12 +56,20 @@ def _parser(available: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds each input table as NAME.parquet")
         command.add_argument("--out-dir", help="folder for the job's tables and result; without it, rows are shown")
+        command.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if parameter.name != "out_dir":
                 _add_option(command, parameter)
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals_sign, value = text.partition("=")
+    if not equals_sign:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     default = parameter.default
     if isinstance(default, bool):

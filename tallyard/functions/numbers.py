@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 UNSIGNED_MAX = 4_294_967_295
 
 
+def bigint(value: int | None) -> Column:
+    """A literal that is a bigint whatever its value."""
+    return F.lit(value).cast("bigint")
+
+
 def fits_unsigned(number: Column) -> Column:
     """Whether the number fits an unsigned 32-bit column; null for null."""
     return number.between(0, UNSIGNED_MAX)

@@ -32,6 +32,10 @@ class Field:
     default: str | int | bool | None = None
     parent: TableSpec | None = None
 
+    @property
+    def offered_type(self) -> str:
+        return self.offered_as or self.type
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -77,4 +81,4 @@ class TableSpec:
     @property
     def offered_schema(self) -> str:
         """DDL of the table's raw input."""
-        return ", ".join(f"`{field.name}` {field.offered_as or field.type}" for field in self.fields)
+        return ", ".join(f"`{field.name}` {field.offered_type}" for field in self.fields)

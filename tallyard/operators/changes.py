@@ -34,7 +34,7 @@ class Insertion(NamedTuple):
 def with_defaults(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Add each declared column that the rows lack, filled with its default. An explicit null stays null."""
     absent = [field for field in spec.fields if field.name not in rows.columns]
-    return rows.withColumns({field.name: F.lit(field.default).cast(field.offered_as or field.type) for field in absent})
+    return rows.withColumns({field.name: F.lit(field.default).cast(field.offered_type) for field in absent})
 
 
 def stored_value(field: Field) -> Column:

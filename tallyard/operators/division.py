@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import present
+from tallyard.functions.numbers import bigint
 from tallyard.operators.joins import every_pair, skew_join, union_all
 from tallyard.sources.scratch import materialize, materialize_counted
 
@@ -33,7 +34,7 @@ def coverage(
         facts = union_all([facts, universe.select(entity)])
     marked = skew_join(facts.where(present(entity)), required.withColumn("_match", F.col(item)), item, "left")
     counts = marked.groupBy(entity).agg(F.count_distinct("_match").alias("matched"))
-    return counts.withColumn("required", F.lit(size).cast("bigint"))
+    return counts.withColumn("required", bigint(size))
 
 
 def divide(

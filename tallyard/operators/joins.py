@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import all_of, present
+from tallyard.functions.numbers import bigint
 from tallyard.operators.keys import Keys, key_list
 from tallyard.session import shuffle_partitions, tile_rows
 from tallyard.sources.scratch import materialize
@@ -146,7 +147,7 @@ def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
 
     def place(rows: DataFrame, hashed: str, copied: str) -> DataFrame:
         rows = rows.withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), F.col(hashed)))
-        rows = rows.withColumn(copied, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(copied) - 1)))
+        rows = rows.withColumn(copied, F.explode(F.sequence(bigint(0), F.col(copied) - 1)))
         return rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
     # Spark's size estimates ignore the copies, and it would merge small inputs into one task whatever their output.

@@ -106,8 +106,9 @@ def dump_and_restore(spark: SparkSession, data_dir: str, out_dir: str | None = N
     data, folder = Dataset(spark, data_dir), out_dir or new_folder(spark, "dump")
 
     def there_and_back(spec: TableSpec) -> DataFrame:
-        written = dump_csv(data[spec], f"{folder}/{spec.name}")
-        return restore_csv(spark, f"{folder}/{spec.name}", spec.offered_schema, expected_rows=written)
+        dump = f"{folder}/{spec.name}.csv"
+        written = dump_csv(data[spec], dump)
+        return restore_csv(spark, dump, spec.offered_schema, expected_rows=written)
 
     restored = side_by_side(spark, there_and_back, SUPPLY_TABLES)
     return union_all(rows.select(*origin(spec), *_texts_and_amount(spec)) for spec, rows in restored.items())

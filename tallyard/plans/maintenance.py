@@ -141,8 +141,8 @@ def supplier_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = No
             F.max("row_no").alias("last_row_no"),
         )
     )
-    warehouse.quarantine(SUPPLIERS.name, offered.where(~present("sno")))
-    return warehouse.write(SUPPLIERS.name, current)
+    warehouse.quarantine("current_suppliers", offered.where(~present("sno")))
+    return warehouse.write("current_suppliers", current)
 
 
 def shipment_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.model.tables import GRANT_LOG, PROJECTS, SHIPMENT_FEED, SHIPMENTS, SUPPLIERS
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
-from tallyard.streaming import grants, shipments
-from tallyard.streaming.runner import StreamRunner
+from tallyard.streaming.grants import HeldRights, ShortLivedGrants
+from tallyard.streaming.shipments import CoverageProgress, DailySupply, ProjectTotals, ShipmentCopy, ShipmentIngest
 from tallyard.supply import defaults
 
 
@@ -20,16 +20,16 @@ def stream_shipment_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Validate arriving shipments against the master tables, and store or quarantine each exactly once."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return shipments.ingest(runner, data.stream(SHIPMENT_FEED), data.parents(SHIPMENTS))
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return ShipmentIngest(warehouse, data.parents(SHIPMENTS)).follow(data.stream(SHIPMENT_FEED), poll_every)
 
 
 def stream_shipment_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep a copy of shipments current from keyed changes that arrive late, twice or out of order."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return shipments.replicate(runner, data.stream(SHIPMENT_FEED), data[SHIPMENTS])
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return ShipmentCopy(warehouse, data[SHIPMENTS]).follow(data.stream(SHIPMENT_FEED), poll_every)
 
 
 def stream_view_totals(
@@ -40,17 +40,17 @@ def stream_view_totals(
     project_name: str = defaults.PROJECT_NAME,
 ) -> DataFrame:
     """Keep a named project's shipments and quantity per part current as new shipments arrive."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    feed = data.stream(SHIPMENT_FEED)
-    return shipments.project_totals(runner, feed, data[SHIPMENTS], data.master(PROJECTS), project_name)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    totals = ProjectTotals(warehouse, data[SHIPMENTS], data.master(PROJECTS), project_name)
+    return totals.follow(data.stream(SHIPMENT_FEED), poll_every)
 
 
 def stream_daily_supply(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Total arriving shipments per day of issue and supplier city, correcting earlier days when late rows come."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return shipments.daily_supply(runner, data.stream(SHIPMENT_FEED), data.master(SUPPLIERS))
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return DailySupply(warehouse, data.master(SUPPLIERS)).follow(data.stream(SHIPMENT_FEED), poll_every)
 
 
 def stream_coverage(
@@ -61,16 +61,16 @@ def stream_coverage(
     supplier: str = defaults.SUPPLIER,
 ) -> DataFrame:
     """Track which projects come to use all of a supplier's parts as shipments arrive, and with which change."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return shipments.coverage_progress(runner, data.stream(SHIPMENT_FEED), data[SHIPMENTS], supplier)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return CoverageProgress(warehouse, data[SHIPMENTS], supplier).follow(data.stream(SHIPMENT_FEED), poll_every)
 
 
 def stream_current_grants(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_every: str | None = None
 ) -> DataFrame:
     """Keep the table of held rights current from grants and revokes that may arrive out of order."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return grants.current_rights(runner, data.stream(GRANT_LOG))
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return HeldRights(warehouse).follow(data.stream(GRANT_LOG), poll_every)
 
 
 def stream_short_lived_grants(
@@ -81,5 +81,5 @@ def stream_short_lived_grants(
     within_seconds: int = 3600,
 ) -> DataFrame:
     """Raise an alert whenever a right is granted and then revoked again within an hour."""
-    data, runner = Dataset(spark, data_dir), StreamRunner(Warehouse(spark, out_dir), poll_every)
-    return grants.short_lived_alerts(runner, data.stream(GRANT_LOG), within_seconds)
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    return ShortLivedGrants(warehouse, within_seconds).follow(data.stream(GRANT_LOG), poll_every)

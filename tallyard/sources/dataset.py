@@ -1,11 +1,16 @@
-"""An input folder that holds each table as ``NAME.parquet``, be that one file or a folder of files."""
+"""An input folder that holds each table as ``NAME.parquet``, be that one file or a folder of files.
+
+A state that a job has stored in the folder takes precedence, so one job's output folder can be the next one's input.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.model.spec import TableSpec
 from tallyard.operators.keys import first_per_key
+from tallyard.sources.warehouse import Warehouse
 
 
 class Dataset:
@@ -14,9 +19,13 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._stored = Warehouse(spark, self.folder)
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
         """The table's rows as offered, faults and repeats included."""
+        if self._stored.versions(spec.name):
+            as_offered = (F.col(field.name).cast(field.offered_type) for field in spec.fields)
+            return self._stored.read(spec.name).select(*as_offered)
         return self.spark.read.schema(spec.offered_schema).parquet(f"{self.folder}/{spec.name}.parquet")
 
     def master(self, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables kept current from the stream of grants and revokes. Each function returns its table as read back."""
+"""Results that are kept current from the stream of grants and revokes."""
 
 from __future__ import annotations
 
@@ -7,62 +7,82 @@ from pyspark.sql import functions as F
 
 from tallyard.access.rights import HOLDING, RIGHT, is_grant, right_events, standings
 from tallyard.functions.logic import present
+from tallyard.functions.numbers import bigint
+from tallyard.model.tables import GRANT_LOG
 from tallyard.sources.literals import no_rows
-from tallyard.streaming.runner import StreamRunner
+from tallyard.sources.warehouse import Warehouse
+from tallyard.streaming.follower import Follower
 from tallyard.streaming.running_table import RunningTable, keep_newest
 
-ALERTS = "short_lived_grants"
-ALERT_SCHEMA = "grant_seq bigint, revoke_seq bigint, grantee string, rights bigint"
-
 _MICROS_PER_SECOND = 1_000_000
 
 
-def current_rights(runner: StreamRunner, log: DataFrame) -> DataFrame:
-    """Keep the rights that each grantee holds.
+class HeldRights(Follower):
+    """The rights that each grantee holds.
 
     A revoked right leaves the table but stays in the stream's state, so an older grant that comes late restores
     nothing.
     """
-    updates, newest = standings(log), keep_newest(HOLDING, "batch")
 
-    def numbered(rows: DataFrame, number: int) -> DataFrame:
-        return rows.withColumn("batch", F.lit(number).cast("bigint"))
+    name = "held_rights"
+    output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__(warehouse)
+        nothing = standings(no_rows(self.spark, GRANT_LOG.schema)).withColumn("batch", bigint(None))
+        self.held = RunningTable(warehouse, self.name, nothing, self._merge)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return standings(stream)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.held.apply(batch.withColumn("batch", bigint(number)), number)
 
-    def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
-        return newest(table, changes).where("held")
+    def read(self) -> DataFrame:
+        return self.held.read().select(*HOLDING, "last_seq", "grantable")
 
-    held = RunningTable(runner.warehouse, "held_rights", numbered(no_rows(log.sparkSession, updates.schema), 0), merge)
-    runner.run(held.name, updates, lambda batch, number: held.apply(numbered(batch, number), number), "update")
-    return held.read().select(*HOLDING, "last_seq", "grantable")
+    @staticmethod
+    def _merge(table: DataFrame, changes: DataFrame) -> DataFrame:
+        return keep_newest(HOLDING, "batch")(table, changes).where("held")
 
 
-def short_lived_alerts(runner: StreamRunner, log: DataFrame, within_seconds: int) -> DataFrame:
-    """Append an alert for each grant and later revoke that share rights and were issued within the given time.
+class ShortLivedGrants(Follower):
+    """An alert for each grant and later revoke that share rights and were issued within a given time.
 
     Time is cut into slots of that length and the slot is part of the join key, so a revoke only meets the grants of
     its own and the previous slot, however busy its grantee is.
     """
-    window = within_seconds * _MICROS_PER_SECOND
-    grants = _timed_events(log.where(is_grant())).toDF(*HOLDING, "grant_seq", "granted")
-    revokes = _timed_events(log.where(~is_grant())).toDF(*HOLDING, "revoke_seq", "revoked")
 
-    def slot(micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(max(window, 1)))
-
-    reachable_slots = F.array_distinct(F.array(slot(F.col("revoked") - window), slot(F.col("revoked"))))
-    matches = (
-        grants.withColumn("slot", slot(F.col("granted")))
-        .join(revokes.withColumn("slot", F.explode(reachable_slots)), [*HOLDING, "slot"])
-        .where((F.col("revoked") - F.col("granted")).between(0, window) & (F.col("revoke_seq") > F.col("grant_seq")))
-    )
-
-    def store(batch: DataFrame, number: int) -> None:
+    name = "short_lived_grants"
+
+    def __init__(self, warehouse: Warehouse, within_seconds: int) -> None:
+        super().__init__(warehouse)
+        if within_seconds <= 0:
+            raise ValueError("within_seconds must be positive")
+        self.span = within_seconds * _MICROS_PER_SECOND
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        grants = _timed_events(stream.where(is_grant())).toDF(*HOLDING, "grant_seq", "granted")
+        revokes = _timed_events(stream.where(~is_grant())).toDF(*HOLDING, "revoke_seq", "revoked")
+        granted, revoked = F.col("granted"), F.col("revoked")
+        slots_in_reach = F.array(self._slot(revoked - self.span), self._slot(revoked))
+        return (
+            grants.withColumn("slot", self._slot(granted))
+            .join(revokes.withColumn("slot", F.explode(slots_in_reach)), [*HOLDING, "slot"])
+            .where((revoked - granted).between(0, self.span) & (F.col("revoke_seq") > F.col("grant_seq")))
+        )
+
+    def store(self, batch: DataFrame, number: int) -> None:
         # A statement arrives whole, so all rights that two statements share are matched in the same batch.
         alerts = batch.groupBy("grant_seq", "revoke_seq", "grantee").agg(F.count_distinct(*RIGHT).alias("rights"))
-        runner.warehouse.write(ALERTS, alerts, number)
+        self.warehouse.write(self.name, alerts, number)
+
+    def read(self) -> DataFrame:
+        schema = "grant_seq bigint, revoke_seq bigint, grantee string, rights bigint"
+        return self.warehouse.read_batches(self.name, schema)
 
-    runner.run(ALERTS, matches, store)
-    return runner.warehouse.read_batches(ALERTS, ALERT_SCHEMA)
+    def _slot(self, micros: Column) -> Column:
+        return micros - F.pmod(micros, F.lit(self.span))
 
 
 def _timed_events(log: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tables kept current from the stream of shipment changes. Each function returns its table as read back."""
+"""Results that are kept current from the stream of shipment changes."""
 
 from __future__ import annotations
 
@@ -7,123 +7,165 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import utc_date
 from tallyard.functions.logic import equals, present
-from tallyard.functions.numbers import sum_or_zero
+from tallyard.functions.numbers import bigint, sum_or_zero
 from tallyard.model.tables import SHIPMENTS
 from tallyard.operators.changes import delete
 from tallyard.operators.constraints import VIOLATION, Tables, accepted, outcome, rejected, screen
 from tallyard.operators.joins import semi_join, skew_join
 from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import materialize
-from tallyard.streaming.runner import StreamRunner
+from tallyard.sources.warehouse import Warehouse
+from tallyard.streaming.follower import Follower
 from tallyard.streaming.running_table import RunningTable, combine, keep_newest
 from tallyard.supply.feed import FEED_RULES, VALUES, keyed_changes, names_a_shipment
 from tallyard.supply.questions import supplier_parts, to_projects_named
 
 
-def ingest(runner: StreamRunner, feed: DataFrame, parents: Tables) -> DataFrame:
-    """Append each valid insert to a table and each other to a quarantine, once; return both with their ``outcome``."""
-    warehouse, table = runner.warehouse, "ingested_shipments"
-    arrivals = _each_insert_once(feed, *VALUES)
+class ShipmentIngest(Follower):
+    """Each valid insert appended once to a table, and each other insert to its quarantine."""
 
-    def store(batch: DataFrame, number: int) -> None:
-        screened = materialize(screen(batch, SHIPMENTS, parents, FEED_RULES))
-        warehouse.write(table, accepted(screened), number)
-        warehouse.quarantine(table, rejected(screened), number)
+    name = "ingested_shipments"
 
-    runner.run(table, arrivals, store)
-    stored = warehouse.read_with_quarantine(table, f"{arrivals.schema.toDDL()}, {VIOLATION} string")
-    return stored.select("seq", *VALUES, outcome("loaded"))
+    def __init__(self, warehouse: Warehouse, parents: Tables) -> None:
+        super().__init__(warehouse)
+        self.parents = parents
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _each_insert_once(stream, *VALUES)
 
-def replicate(runner: StreamRunner, feed: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Keep a copy of shipments in which each id's highest-numbered change decides.
+    def store(self, batch: DataFrame, number: int) -> None:
+        screened = materialize(screen(batch, SHIPMENTS, self.parents, FEED_RULES))
+        self.warehouse.write(self.name, accepted(screened), number)
+        self.warehouse.quarantine(self.name, rejected(screened), number)
+
+    def read(self) -> DataFrame:
+        schema = f"seq bigint, {SHIPMENTS.schema}, {VIOLATION} string"
+        return self.warehouse.read_with_quarantine(self.name, schema).select("seq", *VALUES, outcome("loaded"))
+
+
+class ShipmentCopy(Follower):
+    """A copy of shipments in which each id's highest-numbered change decides.
 
     The copy remembers that change's ``seq``, also for a deleted row, so an older change that comes late neither
-    overwrites nor revives it.
+    overwrites nor revives it. Feed rows that name no shipment are quarantined as they come.
     """
-    untouched = shipments.withColumns({"seq": F.lit(None).cast("bigint"), "op": F.lit(None).cast("string")})
-    copy = RunningTable(runner.warehouse, "shipments_copy", untouched, keep_newest("id", "seq"))
 
-    def store(batch: DataFrame, number: int) -> None:
-        runner.warehouse.quarantine(copy.name, batch.where(~names_a_shipment()), number)
-        copy.apply(keyed_changes(batch), number)
+    name = "shipments_copy"
+
+    def __init__(self, warehouse: Warehouse, shipments: DataFrame) -> None:
+        super().__init__(warehouse)
+        unchanged = shipments.withColumns({"seq": bigint(None), "op": F.lit(None).cast("string")})
+        self.copy = RunningTable(warehouse, self.name, unchanged, keep_newest("id", "seq"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.warehouse.quarantine(self.name, batch.where(~names_a_shipment()), number)
+        self.copy.apply(keyed_changes(batch), number)
+
+    def read(self) -> DataFrame:
+        return delete(self.copy.read(), equals(op="delete")).select(*SHIPMENTS.columns)
+
+
+class ProjectTotals(Follower):
+    """The number and quantity of stored and newly inserted shipments per part, for the projects of one name."""
+
+    name = "project_totals"
+
+    def __init__(self, warehouse: Warehouse, shipments: DataFrame, projects: DataFrame, project_name: str) -> None:
+        super().__init__(warehouse)
+        self.projects, self.project_name = projects, project_name
+        add_up = combine("pno", shipments=F.sum, total_qty=F.sum)
+        self.totals = RunningTable(warehouse, self.name, self._per_part(shipments), add_up)
 
-    runner.run(copy.name, feed, store)
-    return delete(copy.read(), equals(op="delete")).select(*SHIPMENTS.columns)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return _each_insert_once(stream, "pno", "jno", "qty")
 
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.totals.apply(self._per_part(batch), number)
 
-def project_totals(
-    runner: StreamRunner, feed: DataFrame, shipments: DataFrame, projects: DataFrame, project_name: str
-) -> DataFrame:
-    """Keep the number and quantity of shipments per part for the projects of one name."""
+    def read(self) -> DataFrame:
+        return self.totals.read()
 
-    def per_part(rows: DataFrame) -> DataFrame:
-        return _totals(to_projects_named(rows.where(present("pno")), projects, project_name), "pno")
+    def _per_part(self, shipments: DataFrame) -> DataFrame:
+        return _totals(to_projects_named(shipments.where(present("pno")), self.projects, self.project_name), "pno")
 
-    add_up = combine("pno", shipments=F.sum, total_qty=F.sum)
-    totals = RunningTable(runner.warehouse, "project_totals", per_part(shipments), add_up)
-    arrivals = _each_insert_once(feed, "pno", "jno", "qty")
-    runner.run(totals.name, arrivals, lambda batch, number: totals.apply(per_part(batch), number))
-    return totals.read()
 
+class DailySupply(Follower):
+    """The number and quantity of inserts per UTC day of issue and supplier city. A late row corrects its own day."""
 
-def daily_supply(runner: StreamRunner, feed: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Keep the number and quantity of inserts per UTC day of issue and supplier city; late rows correct their day."""
+    name = "daily_supply"
 
-    def per_day_and_city(rows: DataFrame) -> DataFrame:
-        return _totals(skew_join(rows, suppliers.select("sno", "city"), "sno", "left"), "issued_on", "city")
+    def __init__(self, warehouse: Warehouse, suppliers: DataFrame) -> None:
+        super().__init__(warehouse)
+        self.cities = suppliers.select("sno", "city")
+        nothing = no_rows(self.spark, "issued_on date, city string, shipments bigint, total_qty bigint")
+        add_up = combine(["issued_on", "city"], shipments=F.sum, total_qty=F.sum)
+        self.totals = RunningTable(warehouse, self.name, nothing, add_up)
 
-    dated = feed.where(present("issued_at")).withColumn("issued_on", utc_date(F.col("issued_at")))
-    arrivals = _each_insert_once(dated, "issued_on", "sno", "qty")
-    add_up = combine(["issued_on", "city"], shipments=F.sum, total_qty=F.sum)
-    nothing_yet = per_day_and_city(no_rows(feed.sparkSession, arrivals.schema))
-    totals = RunningTable(runner.warehouse, "daily_supply", nothing_yet, add_up)
-    runner.run(totals.name, arrivals, lambda batch, number: totals.apply(per_day_and_city(batch), number))
-    return totals.read()
+    def transform(self, stream: DataFrame) -> DataFrame:
+        dated = stream.where(present("issued_at")).withColumn("issued_on", utc_date(F.col("issued_at")))
+        return _each_insert_once(dated, "issued_on", "sno", "qty")
 
+    def store(self, batch: DataFrame, number: int) -> None:
+        self.totals.apply(_totals(skew_join(batch, self.cities, "sno", "left"), "issued_on", "city"), number)
 
-def coverage_progress(runner: StreamRunner, feed: DataFrame, shipments: DataFrame, supplier: str) -> DataFrame:
-    """Keep, per project with a delivery from the supplier's range, how much of it it has and when it had it all.
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
+
+class CoverageProgress(Follower):
+    """Per project with a delivery from a supplier's range: how much of the range it has, and when it had it all.
 
     The range is fixed on the first run. Only the lowest ``seq`` per project and part matters, so repeated and late
     rows need no state beyond the stored table of receipts.
     """
-    warehouse = runner.warehouse
-    warehouse.write_once("required_parts", lambda: supplier_parts(shipments, supplier))
-    required = warehouse.read("required_parts")
-    size = required.count()
 
-    def receipts_in(rows: DataFrame, had_before: bool) -> DataFrame:
-        wanted = skew_join(rows.where(present("jno")), required, "pno", "semi")
+    name = "coverage_progress"
+
+    def __init__(self, warehouse: Warehouse, shipments: DataFrame, supplier: str) -> None:
+        super().__init__(warehouse)
+        warehouse.write_once("coverage_range", lambda: supplier_parts(shipments, supplier))
+        self.required = warehouse.read("coverage_range")
+        self.size = self.required.count()
+
+        stocked = self._receipts(shipments.withColumn("seq", bigint(None)), had_before=True)
+        earliest = combine(["jno", "pno"], seq=F.min, had_before=F.bool_or)
+        self.receipts = RunningTable(warehouse, "coverage_receipts", stocked, earliest)
+        nothing = self._progress(stocked.limit(0), batch=0)
+        self.progress = RunningTable(warehouse, self.name, nothing, keep_newest("jno", "batch"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.where(equals(op="insert")).select("seq", "jno", "pno")
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        delivered = self._receipts(batch, had_before=False)
+        self.receipts.apply(delivered, number)
+        self.progress.apply(self._progress(semi_join(self.receipts.read(), delivered, "jno"), number), number)
+
+    def read(self) -> DataFrame:
+        return self.progress.read().drop("batch")
+
+    def _receipts(self, shipments: DataFrame, had_before: bool) -> DataFrame:
+        wanted = skew_join(shipments.where(present("jno")), self.required, "pno", "semi")
         return wanted.groupBy("jno", "pno").agg(F.min("seq").alias("seq"), F.lit(had_before).alias("had_before"))
 
-    def progress_of(received: DataFrame, batch: int) -> DataFrame:
-        last_missing = F.max(F.when(~F.col("had_before"), F.col("seq")))
-        return received.groupBy("jno").agg(
+    def _progress(self, receipts: DataFrame, batch: int) -> DataFrame:
+        last_to_come = F.max(F.when(~F.col("had_before"), F.col("seq")))
+        return receipts.groupBy("jno").agg(
             F.count_if("had_before").alias("matched_before"),
             F.count("*").alias("matched"),
-            F.lit(size).cast("bigint").alias("required"),
-            F.when(F.count("*") == size, last_missing).alias("completed_seq"),
-            F.lit(batch).cast("bigint").alias("batch"),
+            bigint(self.size).alias("required"),
+            F.when(F.count("*") == self.size, last_to_come).alias("completed_seq"),
+            bigint(batch).alias("batch"),
         )
 
-    stocked = receipts_in(shipments.withColumn("seq", F.lit(None).cast("bigint")), had_before=True)
-    receipts = RunningTable(warehouse, "receipts", stocked, combine(["jno", "pno"], seq=F.min, had_before=F.bool_or))
-    progress = RunningTable(warehouse, "coverage", progress_of(stocked.limit(0), 0), keep_newest("jno", "batch"))
-
-    def store(batch: DataFrame, number: int) -> None:
-        delivered = receipts_in(batch, had_before=False)
-        receipts.apply(delivered, number)
-        progress.apply(progress_of(semi_join(receipts.read(), delivered, "jno"), number), number)
-
-    runner.run(progress.name, feed.where(equals(op="insert")).select("seq", "jno", "pno"), store)
-    return progress.read().drop("batch")
-
 
-def _each_insert_once(feed: DataFrame, *columns: str) -> DataFrame:
+def _each_insert_once(stream: DataFrame, *columns: str) -> DataFrame:
     """The stream's inserts without repeats, however far apart they arrive. The state holds one number per insert."""
-    return feed.where(equals(op="insert")).select("seq", *columns).dropDuplicates(["seq"])
+    return stream.where(equals(op="insert")).select("seq", *columns).dropDuplicates(["seq"])
 
 
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("shipments"), sum_or_zero("qty").alias("total_qty"))
+def _totals(shipments: DataFrame, *keys: str) -> DataFrame:
+    return shipments.groupBy(*keys).agg(F.count("*").alias("shipments"), sum_or_zero("qty").alias("total_qty"))

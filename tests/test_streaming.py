@@ -1,18 +1,22 @@
 """Streams give the batch answer when rows come late, twice and out of order, and when the job fails and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tallyard.cli import jobs
-from tallyard.model.tables import GRANT_LOG, SHIPMENT_FEED
+from tallyard.model.tables import GRANT_LOG, SHIPMENT_FEED, SHIPMENTS
+from tallyard.plans.streams_sql import STREAM_SHIPMENT_MERGE_SQL
 from tallyard.session import temporary_settings
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
-from tallyard.streaming.runner import StreamRunner
+from tallyard.streaming.follower import Follower
 from tallyard.streaming.running_table import RunningTable, combine
+from tallyard.streaming.shipments import ShipmentCopy
 from tests import odd_tables
 from tests.support import add_file, assert_matches_sql, sql_of
 
@@ -39,14 +43,11 @@ def test_any_arrival_order_and_a_replayed_batch_give_the_batch_answer(spark, tmp
         for spec in STREAMED:
             add_file(data, spec, tables[spec][third::3])
 
-    real_run = StreamRunner.run
+    real_handle = Follower._handle
 
-    def run_and_fail_before_the_commit(self, name, stream, store, *rest):
-        def store_and_fail(batch, number):
-            store(batch, number)
-            raise InterruptedError("stopped by the test")
-
-        real_run(self, name, stream, store_and_fail, *rest)
+    def store_and_fail_before_the_commit(self, batch, number):
+        real_handle(self, batch, number)
+        raise InterruptedError("stopped by the test")
 
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": 2}):
         deliver(0)
@@ -54,7 +55,7 @@ def test_any_arrival_order_and_a_replayed_batch_give_the_batch_answer(spark, tmp
 
         deliver(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
-            patch.setattr(StreamRunner, "run", run_and_fail_before_the_commit)
+            patch.setattr(Follower, "_handle", store_and_fail_before_the_commit)
             job(spark, str(data), out)
 
         deliver(2)
@@ -70,14 +71,28 @@ def test_a_stream_without_any_file_returns_its_starting_state(spark, tmp_path, j
     assert_matches_sql(result, sql_of(job), str(tmp_path))
 
 
-def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
-    rows = odd_tables.generate(seed=2)[SHIPMENT_FEED]
-    for start in (0, 10, 20):
-        add_file(tmp_path, SHIPMENT_FEED, rows[start : start + 10])
-    sizes = []
-    stream = Dataset(spark, str(tmp_path)).stream(SHIPMENT_FEED, files_per_batch=2)
-    StreamRunner(Warehouse(spark)).run("sizes", stream, lambda batch, number: sizes.append(batch.count()))
-    assert sizes == [20, 10]
+def test_a_polling_stream_takes_a_backlog_in_batches_and_can_be_read_meanwhile(spark, tmp_path):
+    tables = odd_tables.generate(seed=2)
+    write_standing_tables(tmp_path, tables)
+    add_file(tmp_path, GRANT_LOG, [])
+    for third in range(3):
+        add_file(tmp_path, SHIPMENT_FEED, tables[SHIPMENT_FEED][third::3])
+    data, warehouse = Dataset(spark, str(tmp_path)), Warehouse(spark)
+    stream = data.stream(SHIPMENT_FEED, files_per_batch=2)
+
+    with ThreadPoolExecutor() as pool:
+        following = pool.submit(ShipmentCopy(warehouse, data[SHIPMENTS]).follow, stream, poll_every="1 second")
+        while not spark.streams.active and not following.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert [progress.numInputRows > 0 for progress in query.recentProgress].count(True) == 2
+            reader = ShipmentCopy(warehouse, data[SHIPMENTS])
+            assert_matches_sql(reader.read(), STREAM_SHIPMENT_MERGE_SQL, str(tmp_path))
+        finally:
+            query.stop()
+        following.result()
 
 
 def test_a_running_table_is_rewritten_now_and_then_and_ignores_replays(spark, tmp_path):

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from tallyard.model.tables import SHIPMENTS
-from tallyard.plans import end_to_end, maintenance, sourcing, usage, views
+from tallyard.plans import end_to_end, loading, maintenance, sourcing, usage, views
 from tallyard.sources.warehouse import Warehouse
 from tests.support import bag, column, write_tables
 from tests.worked_example import TABLES
@@ -97,6 +97,14 @@ def test_change_script_refuses_the_shipment_of_a_deleted_supplier(spark, example
     assert Counter(column(stored.read("part_master").select("color"))) == {"蓝": 5, "绿": 1}
 
 
+def test_each_job_sees_what_earlier_jobs_stored_in_its_folder(spark, example, tmp_path):
+    folder = str(tmp_path)
+    loading.supply_load(spark, example, out_dir=folder)
+    assert dict(views.project_view_totals(spark, folder).collect()) == {"P1": 400, "P3": 800, "P5": 500}
+    maintenance.supply_change_script(spark, folder, out_dir=folder)
+    assert dict(views.project_view_totals(spark, folder).collect()) == {"P1": 400, "P3": 400, "P5": 100}
+
+
 def test_end_to_end_resumes_after_stops_and_does_nothing_twice(spark, example, tmp_path, monkeypatch):
     writes, real_write = [], Warehouse.write
     stops = [("shipments", end_to_end.LOADED), ("suppliers", end_to_end.CHANGED)]
