@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,21 +30,19 @@ def number_rows(
     change between reads; only one count per range is collected.
     """
     sort = [F.desc("_counted"), *order]
-    ranged = rows.withColumn("_counted", F.lit(True) if where is None else is_true(where)).repartitionByRange(*sort)
-    placed = materialize(
-        ranged.sortWithinPartitions(*sort).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    marked = rows.withColumn("_counted", F.lit(True) if where is None else is_true(where))
+    in_ranges = marked.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    # Places are consecutive within a range, so one shift per range turns them into the final numbers.
+    position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_ranges.withColumns(position))
+
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
-    shifts = [0] * (ranges[-1][0] + 1 if ranges else 1)
+    shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 0)
     for index, first_place, count in ranges:
         shifts[index] = start - first_place
         start += count
-    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return placed.withColumn(name, F.when(F.col("_counted"), F.col("_place") + shift)).drop(
-        "_counted", "_range", "_place"
-    )
+    number = F.col("_place") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", *position)
 
 
 @dataclass(frozen=True)
@@ -77,10 +76,6 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE)
 
-    def where(self, condition: Column) -> OrderedGroups:
-        """Keep only some rows; later functions do not see the others."""
-        return replace(self, rows=self.rows.where(condition))
-
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the row before, null on a group's first row."""
         return self._neighbour(name, value, F.lag, F.max_by)
@@ -91,6 +86,7 @@ class OrderedGroups:
 
     def changes(self, state: Column, initial: Column | None = None) -> OrderedGroups:
         """Keep the rows whose state differs from the one before. A group starts in ``initial``, by default null."""
+        # The struct tells a null state in the row before from there being no row before.
         seen = self.previous("_before", F.struct(state.alias("state")))
         before = F.when(F.col("_before").isNotNull(), F.col("_before.state")).otherwise(initial)
         return replace(self, rows=seen.rows.where(~state.eqNullSafe(before)).drop("_before"))
@@ -112,13 +108,14 @@ class OrderedGroups:
         self, name: str, value: Column, shift: Callable[..., Column], edge: Callable[..., Column]
     ) -> OrderedGroups:
         boxed = F.struct(value.alias("value"))  # tells a neighbour's null value from having no neighbour
-        return self._add(
+        added = self._add(
             name,
             own=shift(boxed).over(self._within_slice()),
             summary=edge(boxed, F.struct(*self.order)),
             carry=shift("_summary").over(self._across_slices()),
             combine=F.coalesce,
-        )._unbox(name)
+        )
+        return replace(self, rows=added.rows.withColumn(name, F.col(name)["value"]))
 
     def _running(self, name: str, value: Column, aggregate: Callable[..., Column], combine: _Combine) -> OrderedGroups:
         return self._add(
@@ -139,9 +136,6 @@ class OrderedGroups:
             rows = rows.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
         return replace(self, rows=rows)
 
-    def _unbox(self, name: str) -> OrderedGroups:
-        return replace(self, rows=self.rows.withColumn(name, F.col(name)["value"]))
-
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([_SLICE] if self.sliced else [])).orderBy(*self.order)
 

@@ -1,11 +1,12 @@
 """Change scripts: updates, deletes and inserts that are applied in order, each checked against the declared rules.
 
 A change that would write a bad value or leave a new orphan is refused whole, and the script goes on. Faults that
-the tables had before are no reason to refuse. The changes stack up lazily, so each table is rewritten only once.
+the tables had before are no reason to refuse. Changes stack up lazily, so several share one rewrite of a table.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -22,6 +23,8 @@ from tallyard.sources.scratch import materialize
 
 # Why a delete is refused while other rows refer to it.
 RESTRICT = "restrict"
+# Stacked updates of one column multiply the size of the plan, so a table is written out after this many changes.
+_CHANGES_PER_PLAN = 6
 
 
 class Refused(Exception):
@@ -104,13 +107,17 @@ CHANGE_LOG_SCHEMA = "step int, action string, table_name string, rows_affected b
 
 def run_script(tables: Tables, script: Sequence[Change]) -> tuple[dict[TableSpec, DataFrame], list[ChangeRecord]]:
     """Apply the changes in order, each seeing the last. Returns the tables' next states and a record per change."""
-    tables, log = dict(tables), []
+    tables, log, applied = dict(tables), [], Counter()
     for step, change in enumerate(script, start=1):
         affected, refused_for = 0, None
         try:
             tables[change.table], affected = change.apply(tables)
         except Refused as refusal:
             refused_for = str(refusal)
+        else:
+            applied[change.table] += 1
+            if applied[change.table] % _CHANGES_PER_PLAN == 0:
+                tables[change.table] = materialize(tables[change.table])
         log.append(ChangeRecord(step, type(change).__name__.lower(), change.table.name, affected, refused_for))
     return tables, log
 

@@ -31,7 +31,7 @@ _SETTINGS = {
     # their generated code is compiled once.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every expression doubles the time it takes to build a plan.
+    # Recording the Python call site of every expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyard.model.spec import TableSpec
 from tallyard.session import temporary_settings
+from tallyard.sources.files import make_folder
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 
@@ -33,6 +34,7 @@ class Database:
             return
         stored = self.warehouse.versions(spec.name)
         path = stored[max(stored)] if stored else f"{self.warehouse.folder}/{spec.name}/empty"
+        make_folder(self.spark, path)
         self.spark.catalog.createTable(self._qualified(spec), path, "parquet", StructType.fromDDL(spec.schema))
 
     def drop_tables(self, specs: Sequence[TableSpec]) -> None:

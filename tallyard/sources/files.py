@@ -6,7 +6,19 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in sorted order."""
+    file_system, path = locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder unless it exists."""
+    file_system, path = locate(spark, folder)
+    file_system.mkdirs(path)
+
+
+def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location, under the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

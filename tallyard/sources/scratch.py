@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.sources.files import hadoop_path
+from tallyard.sources.files import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -55,8 +55,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            files, path = hadoop_path(spark, folder)
-            files.delete(path, True)
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyard.sources.files import hadoop_path
+from tallyard.sources.files import matching_paths
 from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import new_folder
 
@@ -71,8 +71,8 @@ class Warehouse:
 
     def versions(self, table: str) -> dict[int, str]:
         """The folder of each finished version."""
-        files, pattern = hadoop_path(self.spark, f"{self.folder}/{table}/[0-9]*-*/_SUCCESS")
-        folders = sorted(marker.getPath().getParent().toString() for marker in files.globStatus(pattern) or ())
+        markers = matching_paths(self.spark, f"{self.folder}/{table}/[0-9]*-*/_SUCCESS")
+        folders = [marker.removesuffix("/_SUCCESS") for marker in markers]
         return {int(folder.rpartition("/")[2].partition("-")[0]): folder for folder in folders}
 
 

@@ -57,6 +57,13 @@ def test_a_script_refuses_whole_changes_and_goes_on(spark, example):
     assert bag(tables[SUPPLIERS]) == Counter(read_rows(example, SUPPLIERS))
 
 
+def test_a_long_script_whose_changes_build_on_each_other(spark, example):
+    script = [Update(SHIPMENTS, {"qty": F.col("qty") + 1}, equals(qty=700 + step)) for step in range(20)]
+    tables, log = run_script(Dataset(spark, example).tables(*SUPPLY_TABLES), script)
+    assert [record.rows_affected for record in log] == [1] * 20
+    assert tables[SHIPMENTS].where(equals(id=3)).first().qty == 720
+
+
 def test_a_view_refuses_changes_that_name_a_hidden_column(spark, odd):
     students = Dataset(spark, odd)[STUDENTS]
     view, always = ColumnView(students, ["address"]), F.lit(True)
