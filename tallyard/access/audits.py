@@ -59,24 +59,24 @@ def changes_without_right(changes: DataFrame, log: DataFrame, role_members: Data
 
 def _otherwise_covered(log: DataFrame, role_members: DataFrame, examined: Column) -> DataFrame:
     """The users' ``examined`` standings that their own wider grant, a direct role or the public covers."""
-    standing = materialize(standings(log))
-    held = standing.where("held").select(*HOLDING)
+    standing = materialize(standings(log).drop("last_seq"))
     cases = standing.where(examined).select(*HOLDING).toDF("user_name", *RIGHT)
     cases = skew_join(cases, users(log, role_members), "user_name", "semi")
     covering_columns = F.array_distinct(F.array("column_name", F.lit(WHOLE_OBJECT)))
     cases = materialize(cases.withColumn("granted_on", F.explode(covering_columns)))
 
     cover = ["object_name", "privilege", "granted_on"]
-    sought = cases.select("user_name", *cover).distinct()
+    held = standing.where("held").select(*HOLDING).toDF("grantee", *cover)
+    own_wide = held.where(equals(granted_on=WHOLE_OBJECT)).toDF("user_name", *cover)
+    of_roles = materialize(semi_join(held.toDF("role_name", *cover), role_members, "role_name"))
+    sought = materialize(semi_join(cases, of_roles, cover).select("user_name", *cover).distinct())
     user_roles = memberships(role_members).toDF("user_name", "role_name")
     sources = {
-        DIRECT: skew_join(sought, held.toDF("user_name", *cover), sought.columns, "semi"),
-        VIA_ROLE: shared_items(user_roles, sought, held.toDF("role_name", *cover), "user_name", "role_name"),
-        VIA_PUBLIC: semi_join(sought, held.where(equals(grantee=PUBLIC)).toDF("grantee", *cover), cover),
+        DIRECT: skew_join(cases.where(F.col("granted_on") != F.col("column_name")), own_wide, sought.columns),
+        VIA_ROLE: semi_join(cases, shared_items(user_roles, sought, of_roles, *user_roles.columns), sought.columns),
+        VIA_PUBLIC: semi_join(cases, held.where(equals(grantee=PUBLIC)), cover),
     }
-    found = union_all(rows.select(*sought.columns, F.lit(source).alias("source")) for source, rows in sources.items())
-    is_itself = equals(source=DIRECT) & (F.col("granted_on") == F.col("column_name"))
-    covered = skew_join(cases, found.distinct(), sought.columns).where(~is_itself)
+    covered = union_all(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
     return covered.groupBy("user_name", *RIGHT).agg(*source_flags())
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.rights import HOLDING, RIGHT, live_grants
-from tallyard.functions.logic import equals, present
-from tallyard.operators.joins import flag_matches, skew_join
+from tallyard.functions.logic import equals, is_true, present
+from tallyard.operators.joins import flag_matches, semi_join, skew_join
 from tallyard.operators.paths import shortest_paths
 from tallyard.sources.literals import literal_rows
 from tallyard.sources.scratch import materialize
@@ -39,16 +39,18 @@ def derived_columns(object_columns: DataFrame, object_name: str, column_name: st
 
 def grant_depths(log: DataFrame, owner: str) -> DataFrame:
     """Per held right, the fewest live grants that lead to it from the owner (``depth``); null if none do."""
-    grants = materialize(live_grants(log).groupBy(*HOLDING, "grantor").agg(F.bool_or("grantable").alias("grantable")))
-    options = grants.where("grantable").withColumn("node", _holder("grantee"))
-    from_owner = equals(grantor=owner)
+    grants = materialize(live_grants(log).select(*HOLDING, "grantor", "grantable"))
+    from_owner = grants.where(equals(grantor=owner)).withColumn("depth", F.lit(1))
+    handed_on = grants.where(~is_true(equals(grantor=owner)))
+    # Most grant options are never used, and can stay out of the search.
+    used = semi_join(from_owner.where("grantable"), handed_on.select("grantor", *RIGHT).toDF(*HOLDING), HOLDING)
     option_depths = shortest_paths(
-        links=options.where(~from_owner).withColumn("next", _holder("grantor")),
-        ends=options.where(from_owner).withColumns({"target": F.lit(True), "depth": F.lit(1)}),
+        links=handed_on.where("grantable").withColumns({"node": _holder("grantee"), "next": _holder("grantor")}),
+        ends=used.withColumns({"node": _holder("grantee"), "target": F.lit(True)}),
     )
-    grantor_depths = option_depths.select("node.*", "depth").withColumnRenamed("holder", "grantor")
-    traced = skew_join(grants, grantor_depths, ["grantor", *RIGHT], "left")
-    return traced.groupBy(*HOLDING).agg(F.min(F.when(from_owner, 1).otherwise(F.col("depth") + 1)).alias("depth"))
+    one_further = option_depths.select("node.*", F.col("depth") + 1).toDF("grantor", *RIGHT, "depth")
+    traced = from_owner.unionByName(skew_join(handed_on, one_further, ["grantor", *RIGHT], "left"))
+    return traced.groupBy(*HOLDING).agg(F.min("depth").alias("depth"))
 
 
 def _column(object_name: str, column_name: str) -> Column:
