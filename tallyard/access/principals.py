@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import equals, present
-from tallyard.operators.joins import anti_join, every_pair, fan_out_join, semi_join, skew_join, union_all
+from tallyard.operators.joins import every_pair, fan_out_join, semi_join, skew_join, union_all
 from tallyard.operators.paths import shortest_paths
 from tallyard.sources.scratch import materialize
 
@@ -20,9 +20,10 @@ VIA_PUBLIC = "via_public"
 
 def users(log: DataFrame, role_members: DataFrame) -> DataFrame:
     """Each ``user_name``: every grantee and member that is neither a role nor the public."""
-    names = log.select("grantee").union(role_members.select("member")).toDF("user_name")
-    roles = role_members.select(F.col("role_name").alias("user_name"))
-    return anti_join(names.where(F.col("user_name") != PUBLIC).distinct(), roles, "user_name")
+    named = log.select("grantee").union(role_members.select("member")).withColumn("is_role", F.lit(False))
+    names = named.union(role_members.select("role_name", F.lit(True))).toDF("user_name", "is_role")
+    kinds = names.where(F.col("user_name") != PUBLIC).groupBy("user_name").agg(F.bool_or("is_role").alias("is_role"))
+    return kinds.where(~F.col("is_role")).select("user_name")
 
 
 def memberships(role_members: DataFrame) -> DataFrame:

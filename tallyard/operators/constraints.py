@@ -45,10 +45,11 @@ def screen_keys(screened: DataFrame, key: str, order: str, stored: DataFrame | N
     A row that breaks another rule reserves no key, and a null key clashes with nothing.
     """
     valid = F.col(VIOLATION).isNull()
-    winners = screened.where(valid & present(key)).groupBy(key).agg(F.min(order).alias("_winner"))
+    contenders = screened.where(valid & present(key))
     if stored is not None:
         # The semi join can broadcast a small batch, which spares the anti join a shuffle of all stored keys.
-        winners = anti_join(winners, semi_join(stored, screened, key), key)
+        contenders = anti_join(contenders, semi_join(stored, screened, key), key)
+    winners = contenders.groupBy(key).agg(F.min(order).alias("_winner"))
     clashes = valid & present(key) & ~F.col(order).eqNullSafe(F.col("_winner"))
     judged = skew_join(screened, winners, key, "left")
     return judged.withColumn(VIOLATION, F.when(clashes, PRIMARY_KEY).otherwise(F.col(VIOLATION))).drop("_winner")

@@ -29,11 +29,11 @@ def coverage(
     Every non-null entity of ``facts`` is listed, zeros included, and so is every further one in ``universe``.
     """
     required, size = required_set(divisor, item)
-    facts = facts.select(entity, item)
+    matches = required.withColumn("_match", F.col(item))
+    marked = skew_join(facts.select(entity, item), matches, item, "left")
     if universe is not None:
-        facts = union_all([facts, universe.select(entity)])
-    marked = skew_join(facts.where(present(entity)), required.withColumn("_match", F.col(item)), item, "left")
-    counts = marked.groupBy(entity).agg(F.count_distinct("_match").alias("matched"))
+        marked = union_all([marked, universe.select(entity)])
+    counts = marked.where(present(entity)).groupBy(entity).agg(F.count_distinct("_match").alias("matched"))
     return counts.withColumn("required", bigint(size))
 
 

@@ -22,12 +22,13 @@ _TILES_PER_PARTITION = 8
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join on equal, non-null keys whose hot partitions Spark can always split.
+    """An inner, left, semi or anti join on equal, non-null keys whose hot partitions Spark can split.
 
     Adaptive execution splits a skewed partition only if the join has shuffles of its own. A plain join shares its
     shuffle with a neighbouring aggregation on the same key, such as the one that makes a master table unique, and
-    then sends all rows of a hot key to one task. The null-safe comparison used here partitions on a derived key and
-    so never shares one. It matches the same rows as ``=``, because the right side has no null keys left.
+    then sends all rows of a hot key to one task. The null-safe comparison used here partitions on a derived key,
+    which no aggregation shares. It matches the same rows as ``=``, because the right side has no null keys left.
+    Two of these joins in a row on the same key do share a shuffle, so combine their right sides first.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type {how!r}")

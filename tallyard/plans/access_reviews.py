@@ -116,13 +116,11 @@ def leaver_access(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     held = rights.held_rights(data[GRANT_LOG]).withColumnRenamed("grantee", "user_name")
     roles = principals.memberships(data[ROLE_MEMBERS]).withColumnRenamed("member", "user_name")
-    counts = (
-        union_all([held, roles])
-        .groupBy("user_name")
-        .agg(F.count("privilege").alias("direct_rights"), F.count("role_name").alias("roles"))
+    of_outsiders = anti_join(union_all([held, roles]), data[EMPLOYEES].select("name").toDF("user_name"), "user_name")
+    counts = of_outsiders.groupBy("user_name").agg(
+        F.count("privilege").alias("direct_rights"), F.count("role_name").alias("roles")
     )
-    leavers = anti_join(_users(data), data[EMPLOYEES].select(F.col("name").alias("user_name")), "user_name")
-    return skew_join(counts, leavers, "user_name", "semi")
+    return counts.join(_users(data), "user_name", "semi")
 
 
 def unauthorized_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tallyard.functions.logic import equals
 from tallyard.model.spec import Field, TableSpec
 from tallyard.model.tables import DEPARTMENTS, EMPLOYEES, GRANT_LOG, PARTS, PROJECTS, ROLE_MEMBERS, SHIPMENTS, STUDENTS
 from tallyard.operators.changes import conform, update
-from tallyard.operators.joins import flag_matches, skew_join, union_all
+from tallyard.operators.joins import skew_join, union_all
 from tallyard.operators.ordering import number_rows
 from tallyard.sources.catalog import define_view, drop_view, staged
 from tallyard.sources.dataset import Dataset
@@ -95,11 +95,12 @@ def stage_query(
     """Stage a temporary counter per project, with a generated id, and count into it which of some parts it uses."""
     shipments = Dataset(spark, data_dir)[SHIPMENTS]
     numbered = number_rows(distinct_values(shipments, "jno"), ["jno"], "id")
-    with staged(PROJECT_COUNTERS.name, conform(numbered, PROJECT_COUNTERS)) as counters:
+    uses = shipments.where(F.col("pno").isin(*parts)).groupBy("jno").agg(F.collect_set("pno").alias("uses"))
+    with staged(PROJECT_COUNTERS.name, conform(numbered, PROJECT_COUNTERS)) as snapshot:
+        counters = snapshot.join(uses, "jno", "left")
         for part in parts:
-            flagged = flag_matches(counters, shipments.where(equals(pno=part)), "jno", "uses_part")
-            counters = update(flagged, {"cnt": F.col("cnt") + 1}, F.col("uses_part")).drop("uses_part")
-        return counters
+            counters = update(counters, {"cnt": F.col("cnt") + 1}, where=F.array_contains("uses", part))
+        return counters.drop("uses")
 
 
 def view_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,8 @@ def versions(shipments: DataFrame, feed: DataFrame) -> DataFrame:
     events = keyed_changes(feed).distinct()
     stored = semi_join(shipments, events, "id")  # has no seq, and so sorts before the shipment's events
     exists = ~is_true(equals(op="delete"))
-    turns = OrderedGroups.of(union_all([events, stored]), "id", "seq").changes(F.when(exists, F.struct(*VALUES)))
+    timelines = OrderedGroups.of(materialize(union_all([events, stored])), "id", "seq")
+    turns = timelines.changes(F.when(exists, F.struct(*VALUES)))
     spans = turns.following("to_seq", F.col("seq")).running_count("version", where=exists).frame()
     return spans.where(exists).select("id", "version", *VALUES, F.col("seq").alias("from_seq"), "to_seq")
 

@@ -17,10 +17,22 @@ UNSCALABLE = {
 }
 
 
+def unsplittable_joins(plan):
+    """The joins made for hot keys that lack a shuffle of their own on either side."""
+    lines = plan.splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for at, line in enumerate(lines):
+        if "SortMergeJoin [coalesce(" in line:
+            sides = [below for below in range(at + 1, len(lines)) if depths[below] == depths[at + 1]][:2]
+            if not all("- Sort " in lines[side] and "ENSURE_REQUIREMENTS" in lines[side + 1] for side in sides):
+                yield line
+
+
 def assert_scalable(rows):
     plan = rows._jdf.queryExecution().executedPlan().toString()
     for fault, pattern in UNSCALABLE.items():
         assert not re.search(pattern, plan), f"The plan has {fault}:\n{plan}"
+    assert not list(unsplittable_joins(plan)), f"The plan sends a hot key to one task:\n{plan}"
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1":
         assert "BroadcastExchange" not in plan, f"The plan has a forced broadcast:\n{plan}"
 
