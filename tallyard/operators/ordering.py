@@ -16,9 +16,9 @@ from tallyard.session import max_group_rows
 from tallyard.sources.scratch import materialize
 
 _SLICE = "_slice"
-_UNSLICED = -1
 
-_Combine = Callable[[Column, Column], Column]
+_Function = Callable[..., Column]
+_Windowed = Callable[[WindowSpec], Column]
 
 
 def number_rows(
@@ -49,32 +49,31 @@ def number_rows(
 class OrderedGroups:
     """Rows in order within each key, with window functions that stay parallel on a hot key.
 
-    A group above the session's row limit is cut into consecutive slices. Each function works inside the slices, and
-    then passes one summary row per slice on to the neighbouring slices. Without a long group it is a plain window.
+    The ``short`` groups get plain windows. Groups above the session's row limit, if there are any, are cut into
+    consecutive ``slices``: a function works inside each slice, and one summary row per slice tells the others the rest.
     """
 
-    rows: DataFrame
     keys: list[str]
     order: list[str]
-    sliced: bool
+    short: DataFrame
+    slices: DataFrame | None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Keys, order: Keys) -> OrderedGroups:
-        """Group the rows by ``keys``. ``order`` is ascending with nulls first, and has no ties within a group."""
+        """Group the rows by ``keys``. ``order`` is ascending with nulls first; rows that tie come in any order."""
         keys, order = key_list(keys), key_list(order)
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
         long_keys = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys)
         if long_keys.isEmpty():
-            return cls(rows, keys, order, sliced=False)
+            return cls(keys, order, rows, None)
         long_keys = materialize(long_keys)
-        short = skew_join(rows, long_keys, keys, "anti").withColumn(_SLICE, F.lit(_UNSLICED))
         long = skew_join(rows, long_keys, keys, "semi").repartitionByRange(*keys, *order)
         slices = materialize(long.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(short.unionByName(slices), keys, order, sliced=True)
+        return cls(keys, order, skew_join(rows, long_keys, keys, "anti"), slices)
 
     def frame(self) -> DataFrame:
-        """The rows with the columns added so far."""
-        return self.rows.drop(_SLICE)
+        """All rows, with the columns added so far."""
+        return self.short if self.slices is None else self.short.unionByName(self.slices.drop(_SLICE))
 
     def previous(self, name: str, value: Column) -> OrderedGroups:
         """Add the value of the row before, null on a group's first row."""
@@ -89,7 +88,7 @@ class OrderedGroups:
         # The struct tells a null state in the row before from there being no row before.
         seen = self.previous("_before", F.struct(state.alias("state")))
         before = F.when(F.col("_before").isNotNull(), F.col("_before.state")).otherwise(initial)
-        return replace(self, rows=seen.rows.where(~state.eqNullSafe(before)).drop("_before"))
+        return seen._map(lambda rows: rows.where(~state.eqNullSafe(before)).drop("_before"))
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """Add the sum of the values up to and including this row; a null counts as 0."""
@@ -104,40 +103,38 @@ class OrderedGroups:
         """Add the greatest non-null value up to and including this row."""
         return self._running(name, value, F.max, F.greatest)
 
-    def _neighbour(
-        self, name: str, value: Column, shift: Callable[..., Column], edge: Callable[..., Column]
-    ) -> OrderedGroups:
-        boxed = F.struct(value.alias("value"))  # tells a neighbour's null value from having no neighbour
+    def _neighbour(self, name: str, value: Column, shift: _Function, edge: _Function) -> OrderedGroups:
+        boxed = F.struct(value.alias("value"))  # tells a neighbour's null value from having no neighbour in the slice
         added = self._add(
             name,
-            own=shift(boxed).over(self._within_slice()),
+            own=lambda window: shift(boxed).over(window),
             summary=edge(boxed, F.struct(*self.order)),
-            carry=shift("_summary").over(self._across_slices()),
+            carry=lambda window: shift("_summary").over(window),
             combine=F.coalesce,
         )
-        return replace(self, rows=added.rows.withColumn(name, F.col(name)["value"]))
+        return added._map(lambda rows: rows.withColumn(name, F.col(name)["value"]))
 
-    def _running(self, name: str, value: Column, aggregate: Callable[..., Column], combine: _Combine) -> OrderedGroups:
+    def _running(self, name: str, value: Column, aggregate: _Function, combine: _Function) -> OrderedGroups:
         return self._add(
             name,
-            own=aggregate(value).over(self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            own=lambda window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
             summary=aggregate(value),
-            carry=aggregate("_summary").over(self._across_slices().rowsBetween(Window.unboundedPreceding, -1)),
+            carry=lambda window: aggregate("_summary").over(window.rowsBetween(Window.unboundedPreceding, -1)),
             combine=combine,
         )
 
-    def _add(self, name: str, own: Column, summary: Column, carry: Column, combine: _Combine) -> OrderedGroups:
-        """Add a window function's ``own`` value within the slice, combined with what other slices ``carry`` in."""
-        rows = self.rows.withColumn(name, own)
-        if self.sliced:
-            slice_key = [*self.keys, _SLICE]
-            summaries = self.rows.where(F.col(_SLICE) != _UNSLICED).groupBy(*slice_key).agg(summary.alias("_summary"))
-            rows = skew_join(rows, summaries.select(*slice_key, carry.alias("_carried")), slice_key, "left")
-            rows = rows.withColumn(name, combine(F.col(name), F.col("_carried"))).drop("_carried")
-        return replace(self, rows=rows)
-
-    def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.sliced else [])).orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+    def _add(self, name: str, own: _Windowed, summary: Column, carry: _Windowed, combine: _Function) -> OrderedGroups:
+        """Add the function's ``own`` value; in a slice, combine it with the ``carry`` over the slices' summaries."""
+        short = self.short.withColumn(name, own(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        if self.slices is None:
+            return replace(self, short=short)
+
+        slice_key = [*self.keys, _SLICE]
+        summaries = self.slices.groupBy(*slice_key).agg(summary.alias("_summary"))
+        carried = summaries.select(*slice_key, carry(Window.partitionBy(*self.keys).orderBy(_SLICE)).alias("_carried"))
+        inside = self.slices.withColumn(name, own(Window.partitionBy(*slice_key).orderBy(*self.order)))
+        slices = inside.join(carried, slice_key).withColumn(name, combine(F.col(name), F.col("_carried")))
+        return replace(self, short=short, slices=slices.drop("_carried"))
+
+    def _map(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        return replace(self, short=change(self.short), slices=None if self.slices is None else change(self.slices))

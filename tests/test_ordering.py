@@ -27,7 +27,7 @@ def test_sliced_windows_equal_plain_ones(spark, as_if_large):
     rows = spark.createDataFrame([*events, ("a", None, 4), ("short", 1, 1)], "k string, at int, v int")
     value, window = F.col("v"), Window.partitionBy("k").orderBy("at")
     groups = OrderedGroups.of(rows, "k", "at")
-    assert groups.sliced
+    assert groups.slices.where("k = 'a'").select("_slice").distinct().count() > 1
 
     for sliced, plain in [
         (groups.previous("x", value), F.lag(value)),
@@ -46,7 +46,7 @@ def test_neighbours_are_found_across_slices_that_lost_all_their_rows(spark, as_i
 
 
 def test_short_groups_are_not_sliced(spark):
-    assert not OrderedGroups.of(spark.range(50).withColumn("k", F.col("id") % 2), "k", "id").sliced
+    assert OrderedGroups.of(spark.range(50).withColumn("k", F.col("id") % 2), "k", "id").slices is None
 
 
 def test_first_and_last_row_keep_their_nulls(spark):
