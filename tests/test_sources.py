@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyard.model.tables import SUPPLIERS
-from tallyard.session import temporary_settings
+from tallyard.session import side_by_side, temporary_settings
 from tallyard.sources import scratch
 from tallyard.sources.catalog import Database, staged
 from tallyard.sources.csv_dump import IncompleteDump, dump_csv, restore_csv
@@ -98,6 +98,7 @@ def test_a_scope_removes_its_own_intermediate_results_and_nothing_else(spark):
     before = files()
     with scratch.scratch_scope(spark):
         scratch.materialize(spark.range(3))
+        side_by_side(spark, lambda size: scratch.materialize(spark.range(size)), [4, 5])
         assert files() > before
     assert files() == before and earlier.count() == 2
 
