@@ -12,7 +12,7 @@ from tallyard.access.restricted_views import salary_statistics
 from tallyard.functions.logic import equals
 from tallyard.model.tables import EMPLOYEES, PARTS, PROJECTS, SHIPMENT_FEED, SHIPMENTS, STUDENTS, SUPPLIERS
 from tallyard.operators.division import divide, having_all
-from tallyard.operators.joins import anti_join, every_pair, semi_join, skew_join
+from tallyard.operators.joins import anti_join, every_pair, not_in, semi_join, skew_join
 from tallyard.sources.dataset import Dataset
 from tallyard.supply import defaults, feed
 from tallyard.supply.questions import distinct_values, of_color
@@ -110,6 +110,12 @@ def join_not_exists(spark: SparkSession, data_dir: str, color: str = defaults.RE
     return anti_join(data.master(SUPPLIERS), colored, "sno").select("sno", "sname")
 
 
+def filter_not_in(spark: SparkSession, data_dir: str, city: str = defaults.TIANJIN) -> DataFrame:
+    """The shipments whose supplier is ``NOT IN`` a city's suppliers, which unlike an anti join drops null keys."""
+    data = Dataset(spark, data_dir)
+    return not_in(data[SHIPMENTS], data.master(SUPPLIERS).where(equals(city=city)), "sno")
+
+
 def relational_division(spark: SparkSession, data_dir: str, supplier: str = defaults.SUPPLIER) -> DataFrame:
     """The suppliers that ship every part a given supplier ships, that supplier included."""
     shipments = Dataset(spark, data_dir)[SHIPMENTS]

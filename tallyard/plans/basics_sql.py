@@ -36,6 +36,8 @@ JOIN_SEMI_CHAIN_SQL = f"WITH {SUPPLIER}, {PART} SELECT sno, sname FROM s WHERE {
 
 JOIN_NOT_EXISTS_SQL = f"WITH {SUPPLIER}, {PART} SELECT sno, sname FROM s WHERE NOT {_SHIPS_RED}"
 
+FILTER_NOT_IN_SQL = f"WITH {SUPPLIER} SELECT * FROM shipments WHERE sno NOT IN (SELECT sno FROM s WHERE city = '天津')"
+
 JOIN_SEMI_SELF_SQL = """
 SELECT sno FROM shipments WHERE jno = 'J1' AND sno IS NOT NULL INTERSECT SELECT sno FROM shipments WHERE jno = 'J2'"""
 
