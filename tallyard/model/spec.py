@@ -69,6 +69,11 @@ class TableSpec:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def key_may_repeat(self) -> bool:
+        """Whether there is a key that has to be checked, because it is not the row id."""
+        return self.key not in (None, self.row_id)
+
     @property
     def generates_key(self) -> bool:
         return any(field.generated and field.name == self.key for field in self.fields)

@@ -71,7 +71,7 @@ def load(offered: DataFrame, spec: TableSpec, parents: Tables) -> Insertion:
     if spec.generates_key:
         judged = number_rows(screened, [spec.row_id], NEW_ID, where=F.col(VIOLATION).isNull())
     else:
-        judged = materialize(screen_keys(screened, spec.key, spec.row_id))
+        judged = materialize(screen_keys(screened, spec.key, spec.row_id) if spec.key_may_repeat else screened)
     return Insertion(_rows_to_store(judged, spec), judged)
 
 

@@ -98,6 +98,8 @@ def range_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """One row per non-null foreign key value that occurs in no parent row, with the ``missing_key`` as text."""
+    if not spec.foreign_keys:
+        raise ValueError(f"{spec.name} declares no foreign key")
     return union_all(
         anti_join(rows.where(present(field.name)), _parent_keys(field, parents), field.name).select(
             *origin(spec),
@@ -133,7 +135,7 @@ def rule_summary(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame
     """
     flagged = _flag_parents(rows, spec, parents)
     broken = {rule: any_of(faults.values()) for rule in ROW_RULES if (faults := _faults(spec.fields, rule))}
-    if spec.key not in (None, spec.row_id):
+    if spec.key_may_repeat:
         repeated = rows.groupBy(spec.key).count().where(F.col("count") > 1)
         flagged = flag_matches(flagged, repeated, spec.key, "_repeated")
         broken[PRIMARY_KEY] = F.col("_repeated")
@@ -182,6 +184,8 @@ def _flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFram
 
 def _list_faults(rows: DataFrame, spec: TableSpec, faults: Mapping[Field, tuple[Column, list[Column]]]) -> DataFrame:
     """One row per field whose condition holds, with the details given for it, from a single scan."""
+    if not faults:
+        raise ValueError(f"No column of {spec.name} declares the rule to be checked")
     entries = [
         F.when(fault, F.struct(F.lit(field.name).alias("column_name"), *details))
         for field, (fault, details) in faults.items()

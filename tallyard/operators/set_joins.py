@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import present
+from tallyard.functions.numbers import bigint
 from tallyard.operators.joins import fan_out_join, skew_join
 from tallyard.operators.ordering import OrderedGroups
 from tallyard.sources.scratch import materialize
@@ -69,7 +70,7 @@ def _members(pairs: DataFrame, owner: str, item: str) -> DataFrame:
 
 def _signature(item: str) -> Column:
     """Aggregate: 64 bits, of which each item sets one. A subset sets no bit that its superset lacks."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(item), F.lit(64))))
+    return F.bit_or(F.call_function("shiftleft", bigint(1), F.pmod(F.hash(item), F.lit(64))))
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
@@ -90,25 +91,25 @@ def _prefix_candidates(members: DataFrame, least: Fraction) -> DataFrame:
     """The pairs of a smaller set ``a`` and a larger set ``b`` that could be similar, with the sum of their sizes.
 
     With each set sorted rarest item first, two sets can share no more than what is left of both from their first
-    common item on.
+    common item on. ``rest`` counts that; items with a single holder come first and so never enter it.
     """
     holders = members.groupBy("item").agg(F.count("*").alias("holders"))
     shareable = skew_join(members, holders.where(F.col("holders") > 1), "item")
     commonest_first = OrderedGroups.of(shareable.withColumn("rarity", -F.col("holders")), "owner", ["rarity", "item"])
-    ranked = commonest_first.running_count("left").frame()
-    prefixes = materialize(ranked.where(_at_least(F.col("left"), least, F.col("size"))).drop("holders", "rarity"))
+    ranked = commonest_first.running_count("rest").frame()
+    prefixes = materialize(ranked.where(_at_least(F.col("rest"), least, F.col("size"))).drop("holders", "rarity"))
 
     overlap = least / (1 + least)  # the share of their summed sizes that two similar sets have in common
-    columns = ["item", "owner", "size", "left"]
-    smaller = prefixes.where(_at_least(F.col("left"), 2 * overlap, F.col("size"))).select(*columns)
+    columns = ["item", "owner", "size", "rest"]
+    smaller = prefixes.where(_at_least(F.col("rest"), 2 * overlap, F.col("size"))).select(*columns)
     met = fan_out_join(
-        prefixes.select(*columns).toDF("item", "b", "size_b", "left_b"),
-        smaller.toDF("item", "a", "size_a", "left_a"),
+        prefixes.select(*columns).toDF("item", "b", "size_b", "rest_b"),
+        smaller.toDF("item", "a", "size_a", "rest_a"),
         "item",
     )
     sizes = F.col("size_a") + F.col("size_b")
     in_order = F.struct("size_a", "a") < F.struct("size_b", "b")
-    promising = met.where(in_order & _at_least(F.least("left_a", "left_b"), overlap, sizes))
+    promising = met.where(in_order & _at_least(F.least("rest_a", "rest_b"), overlap, sizes))
     return promising.select("a", "b", sizes.alias("sizes")).distinct()
 
 

@@ -103,7 +103,10 @@ def redundant_grants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dangling_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The held rights whose object or column is ``missing`` from the catalog, and which a new namesake would revive."""
+    """The held rights whose object or column is ``missing`` from the catalog.
+
+    They do nothing today, but would open up whatever is created under that name later.
+    """
     data = Dataset(spark, data_dir)
     held = flag_matches(rights.held_rights(data[GRANT_LOG]), data[OBJECT_COLUMNS], "object_name", "object_listed")
     in_doubt = held.where(~(F.col("object_listed") & equals(column_name=WHOLE_OBJECT)))

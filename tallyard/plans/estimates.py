@@ -105,9 +105,7 @@ def recommend_parts(
     hits = skew_join(listed, held_out, pair, "semi").agg(*(F.count(name).alias(name) for name in lists))
     warehouse.write("suggestion_hits", hits)
 
-    in_order = F.sort_array(F.collect_list(F.when(present("place"), F.struct("place", "pno"))))["pno"]
-    return (
-        union_all([model.known.select("jno"), suggestions])
-        .groupBy("jno")
-        .agg(F.count_if(F.col("place").isNull()).alias("known_parts"), in_order.alias("suggested"))
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("place", "pno")))["pno"]
+    per_project = suggestions.groupBy("jno").agg(in_order.alias("suggested"))
+    known_parts = model.known.groupBy("jno").agg(F.count("*").alias("known_parts"))
+    return known_parts.join(per_project, "jno", "left").withColumn("suggested", F.coalesce("suggested", F.array()))

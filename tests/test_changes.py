@@ -36,6 +36,13 @@ def test_a_default_fills_an_absent_column_but_not_an_explicit_null(spark):
     assert changes.conform(spark.createDataFrame([(None,)], "given int"), spec).collect() == [(None, 2)]
 
 
+def test_a_table_without_a_key_keeps_its_repeats(spark):
+    spec = TableSpec("notes", (Field("text", max_length=2),))
+    table, offered = changes.load(spark.createDataFrame([("ok",), ("ok",), ("long",)], spec.schema), spec, parents={})
+    assert column(table) == ["ok", "ok"]
+    assert bag(offered) == {("ok", None): 2, ("long", "length"): 1}
+
+
 def test_a_script_refuses_whole_changes_and_goes_on(spark, example):
     new_shipment = {"qty": 200, "jno": "J6", "pno": "P4", "sno": "S2"}
     tables, log = run_script(
