@@ -67,7 +67,7 @@ def checks(request, spark, odd, empty):
         writer.format("parquet").save(path)
 
     selected = [item for item in request.session.items if item.module is request.module]
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(max_workers=6) as pool:
         patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
         pool.shutdown(cancel_futures=True)
