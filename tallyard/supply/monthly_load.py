@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import utc_date
@@ -18,17 +18,22 @@ from tallyard.supply.feed import FEED_RULES, VALUES, inserts
 
 TABLE = "monthly_shipments"
 LEDGER = "monthly_shipments_ledger"
-LEDGER_SCHEMA = "batch string, highest_id bigint"
+LEDGER_SCHEMA = "batch string, offered bigint, highest_id bigint"
 UNDATED = "undated"  # sorts after every month
 
 
+class FinishedBatchChanged(Exception):
+    """The feed has gained or lost rows in a month that is already loaded."""
+
+
 @dataclass(frozen=True)
 class MonthlyLoad:
     """Appends one batch per UTC month of issue, oldest first, with ids that run on from batch to batch.
 
     A batch is finished once it is in the ledger, together with the highest id so far. A restart skips the finished
     batches and writes an unfinished one again under the same number, which replaces what the stopped run left.
-    A finished month is never opened again, so a feed that is still receiving late rows needs the streaming ingest.
+    A finished month is never opened again. If late rows have come for one, the restart fails rather than pass over
+    them; a feed that is still growing needs the streaming ingest.
     """
 
     feed: DataFrame
@@ -40,19 +45,24 @@ class MonthlyLoad:
 
         ``should_stop`` is asked in the middle of each batch, which it is told by its number, counting from 1.
         """
-        finished = dict(self.warehouse.read_batches(LEDGER, LEDGER_SCHEMA).collect())
-        highest_id = max(finished.values(), default=0)
-        pending = self._numbered(skip=list(finished), start=highest_id + 1)
-        months = sorted(pending.groupBy("batch").agg(F.max("id")).collect())
+        ledger = self.warehouse.read_batches(LEDGER, LEDGER_SCHEMA).collect()
+        finished = {entry.batch: entry.offered for entry in ledger}
+        is_finished = F.col("batch").isin(list(finished))
+        if finished and dict(self._offered(is_finished).groupBy("batch").count().collect()) != finished:
+            raise FinishedBatchChanged(f"The feed no longer has the row counts of the ledger: {finished}")
+
+        highest_id = max((entry.highest_id for entry in ledger), default=0)
+        pending = self._numbered(self._offered(~is_finished, *VALUES), start=highest_id + 1)
+        months = sorted(pending.groupBy("batch").agg(F.count("*"), F.max("id")).collect())
 
-        for number, (batch, last_id) in enumerate(months, start=len(finished) + 1):
+        for number, (batch, offered, last_id) in enumerate(months, start=len(finished) + 1):
             rows = pending.where(F.col("batch") == batch)
             self.warehouse.write(TABLE, accepted(rows).select(*SHIPMENTS.columns, "batch"), number)
             if should_stop(number):
                 return False
             self.warehouse.quarantine(TABLE, rejected(rows).drop("id"), number)
             highest_id = last_id or highest_id
-            entry = {"batch": batch, "highest_id": highest_id}
+            entry = {"batch": batch, "offered": offered, "highest_id": highest_id}
             self.warehouse.write(LEDGER, literal_rows(self.warehouse.spark, [entry], LEDGER_SCHEMA), number)
         return True
 
@@ -67,9 +77,11 @@ class MonthlyLoad:
             F.sum(F.when(F.col(VIOLATION).isNull(), F.col("qty"))).alias("total_qty"),
         )
 
-    def _numbered(self, skip: list[str], start: int) -> DataFrame:
-        """All unfinished batches, screened and numbered in one go and stored in batch order."""
+    def _offered(self, in_batches: Column, *columns: str) -> DataFrame:
         batch = F.coalesce(F.date_format(utc_date(F.col("issued_at")), "yyyy-MM"), F.lit(UNDATED))
-        offered = inserts(self.feed.withColumn("batch", batch).where(~F.col("batch").isin(skip)), "batch", *VALUES)
+        return inserts(self.feed.withColumn("batch", batch).where(in_batches), "batch", *columns)
+
+    def _numbered(self, offered: DataFrame, start: int) -> DataFrame:
+        """All unfinished batches, screened and numbered in one go and stored in batch order."""
         screened = screen(offered, SHIPMENTS, self.parents, FEED_RULES)
         return number_rows(screened, ["batch", "seq"], "id", start, where=F.col(VIOLATION).isNull())

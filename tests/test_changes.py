@@ -1,6 +1,7 @@
 """What the loading and maintenance jobs store, and what scripts and restricted views refuse."""
 
 from collections import Counter
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from tallyard.plans.shared_sql import FEED, REPLAYED
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import monthly_load
-from tests.support import assert_matches_sql, bag, column, read_rows
+from tests import worked_example
+from tests.support import add_file, assert_matches_sql, bag, column, read_rows, write_tables
 
 
 @pytest.fixture
@@ -166,3 +168,20 @@ def test_a_restarted_monthly_load_redoes_only_the_unfinished_batch(spark, odd, s
     ids = column(stored.read_batches(monthly_load.TABLE, "id bigint"))
     assert ids == list(range(1, len(ids) + 1))
     assert_matches_sql(job.summary(), loading_sql.FEED_LOAD_RESUME_SQL, odd)
+
+
+def test_a_monthly_load_takes_a_new_month_but_fails_on_a_late_row(spark, stored, tmp_path):
+    def insert(seq, month):
+        return seq, seq, datetime(2025, month, 1, tzinfo=timezone.utc), "clerk", "insert", None, "S1", "P1", "J1", 5
+
+    data = tmp_path / "data"
+    write_tables(data, {**worked_example.TABLES, SHIPMENT_FEED: [insert(1, month=3)]})
+    loading.feed_load_resume(spark, str(data), stored.folder)
+
+    add_file(data, SHIPMENT_FEED, [insert(1, month=3), insert(2, month=4)])
+    summary = loading.feed_load_resume(spark, str(data), stored.folder)
+    assert sorted(summary.collect()) == [("2025-03", 1, 0, 1, 1, 5), ("2025-04", 1, 0, 2, 2, 5)]
+
+    add_file(data, SHIPMENT_FEED, [insert(3, month=3)])
+    with pytest.raises(monthly_load.FinishedBatchChanged):
+        loading.feed_load_resume(spark, str(data), stored.folder)
