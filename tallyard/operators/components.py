@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import skew_join
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.sources.scratch import materialize, materialize_counted, release
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -24,9 +24,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while remaining:
         merge = materialize(_choose_merges(edges, seed=len(merges)))
         merges.append(merge)
+        superseded = edges
         for end in ("a", "b"):
             edges = skew_join(edges, merge.toDF(end, "_into"), end).withColumn(end, F.col("_into")).drop("_into")
         edges, remaining = materialize_counted(_simple(edges))
+        release(superseded)
 
     # Later merges are much smaller than earlier ones, so they are composed from the last to the first.
     steps = [nodes.withColumn("component", F.col("node")), *merges]

@@ -16,7 +16,7 @@ from tallyard.functions.logic import all_of, present
 from tallyard.functions.numbers import bigint
 from tallyard.operators.keys import Keys, key_list
 from tallyard.session import shuffle_partitions, tile_rows
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, materialize_counted
 
 _TILES_PER_PARTITION = 8
 
@@ -88,9 +88,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
         F.ceil(height * F.least(width, F.lit(side)) / (side * side)).alias("_down"),
         F.ceil(width / side).alias("_across"),
     )
-    if grids.isEmpty():
+    grids, hot_keys = materialize_counted(grids)
+    if not hot_keys:
         return skew_join(left, right, keys)
-    grids = materialize(grids)
     left, right = (skew_join(rows, grids, keys, "left").fillna(1, ["_down", "_across"]) for rows in (left, right))
     return _join_tiles(left, right, keys)
 

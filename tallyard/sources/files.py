@@ -12,10 +12,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create the folder unless it exists."""
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create the folder unless it exists, and return its full location, file system included."""
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
+def write_small_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new file. It is an error if the file exists."""
+    file_system, path = locate(spark, location)
+    stream = file_system.create(path, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

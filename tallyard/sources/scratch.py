@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tallyard.sources.files import locate
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,12 +34,13 @@ def shared_folder(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="tallyard-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tallyard-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -55,8 +58,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for folder in made:
-            file_system, path = locate(spark, folder)
-            file_system.delete(path, True)
+            _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -66,7 +68,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     rows.write.parquet(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folder_of[stored] = path
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -80,3 +84,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`; also returns the number of rows."""
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]
+
+
+def release(*results: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other frames are left alone."""
+    for stored in results:
+        if folder := _folder_of.pop(stored, None):
+            _remove(stored.sparkSession, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = locate(spark, folder)
+    file_system.delete(path, True)
