@@ -45,9 +45,11 @@ _UNIT_SIGN = r"[%°\p{Sc}]"
 _WORD = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_KANA_AND_HAN}]]]++"
 _FIGURE = r"\p{N}++(?:[.,:/]\p{N}++)*+"
 _TOKEN = f"{_WORD}|{_FIGURE}|[{_KANA_AND_HAN}]|{_UNIT_SIGN}"
+# Testing the first three letters spares most words the walk through all alternatives.
+_LIKE_A_NUMBER = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
 # Each pattern starts at the space before a token and replaces whole tokens, so a template lines up with its tokens.
 _SLOT_RULES = (
-    (rf" (?:\p{{N}}\S*+|(?i:{'|'.join(NUMBER_WORDS)})(?!\S))", f" {NUMBER}"),
+    (rf" (?:\p{{N}}\S*+|(?i:(?={_LIKE_A_NUMBER})(?:{'|'.join(NUMBER_WORDS)}))(?!\S))", f" {NUMBER}"),
     (rf" (?:{_UNIT_SIGN}|(?<={NUMBER} )(?i:(?:{'|'.join(UNIT_WORDS)})s?)(?!\S))", f" {UNIT}"),
     (rf" (?=\p{{Lu}}\p{{Ll}})(?!(?:{'|'.join(OPENING_WORDS)})(?!\S))\S++", f" {NAME}"),
 )

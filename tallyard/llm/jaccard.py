@@ -3,7 +3,7 @@
 1. Documents with the same set of shingles are one set from the start, however many copies there are.
 2. The shingles that two or more sets share are found. A set that has too few of them can link with nothing.
 3. The other sets order their shingles rarest first, and are joined on the shingles of their prefixes.
-4. Each set is compared with one *leader* per prefix shingle. That connects a large family of near copies in linear time.
+4. Each set is compared with one *leader* per prefix shingle. That connects a family of near copies in linear time.
 5. Sets that share a prefix shingle and are still apart are compared in bounded tiles, so no link is lost.
 
 :mod:`tallyard.llm.set_overlap` has the length, positional and suffix filters and the verification, which no pair
@@ -199,8 +199,9 @@ def _prefixes(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFr
     sets = sets.withColumns(described)
     families = sets.groupBy("family").agg(F.ceil(F.sum("length") / tile_tokens).alias("blocks"))
     placed = skew_join(sets, families, "family").withColumn("block", F.xxhash64("family", F.pmod("set_id", "blocks")))
-    spelt = placed.select("set_id", "size", "block", "typicality", "length", F.posexplode("tokens").alias("at", "token"))
-    return spelt.withColumn("remaining", F.col("length") - F.col("at")).drop("length", "at")
+    spelt = placed.select("*", F.posexplode("tokens").alias("at", "token"))
+    remaining = (F.col("length") - F.col("at")).alias("remaining")
+    return spelt.select("set_id", "size", "block", "typicality", "token", remaining)
 
 
 def _remaining_seats(prefixes: DataFrame, leaders: DataFrame, found: DataFrame, threshold: Threshold) -> DataFrame:

@@ -86,8 +86,8 @@ class SuffixTree:
             begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
 
         found = begun.select("row", F.explode("rare").alias("key")).join(entries.where(~is_frequent), "key")
-        in_base = F.col("at_root").cast("long")
-        rest = found.select("row", in_base.alias("known"), (in_base * F.col("lift")).alias("base"), F.col("lift").alias("total"))
+        at_root = F.col("at_root").cast("long")
+        rest = found.select("row", at_root, at_root * F.col("lift"), "lift").toDF("row", "known", "base", "total")
         floor = F.max("n_tokens") * self.unknown
         sums = union_all([begun.drop("rare"), rest]).groupBy("row").agg(
             F.max("doc_id").alias("doc_id"),
