@@ -9,16 +9,17 @@ import base64
 import hashlib
 import os
 from abc import ABC, abstractmethod
-from array import array
 from functools import cached_property
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 import tokenizers
 
-from tallyard.llm.arrays import offsets_of, unpack
+from tallyard.llm.arrays import offsets_of, pack, unpack
 from tallyard.llm.texts import Words
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -27,8 +28,8 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # The published pattern that cuts a text into the pieces which byte-level rank files encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_CHARACTERS = 12_000_000
-_WORDS_PER_CALL = 10_000
+_REMEMBERED_BYTES = 80 << 20
+_WORDS_PER_CALL = 500
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -66,8 +67,7 @@ class RankTokenizer(Tokenizer):
         return self._library.max_token_value
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._library.encode_to_numpy(text, disallowed_special=()) for text in texts.to_pylist()]
-        return np.concatenate(ids), offsets_of([len(of_text) for of_text in ids])
+        return _in_a_row([self._library.encode_to_numpy(text, disallowed_special=()) for text in texts.to_pylist()])
 
     @cached_property
     def _library(self) -> tiktoken.Encoding:
@@ -83,11 +83,8 @@ class JsonTokenizer(Tokenizer):
         return max(self._library.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return unpack(pa.array(self._packed_ids(texts.to_pylist()), pa.binary()), np.uint32)
-
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        encodings = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return _in_a_row([np.array(encoding.ids, np.uint32) for encoding in encodings])
 
     @cached_property
     def _library(self) -> tokenizers.Tokenizer:
@@ -107,25 +104,40 @@ class WordTokenizer(JsonTokenizer):
 
     def __init__(self, path: str | Path) -> None:
         super().__init__(path)
-        whole, *words = JsonTokenizer(path)._packed_ids([" one\ttwo,\n\n3  four ", "one", "two,", "3", "four"])
-        if whole != b"".join(words):
+        ids, offsets = JsonTokenizer(path).encode(pa.array([" one\ttwo,\n\n3  four ", "one", "two,", "3", "four"]))
+        if not np.array_equal(ids[: offsets[1]], ids[offsets[1] :]):
             raise ValueError(f"{path} encodes white space; use JsonTokenizer for it")
-        self._known: dict[str, bytes] = {}
-        self._characters = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         words = Words.of(texts)
-        spellings = words.spellings()
-        self._learn(spellings)
-        of_distinct = pa.array([self._known[word] for word in spellings], pa.large_binary())
-        ids, word_offsets = unpack(of_distinct.take(words.codes), np.uint32)
+        distinct = words.distinct.cast(pa.large_string())
+        # Looking the remembered words up among the few of these texts needs only a small hash table.
+        codes = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+        unknown = np.flatnonzero(places < 0)
+        places[unknown] = len(self._words) + np.arange(len(unknown))
+        self._learn(distinct.take(unknown))
+        ids, word_offsets = unpack(self._ids.take(places).take(words.codes), np.uint32)
         return ids, word_offsets[words.offsets]
 
-    def _learn(self, words: list[str]) -> None:
-        if self._characters > _REMEMBERED_CHARACTERS:
-            self._known, self._characters = {}, 0
-        unknown = [word for word in words if word not in self._known]
-        self._characters += sum(map(len, unknown))
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._packed_ids(some)))
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> None:
+        learned = [self._packed_ids(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, *learned])
+
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """Each word's ids. They are encoded as one text, since a call costs the library as much as a word does."""
+        encoding = self._library.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
+        token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        return pack(np.array(encoding.ids, np.uint32), token_starts.searchsorted(word_starts)).cast(pa.large_binary())
+
+
+def _in_a_row(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return np.concatenate(ids), offsets_of([len(of_text) for of_text in ids])
