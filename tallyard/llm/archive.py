@@ -84,12 +84,13 @@ class ContentArchive:
     def _add(self, headers: DataFrame, payloads: DataFrame) -> None:
         filled = payloads.where(F.octet_length("payload") > 0)
         addressed = filled.select(_digest(F.col("payload")).alias("digest"), "payload")
-        # Payloads are merged on their bytes, so two that shared a digest would both be kept and found out below.
-        new = skew_join(addressed, self.payloads().select("digest"), "digest", "anti").distinct()
+        unknown = skew_join(addressed, self.payloads().select("digest"), "digest", "anti")
+        # An independent hash confirms that the payloads merged under one digest are copies.
+        witness = F.xxhash64("payload")
+        clash = F.raise_error(F.concat(F.lit("Different payloads have the same digest "), "digest"))
+        payload = F.when(F.min(witness) == F.max(witness), F.first("payload")).otherwise(clash)
         with lean_storage(self._warehouse.spark):
-            stored = self._warehouse.write(_PAYLOAD_TABLE, new)
-            if not stored.groupBy("digest").count().where("count > 1").isEmpty():
-                raise ValueError("Two different payloads have the same digest")
+            self._warehouse.write(_PAYLOAD_TABLE, unknown.groupBy("digest").agg(payload.alias("payload")))
             self._warehouse.write(_HEADER_TABLE, headers)
 
 

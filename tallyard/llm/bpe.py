@@ -130,7 +130,8 @@ class PrefixEncoder:
         return edited + table[right_byte:]
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        spelt = self._token_array.take(lists.flatten())
+        ids = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
+        spelt = self._token_array.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._token_array))))
         if spelt.null_count:
             raise ValueError("An id is not in the vocabulary")
         content, token_offsets = unpack(spelt, np.uint8)

@@ -109,7 +109,7 @@ def quantile_threshold(strengths: DataFrame, cut: float | DataFrame) -> float:
 
     Given a share, at most that share lies below. Given labels, it is the quantile that misjudges them least, where
     rejecting a good document costs ``1 - PASS_SCORE`` and keeping a bad one ``PASS_SCORE``; of several, the middle
-    one. Without a bad label nothing lies below.
+    one. Unless there are both good and bad labels, nothing lies below.
     """
     by_labels = isinstance(cut, DataFrame)
     rows = skew_join(strengths, _agreed(cut), "doc_id", "left") if by_labels else strengths
@@ -121,7 +121,7 @@ def quantile_threshold(strengths: DataFrame, cut: float | DataFrame) -> float:
     candidates = np.concatenate([[steps[0] - 0.5], (steps[:-1] + 1 + steps[1:]) / 2, [steps[-1] + 1.5]]) * _STEP
     if not by_labels:
         return float(candidates[offsets_of(documents) <= cut * documents.sum()][-1])
-    if not bad.any():
+    if not (good.any() and bad.any()):
         return float(candidates[0])
     costs = (1 - PASS_SCORE) * offsets_of(good) + PASS_SCORE * (bad.sum() - offsets_of(bad))
     best = candidates[np.isclose(costs, costs.min(), rtol=0, atol=1e-3)]

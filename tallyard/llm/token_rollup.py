@@ -67,7 +67,8 @@ class TokenLedger:
         ``deleted`` removes each ``doc_id`` under all tokenizers; an unknown one changes nothing.
 
         Within a batch a delete wins over a count, and of several counts for one document and tokenizer the highest
-        holds. Rows without a ``doc_id`` are all added and cannot be revised. A null source or language is a group.
+        holds. Rows without a ``doc_id`` are all added and cannot be revised. A null count is 0, and a null source,
+        language or tokenizer is a value like any other.
         """
         committed = self.batches()
         if batch in committed:
@@ -78,8 +79,9 @@ class TokenLedger:
         deleted = (nothing if deleted is None else deleted).select("doc_id")
         added = materialize(anti_join(_one_per_document(nothing if counts is None else counts), deleted, "doc_id"))
 
-        held = self._entries(committed)
-        outdated = semi_join(held, deleted, "doc_id").unionByName(semi_join(held, added, ["doc_id", "tokenizer"]))
+        held, subject = self._entries(committed), {"subject": F.struct("tokenizer")}  # lets a null match a null
+        revised = semi_join(held.withColumns(subject), added.withColumns(subject), ["doc_id", *subject]).drop(*subject)
+        outdated = semi_join(held, deleted, "doc_id").unionByName(revised)
         reversals = outdated.withColumns({measure: -F.col(measure) for measure in MEASURES})
         entries = self._warehouse.write(_ENTRY_TABLE, _net(added.unionByName(reversals), "doc_id", *GROUP), batch)
         self._warehouse.write(_TOTAL_TABLE, _net(self.totals().unionByName(entries.drop("doc_id")), *GROUP), batch)
