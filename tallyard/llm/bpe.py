@@ -8,15 +8,17 @@ token for every byte of a text. Reading it backwards gives the ids, and more tex
 
 from __future__ import annotations
 
+import sys
 from array import array
 from collections.abc import Callable, Sequence
-from functools import cached_property
-from itertools import pairwise
+from functools import cache, cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ class BytePairCodec:
     def edit(self, table: Column | str, start: Column, end: Column, text: Column | str) -> Column:
         """The prefix table after ``text`` replaces the characters from ``start`` up to ``end``, counted from 0.
 
-        Only the words that the edit touches are encoded again. Positions are held to the text; null is its end.
+        Only the words at the edit are encoded again. Positions are held to the text; null is its end.
         """
         span = {"start": start.cast("long"), "end": end.cast("long")}
         return self._per_row(PrefixEncoder.edit, table=_or_empty(table), **span, replacement=whole_text(text))
@@ -100,10 +102,10 @@ class PrefixEncoder:
 
     def packed_ids(self, text: str) -> bytes:
         """The ids of a text as int32 bytes."""
-        return b"".join(map(self._packed_pieces.__getitem__, _PIECE.findall(text)))
+        return b"".join(map(self._packed_pieces.__getitem__, _pieces(text)))
 
     def prefix_table(self, text: str) -> list[int]:
-        return [token for piece in _PIECE.findall(text) for token in self._piece_table(piece.encode())]
+        return [token for piece in _pieces(text) for token in self._piece_table(piece.encode())]
 
     def table_ids(self, table: Sequence[int]) -> list[int]:
         ids, end = [], len(table)
@@ -120,10 +122,10 @@ class PrefixEncoder:
         left, right = before.start() + 1 if before else 0, after.start() + 1 if after else len(text)
         left_byte, start_byte, right_byte = (len(text[:at].encode()) for at in (left, start, right))
 
-        old_sizes = [len(piece.encode()) for piece in _PIECE.findall(text[left:right])]
+        old_sizes = [len(piece.encode()) for piece in _pieces(text[left:right])]
         old_end = dict(pairwise((left_byte + offsets_of(old_sizes)).tolist()))
         edited = table[:left_byte]
-        for piece in _PIECE.findall(text[left:start] + replacement + text[end:right]):
+        for piece in _pieces(text[left:start] + replacement + text[end:right]):
             at = len(edited)
             # A piece that starts where one started before keeps its entries up to the edit.
             edited += self._piece_table(piece.encode(), table[at : min(old_end.get(at, at), start_byte)])
@@ -201,5 +203,28 @@ class _Memo(dict):
         return value
 
 
+def _pieces(text: str) -> list[str]:
+    if text.isascii() or _stand_ins().keys().isdisjoint(text):
+        return _PIECE.findall(text)
+    masked = "".join(_stand_ins().get(character, character) for character in text)
+    return [text[match.start() : match.end()] for match in _PIECE.finditer(masked)]
+
+
+@cache
+def _stand_ins() -> dict[str, str]:
+    """For each character that ``regex`` and ``tiktoken`` class differently, one of its class in ``tiktoken``.
+
+    The two libraries follow different versions of Unicode, so they disagree on the newest letters and digits.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    byte_ranks, stand_ins = {bytes([byte]): byte for byte in range(256)}, {}
+    for pattern, example in ((r"\p{L}+", "x"), (r"\p{N}+", "0")):
+        matcher = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=byte_ranks, special_tokens={})
+        theirs = set(matcher.decode(matcher.encode_ordinary(everything)))
+        ours = set("".join(regex.findall(pattern, everything)))
+        stand_ins = dict.fromkeys(ours - theirs, "!") | stand_ins | dict.fromkeys(theirs - ours, example)
+    return stand_ins
+
+
 def _or_empty(ids: Column | str) -> Column:
     return F.coalesce(ids, F.array()).cast("array<int>")
