@@ -106,7 +106,8 @@ def test_large_repeated_pages_revisit_the_one_with_the_highest_id(spark, warehou
         expected[(page_id, len(payload), hashlib.sha1(payload).hexdigest(), *(kind or ("response", None)))] += 1
     listed = list_pages(read_warc(spark, str(tmp_path / "out")))
     assert bag(listed.drop("url")) == expected
-    assert {row.url for row in listed.collect()} == {"about:blank", "http://a.example/ü%20x%0D%0A%0D%0AWARC-Type:%20forged"}
+    escaped = "http://a.example/ü%20x%0D%0A%0D%0AWARC-Type:%20forged"
+    assert {row.url for row in listed.collect()} == {"about:blank", escaped}
 
 
 def test_an_empty_table_gives_an_empty_archive(spark, warehouse, tmp_path):

@@ -69,7 +69,7 @@ def test_a_tile_loses_no_link_and_verifies_no_pair_twice(similarity, two_sides,
 
 
 @pytest.mark.parametrize(("width", "similarity", "tile_tokens"), [(4, 0.85, 300), (1, 0.6, 500_000)])
-def test_chains_and_borderline_copies_equal_brute_force(spark, as_if_large, monkeypatch, width, similarity, tile_tokens):
+def test_chains_of_near_copies_equal_brute_force(spark, as_if_large, monkeypatch, width, similarity, tile_tokens):
     monkeypatch.setattr(jaccard, "_SHINGLES_PER_SHARD", 3000)
     dice, boilerplate = random.Random(width), prose(0, 25)
     texts = [f"{prose(number, dice.randint(5, 70))} {boilerplate}" for number in range(1, 9)]

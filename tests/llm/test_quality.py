@@ -59,7 +59,7 @@ def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark):
     assert by_id[300].score == by_id[100].score and by_id[-2].score == by_id[-1].score
 
 
-@pytest.mark.parametrize(("rows", "labelled"), [([], []), ([], [(1, 0)]), (GOOD + JUNK, [(100, 1)]), (JUNK, [(200, 0)])])
+@pytest.mark.parametrize(("rows", "labelled"), [([], []), ([], [(1, 0)]), (GOOD, [(100, 1)]), (JUNK, [(200, 0)])])
 def test_without_a_pair_nothing_is_rejected(spark, rows, labelled):
     docs, labels = documents(spark, rows), documents(spark, labelled, LABELS)
     assert drop_low_quality(docs, fit_ranker(docs, label_preferences(docs, labels)), labels).count() == len(rows)

@@ -20,7 +20,8 @@ def ledger(spark, tmp_path):
 
 
 def counts(spark, rows):
-    return documents(spark, rows, "doc_id long, source string, lang string, tokenizer string, n_tokens int, n_bytes int")
+    schema = "doc_id long, source string, lang string, tokenizer string, n_tokens int, n_bytes int"
+    return documents(spark, rows, schema)
 
 
 def afresh(rows):
