@@ -59,4 +59,4 @@ def missing_items(facts: DataFrame, divisor: DataFrame, entity: str, item: str)
     required, size = required_set(divisor, item)
     held = materialize(skew_join(facts.where(present(entity)), required, item, "semi").select(entity, item).distinct())
     incomplete = held.groupBy(entity).agg((size - F.count("*")).alias("missing")).where(F.col("missing") > 0)
-    return skew_join(every_pair(incomplete, required), held, [entity, item], "anti").select(entity, item, "missing")
+    return every_pair(incomplete, required, held, "_held").where(~F.col("_held")).select(entity, item, "missing")

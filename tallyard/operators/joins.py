@@ -12,13 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.logic import all_of, present
+from tallyard.functions.logic import all_of, is_true, present
 from tallyard.functions.numbers import bigint
 from tallyard.operators.keys import Keys, key_list
 from tallyard.session import shuffle_partitions, tile_rows
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _TILES_PER_PARTITION = 8
+_TILE_BYTES = 1 << 20
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -> DataFrame:
@@ -29,15 +30,17 @@ def skew_join(left: DataFrame, right: DataFrame, on: Keys, how: str = "inner") -
     then sends all rows of a hot key to one task. The null-safe comparison used here partitions on a derived key,
     which no aggregation shares. It matches the same rows as ``=``, because the right side has no null keys left.
     Two of these joins in a row on the same key do share a shuffle, so combine their right sides first.
+
+    An inner or semi join also states the plain equality, from which Spark prunes the partitions of a table.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"Unsupported join type {how!r}")
     keys = key_list(on)
     renamed = {key: f"_right_{key}" for key in keys}
-    if how in ("inner", "semi"):
-        left = left.where(present(*keys))
     right = right.where(present(*keys)).withColumnsRenamed(renamed)
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
+    if how in ("inner", "semi"):
+        same_key &= all_of(F.col(key) == F.col(other) for key, other in renamed.items())
     return left.join(right, same_key, how).drop(*renamed.values())
 
 
@@ -92,20 +95,33 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     if not hot_keys:
         return skew_join(left, right, keys)
     left, right = (skew_join(rows, grids, keys, "left").fillna(1, ["_down", "_across"]) for rows in (left, right))
-    return _join_tiles(left, right, keys)
+    return _join_tiles(_place(left, "_down", "_across"), _place(right, "_across", "_down"), keys)
 
 
-def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
+def every_pair(left: DataFrame, right: DataFrame, marked: DataFrame | None = None, flag: str = "marked") -> DataFrame:
     """Each left row with each right row, for results that are a full grid by definition.
 
-    The grid is cut into tiles that are equi-joined across the cluster, so no task sees all of either side unless
-    that side fits one tile. Pass the smaller side as ``right``; it is counted first.
+    Pass the smaller side as ``right``; it is measured first. If it fits one tile, every task gets it and the left side
+    is not shuffled. Otherwise the grid is cut into tiles that are equi-joined across the cluster.
+
+    ``marked`` has the right columns and a key of the left rows. The column ``flag`` then tells which pairs it holds.
+    That is settled inside each tile, so the grid itself is never joined.
     """
-    spark = left.sparkSession
-    across = max(1, math.ceil(right.count() / tile_rows(spark)))
+    spark, item = left.sparkSession, F.struct(*right.columns)
+    right, size = materialize_measured(right, count=F.count("*"), bytes=F.sum(F.octet_length(F.to_json(item))))
+    across = max(1, math.ceil(size["count"] / tile_rows(spark)), math.ceil((size["bytes"] or 0) / _TILE_BYTES))
     down = math.ceil(_TILES_PER_PARTITION * shuffle_partitions(spark) / across)
     grid = {"_down": F.lit(down), "_across": F.lit(across)}
-    return _join_tiles(left.withColumns(grid), right.withColumns(grid), keys=[])
+    left = _place(left.withColumns(grid), "_down", "_across")
+    if marked is not None:
+        cell = [*(column for column in marked.columns if column not in right.columns), "_across"]
+        marks = marked.withColumn("_across", F.pmod(F.xxhash64(*right.columns), F.lit(across)))
+        left = skew_join(left, marks.groupBy(*cell).agg(F.collect_set(item).alias("_marks")), cell, "left")
+    if across == 1:
+        pairs = left.drop(*grid).select("*", F.inline(right.agg(F.collect_list(item)).scalar()))
+    else:
+        pairs = _join_tiles(left, _place(right.withColumns(grid), "_across", "_down"), keys=[])
+    return pairs if marked is None else pairs.withColumn(flag, is_true(F.array_contains("_marks", item))).drop("_marks")
 
 
 def by_shorter_side(
@@ -139,19 +155,19 @@ def _sizes(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Join rows that carry the size of their key's grid in ``_down`` and ``_across``.
+def _place(rows: DataFrame, hashed: str, copied: str) -> DataFrame:
+    """Turn the size of each row's grid, in ``_down`` and ``_across``, into the tiles that the row goes to.
 
     A left row is hashed to one row of the grid and copied along it; a right row likewise to one column.
     """
-    tile = [*keys, "_down", "_across"]
+    values = [column for column in rows.columns if column not in (hashed, copied)]
+    rows = rows.withColumn(hashed, F.pmod(F.xxhash64(*values), F.col(hashed)))
+    return rows.withColumn(copied, F.explode(F.sequence(bigint(0), F.col(copied) - 1)))
 
-    def place(rows: DataFrame, hashed: str, copied: str) -> DataFrame:
-        rows = rows.withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), F.col(hashed)))
-        rows = rows.withColumn(copied, F.explode(F.sequence(bigint(0), F.col(copied) - 1)))
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *tile)
 
+def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    tile = [*keys, "_down", "_across"]
     # Spark's size estimates ignore the copies, and it would merge small inputs into one task whatever their output.
     # The hint rules out a broadcast, and the fixed partition count rules out the merge.
-    joined = place(left, "_down", "_across").join(place(right, "_across", "_down").hint("merge"), tile)
-    return joined.drop("_down", "_across")
+    left, right = (rows.repartition(shuffle_partitions(rows.sparkSession), *tile) for rows in (left, right))
+    return left.join(right.hint("merge"), tile).drop("_down", "_across")

@@ -60,6 +60,27 @@ def test_every_pair_fills_the_grid_once(spark, as_if_large, height, width):
     assert bag(grid) == Counter(product(range(height), range(width)))
 
 
+@pytest.mark.parametrize("width", [2, 9])
+def test_every_pair_flags_the_marked_pairs(spark, as_if_large, width):
+    marked = [(0, 1), (0, 1), (3, 0), (3, 8), (9, 0)]
+    left, right = spark.range(5).toDF("a"), spark.range(width).toDF("b")
+    grid = every_pair(left, right, spark.createDataFrame(marked, ["a", "b"]))
+    assert bag(grid) == Counter((*pair, pair in marked) for pair in product(range(5), range(width)))
+
+
+def test_every_pair_does_not_shuffle_the_large_side_against_one_tile(spark):
+    plan = final_plan(every_pair(spark.range(500).toDF("a"), spark.range(3).toDF("b")))
+    assert "hashpartitioning" not in plan and "Join" not in plan
+
+
+def test_a_filtering_semi_join_prunes_the_partitions_of_a_table(spark, tmp_path):
+    rows = spark.range(40).withColumn("k", F.concat(F.lit("k"), F.col("id") % 10))
+    rows.write.partitionBy("k").parquet(str(tmp_path / "facts"))
+    joined = semi_join(spark.read.parquet(str(tmp_path / "facts")), rows.where("id = 3"), "k")
+    assert "dynamicpruningexpression(k#" in final_plan(joined)
+    assert column(joined.select("id")) == [3, 13, 23, 33]
+
+
 @pytest.mark.parametrize(("height", "width"), [(60, 60), (1800, 2), (2, 1800)])
 def test_fan_out_join_spreads_a_heavy_key_over_all_tasks(spark, height, width):
     def side(count, name):
