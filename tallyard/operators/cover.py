@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators.joins import anti_join, semi_join, skew_join, union_all
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.sources.scratch import materialize, materialize_counted, release
 
 
 def minimal_cover(offers: DataFrame, group: str, member: str, item: str) -> DataFrame:
@@ -28,9 +28,11 @@ def minimal_cover(offers: DataFrame, group: str, member: str, item: str) -> Data
         needed = materialize(rivals.where(F.col("rivals") == 1).select(group, member).distinct())
         chosen.append(needed)
         covered = skew_join(offers, needed, [group, member], "semi")
-        offers, remaining = materialize_counted(anti_join(offers, covered, [group, item]))
+        uncovered, remaining = materialize_counted(anti_join(offers, covered, [group, item]))
+        release(offers)
         if remaining:
-            offers = materialize(semi_join(offers, _votes(offers, group, member, item), [group, member]))
+            offers = materialize(semi_join(uncovered, _votes(uncovered, group, member, item), [group, member]))
+        release(uncovered)
     return union_all(chosen)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.logic import present
 from tallyard.operators.joins import skew_join
-from tallyard.sources.scratch import materialize, materialize_measured
+from tallyard.sources.scratch import materialize, materialize_measured, release
 
 # Floating-point noise in a hub's sum could keep a finer tolerance from ever being met.
 _FINEST_TOLERANCE = 1e-8
@@ -38,7 +38,7 @@ def bipartite_pagerank(
         .agg(F.count("*").alias("degree"), (restart + damping * F.sum("share")).alias("base"))
     )
     first_guess = F.col("base") / (1 - damping**2)
-    state = materialize(nodes.withColumns({"score": first_guess, "earlier": first_guess}))
+    state = stored = materialize(nodes.withColumns({"score": first_guess, "earlier": first_guess}))
 
     score, residual = F.col("score"), F.col("swept") - F.col("score")
     while True:
@@ -47,7 +47,10 @@ def bipartite_pagerank(
         inward = skew_join(edges, right_shares, right)
         swept = inward.groupBy(left).agg((restart + damping * F.sum("share")).alias("swept"))
         state, measured = materialize_measured(state.join(swept, left), error=F.max(F.abs(residual) / F.col("base")))
+        release(stored)
+        stored = state
         if (measured["error"] or 0) <= tolerance:
+            release(edges)
             return state.select(left, "degree", F.col("swept").alias("score"))
         moved = score + step * residual + momentum * (score - F.col("earlier"))
         state = state.withColumns({"score": moved, "earlier": score}).drop("swept")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.logic import present
 from tallyard.operators.joins import skew_join, union_all
-from tallyard.sources.scratch import materialize_measured
+from tallyard.sources.scratch import materialize_measured, release
 
 # A link may jump over a node with at most this many links of its own. Jumping over a hub would pair all of its
 # predecessors with all of its successors.
@@ -24,7 +24,7 @@ def shortest_paths(links: DataFrame, ends: DataFrame) -> DataFrame:
     lead. Links thus double in length, and a chain of n links is resolved in about log2(n) passes.
     """
     state = union_all([links.select("node", "next", F.lit(1).alias("depth")), ends.select("node", "target", "depth")])
-    progress = None
+    progress, superseded = None, state
     while True:
         shortest = state.where(~F.col("node").eqNullSafe(F.col("next"))).groupBy("node", "next", "target")
         state, measured = materialize_measured(
@@ -33,10 +33,11 @@ def shortest_paths(links: DataFrame, ends: DataFrame) -> DataFrame:
             found=F.count("target"),
             total_depth=F.sum(F.when(present("target"), F.col("depth"))),
         )
+        release(superseded)
         before, progress = progress, (measured["found"], measured["total_depth"])
         if measured["links"] == 0 or measured["found"] == 0 or progress == before:
             return state.where(present("target")).select("node", "target", "depth")
-        state = _follow_links(state)
+        state, superseded = _follow_links(state), state
 
 
 def _follow_links(state: DataFrame) -> DataFrame:

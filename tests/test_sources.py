@@ -108,3 +108,10 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.shared_folder(session)
+
+
+def test_release_removes_an_intermediate_result_and_never_a_table(spark, tmp_path):
+    table, step = Warehouse(spark, str(tmp_path)).write("t", spark.range(2)), scratch.materialize(spark.range(3))
+    files = [Path(file.removeprefix("file:")) for file in step.inputFiles()]
+    scratch.release(table, step)
+    assert table.count() == 2 and files and not any(file.exists() for file in files)
