@@ -1,9 +1,12 @@
 """Suggesting the parts that a project is likely to need next.
 
 A project is described by traits: the suppliers that it deals with, and the part that it orders most often. The
-model holds, for each trait, the parts that most often go with it. A part's score is the sum over the project's
-traits, and all parts without a score follow in order of popularity. The work is linear in the number of shipments:
-neither two projects nor all the parts of one project are ever paired.
+model counts how often each part goes with each trait. A part's score is the weighted sum of its counts over the
+project's traits, and parts with equal scores, or none, follow in order of popularity.
+
+Every count takes part, yet a popular trait's whole list is not joined to all its projects. As in the threshold
+algorithm of Fagin, Lotem and Naor (2001), a project reads its traits' lists from the top, in growing slices, until the
+unread rest cannot change its suggestions.
 """
 
 from __future__ import annotations
@@ -13,22 +16,30 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.logic import present
-from tallyard.operators.joins import skew_join, union_all
+from tallyard.functions.logic import is_true, present
+from tallyard.functions.numbers import sum_or_zero
+from tallyard.operators.joins import shared_items, skew_join, union_all
 from tallyard.operators.keys import top_per_key
 from tallyard.operators.ordering import OrderedGroups, number_rows
-from tallyard.sources.scratch import materialize
+from tallyard.sources.scratch import materialize, materialize_counted, release
 
 # A supplier's strength as a trait nears 1 once the project has ordered from it several times this often.
 _HABIT_ORDERS = 3
 _LEAD_PART_STRENGTH = 0.3
-# How many parts the model keeps per trait for each place in a list, since projects already know some of them.
-_PARTS_PER_PLACE = 2
+# Weights are whole numbers on this scale. They add up alike in any order, which keeps ties, and so lists, repeatable.
+_WEIGHT_SCALE = 10**9
+_SLICE_GROWTH = 8
+
+_PAIR = ("jno", "pno")
 
 
 @dataclass(frozen=True)
 class PartRecommender:
-    """A fitted model. Its lists are rows of ``jno``, ``pno`` and ``place``, and hold no part the project knows."""
+    """A fitted model. Its lists are rows of ``jno``, ``pno`` and ``place``, and hold no part the project knows.
+
+    ``traits`` has the ``weight`` of each project's traits. ``affinities`` has each trait's parts with their ``count``,
+    their ``rank`` in overall popularity, and their ``position`` in the trait's list.
+    """
 
     known: DataFrame
     traits: DataFrame
@@ -40,46 +51,77 @@ class PartRecommender:
     def fit(cls, orders: DataFrame, places: int) -> PartRecommender:
         """Learn from the number of ``orders`` per project, part and supplier. Only the supplier may be null."""
         orders = materialize(orders.select("jno", "pno", "sno", "orders"))
-        known = materialize(orders.groupBy("jno", "pno").agg(F.sum("orders").alias("orders")))
+        known = materialize(orders.groupBy(*_PAIR).agg(F.sum("orders").alias("orders")))
+        ranking = number_rows(known.groupBy("pno").count(), [F.desc("count"), "pno"], "rank").select("pno", "rank")
 
         bought = orders.where(present("sno")).withColumn("trait", F.concat(F.lit("supplier "), "sno"))
         lead_part = F.concat(F.lit("part "), F.max_by("pno", F.struct("orders", "pno")))
         leads = materialize(known.groupBy("jno").agg(lead_part.alias("trait")))
         loyalty = bought.groupBy("jno", "trait").agg((1 - F.exp(-F.sum("orders") / _HABIT_ORDERS)).alias("strength"))
-        traits = materialize(loyalty.unionByName(leads.withColumn("strength", F.lit(_LEAD_PART_STRENGTH))))
+        strengths = loyalty.unionByName(leads.withColumn("strength", F.lit(_LEAD_PART_STRENGTH)))
+        shared = skew_join(strengths, strengths.groupBy("trait").agg(F.count("*").alias("projects")), "trait")
+        weight = F.ceil(F.col("strength") * _WEIGHT_SCALE / (F.col("projects") + 1))
+        traits = materialize(shared.select("jno", "trait", weight.alias("weight")))
 
         together = union_all([bought, skew_join(known, leads, "jno")]).groupBy("trait", "pno").count()
-        strongest = top_per_key(together, "trait", _PARTS_PER_PLACE * places, F.desc("count"), "pno")
-        projects = traits.groupBy("trait").agg(F.count("*").alias("projects"))
-        affinities = strongest.join(projects, "trait").select(
-            "trait", "pno", (F.col("count") / (F.col("projects") + 1)).alias("affinity")
-        )
-        return cls(known, traits, affinities, materialize(_most_popular_unknown(known, places)), places)
+        together = materialize(skew_join(together, ranking, "pno").withColumn("fewer", -F.col("count")))
+        in_lists = OrderedGroups.of(together, "trait", ["fewer", "rank"]).running_count("position").frame()
+        popular = materialize(_most_popular_unknown(known, ranking, places))
+        return cls(known, traits, materialize(in_lists.drop("fewer")), popular, places)
 
     def suggestions(self) -> DataFrame:
         """Each project's best candidates by the model."""
-        # Whole numbers add up to the same total in any order, which keeps ties, and so the lists, repeatable.
-        vote = (F.col("strength") * F.col("affinity") * 1_000_000).cast("bigint")
-        votes = skew_join(self.traits, self.affinities, "trait").withColumn("vote", vote)
-        scores = (
-            union_all([votes, self.popular])
-            .groupBy("jno", "pno")
-            .agg(F.sum("vote").alias("score"), F.min("place").alias("popularity"))
-        )
-        candidates = skew_join(scores, self.known, ["jno", "pno"], "anti")
-        best = top_per_key(candidates, "jno", self.places, F.desc("score"), F.asc_nulls_last("popularity"), "pno")
-        return best.select("jno", "pno", "place")
-
-
-def _most_popular_unknown(known: DataFrame, places: int) -> DataFrame:
+        contenders, waiting, unsettled, depth = [], self.traits, True, 2 * self.places
+        while unsettled:
+            seen, outlook = self._read_down_to(depth, waiting)
+            with_outlook = skew_join(seen, outlook.where("settled"), "jno")
+            doubt = F.col("unread") - F.col("ruled_out")
+            in_the_running = with_outlook.where(~is_true(F.col("score") + doubt < F.col("last_place.score")))
+            contenders.append(materialize(in_the_running.select(*_PAIR, "rank", "score", (doubt > 0).alias("partial"))))
+            waiting, unsettled = materialize_counted(skew_join(waiting, outlook.where("settled"), "jno", "anti"))
+            release(seen, outlook)
+            depth *= _SLICE_GROWTH
+
+        partial = union_all(contenders).where("partial").select(*_PAIR)
+        shared = shared_items(partial, self.traits.drop("weight"), self.affinities.select("pno", "trait"), *_PAIR)
+        weighted = skew_join(materialize(shared), self.traits, ["jno", "trait"])
+        votes = skew_join(weighted, self.affinities, ["trait", "pno"])
+        completed = votes.groupBy(*_PAIR, "rank").agg(F.sum(F.col("weight") * F.col("count")).alias("score"))
+        candidates = union_all([*contenders, completed, self.popular]).groupBy(*_PAIR, "rank")
+        best = top_per_key(candidates.agg(F.max("score").alias("score")), "jno", self.places, F.desc("score"), "rank")
+        return best.select(*_PAIR, "place")
+
+    def _read_down_to(self, depth: int, traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The candidates seen in the first entries of the traits' lists, and what is left to hope for per project.
+
+        No part can get more than ``unread`` from the rest of a project's lists, less what is ``ruled_out`` for it by
+        the lists that it was seen in. A project is ``settled`` if no unseen part can reach its ``last_place``.
+        """
+        first_unread = self.affinities.where(F.col("position") == depth + 1).select("trait", "count", "rank")
+        traits = skew_join(traits, first_unread.toDF("trait", "next_count", "next_rank"), "trait", "left")
+        traits = materialize(traits.withColumn("at_most", F.col("weight") * F.col("next_count")))
+        votes = skew_join(traits, self.affinities.where(F.col("position") <= depth), "trait").groupBy(*_PAIR, "rank")
+        score = F.sum(F.col("weight") * F.col("count")).alias("score")
+        seen = votes.agg(score, sum_or_zero("at_most").alias("ruled_out"))
+        seen = materialize(skew_join(seen, self.known, _PAIR, "anti"))
+
+        leading = top_per_key(seen, "jno", self.places, F.desc("score"), "rank").where(F.col("place") == self.places)
+        last_place = leading.select("jno", F.struct("score", (-F.col("rank")).alias("favour")).alias("last_place"))
+        rest = traits.groupBy("jno").agg(sum_or_zero("at_most").alias("unread"), F.max("next_rank").alias("next_rank"))
+        # To get all that is unread, a part must tie with the next entry of every list, and so rank behind them all.
+        best_unseen = F.struct(F.col("unread").alias("score"), (-F.col("next_rank")).alias("favour"))
+        settled = (F.col("unread") == 0) | is_true(F.col("last_place") > best_unseen)
+        return seen, materialize(rest.join(last_place, "jno", "left").withColumn("settled", settled))
+
+
+def _most_popular_unknown(known: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
     """Each project's most widely used parts among those it does not know.
 
     For a project that knows n parts, they lie within the first n + ``places`` of the overall ranking. Numbering its
     known parts yields those ranks without any one task having to count up to n.
     """
-    ranking = number_rows(known.groupBy("pno").count(), [F.desc("count"), "pno"], "rank").select("pno", "rank")
     numbered = OrderedGroups.of(known.select("jno", "pno"), "jno", "pno").running_count("nth").frame()
     last_rank = F.col("nth") + places
     ranks = F.sequence(F.when(F.col("nth") == 1, 1).otherwise(last_rank), last_rank)
     within_reach = skew_join(numbered.select("jno", F.explode(ranks).alias("rank")), ranking, "rank")
-    return top_per_key(skew_join(within_reach, known, ["jno", "pno"], "anti"), "jno", places, "rank").drop("rank")
+    return top_per_key(skew_join(within_reach, known, ["jno", "pno"], "anti"), "jno", places, "rank")

@@ -1,7 +1,9 @@
 """Sketches against exact counts, and models against held-out rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import product
 from statistics import fmean
 
 import pytest
@@ -10,6 +12,7 @@ from tallyard.functions.numbers import UNSIGNED_MAX
 from tallyard.model.tables import PARTS, SHIPMENTS
 from tallyard.plans import estimates
 from tallyard.sources.warehouse import Warehouse
+from tallyard.supply.recommendations import PartRecommender
 from tests.support import read_rows, sample_folder, write_tables
 
 
@@ -121,3 +124,26 @@ def test_a_project_that_knows_every_part_gets_an_empty_list(spark, tmp_path):
     shipments = [(1, "S1", "P1", "J1", 1), (2, None, "P2", "J1", 1), (3, "S1", "P1", "J2", 1), (5, "S1", "P3", "J3", 1)]
     lists = estimates.recommend_parts(spark, write_tables(tmp_path, {SHIPMENTS: shipments}))
     assert sorted(lists.collect()) == [("J1", 2, []), ("J2", 1, ["P2"])]
+
+
+@pytest.mark.parametrize("places", [1, 3])
+def test_suggestions_equal_scoring_every_part_for_every_project(spark, places):
+    dice = random.Random(places)
+    drawn = ((dice.randrange(60), int(120 * dice.random() ** 2), int(6 * dice.random() ** 2)) for _ in range(900))
+    orders = Counter((f"J{project}", f"P{part}", f"S{supplier}") for project, part, supplier in drawn)
+    rows = spark.createDataFrame([(*key, count) for key, count in orders.items()], ["jno", "pno", "sno", "orders"])
+    model = PartRecommender.fit(rows, places)
+
+    known = {key[:2] for key in orders}
+    users = Counter(pno for _, pno in known)
+    weights = model.traits.collect()
+    leads = {jno: trait for jno, trait, _ in weights if trait.startswith("part")}
+    counts = Counter((f"supplier {sno}", pno) for _, pno, sno in orders) + Counter((leads[j], p) for j, p in known)
+    scores = Counter()
+    for (jno, trait, weight), pno in product(weights, users):
+        scores[jno, pno] += weight * counts[trait, pno]
+    expected = []
+    for jno in leads:
+        ranked = sorted((-scores[jno, pno], -users[pno], pno) for pno in users if (jno, pno) not in known)
+        expected += [(jno, pno, place) for place, (*_, pno) in enumerate(ranked[:places], start=1)]
+    assert sorted(model.suggestions().collect()) == sorted(expected)
