@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import equals, present
-from tallyard.operators.division import divide, having_all
-from tallyard.operators.joins import anti_join, semi_join, skew_join, union_all
+from tallyard.operators.division import having_all, required_set
+from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
 from tallyard.sources.scratch import materialize
 from tallyard.supply import defaults
 
@@ -73,14 +73,22 @@ def sourcing_answers(
     # One scan gathers what all the questions about a named project, supplier or part need.
     named = equals(jno=project) | equals(sno=supplier) | F.col("pno").isin(part, other_part)
     concerned = materialize(shipments.where(named).select("sno", "pno", "jno").distinct())
+    # One more answers both questions about all projects.
+    required, size = required_set(supplier_parts(concerned, supplier), "pno")
+    kinds = union_all([required.withColumn("needed", F.col("pno")), parts.where(equals(color=color))])
+    kinds = kinds.groupBy("pno").agg(F.max("needed").alias("needed"), F.bool_or(present("color")).alias("of_color"))
+    flagged = flag_matches(shipments.where(present("jno")), suppliers.where(equals(city=city)), "sno", "from_city")
+    unwanted = F.count_if(F.col("from_city") & F.col("of_color")).alias("unwanted")
+    per_project = skew_join(flagged, kinds, "pno", "left").groupBy("jno")
+    per_project = materialize(per_project.agg(unwanted, F.count_distinct("needed").alias("matched")))
     answers = {
         "project_suppliers": project_suppliers(concerned, project),
         "part_suppliers": project_suppliers(concerned.where(equals(pno=part)), project),
         "color_suppliers": project_suppliers(of_color(concerned, parts, color), project),
-        "avoiding": projects_avoiding(shipments, of_color(from_city(shipments, suppliers, city), parts, color)),
-        "supplier_parts": supplier_parts(concerned, supplier),
+        "avoiding": per_project.where(equals(unwanted=0)).select("jno"),
+        "supplier_parts": required,
         "using_both": having_all(concerned, "jno", "pno", [part, other_part]),
-        "covering": divide(shipments, supplier_parts(concerned, supplier), "jno", "pno"),
+        "covering": per_project.where(equals(matched=size)).select("jno"),
     }
     return union_all(
         rows.toDF("answer").select(F.lit(question).alias("question"), "answer") for question, rows in answers.items()
@@ -98,14 +106,21 @@ def usage_answers(
     avoided_city: str = defaults.TIANJIN,
 ) -> DataFrame:
     """The answers to usage questions 1 to 7, each as a ``label`` with a ``detail`` and an ``amount`` if it has any."""
-    from_source = from_city(shipments, suppliers, source_city)
+    # One scan serves the questions about a named supplier or project, and one those about the two cities.
+    concerned = materialize(shipments.where(equals(sno=supplier) | equals(jno=project)).drop("id"))
+    cities = suppliers.where(F.col("city").isin(source_city, avoided_city)).select("sno", "city")
+    from_source, from_avoided = equals(city=source_city), equals(city=avoided_city)
+    uses = skew_join(shipments, cities, "sno", "left").withColumn("pno", F.when(from_source, F.col("pno")))
+    uses = uses.unpivot("city", ["jno", "pno"], "kind", "label").where(present("label")).groupBy("kind", "label")
+    uses = materialize(uses.agg(F.bool_or(from_source).alias("from_source"), F.count_if(from_avoided).alias("avoided")))
+    supplied = uses.where(equals(kind="jno", from_source=True)).select(F.col("label").alias("jno"))
     answers = [
         suppliers.select("sname", "city").toDF("label", "detail"),
         parts.select("pname", "color", F.col("weight").cast("bigint")).toDF("label", "detail", "amount"),
-        shipments.where(equals(sno=supplier)).select("jno").toDF("label"),
-        quantities_by_name(shipments.where(equals(jno=project)), parts).drop("jno").toDF("label", "amount"),
-        distinct_values(from_source, "pno").toDF("label"),
-        semi_join(projects, from_source, "jno").select("jname").toDF("label"),
-        projects_avoiding(shipments, from_city(shipments, suppliers, avoided_city)).toDF("label"),
+        concerned.where(equals(sno=supplier)).select("jno").toDF("label"),
+        quantities_by_name(concerned.where(equals(jno=project)), parts).drop("jno").toDF("label", "amount"),
+        uses.where(equals(kind="pno")).select("label"),
+        semi_join(projects, supplied, "jno").select("jname").toDF("label"),
+        uses.where(equals(kind="jno", avoided=0)).select("label"),
     ]
     return union_all(rows.select(F.lit(number).alias("question"), "*") for number, rows in enumerate(answers, start=1))
