@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.access.principals import DIRECT, PUBLIC, VIA_PUBLIC, VIA_ROLE, memberships, source_flags, users
+from tallyard.access.principals import (
+    DIRECT,
+    PUBLIC,
+    VIA_PUBLIC,
+    VIA_ROLE,
+    memberships,
+    source_flags,
+    spread_to_users,
+    users,
+)
 from tallyard.access.rights import HOLDING, RIGHT, WHOLE_OBJECT, is_grant, right_events, standings
 from tallyard.functions.logic import equals, present
 from tallyard.operators.joins import (
@@ -31,6 +40,26 @@ def grants_without_effect(log: DataFrame, role_members: DataFrame) -> DataFrame:
     return _otherwise_covered(log, role_members, F.col("held") & ~F.col("grantable"))
 
 
+def gains_and_losses(holdings: DataFrame, user_names: DataFrame, role_members: DataFrame) -> DataFrame:
+    """The rights that each user ``gained`` or ``lost``, given whether each grantee held them ``before`` and ``after``.
+
+    Only the holdings that changed are handed to users. The lasting ones are then looked up, since any hides a change.
+    """
+    before, after, case = F.col("before"), F.col("after"), ["user_name", *RIGHT]
+    holdings, belongs_to = materialize(holdings.where(before | after)), memberships(role_members)
+    lasting = holdings.where(before & after).select(*HOLDING)
+    changed = anti_join(holdings.where(before != after), lasting.where(equals(grantee=PUBLIC)), RIGHT)
+    per_user = spread_to_users(changed, user_names, belongs_to).groupBy(*case)
+    moved = per_user.agg(F.bool_or(before).alias("before"), F.bool_or(after).alias("after")).where(before != after)
+    moved = materialize(skew_join(moved, lasting.toDF(*case), case, "anti"))
+
+    of_roles = semi_join(lasting.toDF("role_name", *RIGHT), role_members, "role_name")
+    of_roles = materialize(semi_join(of_roles, moved, RIGHT))
+    user_roles = belongs_to.toDF("user_name", "role_name")
+    hidden = shared_items(user_roles, moved.select(*case), of_roles, *user_roles.columns)
+    return anti_join(moved, hidden, case).select(*case, F.when(after, "gained").otherwise("lost").alias("change"))
+
+
 def changes_without_right(changes: DataFrame, log: DataFrame, role_members: DataFrame, table: str) -> DataFrame:
     """The changes (``seq``, ``issued_by``, ``issued_at``, ``op``) whose issuer lacked that privilege on the table.
 

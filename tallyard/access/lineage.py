@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.access.principals import PUBLIC
 from tallyard.access.rights import HOLDING, RIGHT, live_grants
 from tallyard.functions.logic import equals, is_true, present
 from tallyard.operators.joins import flag_matches, semi_join, skew_join
@@ -37,9 +38,22 @@ def derived_columns(object_columns: DataFrame, object_name: str, column_name: st
     return shortest_paths(_column_links(object_columns), ends).select("node.*")
 
 
-def grant_depths(log: DataFrame, owner: str) -> DataFrame:
-    """Per held right, the fewest live grants that lead to it from the owner (``depth``); null if none do."""
-    grants = materialize(live_grants(log).select(*HOLDING, "grantor", "grantable"))
+def dependent_objects(object_columns: DataFrame) -> DataFrame:
+    """Each listed ``object_name`` with itself and every view that draws on it, at any depth, as ``dependent``."""
+    links = object_columns.where(present("source_object")).select("object_name", "source_object").toDF("node", "next")
+    ends = object_columns.select("object_name", "object_name", F.lit(0)).toDF("node", "target", "depth")
+    return shortest_paths(links, ends).select("target", "node").toDF("object_name", "dependent")
+
+
+def grant_depths(log: DataFrame, role_members: DataFrame, owner: str) -> DataFrame:
+    """Per held right, the fewest live grants that lead to it from the owner (``depth``); null if none do.
+
+    Only users pass a right on: a grant option that a role or the public holds leads nowhere.
+    """
+    roles = role_members.select(F.col("role_name").alias("grantee"))
+    grants = flag_matches(live_grants(log), roles, "grantee", "to_role")
+    usable = F.col("grantable") & ~F.col("to_role") & ~equals(grantee=PUBLIC)
+    grants = materialize(grants.select(*HOLDING, "grantor", usable.alias("grantable")))
     from_owner = grants.where(equals(grantor=owner)).withColumn("depth", F.lit(1))
     handed_on = grants.where(~is_true(equals(grantor=owner)))
     # Most grant options are never used, and can stay out of the search.

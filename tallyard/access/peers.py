@@ -5,32 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.access.rights import RIGHT
+from tallyard.access.principals import VIA_PUBLIC, VIA_ROLE
+from tallyard.access.rights import HOLDING, RIGHT
 from tallyard.functions.logic import equals, present
 from tallyard.operators.joins import skew_join, union_all
-from tallyard.operators.keys import first_per_key, top_per_key
+from tallyard.operators.keys import first_per_key
 from tallyard.sources.scratch import materialize
 
 _GROUP = ("peer_kind", "peer_group")
-_SPECIFIC_ROLES = 3
+_EVERYONE = "everyone"
 
 
 def peer_groups(users: DataFrame, memberships: DataFrame, employees: DataFrame) -> DataFrame:
-    """The few groups that each user is compared within, as ``peer_kind`` and ``peer_group``.
+    """The groups that each user is compared within, as ``peer_kind`` and ``peer_group``.
 
-    They are the users with exactly the same roles, those who share one of the user's most specific (smallest)
-    roles, the department, the job, and everyone. Of employees who share a name, the lowest number stands for the user.
+    They are the users with exactly the same roles, the members of each of the user's roles, the department, the job,
+    and everyone. Of employees who share a name, the lowest number stands for the user.
     """
     users = materialize(users)
     roles = materialize(skew_join(memberships.toDF("user_name", "role_name"), users, "user_name", "semi"))
-    shared_roles = skew_join(roles, roles.groupBy("role_name").count().where(F.col("count") > 1), "role_name")
     staff = skew_join(first_per_key(employees, "name", "eno"), users.toDF("name"), "name", "semi")
     kinds = {
         "role_set": roles.groupBy("user_name").agg(F.hex(F.bit_xor(F.xxhash64("role_name")))),
-        "role": top_per_key(shared_roles, "user_name", _SPECIFIC_ROLES, "count", "role_name").select(*roles.columns),
+        "role": roles,
         "department": staff.select("name", F.col("dno").cast("string")),
         "job": staff.select("name", "job"),
-        "everyone": users.select("user_name", F.lit("everyone")),
+        _EVERYONE: users.select("user_name", F.lit(_EVERYONE)),
     }
     groups = union_all(
         rows.toDF("user_name", "peer_group").withColumn("peer_kind", F.lit(kind)) for kind, rows in kinds.items()
@@ -38,23 +38,32 @@ def peer_groups(users: DataFrame, memberships: DataFrame, employees: DataFrame)
     return groups.where(present("peer_group"))
 
 
-def score_rights(grants: DataFrame, groups: DataFrame) -> DataFrame:
-    """Score each grant (``user_name`` and a right) by how rare it is in the peer group that explains it best.
+def score_rights(effective: DataFrame, held: DataFrame, groups: DataFrame) -> DataFrame:
+    """Score each of the users' ``effective`` rights by how rare it is in the peer group that explains it best.
 
     That is the group in which the greatest share of the user's ``peers`` are ``peer_holders`` of the same right.
     ``score`` is minus the binary logarithm of the share: near 0 if all peers hold it, 1 if half do, 10 if one in a
     thousand does. A right that nobody else holds scores one bit above one held by a single stranger. Only counts
     per group and right are compared, never two users.
+
+    All members of a role have what it holds in ``held``. So neither a role nor a set of roles vouches for a right that
+    it confers itself, and a role that is out of place in a department shows up.
     """
     groups = materialize(groups)
     sizes = groups.groupBy(*_GROUP).agg((F.count("*") - 1).alias("peers"))
-    in_groups = skew_join(materialize(grants.select("user_name", *RIGHT)), groups, "user_name")
+    effective = materialize(effective)
+    # No group explains a public right better than everyone does.
+    public = effective.where(VIA_PUBLIC).withColumns(dict.fromkeys(_GROUP, F.lit(_EVERYONE)))
+    others = skew_join(effective.where(~F.col(VIA_PUBLIC)), groups, "user_name")
+    in_groups = public.unionByName(others.where(~(equals(peer_kind="role_set") & F.col(VIA_ROLE))))
     holders = in_groups.groupBy(*_GROUP, *RIGHT).agg((F.count("*") - 1).alias("peer_holders"))
-    telling = holders.where((F.col("peer_holders") > 0) | equals(peer_kind="everyone"))
+    telling = holders.where((F.col("peer_holders") > 0) | equals(peer_kind=_EVERYONE))
+    conferred = held.select(F.lit("role"), *HOLDING).toDF(*_GROUP, *RIGHT)
+    telling = skew_join(telling, conferred, conferred.columns, "anti")
     compared = skew_join(in_groups, materialize(skew_join(telling, sizes, _GROUP)), [*_GROUP, *RIGHT])
 
     # Counting the user among the non-holders keeps a tiny group from vouching for a right completely.
     score = F.log2((F.col("peers") + 1) / F.greatest("peer_holders", F.lit(0.5)))
     explanation = F.struct(score.alias("score"), *_GROUP, "peers", "peer_holders")
-    best = compared.groupBy("user_name", *RIGHT).agg(F.min(explanation).alias("best"))
-    return best.select("user_name", *RIGHT, "best.*")
+    best = compared.groupBy(*effective.columns).agg(F.min(explanation).alias("best"))
+    return best.select(*effective.columns, "best.*")

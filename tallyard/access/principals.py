@@ -65,6 +65,30 @@ def spread_to_users(holdings: DataFrame, user_names: DataFrame, belongs_to: Data
     return union_all(rows.drop("grantee").withColumn("source", F.lit(source)) for source, rows in sources.items())
 
 
+def count_users(holders: DataFrame, user_names: DataFrame, role_members: DataFrame) -> DataFrame:
+    """For each group of ``holders``, the number of distinct ``users`` behind its grantees, through roles at any depth.
+
+    The groups are the columns beside ``grantee``. Users with the same direct roles form a cohort that is counted as
+    one, so neither a large role nor the public is spelt out for every group.
+    """
+    group = [column for column in holders.columns if column != "grantee"]
+    holders, user_names = materialize(holders.distinct()), materialize(user_names).toDF("member")
+    public = holders.where(equals(grantee=PUBLIC))
+    holders = skew_join(holders, public.select(*group), group, "anti")
+
+    joined = union_all([user_names, skew_join(memberships(role_members), user_names, "member", "semi")])
+    cohort = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "role_name")) for half in range(2)))
+    cohorts = materialize(joined.groupBy("member").agg(cohort.alias("cohort")))
+    delegates = cohorts.groupBy("cohort").agg(F.min("member").alias("member"), F.count("*").alias("users"))
+    reach = nested_memberships(role_members, holders.select(F.col("grantee").alias("role_name")))
+    reach = materialize(skew_join(reach, delegates, "member").withColumnRenamed("role_name", "grantee"))
+    by_role = materialize(fan_out_join(holders, reach, "grantee").select(*group, "cohort", "users").distinct())
+    direct = skew_join(holders, cohorts.toDF("grantee", "cohort"), "grantee")
+    only_direct = skew_join(direct, by_role, [*group, "cohort"], "anti").withColumn("users", F.lit(1))
+    everyone = public.withColumn("users", user_names.agg(F.count("*")).scalar())
+    return union_all([by_role, only_direct, everyone]).groupBy(*group).agg(F.sum("users").alias("users"))
+
+
 def source_flags() -> list[Column]:
     """Aggregates: for each way in which a right can come to a user, whether it is among the ``source`` values."""
     return [F.bool_or(equals(source=source)).alias(source) for source in (DIRECT, VIA_ROLE, VIA_PUBLIC)]

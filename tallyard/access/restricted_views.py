@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyard.operators.views import ColumnView, own_rows
-from tallyard.sources.catalog import define_view
-
-STUDENT_ADDRESS = "student_address"
-EMPLOYEE_OWN = "employee_own"
-DEPARTMENT_SALARY = "department_salary"
-
-
-def define_student_address(students: DataFrame) -> ColumnView:
+from tallyard.access.principals import PUBLIC
+from tallyard.model.tables import DEPARTMENTS, EMPLOYEES, GRANT_LOG, ROLE_MEMBERS, STUDENTS
+from tallyard.operators.views import ColumnView
+from tallyard.sources.catalog import View
+from tallyard.sources.dataset import Dataset
+
+ADDRESS_ONLY = ("address",)
+SALARY_STATISTICS = ("avg(salary) AS avg_salary", "max(salary) AS max_salary", "min(salary) AS min_salary")
+
+STUDENT_ADDRESS = View("student_address", [STUDENTS], f"SELECT {', '.join(ADDRESS_ONLY)} FROM {{students}}")
+
+# Each user's own employee records. Filter it on user_name to serve one person.
+EMPLOYEE_OWN = View(
+    "employee_own",
+    [EMPLOYEES, GRANT_LOG, ROLE_MEMBERS],
+    f"""SELECT name AS user_name, eno, age, job, salary, dno FROM {{employees}} SEMI JOIN (
+            SELECT principal FROM (
+                SELECT grantee AS principal, false AS is_role FROM {{grant_log}}
+                UNION ALL SELECT member, false FROM {{role_members}}
+                UNION ALL SELECT role_name, true FROM {{role_members}})
+            WHERE principal <> '{PUBLIC}' GROUP BY principal HAVING NOT bool_or(is_role)
+        ) ON name <=> principal""",
+)
+
+JOB_SALARY = View(
+    "job_salary", [EMPLOYEES], f"SELECT job, {', '.join(SALARY_STATISTICS)} FROM {{employees}} GROUP BY job"
+)
+
+# Statistics per staffed department. It shows the department's name, not its number.
+DEPARTMENT_SALARY = View(
+    "department_salary",
+    [EMPLOYEES, DEPARTMENTS],
+    f"""SELECT name, avg_salary, max_salary, min_salary FROM {{departments}}
+        JOIN (SELECT dno, {', '.join(SALARY_STATISTICS)} FROM {{employees}} GROUP BY dno) USING (dno)""",
+)
+
+
+def define_student_address(data: Dataset) -> ColumnView:
     """Define the view of students' addresses alone, and return it in a form that accepts changes."""
-    view = ColumnView(students, ["address"])
-    define_view(students.sparkSession, STUDENT_ADDRESS, view.rows)
-    return view
-
-
-def define_employee_own(employees: DataFrame, users: DataFrame) -> DataFrame:
-    """Define the view of each user's own employee records. Filter it on ``user_name`` to serve one person."""
-    return define_view(employees.sparkSession, EMPLOYEE_OWN, own_rows(employees, "name", users))
-
-
-def salary_statistics(employees: DataFrame, key: str) -> DataFrame:
-    """The average, highest and lowest salary per value of ``key``."""
-    return employees.groupBy(key).agg(
-        F.avg("salary").alias("avg_salary"), F.max("salary").alias("max_salary"), F.min("salary").alias("min_salary")
-    )
-
-
-def define_department_salary(employees: DataFrame, departments: DataFrame) -> DataFrame:
-    """Define the view of salary statistics per staffed department. It shows the department's name, not its number."""
-    named = departments.select("dno", "name").join(salary_statistics(employees, "dno"), "dno").drop("dno")
-    return define_view(employees.sparkSession, DEPARTMENT_SALARY, named)
+    STUDENT_ADDRESS.define(data)
+    return ColumnView(data[STUDENTS], ADDRESS_ONLY)

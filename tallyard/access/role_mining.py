@@ -11,23 +11,25 @@ from pyspark.sql import functions as F
 
 from tallyard.access.rights import RIGHT
 from tallyard.operators.joins import skew_join, union_all
-from tallyard.sources.scratch import materialize, materialize_counted
+from tallyard.sources.scratch import materialize, materialize_counted, release
 
 # One pick gives wide groups with few common rights, two give narrow groups with many.
 _PICKS_PER_CANDIDATE = (1, 2) * 6
 
 
-def propose_roles(grants: DataFrame, min_members: int = 3, roles_per_user: int = 2) -> DataFrame:
+def propose_roles(grants: DataFrame, min_members: int = 3) -> DataFrame:
     """The direct grants (``user_name`` and a right) that proposed roles would replace, each under one ``role_name``.
 
     Every row also gives the role's number of ``members`` and ``rights`` and the ``grants_saved`` by it.
 
     Users fall into candidate groups by min-hashes of their rights, so similar users meet without being compared.
-    Each user joins the candidate that saves most per member. The search is then repeated on the grants left over.
+    Each user joins the candidate that saves most per member. The search is then repeated on the grants left over,
+    until it saves nothing.
     """
-    remaining, replaced = materialize(grants.select("user_name", *RIGHT)), []
-    for attempt in range(roles_per_user):
-        candidates = materialize(_candidate_groups(remaining, attempt))
+    (remaining, left), replaced = materialize_counted(grants.select("user_name", *RIGHT)), []
+    while True:
+        # Seeding by the number of grants gives each search new hashes, yet the same grants the same search.
+        candidates = materialize(_candidate_groups(remaining, seed=left))
         rated = skew_join(candidates, _worthwhile(_common_rights(candidates, remaining, min_members)), "role")
         merit = F.struct(F.col("grants_saved") / F.col("members"), "role")
         joined = materialize(rated.groupBy("user_name").agg(F.max_by("role", merit).alias("role")))
@@ -38,16 +40,19 @@ def propose_roles(grants: DataFrame, min_members: int = 3, roles_per_user: int =
             skew_join(skew_join(remaining, joined, "user_name"), role_rights, ["role", *RIGHT])
         )
         replaced.append(covered)
+        release(candidates, joined, common)
         if count == 0:
             break
-        remaining = skew_join(remaining, covered, ["user_name", *RIGHT], "anti")
+        searched = remaining
+        remaining, left = materialize_counted(skew_join(searched, covered, ["user_name", *RIGHT], "anti"))
+        release(searched)
     role_name = F.format_string("proposed_%016x", "role").alias("role_name")
     return union_all(replaced).select(role_name, "user_name", *RIGHT, "members", "rights", "grants_saved")
 
 
-def _candidate_groups(grants: DataFrame, attempt: int) -> DataFrame:
+def _candidate_groups(grants: DataFrame, seed: int) -> DataFrame:
     """Each user's candidate groups as ``role``: the users for whom one min-hash, or two, pick the same rights."""
-    hashed = grants.select("user_name", F.xxhash64(F.lit(attempt), *RIGHT).alias("right"))
+    hashed = grants.select("user_name", F.xxhash64(F.lit(seed), *RIGHT).alias("right"))
     groups = [
         F.xxhash64(*(F.min(F.xxhash64("right", F.lit(band), F.lit(pick))) for pick in range(picks)))
         for band, picks in enumerate(_PICKS_PER_CANDIDATE)

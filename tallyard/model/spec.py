@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,19 @@ class TableSpec:
             if column is not None and column not in self.columns:
                 raise ValueError(f"{self.name} has no column {column!r}")
 
+    def with_key_rules_only(self) -> TableSpec:
+        """The same table with no rule but that its key is unique, its references hold, and neither is null."""
+        fields = (
+            Field(
+                field.name,
+                field.offered_type,
+                required=field.name == self.key or field.parent is not None,
+                parent=field.parent and field.parent.with_key_rules_only(),
+            )
+            for field in self.fields
+        )
+        return replace(self, fields=tuple(fields))
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import is_true
-from tallyard.functions.numbers import parse_whole_number
+from tallyard.functions.numbers import UNSIGNED_MAX, fits_unsigned, parse_whole_number
 from tallyard.model.spec import Field, TableSpec
-from tallyard.operators.constraints import ROW_RULES, VIOLATION, Tables, accepted, rejected, screen, screen_keys
+from tallyard.operators.constraints import (
+    ROW_RULES,
+    VIOLATION,
+    Tables,
+    accepted,
+    compared_key,
+    rejected,
+    screen,
+    screen_keys,
+)
 from tallyard.operators.joins import anti_join, flag_matches, skew_join, union_all
 from tallyard.operators.keys import Keys, key_list
-from tallyard.operators.ordering import number_rows
+from tallyard.operators.ordering import number_rows, range_bounds
 from tallyard.session import side_by_side
 from tallyard.sources.scratch import materialize
 
@@ -22,6 +31,12 @@ from tallyard.sources.scratch import materialize
 ROLLED_BACK = "rolled_back"
 # The column in which an insert or a load reports the key that it generated for a row.
 NEW_ID = "new_id"
+# The note that a stored table keeps of the highest id it has ever held, so that a deleted id is not handed out again.
+LAST_ID = "last_id"
+
+
+class IdsExhausted(Exception):
+    """A table would have to hand out an id beyond its unsigned range."""
 
 
 class Insertion(NamedTuple):
@@ -56,23 +71,44 @@ def next_id(column: str, *tables: DataFrame) -> int:
     return 1 if highest is None else highest + 1
 
 
+def highest_valid_id(column: str) -> Column:
+    """Aggregate: the highest id within the unsigned range, or 0. Ids outside it cannot clash with a generated one."""
+    return F.coalesce(F.max(F.when(fits_unsigned(F.col(column)), F.col(column))), F.lit(0))
+
+
 def fill_ids(rows: DataFrame, column: str, order: Sequence[str], start: int) -> DataFrame:
     """Replace the nulls of an id column by consecutive numbers from ``start``, and flag those rows as ``assigned``."""
     numbered = number_rows(rows, order, NEW_ID, start, where=F.col(column).isNull())
     return numbered.withColumns({"assigned": F.col(column).isNull(), column: F.coalesce(column, NEW_ID)}).drop(NEW_ID)
 
 
-def load(offered: DataFrame, spec: TableSpec, parents: Tables) -> Insertion:
+def load(offered: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool = False) -> Insertion:
     """Fill an empty table from raw rows, skipping those that break a rule.
 
     The first valid row of a key wins. A generated key is instead numbered afresh from 1, in order of arrival.
+    With ``loose_keys``, foreign keys are stored as their parents spell them, so the tables join by exact text.
     """
-    screened = screen(with_defaults(offered, spec), spec, parents)
+    offered = with_defaults(offered, spec)
+    screened = screen(offered, spec, parents, loose_keys=loose_keys)
     if spec.generates_key:
-        judged = number_rows(screened, [spec.row_id], NEW_ID, where=F.col(VIOLATION).isNull())
+        bounds = range_bounds(offered, spec.row_id)
+        judged = number_rows(screened, [spec.row_id], NEW_ID, where=F.col(VIOLATION).isNull(), bounds=bounds)
+    elif spec.key_may_repeat:
+        keyed = screened.withColumn("_key", compared_key(screened, spec.key, loose_keys))
+        judged = materialize(screen_keys(keyed, "_key", spec.row_id).drop("_key"))
     else:
-        judged = materialize(screen_keys(screened, spec.key, spec.row_id) if spec.key_may_repeat else screened)
-    return Insertion(_rows_to_store(judged, spec), judged)
+        judged = materialize(screened)
+    rows = _rows_to_store(judged, spec)
+    for field in spec.foreign_keys if loose_keys else ():
+        rows = respell(rows, field.name, field.parent, parents[field.parent])
+    return Insertion(rows, judged)
+
+
+def respell(rows: DataFrame, column: str, parent: TableSpec, loaded: DataFrame) -> DataFrame:
+    """Replace each key by the spelling of the loaded parent row that it loosely matches, or by null if none does."""
+    spellings = loaded.select(compared_key(loaded, parent.key, loose_keys=True), parent.key).toDF("_key", "_spelling")
+    matched = skew_join(rows.withColumn("_key", compared_key(rows, column, loose_keys=True)), spellings, "_key", "left")
+    return matched.withColumn(column, F.col("_spelling")).drop("_key", "_spelling")
 
 
 def build_parents_first(
@@ -89,11 +125,27 @@ def build_parents_first(
 
 
 def insert_ignore(
-    table: DataFrame, offered: DataFrame, spec: TableSpec, parents: Tables, order: str, rules: Sequence[str] = ROW_RULES
+    table: DataFrame,
+    offered: DataFrame,
+    spec: TableSpec,
+    parents: Tables,
+    order: str,
+    rules: Sequence[str] = ROW_RULES,
+    last_id: int = 0,
 ) -> Insertion:
-    """Insert the rows that break no rule and whose key is free; by ``order``, the first valid row of a key wins."""
+    """Insert the rows that break no rule and whose key is free; by ``order``, the first valid row of a key wins.
+
+    Generated ids go on from the stored and inserted ones and from ``last_id``. A skipped row has no effect on them.
+    """
     screened = materialize(screen(with_defaults(offered, spec), spec, parents, rules))
-    return _append(table, screen_keys(screened, spec.key, order, stored=table), screened, spec, order)
+    judged = materialize(screen_keys(screened, spec.key, order, stored=table))
+    if spec.generates_key:
+        keys = union_all([table.select(spec.key), accepted(judged).select(spec.key)])
+        highest, unnamed = keys.agg(highest_valid_id(spec.key), F.count_if(F.col(spec.key).isNull())).first()
+        if max(highest, last_id) + unnamed > UNSIGNED_MAX:
+            raise IdsExhausted(f"{spec.name} has no {unnamed} ids left after {max(highest, last_id)}")
+        judged = _with_new_ids(judged, spec, order, start=max(highest, last_id) + 1)
+    return Insertion(table.unionByName(_rows_to_store(judged, spec)), judged)
 
 
 def insert_statements(
@@ -111,7 +163,8 @@ def insert_statements(
     screened = materialize(screen(with_defaults(offered, spec), spec, parents, rules))
     judged = flag_matches(screened, rejected(screened), statement, "_failed")
     judged = judged.withColumn(VIOLATION, F.coalesce(VIOLATION, F.when(F.col("_failed"), ROLLED_BACK))).drop("_failed")
-    return _append(table, judged, screened, spec, order)
+    judged = _with_new_ids(judged, spec, order, start=next_id(spec.key, table))
+    return Insertion(table.unionByName(_rows_to_store(judged, spec)), judged)
 
 
 def update(rows: DataFrame, assignments: Mapping[str, object], where: Column) -> DataFrame:
@@ -148,13 +201,8 @@ def merge(table: DataFrame, changes: DataFrame, key: Keys, is_delete: Column) ->
     return untouched.unionByName(delete(changes, is_delete).select(*table.columns))
 
 
-def _append(table: DataFrame, judged: DataFrame, offered: DataFrame, spec: TableSpec, order: str) -> Insertion:
-    if spec.generates_key:
-        needs_key = F.col(VIOLATION).isNull() & F.col(spec.key).isNull()
-        judged = number_rows(judged, [order], NEW_ID, next_id(spec.key, table, offered), where=needs_key)
-    else:
-        judged = materialize(judged)
-    return Insertion(table.unionByName(_rows_to_store(judged, spec)), judged)
+def _with_new_ids(judged: DataFrame, spec: TableSpec, order: str, start: int) -> DataFrame:
+    return number_rows(judged, [order], NEW_ID, start, where=F.col(VIOLATION).isNull() & F.col(spec.key).isNull())
 
 
 def _rows_to_store(judged: DataFrame, spec: TableSpec) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Declared rules as bulk checks: screening rows before a write, and listing the violations in stored tables."""
+"""Declared rules as bulk checks: screening rows before a write, and listing the violations in stored tables.
+
+Keys compare exactly. With ``loose_keys``, text keys match even if case, accents or trailing spaces differ.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +9,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyard.functions.logic import any_of, present
 from tallyard.functions.numbers import is_whole_number, unsigned_problem, unsigned_text_problem
+from tallyard.functions.text import loose
 from tallyard.model.spec import Field, TableSpec
 from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
 
@@ -27,18 +32,37 @@ VIOLATION = "violation"
 
 Tables = Mapping[TableSpec, DataFrame]
 
+_KEY = "_compared_key"
+
 
-def screen(rows: DataFrame, spec: TableSpec, parents: Tables, rules: Sequence[str] = ROW_RULES) -> DataFrame:
+def screen(
+    rows: DataFrame, spec: TableSpec, parents: Tables, rules: Sequence[str] = ROW_RULES, loose_keys: bool = False
+) -> DataFrame:
     """Add ``violation``, the first of ``rules`` that an offered row breaks.
 
     Generated columns are not judged, because the table fills them in.
     """
     fields = [field for field in spec.fields if not field.generated]
-    flagged = _flag_parents(rows, spec, parents) if FOREIGN_KEY in rules else rows
-    first_broken = F.coalesce(*(F.when(any_of(_faults(fields, rule).values()), rule) for rule in rules))
+    flagged = _flag_parents(rows, spec, parents, loose_keys) if FOREIGN_KEY in rules else rows
+    broken = {rule: any_of(_faults(fields, rule).values()) for rule in rules}
+    if TYPE in rules:
+        widened = (field for field in fields if (field.name, field.offered_type) not in rows.dtypes)
+        broken[TYPE] |= any_of(~fits_type(rows, field.name, field.offered_type) for field in widened)
+    first_broken = F.coalesce(*(F.when(condition, rule) for rule, condition in broken.items()))
     return flagged.select(*rows.columns, first_broken.alias(VIOLATION))
 
 
+def fits_type(rows: DataFrame, column: str, wanted: DataType | str) -> Column:
+    """Whether a column's value is null or can take the wanted type without loss."""
+    value = F.col(column)
+    return value.try_cast(wanted).try_cast(rows.schema[column].dataType).eqNullSafe(value)
+
+
+def compared_key(rows: DataFrame, column: str, loose_keys: bool) -> Column:
+    """A key or foreign key column in the form in which it is compared."""
+    return loose(F.col(column)) if loose_keys and (column, "string") in rows.dtypes else F.col(column)
+
+
 def screen_keys(screened: DataFrame, key: str, order: str, stored: DataFrame | None = None) -> DataFrame:
     """Mark as ``primary_key`` the valid rows whose key is in ``stored`` or in a valid row of lower ``order``.
 
@@ -96,12 +120,12 @@ def range_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _list_faults(rows, spec, faults)
 
 
-def orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def orphans(rows: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool = False) -> DataFrame:
     """One row per non-null foreign key value that occurs in no parent row, with the ``missing_key`` as text."""
     if not spec.foreign_keys:
         raise ValueError(f"{spec.name} declares no foreign key")
     return union_all(
-        anti_join(rows.where(present(field.name)), _parent_keys(field, parents), field.name).select(
+        anti_join(*_by_reference(rows.where(present(field.name)), field, parents, loose_keys), _KEY).select(
             *origin(spec),
             F.lit(field.name).alias("column_name"),
             F.col(field.name).cast("string").alias("missing_key"),
@@ -110,11 +134,12 @@ def orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     )
 
 
-def duplicate_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def duplicate_keys(rows: DataFrame, spec: TableSpec, loose_keys: bool = False) -> DataFrame:
     """Every row whose key repeats, with the number of ``copies`` and whether their values are ``conflicting``."""
-    variants = rows.groupBy(spec.key, *spec.value_columns).agg(F.count("*").alias("copies"))
-    keys = variants.groupBy(spec.key).agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("conflicting"))
-    return skew_join(rows, keys.where(F.col("copies") > 1), spec.key).select(
+    rows = rows.withColumn(_KEY, compared_key(rows, spec.key, loose_keys))
+    variants = rows.groupBy(_KEY, *spec.value_columns).agg(F.count("*").alias("copies"))
+    keys = variants.groupBy(_KEY).agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("conflicting"))
+    return skew_join(rows, keys.where(F.col("copies") > 1), _KEY).select(
         *origin(spec), F.col(spec.key).cast("string").alias("key_value"), "copies", "conflicting"
     )
 
@@ -172,13 +197,15 @@ def _has_parent(field: Field) -> str:
     return f"_{field.name}_has_parent"
 
 
-def _parent_keys(field: Field, parents: Tables) -> DataFrame:
-    return parents[field.parent].select(F.col(field.parent.key).alias(field.name))
+def _by_reference(rows: DataFrame, field: Field, parents: Tables, loose_keys: bool) -> list[DataFrame]:
+    """The rows and the parent table of one foreign key, both with the key to join them on."""
+    sides = (rows, field.name), (parents[field.parent], field.parent.key)
+    return [side.withColumn(_KEY, compared_key(side, column, loose_keys)) for side, column in sides]
 
 
-def _flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+def _flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool = False) -> DataFrame:
     for field in spec.foreign_keys:
-        rows = flag_matches(rows, _parent_keys(field, parents), field.name, _has_parent(field))
+        rows = flag_matches(*_by_reference(rows, field, parents, loose_keys), _KEY, _has_parent(field)).drop(_KEY)
     return rows
 
 

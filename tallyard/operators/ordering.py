@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.logic import is_true
 from tallyard.operators.joins import skew_join
 from tallyard.operators.keys import Keys, key_list
-from tallyard.session import max_group_rows
+from tallyard.session import max_group_rows, shuffle_partitions
 from tallyard.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -22,16 +23,25 @@ _Windowed = Callable[[WindowSpec], Column]
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1, where: Column | None = None
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    start: int = 1,
+    where: Column | None = None,
+    bounds: Sequence[int] | None = None,
 ) -> DataFrame:
     """Add a bigint column that counts from ``start`` without gaps, in an order that must have no ties.
 
     Rows that do not meet ``where`` get null. The rows are sorted into ranges and stored, so their numbers never
     change between reads; only one count per range is collected.
+
+    Spark computes the rows twice to find the ranges. Where that is costly, give the :func:`range_bounds` of the first
+    order column, taken from a cheaper source.
     """
     sort = [F.desc("_counted"), *order]
     marked = rows.withColumn("_counted", F.lit(True) if where is None else is_true(where))
-    in_ranges = marked.repartitionByRange(*sort).sortWithinPartitions(*sort)
+    in_ranges = marked.repartitionByRange(*sort) if bounds is None else _cut_at(marked, order[0], bounds)
+    in_ranges = in_ranges.sortWithinPartitions(*sort)
     # Places are consecutive within a range, so one shift per range turns them into the final numbers.
     position = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = materialize(in_ranges.withColumns(position))
@@ -41,10 +51,36 @@ def number_rows(
     for index, first_place, count in ranges:
         shifts[index] = start - first_place
         start += count
-    number = F.col("_place") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    number = F.col("_place") + _constant_list(shifts)[F.col("_range")]
     return placed.withColumn(name, F.when(F.col("_counted"), number)).drop("_counted", *position)
 
 
+def range_bounds(rows: DataFrame, column: str) -> list[int]:
+    """Values that cut a never-null bigint column into even ranges, at most one per shuffle partition."""
+    spark = rows.sparkSession
+    most = shuffle_partitions(spark)
+    quantiles = F.expr(f"percentile_approx(`{column}`, array({', '.join(f'{at / most}d' for at in range(most))}))")
+    count, values = rows.agg(F.count("*"), quantiles).first()
+    ranges = min(most, math.ceil(count / max_group_rows(spark)))
+    return [values[at * most // ranges] for at in range(1, ranges)]
+
+
+def _cut_at(marked: DataFrame, column: str, bounds: Sequence[int]) -> DataFrame:
+    """One partition per range for the counted rows, followed by as many for the others."""
+    ranged, limits = marked.withColumn("_cut", F.lit(0)), _constant_list(bounds)
+    for bit in reversed(range(len(bounds).bit_length())):
+        further = F.col("_cut") + (1 << bit)
+        passed = F.col(column) >= F.get(limits, further - 1)
+        ranged = ranged.withColumn("_cut", F.when(passed, further).otherwise(F.col("_cut")))
+    ranges = len(bounds) + 1
+    partition = F.col("_cut") + F.when(F.col("_counted"), 0).otherwise(ranges)
+    return ranged.repartitionById(2 * ranges, partition).drop("_cut")
+
+
+def _constant_list(numbers: Sequence[int]) -> Column:
+    return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Rows in order within each key, with window functions that stay parallel on a hot key.

@@ -1,30 +1,38 @@
 """Change scripts: updates, deletes and inserts that are applied in order, each checked against the declared rules.
 
 A change that would write a bad value or leave a new orphan is refused whole, and the script goes on. Faults that
-the tables had before are no reason to refuse. Changes stack up lazily, so several share one rewrite of a table.
+the tables had before are no reason to refuse. Changes stack up lazily, so several share one rewrite of a table, and
+the rows that each one affects are counted during that rewrite.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tallyard.functions.logic import all_of, is_true
 from tallyard.model.spec import TableSpec
-from tallyard.operators.changes import conform, delete, next_id, referring_fields, update, with_defaults
-from tallyard.operators.constraints import PRIMARY_KEY, VIOLATION, Tables, screen
+from tallyard.operators.changes import LAST_ID, delete, highest_valid_id, next_id, referring_fields, update
+from tallyard.operators.constraints import PRIMARY_KEY, TYPE, VIOLATION, Tables, fits_type, screen
 from tallyard.operators.joins import anti_join, semi_join
-from tallyard.sources.literals import literal_rows
+from tallyard.operators.views import ColumnView, HiddenColumn
 from tallyard.sources.scratch import materialize
+from tallyard.sources.warehouse import Notes
 
 # Why a delete is refused while other rows refer to it.
 RESTRICT = "restrict"
+# Why a change through a view is refused if it names a column that the view does not show.
+HIDDEN_COLUMN = "hidden_column"
 # Stacked updates of one column multiply the size of the plan, so a table is written out after this many changes.
 _CHANGES_PER_PLAN = 6
+_DELETED = "_deleted"
+
+# Writes a table's next state with its notes, and returns it as read back.
+Store = Callable[[TableSpec, DataFrame, Notes], DataFrame]
 
 
 class Refused(Exception):
@@ -33,60 +41,77 @@ class Refused(Exception):
 
 @dataclass(frozen=True)
 class Update:
-    """Set value columns on the rows that meet a condition."""
+    """Set value columns on the rows that meet a condition. ``through`` limits it to the columns of a view."""
 
     table: TableSpec
     assignments: Mapping[str, object]
     where: Column
+    through: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if not set(self.assignments) <= set(self.table.value_columns):
             raise ValueError(f"An update of {self.table.name} may only set {self.table.value_columns}")
 
-    def apply(self, tables: Tables) -> tuple[DataFrame, int]:
+    def apply(self, draft: _Draft, tables: Tables, affected: str) -> DataFrame:
         rows = tables[self.table]
-        written = update(rows.where(self.where), self.assignments, F.lit(True))
-        assigned = tuple(field for field in self.table.fields if field.name in self.assignments)
-        affected = _count_valid(written, TableSpec(self.table.name, assigned), tables)
-        return update(rows, self.assignments, self.where), affected
+        if self.through:
+            ColumnView(rows, self.through).update(self.assignments, self.where)
+        matching = rows.where(self.where)
+        if (violation := _violation(self.assignments, self.table, tables, matching)) and not matching.isEmpty():
+            raise Refused(violation)
+        assignments = _as_stored(self.assignments, self.table, rows)
+        return update(draft.marked(affected, self.where), assignments, F.col(affected))
 
 
 @dataclass(frozen=True)
 class Delete:
-    """Remove the rows that meet a condition."""
+    """Remove the rows that meet a condition. ``through`` limits the condition to the columns of a view."""
 
     table: TableSpec
     where: Column
+    through: Sequence[str] | None = None
 
-    def apply(self, tables: Tables) -> tuple[DataFrame, int]:
+    def apply(self, draft: _Draft, tables: Tables, affected: str) -> DataFrame:
         rows = tables[self.table]
-        doomed, remaining = rows.where(self.where), delete(rows, self.where)
+        if self.through:
+            ColumnView(rows, self.through).delete(self.where)
         if children := referring_fields(tables, self.table):
-            key = self.table.key
-            lost_keys = materialize(anti_join(doomed.select(key).distinct(), remaining, key))
+            doomed = rows.where(self.where).select(self.table.key).distinct()
+            lost_keys = materialize(anti_join(doomed, delete(rows, self.where), self.table.key))
             for child, field in children:
                 if not semi_join(tables[child], lost_keys.toDF(field.name), field.name).isEmpty():
                     raise Refused(RESTRICT)
-        return remaining, doomed.count()
+        return draft.marked(affected, self.where).withColumn(_DELETED, F.col(_DELETED) | F.col(affected))
 
 
 @dataclass(frozen=True)
 class Insert:
-    """Add one row, given by column name."""
+    """Add one row, given by column name. A generated key and the row id may be left out."""
 
     table: TableSpec
     values: Mapping[str, object]
 
-    def apply(self, tables: Tables) -> tuple[DataFrame, int]:
-        rows, key = tables[self.table], self.table.key
-        named = literal_rows(rows.sparkSession, [self.values], self.table.offered_schema).select(*self.values)
-        row = with_defaults(named, self.table)
-        _count_valid(row, self.table, tables)
-        if self.values.get(key) is None:
-            row = row.withColumn(key, F.lit(next_id(key, rows)))
-        elif not rows.where(F.col(key) == self.values[key]).isEmpty():
-            raise Refused(PRIMARY_KEY)
-        return rows.unionByName(conform(row, self.table)), 1
+    def __post_init__(self) -> None:
+        if not set(self.values) <= set(self.table.columns):
+            raise ValueError(f"An insert into {self.table.name} may only name {self.table.columns}")
+
+    def apply(self, draft: _Draft, tables: Tables, affected: str) -> DataFrame:
+        spec, rows = self.table, tables[self.table]
+        values = {field.name: self.values.get(field.name, field.default) for field in spec.fields}
+        counted = spec.key if spec.generates_key else spec.row_id if spec.key_may_repeat else None
+        given = {name: value for name, value in values.items() if name != counted or value is not None}
+        if violation := _violation(given, spec, tables):
+            raise Refused(violation)
+        for unique in {spec.key, spec.row_id} & given.keys():
+            if not rows.where(F.col(unique) == given[unique]).isEmpty():
+                raise Refused(PRIMARY_KEY)
+        if len(given) < len(values):
+            values[counted] = draft.next_key() if spec.generates_key else next_id(counted, draft.rows)
+            if violation := _violation({counted: values[counted]}, spec, tables):
+                raise Refused(violation)
+        flags = {_DELETED: F.lit(False), affected: F.lit(True)}
+        row = _one_row(rows).withColumns({**_as_stored(values, spec, rows), **flags})
+        return draft.rows.unionByName(row, allowMissingColumns=True)
 
 
 Change = Update | Delete | Insert
@@ -105,26 +130,104 @@ class ChangeRecord(NamedTuple):
 CHANGE_LOG_SCHEMA = "step int, action string, table_name string, rows_affected bigint, refused_for string"
 
 
-def run_script(tables: Tables, script: Sequence[Change]) -> tuple[dict[TableSpec, DataFrame], list[ChangeRecord]]:
-    """Apply the changes in order, each seeing the last. Returns the tables' next states and a record per change."""
-    tables, log, applied = dict(tables), [], Counter()
+def run_script(
+    tables: Tables,
+    script: Sequence[Change],
+    store: Store = lambda spec, rows, notes: materialize(rows),
+    last_ids: Mapping[TableSpec, int] | None = None,
+) -> tuple[dict[TableSpec, DataFrame], list[ChangeRecord]]:
+    """Apply the changes in order, each seeing the last. Returns the tables' next states and a record per change.
+
+    ``tables`` lists parents first; those that the script names are stored children first. Generated keys go on from
+    ``last_ids`` and from every id that a table has held during the script, and the new counter is among its notes.
+    """
+    named = {change.table for change in script}
+    drafts = {spec: _Draft(spec, tables[spec], (last_ids or {}).get(spec, 0)) for spec in tables if spec in named}
+    tables, refusals = dict(tables), {}
     for step, change in enumerate(script, start=1):
-        affected, refused_for = 0, None
+        draft = drafts[change.table]
         try:
-            tables[change.table], affected = change.apply(tables)
+            draft.advance(step, change.apply(draft, tables, _affected(step)))
         except Refused as refusal:
-            refused_for = str(refusal)
-        else:
-            applied[change.table] += 1
-            if applied[change.table] % _CHANGES_PER_PLAN == 0:
-                tables[change.table] = materialize(tables[change.table])
-        log.append(ChangeRecord(step, type(change).__name__.lower(), change.table.name, affected, refused_for))
-    return tables, log
-
-
-def _count_valid(rows: DataFrame, spec: TableSpec, parents: Tables) -> int:
-    """The number of rows, provided that none breaks a rule of ``spec``."""
-    count, violation = screen(rows, spec, parents).agg(F.count("*"), F.min(VIOLATION)).first()
-    if violation:
-        raise Refused(violation)
-    return count
+            refusals[step] = str(refusal)
+        except HiddenColumn:
+            refusals[step] = HIDDEN_COLUMN
+        tables[change.table] = draft.visible()
+
+    counts = {}
+    for spec, draft in reversed(drafts.items()):
+        tables[spec], of_table = draft.store(store)
+        counts |= of_table
+    return tables, [
+        ChangeRecord(step, type(change).__name__.lower(), change.table.name, counts.get(step, 0), refusals.get(step))
+        for step, change in enumerate(script, start=1)
+    ]
+
+
+class _Draft:
+    """A table with pending changes. Its ``rows`` still hold the deleted ones, and flag those that each step affects."""
+
+    def __init__(self, spec: TableSpec, rows: DataFrame, last_id: int) -> None:
+        self.rows = rows.withColumn(_DELETED, F.lit(False))
+        self._spec, self._columns, self._last_id, self._steps = spec, rows.columns, last_id, []
+
+    def marked(self, flag: str, where: Column) -> DataFrame:
+        return self.rows.withColumn(flag, ~F.col(_DELETED) & is_true(where))
+
+    def advance(self, step: int, rows: DataFrame) -> None:
+        self._steps.append(step)
+        self.rows = rows if len(self._steps) % _CHANGES_PER_PLAN else materialize(rows)
+
+    def visible(self) -> DataFrame:
+        return self.rows.where(~F.col(_DELETED)).select(*self._columns)
+
+    def next_key(self) -> int:
+        return self.rows.agg(self._counter()).first()[0] + 1
+
+    def store(self, store: Store) -> tuple[DataFrame, dict[int, int]]:
+        """Write the table, and return it with the number of rows that each step affected."""
+        counter = [self._counter().alias(LAST_ID)] if self._spec.generates_key else []
+        counts = [F.count_if(_affected(step)).alias(_affected(step)) for step in self._steps]
+        seen = Observation()
+        self.rows = self.rows.observe(seen, F.count("*"), *counter, *counts)
+        stored = store(self._spec, self.visible(), lambda: {LAST_ID: seen.get[LAST_ID]} if counter else {})
+        return stored, {step: seen.get[_affected(step)] for step in self._steps}
+
+    def _counter(self) -> Column:
+        return F.greatest(highest_valid_id(self._spec.key), F.lit(self._last_id))
+
+
+def _affected(step: int) -> str:
+    return f"_affected_by_{step}"
+
+
+def _one_row(beside: DataFrame) -> DataFrame:
+    return beside.sparkSession.range(1, numPartitions=1).drop("id")
+
+
+def _as_stored(values: Mapping[str, object], spec: TableSpec, rows: DataFrame) -> dict[str, Column]:
+    """The values without padding and in the types that the table's columns have."""
+    padded = {field.name for field in spec.fields if field.padded}
+    typed = {name: F.lit(value).try_cast(rows.schema[name].dataType) for name, value in values.items()}
+    return {name: F.rtrim(value) if name in padded else value for name, value in typed.items()}
+
+
+def _violation(
+    values: Mapping[str, object], spec: TableSpec, tables: Tables, matching: DataFrame | None = None
+) -> str | None:
+    """A rule that the values break. Only values that are expressions make it necessary to read the matching rows."""
+    rows, parents = tables[spec], dict(tables)
+    fields = tuple(replace(field, generated=False) for field in spec.fields if field.name in values)
+    constants = {name: value for name, value in values.items() if not isinstance(value, Column)}
+    if matching is None or len(constants) == len(values):
+        matching = _one_row(rows)
+        for parent in {field.parent for field in fields if field.parent}:
+            wanted = (_as_stored(values, spec, rows)[field.name] for field in fields if field.parent == parent)
+            parents[parent] = tables[parent].where(F.col(parent.key).isin(*wanted))
+
+    offered = matching.select(*(F.lit(value).alias(name) for name, value in values.items()))
+    typed = (name for name, kind in offered.dtypes if kind != "void")
+    fitting = all_of(fits_type(offered, name, rows.schema[name].dataType) for name in typed)
+    stored = offered.withColumns({"_fits": fitting, **_as_stored({name: F.col(name) for name in values}, spec, rows)})
+    screened = screen(stored, TableSpec(spec.name, fields), parents)
+    return screened.agg(F.min(F.when(F.col("_fits"), F.col(VIOLATION)).otherwise(TYPE))).first()[0]

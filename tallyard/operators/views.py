@@ -1,4 +1,4 @@
-"""Restricted views: some of a table's columns, or each person's own rows."""
+"""Changing a table through a view of some of its columns."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.operators import changes
-from tallyard.operators.joins import semi_join
 
 
 class HiddenColumn(Exception):
@@ -46,9 +45,3 @@ class ColumnView:
             if (error.getCondition() or "").startswith(("UNRESOLVED_COLUMN", "MISSING_ATTRIBUTES")):
                 raise HiddenColumn(f"The view shows only: {', '.join(self.visible)}") from error
             raise
-
-
-def own_rows(rows: DataFrame, owner: str, users: DataFrame) -> DataFrame:
-    """The rows whose ``owner`` column names one of ``users``, with that column as ``user_name``."""
-    others = [column for column in rows.columns if column != owner]
-    return semi_join(rows.select(F.col(owner).alias("user_name"), *others), users, "user_name")

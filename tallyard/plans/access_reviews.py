@@ -12,9 +12,9 @@ from tallyard.access import audits, lineage, peers, principals, restricted_views
 from tallyard.access.rights import HOLDING, RIGHT, WHOLE_OBJECT
 from tallyard.functions.dates import utc_midnight
 from tallyard.functions.logic import any_of, equals, is_true
+from tallyard.functions.numbers import sum_or_zero
 from tallyard.model.tables import (
     CLASSES,
-    DEPARTMENTS,
     EMPLOYEES,
     GRANT_LOG,
     OBJECT_COLUMNS,
@@ -23,7 +23,7 @@ from tallyard.model.tables import (
     SHIPMENTS,
     STUDENTS,
 )
-from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
+from tallyard.operators.joins import anti_join, fan_out_join, flag_matches, semi_join, skew_join, union_all
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -33,8 +33,8 @@ from tallyard.supply.feed import OPERATIONS
 def school_access_review(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store what each user may do with students, classes and the address view, and whether they may pass it on."""
     data = Dataset(spark, data_dir)
-    restricted_views.define_student_address(data[STUDENTS])
-    objects = [STUDENTS.name, CLASSES.name, restricted_views.STUDENT_ADDRESS]
+    restricted_views.define_student_address(data)
+    objects = [STUDENTS.name, CLASSES.name, restricted_views.STUDENT_ADDRESS.name]
     in_scope = F.col("object_name").isin(objects) & equals(column_name=WHOLE_OBJECT)
     review = (
         _spread(data, rights.held_rights(data[GRANT_LOG]).where(in_scope))
@@ -51,13 +51,13 @@ def staff_access_review(spark: SparkSession, data_dir: str, out_dir: str | None
     """Store who sees all employee records, only their own or only statistics, and who may change salaries."""
     data = Dataset(spark, data_dir)
     employees, users = data[EMPLOYEES], _users(data)
-    own_records = restricted_views.define_employee_own(employees, users)
-    restricted_views.define_department_salary(employees, data[DEPARTMENTS])
+    own_records = restricted_views.EMPLOYEE_OWN.define(data)
+    restricted_views.DEPARTMENT_SALARY.define(data)
 
     abilities = {
         "reads_all": _allows("select", EMPLOYEES.name),
-        "reads_own": _allows("select", restricted_views.EMPLOYEE_OWN),
-        "reads_summary": _allows("select", restricted_views.DEPARTMENT_SALARY),
+        "reads_own": _allows("select", restricted_views.EMPLOYEE_OWN.name),
+        "reads_summary": _allows("select", restricted_views.DEPARTMENT_SALARY.name),
         "sets_salary": _allows("update", EMPLOYEES.name, "salary"),
     }
     held = rights.held_rights(data[GRANT_LOG]).where(any_of(abilities.values()))
@@ -81,13 +81,7 @@ def access_changes(
     days = {"before": earlier, "after": later}
     held_then = [rights.last_is_grant(F.col("issued_at") < utc_midnight(day)).alias(name) for name, day in days.items()]
     holdings = rights.right_events(data[GRANT_LOG]).groupBy(*HOLDING).agg(*held_then)
-    per_user = (
-        _spread(data, holdings.where(F.col("before") | F.col("after")))
-        .groupBy("user_name", *RIGHT)
-        .agg(*(F.bool_or(name).alias(name) for name in days))
-    )
-    change = F.when(F.col("after"), "gained").otherwise("lost")
-    return per_user.where(F.col("before") != F.col("after")).select("user_name", *RIGHT, change.alias("change"))
+    return audits.gains_and_losses(holdings, _users(data), data[ROLE_MEMBERS])
 
 
 def ineffective_revokes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +127,43 @@ def unauthorized_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.changes_without_right(changes.distinct(), data[GRANT_LOG], data[ROLE_MEMBERS], SHIPMENTS.name)
 
 
+def unused_privileges(spark: SparkSession, data_dir: str, since: str = "2025-06-01") -> DataFrame:
+    """Each user's rights to change shipments, through any nesting of roles, with how often and when they used them.
+
+    A right is ``unused``, and could be withdrawn, if the feed shows no use from the start of the UTC day ``since``.
+    """
+    data, key = Dataset(spark, data_dir), ["user_name", "privilege"]
+    may_write = equals(object_name=SHIPMENTS.name, column_name=WHOLE_OBJECT) & F.col("privilege").isin(*OPERATIONS)
+    writers = materialize(rights.held_rights(data[GRANT_LOG]).where(may_write).select("grantee", "privilege"))
+    belongs_to = principals.nested_memberships(data[ROLE_MEMBERS], writers.select(F.col("grantee").alias("role_name")))
+    reached = principals.spread_to_users(writers, _users(data), belongs_to)
+    entitled = reached.groupBy(*key).agg(F.bool_or(equals(source=principals.DIRECT)).alias("direct"))
+    uses = (
+        data[SHIPMENT_FEED]
+        .groupBy(F.col("issued_by").alias("user_name"), F.col("op").alias("privilege"))
+        .agg(F.count_distinct("stmt_no").alias("statements"), F.max("issued_at").alias("last_used_at"))
+    )
+    unused = ~is_true(F.col("last_used_at") >= utc_midnight(since))
+    return entitled.join(uses, key, "left").fillna(0, ["statements"]).withColumn("unused", unused)
+
+
+def drop_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table or view, how many views would break, rights lapse and users be hit if it were dropped."""
+    data = Dataset(spark, data_dir)
+    disabled = lineage.dependent_objects(data[OBJECT_COLUMNS])
+    held = materialize(rights.held_rights(data[GRANT_LOG]).groupBy("object_name", "grantee").count())
+    held = held.toDF("dependent", "grantee", "rights")
+    per_dependent = held.groupBy("dependent").agg(F.sum("rights").alias("rights"))
+    counts = (
+        skew_join(disabled, per_dependent, "dependent", "left")
+        .groupBy("object_name")
+        .agg((F.count("*") - 1).alias("broken_views"), sum_or_zero("rights").alias("lost_rights"))
+    )
+    holders = fan_out_join(disabled, held, "dependent").select("object_name", "grantee")
+    hit = principals.count_users(holders, _users(data), data[ROLE_MEMBERS]).toDF("object_name", "affected_users")
+    return counts.join(hit, "object_name", "left").fillna(0, ["affected_users"])
+
+
 def salary_exposure(
     spark: SparkSession, data_dir: str, table: str = EMPLOYEES.name, column: str = "salary"
 ) -> DataFrame:
@@ -149,25 +180,24 @@ def salary_exposure(
     )
 
 
-def mine_roles(spark: SparkSession, data_dir: str, min_members: int = 3, roles_per_user: int = 2) -> DataFrame:
+def mine_roles(spark: SparkSession, data_dir: str, min_members: int = 3) -> DataFrame:
     """Propose roles for rights that similar users each hold directly: one row per grant that a role would replace.
 
     Nobody would gain or lose a right. Grants with a grant option are personal, and are left as they are.
     """
-    plain_grants = _direct_rights(Dataset(spark, data_dir)).where(~F.col("grantable"))
-    return role_mining.propose_roles(plain_grants, min_members, roles_per_user)
+    data = Dataset(spark, data_dir)
+    held = rights.held_rights(data[GRANT_LOG]).withColumnRenamed("grantee", "user_name")
+    plain_grants = skew_join(held.where(~F.col("grantable")), _users(data), "user_name", "semi")
+    return role_mining.propose_roles(plain_grants, min_members)
 
 
 def unusual_grants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each right that a user holds directly by how unusual it is in their roles, department and job."""
+    """Score each right that a user has, in whichever way, by how unusual it is in their roles, department and job."""
     data = Dataset(spark, data_dir)
+    held = materialize(rights.held_rights(data[GRANT_LOG]).select(*HOLDING))
+    effective = _spread(data, held).groupBy("user_name", *RIGHT).agg(*principals.source_flags())
     groups = peers.peer_groups(_users(data), principals.memberships(data[ROLE_MEMBERS]), data[EMPLOYEES])
-    return peers.score_rights(_direct_rights(data), groups)
-
-
-def _direct_rights(data: Dataset) -> DataFrame:
-    held = rights.held_rights(data[GRANT_LOG]).withColumnRenamed("grantee", "user_name")
-    return skew_join(held, _users(data), "user_name", "semi")
+    return peers.score_rights(effective, held, groups)
 
 
 def _users(data: Dataset) -> DataFrame:

@@ -71,15 +71,36 @@ allowed AS (
 SELECT seq, issued_by, op, if(issued_by IS NULL OR issued_at IS NULL, 'unattributed', 'no_right') AS reason
 FROM changes ANTI JOIN allowed USING (seq)"""
 
+_WAYS = """ways AS (
+    SELECT * FROM (
+        FROM stands_for UNION SELECT user_name, role_name, 'role' FROM users JOIN nested ON member = user_name))"""
+
 SALARY_EXPOSURE_SQL = f"""WITH RECURSIVE {GRANTS}, {USERS}, {NESTED_ROLES},
 sensitive(object_name, column_name) AS (
     SELECT 'employees', 'salary'
     UNION
     SELECT c.object_name, c.column_name
     FROM sensitive s JOIN object_columns c ON source_object = s.object_name AND source_column = s.column_name),
-ways AS (
-    SELECT * FROM (
-        FROM stands_for UNION SELECT user_name, role_name, 'role' FROM users JOIN nested ON member = user_name))
+{_WAYS}
 SELECT user_name, object_name, s.column_name, bool_or(way = 'direct') AS direct
 FROM ways JOIN held h USING (grantee) JOIN sensitive s USING (object_name)
 WHERE privilege = 'select' AND h.column_name IN ('*', s.column_name) GROUP BY ALL"""
+
+UNUSED_PRIVILEGES_SQL = f"""WITH RECURSIVE {GRANTS}, {USERS}, {NESTED_ROLES}, {_WAYS},
+entitled AS (
+    SELECT user_name, privilege, bool_or(way = 'direct') AS direct FROM ways JOIN held USING (grantee)
+    WHERE object_name = 'shipments' AND column_name = '*' AND privilege IN ('insert', 'update', 'delete') GROUP BY ALL)
+SELECT user_name, privilege, direct, count(DISTINCT stmt_no) AS statements, max(issued_at) AS last_used_at,
+    coalesce(max(issued_at) < TIMESTAMPTZ '2025-06-01 00:00:00+00', true) AS unused
+FROM entitled LEFT JOIN shipment_feed ON issued_by = user_name AND op = privilege
+GROUP BY user_name, privilege, direct"""
+
+DROP_IMPACT_SQL = f"""WITH RECURSIVE {GRANTS}, {USERS}, {NESTED_ROLES}, {_WAYS},
+disabled(dropped, object_name) AS (
+    SELECT object_name, object_name FROM object_columns
+    UNION
+    SELECT dropped, c.object_name FROM disabled d JOIN object_columns c ON source_object = d.object_name)
+SELECT dropped AS object_name, count(DISTINCT d.object_name) - 1 AS broken_views,
+    count(DISTINCT (grantee, d.object_name, privilege, column_name)) FILTER (grantee IS NOT NULL) AS lost_rights,
+    count(DISTINCT user_name) AS affected_users
+FROM disabled d LEFT JOIN held USING (object_name) LEFT JOIN ways USING (grantee) GROUP BY dropped"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.access.restricted_views import salary_statistics
+from tallyard.access.restricted_views import SALARY_STATISTICS
 from tallyard.functions.logic import equals
 from tallyard.model.tables import EMPLOYEES, PARTS, PROJECTS, SHIPMENT_FEED, SHIPMENTS, STUDENTS, SUPPLIERS
 from tallyard.operators.division import divide, having_all
@@ -147,7 +147,7 @@ def count_rows(spark: SparkSession, data_dir: str, supplier: str = defaults.SUPP
 
 def group_avg_max_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average, highest and lowest salary per department number."""
-    return salary_statistics(Dataset(spark, data_dir)[EMPLOYEES], "dno")
+    return Dataset(spark, data_dir)[EMPLOYEES].groupBy("dno").agg(*map(F.expr, SALARY_STATISTICS))
 
 
 def group_dependent_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,31 +10,32 @@ from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS, SUPPLY_
 from tallyard.operators.changes import build_parents_first, load
 from tallyard.operators.constraints import Tables, rejected
 from tallyard.session import side_by_side
+from tallyard.sources.catalog import publish
 from tallyard.sources.dataset import Dataset
+from tallyard.sources.files import qualified
+from tallyard.sources.run_ledger import RunLedger
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import change_script, defaults, project_view, questions
 
-# The versions under which the tables are stored.
-LOADED = 0
-CHANGED = 1
-
 
 def supply_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the supply tables, answer all questions, apply the change script and report on the project view.
 
-    Returns, per part in the view, its color and its quantity before and after the changes. Every step stores its
-    result under a fixed version and is skipped if that is there, so a restart with the same ``out_dir`` loads and
-    changes nothing twice.
+    Returns, per part in the view, its color and its quantity before and after the changes. A ledger in ``out_dir``
+    records what was written for these very input files, so a restart loads and changes nothing twice, while other
+    input, or other jobs' output in the folder, leads to a full run.
     """
-    warehouse = Warehouse(spark, out_dir)
-    loaded = _load(Dataset(spark, data_dir), warehouse)
-    _answer_questions(loaded, warehouse)
-    changed = _change(loaded, warehouse)
-
-    view = project_view.define(changed[SHIPMENTS], changed[PROJECTS], defaults.PROJECT_NAME)
-    warehouse.write_once(
-        "project_view_reads", lambda: project_view.three_reads(view, defaults.SUPPLIER), partition_by=["section"]
-    )
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    if qualified(spark, warehouse.folder) == qualified(spark, data.folder):
+        raise ValueError("out_dir must differ from the input folder, or a restart would take its own output as input")
+    ledger = RunLedger(warehouse, f"end_to_end-{data.fingerprint(*SUPPLY_TABLES)}")
+    loaded = _load(data, warehouse, ledger)
+    _answer_questions(loaded, warehouse, ledger)
+    changed = _change(loaded, warehouse, ledger)
+
+    view = project_view.PROJECT_SUPPLY.define_over(changed, warehouse.folder, project_name=defaults.PROJECT_NAME)
+    reads, table = project_view.three_reads(view, defaults.SUPPLIER), "project_view_reads"
+    ledger.step(table, [table], lambda: warehouse.write(table, reads, partition_by=["section"]))
 
     earlier_view = questions.to_projects_named(loaded[SHIPMENTS], loaded[PROJECTS], defaults.PROJECT_NAME)
     before = project_view.totals(earlier_view).toDF("pno", "qty_before")
@@ -42,30 +43,36 @@ def supply_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     return compared.select("pno", "color", "qty_before", F.coalesce("total_qty", F.lit(0)).alias("qty_after"))
 
 
-def _load(data: Dataset, warehouse: Warehouse) -> Tables:
+def _load(data: Dataset, warehouse: Warehouse, ledger: RunLedger) -> Tables:
     def load_once(spec: TableSpec, parents: Tables) -> DataFrame:
-        if LOADED not in warehouse.versions(spec.name):
+        def write() -> None:
             rows, judged = load(data[spec], spec, parents)
-            warehouse.quarantine(spec.name, rejected(judged), LOADED)
-            return warehouse.write(spec.name, rows, LOADED)
-        return warehouse.read(spec.name, LOADED)
+            warehouse.quarantine(spec.name, rejected(judged))
+            publish(warehouse, spec, rows)
+
+        versions = ledger.step(f"load_{spec.name}", [spec.name], write)
+        return warehouse.read(spec.name, versions[spec.name])
 
     return build_parents_first(data.spark, SUPPLY_TABLES, load_once)
 
 
-def _answer_questions(tables: Tables, warehouse: Warehouse) -> None:
+def _answer_questions(tables: Tables, warehouse: Warehouse, ledger: RunLedger) -> None:
     suppliers, parts, projects, shipments = (tables[spec] for spec in (SUPPLIERS, PARTS, PROJECTS, SHIPMENTS))
     reports = {
         "sourcing_answers": lambda: questions.sourcing_answers(suppliers, parts, shipments),
         "usage_answers": lambda: questions.usage_answers(suppliers, parts, projects, shipments),
     }
-    side_by_side(
-        warehouse.spark, lambda name: warehouse.write_once(name, reports[name], partition_by=["question"]), reports
-    )
 
+    def answer_once(name: str) -> None:
+        ledger.step(name, [name], lambda: warehouse.write(name, reports[name](), partition_by=["question"]))
 
-def _change(tables: Tables, warehouse: Warehouse) -> Tables:
+    side_by_side(warehouse.spark, answer_once, reports)
+
+
+def _change(tables: Tables, warehouse: Warehouse, ledger: RunLedger) -> Tables:
     script = change_script.standard_script()
-    if CHANGED not in warehouse.versions(change_script.CHANGE_LOG):
-        change_script.apply_and_store(tables, script, warehouse, CHANGED)
-    return {**tables, **{spec: warehouse.read(spec.name, CHANGED) for spec in {change.table for change in script}}}
+    named = list(dict.fromkeys(change.table for change in script))
+    versions = ledger.step(
+        "change", [spec.name for spec in named], lambda: change_script.apply_and_store(tables, script, warehouse)
+    )
+    return {**tables, **{spec: warehouse.read(spec.name, versions[spec.name]) for spec in named}}

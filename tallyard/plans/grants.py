@@ -9,7 +9,7 @@ from tallyard.access import lineage, principals, rights
 from tallyard.access.rights import HOLDING, RIGHT
 from tallyard.functions.logic import equals
 from tallyard.model.tables import GRANT_LOG, OBJECT_COLUMNS, ROLE_MEMBERS
-from tallyard.operators.joins import every_pair, fan_out_join, flag_matches, semi_join, union_all
+from tallyard.operators.joins import every_pair, fan_out_join, semi_join, union_all
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -43,9 +43,8 @@ def grants_public(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     held = rights.held_rights(data[GRANT_LOG])
     public = materialize(held.where(equals(grantee=principals.PUBLIC)).select(*RIGHT))
-    own = semi_join(held, public, RIGHT).withColumnRenamed("grantee", "user_name")
-    everyone = every_pair(principals.users(data[GRANT_LOG], data[ROLE_MEMBERS]), public)
-    return flag_matches(everyone, own, ["user_name", *RIGHT], "also_direct")
+    own = semi_join(held, public, RIGHT).select(F.col("grantee").alias("user_name"), *RIGHT)
+    return every_pair(principals.users(data[GRANT_LOG], data[ROLE_MEMBERS]), public, own, "also_direct")
 
 
 def grants_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +86,8 @@ def grant_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grant_chains(spark: SparkSession, data_dir: str, owner: str = "dba") -> DataFrame:
     """Trace each held right back to the owner. A null ``depth`` marks one that a cascading revoke would remove."""
-    return lineage.grant_depths(Dataset(spark, data_dir)[GRANT_LOG], owner)
+    data = Dataset(spark, data_dir)
+    return lineage.grant_depths(data[GRANT_LOG], data[ROLE_MEMBERS], owner)
 
 
 def role_closure(spark: SparkSession, data_dir: str) -> DataFrame:

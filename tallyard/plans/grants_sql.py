@@ -57,7 +57,8 @@ traced(seq, {RIGHT}, grantee, grantable, depth) USING KEY (seq, {RIGHT}) AS (
     UNION ALL
     SELECT DISTINCT l.seq, {RIGHT}, l.grantee, l.grantable, t.depth + 1
     FROM live l ANTI JOIN recurring.traced USING (seq, {RIGHT}) JOIN traced t USING ({RIGHT})
-    WHERE t.grantable AND t.grantee = l.grantor)
+    WHERE t.grantable AND t.grantee = l.grantor
+      AND l.grantor <> 'PUBLIC' AND NOT EXISTS (FROM role_members WHERE role_name = l.grantor))
 SELECT grantee, {RIGHT}, min(depth) AS depth FROM held LEFT JOIN traced USING (grantee, {RIGHT}) GROUP BY ALL"""
 
 ROLE_CLOSURE_SQL = f"WITH RECURSIVE {USERS}, {NESTED_ROLES} SELECT * FROM nested WHERE member <> role_name"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,32 +21,55 @@ from tallyard.model.tables import (
     STUDENTS,
     SUPPLY_TABLES,
 )
-from tallyard.operators.changes import NEW_ID, build_parents_first, load, stored_value
+from tallyard.operators.changes import NEW_ID, build_parents_first, load, respell, stored_value
 from tallyard.operators.constraints import VIOLATION, Tables, origin, outcome, rejected
 from tallyard.operators.joins import union_all
 from tallyard.session import side_by_side
 from tallyard.sources.catalog import Database
 from tallyard.sources.csv_dump import dump_csv, restore_csv
 from tallyard.sources.dataset import Dataset
-from tallyard.sources.scratch import new_folder
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply.monthly_load import MonthlyLoad
 
 
-def supply_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "supply") -> DataFrame:
+def supply_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "supply", loose_keys: bool = False
+) -> DataFrame:
     """Rebuild the four supply tables from raw rows, and report what became of each row.
 
     ``outcome`` is ``loaded`` or the first rule that the row breaks. Loaded shipments are numbered afresh as ``new_id``.
+    With ``loose_keys``, keys that differ only in case, accents or trailing spaces are one key, as first spelt.
     """
     target = Database(Warehouse(spark, out_dir), database)
     target.drop_tables(SUPPLY_TABLES)
-    judged = _load_tables(Dataset(spark, data_dir), SUPPLY_TABLES, target)
+    judged = _load_tables(Dataset(spark, data_dir), SUPPLY_TABLES, target, loose_keys)
     return union_all(
         rows.select(*origin(spec), outcome("loaded"), *([NEW_ID] if spec.generates_key else []))
         for spec, rows in judged.items()
     )
 
 
+def conform_supply_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "conformed"
+) -> DataFrame:
+    """Merge supply keys that differ only in case, accents or trailing spaces, and point shipments at the survivors.
+
+    Only keys are checked. Each raw row is reported with its ``outcome`` and the surviving spelling of its keys. The
+    ``loaded`` and ``respelt`` rows are stored, and then join by exact text without orphans.
+    """
+    specs = [spec.with_key_rules_only() for spec in SUPPLY_TABLES]
+    target, reports = Database(Warehouse(spark, out_dir), database), []
+    for spec, judged in _load_tables(Dataset(spark, data_dir), specs, target, loose_keys=True).items():
+        masters = [field.parent for field in spec.foreign_keys] or [spec]
+        keys = [master.key for master in masters]
+        rows = judged.withColumn("as_offered", F.struct(*keys))
+        for master in masters:
+            rows = respell(rows, master.key, master, target.warehouse.read(master.name))
+        verdict = F.coalesce(VIOLATION, F.when(F.struct(*keys) == F.col("as_offered"), "loaded").otherwise("respelt"))
+        reports.append(rows.select(*origin(spec), verdict.alias("outcome"), *keys))
+    return union_all(reports)
+
+
 def school_load(spark: SparkSession, data_dir: str, out_dir: str | None = None, database: str = "school") -> DataFrame:
     """Load classes and students into their declared types, and report each row's outcome and stored values."""
     judged = _load_tables(Dataset(spark, data_dir), SCHOOL_TABLES, Database(Warehouse(spark, out_dir), database))
@@ -102,13 +126,12 @@ def feed_load_resume(
 
 
 def dump_and_restore(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export each supply table to a new folder of CSV files, and return the rows as restored from there."""
-    data, folder = Dataset(spark, data_dir), out_dir or new_folder(spark, "dump")
+    """Export each supply table as CSV files to ``dump-TIME/TABLE.csv``, and return the rows as restored from there."""
+    data, folder = Dataset(spark, data_dir), f"{Warehouse(spark, out_dir).folder}/dump-{time.time_ns()}"
 
     def there_and_back(spec: TableSpec) -> DataFrame:
-        dump = f"{folder}/{spec.name}.csv"
-        written = dump_csv(data[spec], dump)
-        return restore_csv(spark, dump, spec.offered_schema, expected_rows=written)
+        rows, dump = data[spec], f"{folder}/{spec.name}.csv"
+        return restore_csv(spark, dump, rows.schema.toDDL(), expected_rows=dump_csv(rows, dump))
 
     restored = side_by_side(spark, there_and_back, SUPPLY_TABLES)
     return union_all(rows.select(*origin(spec), *_texts_and_amount(spec)) for spec, rows in restored.items())
@@ -122,13 +145,13 @@ def _texts_and_amount(spec: TableSpec) -> list[Column]:
     return [*(F.col(name).alias(f"text_{number}") for number, name in enumerate(texts, start=1)), *amounts]
 
 
-def _load_tables(data: Dataset, specs: Sequence[TableSpec], target: Database) -> dict[TableSpec, DataFrame]:
+def _load_tables(data: Dataset, specs: Sequence[TableSpec], target: Database, loose_keys: bool = False) -> Tables:
     """Load the tables into the database, and return every offered row of each with its verdict."""
     judged = {}
 
     def load_table(spec: TableSpec, parents: Tables) -> DataFrame:
         target.create_table(spec)
-        rows, judged[spec] = load(data[spec], spec, parents)
+        rows, judged[spec] = load(data[spec], spec, parents, loose_keys)
         target.warehouse.quarantine(spec.name, rejected(judged[spec]))
         return target.publish(spec, rows)
 

@@ -55,3 +55,33 @@ FROM shipments
 UNION ALL SELECT 'suppliers', row_no, sno, sname, city, status FROM suppliers
 UNION ALL SELECT 'part_master', row_no, pno, pname, color, weight FROM part_master
 UNION ALL SELECT 'projects', row_no, jno, jname, city, NULL FROM projects"""
+
+
+def _loosely(key: str) -> str:
+    return f"lower(strip_accents(rtrim({key}, ' ')))"
+
+
+def _survivors(table: str, key: str) -> str:
+    return f"""{key}_survivors AS (
+    SELECT {_loosely(key)} AS loose, min(row_no) AS first, min_by({key}, row_no) AS {key} FROM {table} GROUP BY 1)"""
+
+
+def _conformed(table: str, key: str) -> str:
+    return f"""SELECT '{table}' AS table_name, row_no,
+    CASE WHEN t.{key} IS NULL THEN 'not_null' WHEN row_no > first THEN 'primary_key' ELSE 'loaded' END outcome, k.{key}
+FROM {table} t LEFT JOIN {key}_survivors k ON loose = {_loosely(f"t.{key}")}"""
+
+
+CONFORM_SUPPLY_KEYS_SQL = f"""
+WITH {_survivors("suppliers", "sno")}, {_survivors("part_master", "pno")}, {_survivors("projects", "jno")}
+{_conformed("suppliers", "sno")}
+UNION ALL BY NAME {_conformed("part_master", "pno")}
+UNION ALL BY NAME {_conformed("projects", "jno")}
+UNION ALL BY NAME SELECT 'shipments' AS table_name, id AS row_no, s.sno, p.pno, j.jno, CASE
+    WHEN x.sno IS NULL OR x.pno IS NULL OR x.jno IS NULL THEN 'not_null'
+    WHEN s.sno IS NULL OR p.pno IS NULL OR j.jno IS NULL THEN 'foreign_key'
+    WHEN (x.sno, x.pno, x.jno) <> (s.sno, p.pno, j.jno) THEN 'respelt' ELSE 'loaded' END AS outcome
+FROM shipments x
+LEFT JOIN sno_survivors s ON s.loose = {_loosely("x.sno")}
+LEFT JOIN pno_survivors p ON p.loose = {_loosely("x.pno")}
+LEFT JOIN jno_survivors j ON j.loose = {_loosely("x.jno")}"""

@@ -1,37 +1,103 @@
-"""Changing the supply tables. Each job writes the next state to ``out_dir`` and leaves its input untouched."""
+"""Changing tables. Each job writes the next state to ``out_dir`` and leaves its input untouched.
+
+The table's names move to the new state, so catalog tables and views show the change at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard.access.restricted_views import DEPARTMENT_SALARY, STUDENT_ADDRESS
 from tallyard.functions.logic import equals, present
+from tallyard.functions.numbers import sum_or_zero
 from tallyard.model.spec import Field
-from tallyard.model.tables import PARTS, SHIPMENT_FEED, SHIPMENTS, SUPPLIERS, SUPPLY_TABLES
+from tallyard.model.tables import (
+    DEPARTMENTS,
+    EMPLOYEES,
+    PARTS,
+    PROJECTS,
+    SHIPMENT_FEED,
+    SHIPMENTS,
+    STUDENTS,
+    SUPPLIERS,
+    SUPPLY_TABLES,
+)
 from tallyard.operators import changes
-from tallyard.operators.constraints import VIOLATION, origin, outcome, rejected
+from tallyard.operators.constraints import VIOLATION, accepted, origin, outcome, rejected, screen
 from tallyard.operators.joins import flag_matches, skew_join, union_all
 from tallyard.operators.keys import last_known
+from tallyard.operators.scripts import Change, Delete
+from tallyard.session import side_by_side
+from tallyard.sources.catalog import Database, name_table, publish
 from tallyard.sources.dataset import Dataset
+from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import change_script, defaults, feed
+from tallyard.supply.feed_memory import FeedMemory
+from tallyard.supply.project_view import PROJECT_SUPPLY
+from tallyard.supply.replay import APPLIED, replay
 
 
-def supply_change_script(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the standard change script, refusing any change that would leave an orphan, and return the new tables.
+def supply_change_script(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, script: Sequence[Change] | str | None = None
+) -> DataFrame:
+    """Apply a change script, refusing any change that would break a rule, and return the tables that it names.
 
-    The table ``change_log`` records how many rows each change affected, or why it was refused.
+    ``script`` is a list of changes or the path of a JSON file of them; without it, the standard script runs. The table
+    ``change_log`` records how many rows each change affected, or why it was refused.
     """
-    tables = Dataset(spark, data_dir).tables(*SUPPLY_TABLES)
-    stored = change_script.apply_and_store(tables, change_script.standard_script(), Warehouse(spark, out_dir))
-    rows = union_all(
-        table.select(*origin(spec), *(column for column in spec.columns if column != spec.row_id))
-        for spec, table in stored.items()
-    )
-    return rows.select("table_name", "row_no", "sno", "pno", "jno", "color", "qty")
+    data = Dataset(spark, data_dir)
+    script = change_script.read_script(spark, script) if isinstance(script, str) else script
+    script = change_script.standard_script() if script is None else script
+    stored = change_script.apply_and_store(data.tables(*SUPPLY_TABLES), script, Warehouse(spark, out_dir), data)
+    shown = no_rows(spark, "table_name string, row_no long, sno string, pno string, jno string, color string, qty long")
+    rows = (table.select(*origin(spec), *set(spec.columns) - {spec.row_id}) for spec, table in stored.items())
+    return union_all([shown, *rows]).select(*shown.columns)
+
+
+def live_database(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    database: str = "live",
+    steps: Sequence[Change | Sequence[Change]] | str | None = None,
+    project_name: str = defaults.PROJECT_NAME,
+) -> DataFrame:
+    """Keep six tables and three views in one database, change the tables, and report on all nine after each step.
+
+    A step is a change or a list of them. ``steps`` may also be the path of a JSON file of changes; without it, the
+    standard steps run. The views are defined once, and every report reads tables and views by name.
+    """
+    data, target = Dataset(spark, data_dir), Database(Warehouse(spark, out_dir), database)
+    specs = (SUPPLIERS, PROJECTS, SHIPMENTS, STUDENTS, DEPARTMENTS, EMPLOYEES)
+    side_by_side(spark, lambda spec: target.publish(spec, data[spec], follows=data), specs)
+    target.create_view(PROJECT_SUPPLY, project_name=project_name)
+    target.create_view(STUDENT_ADDRESS)
+    target.create_view(DEPARTMENT_SALARY)
+    summed = {SHIPMENTS.name: "qty", PROJECT_SUPPLY.name: "qty"}
+    summed |= {EMPLOYEES.name: "salary", DEPARTMENT_SALARY.name: "max_salary"}
+
+    def report(step: int) -> Iterator[DataFrame]:
+        for named in (*specs, PROJECT_SUPPLY, STUDENT_ADDRESS, DEPARTMENT_SALARY):
+            total = sum_or_zero(summed[named.name]) if named.name in summed else F.lit(None)
+            yield target.table(named).agg(F.lit(step), F.lit(named.name), F.count("*"), total.cast("decimal(38,2)"))
+
+    steps = change_script.read_script(spark, steps) if isinstance(steps, str) else steps
+    reports, stored = list(report(0)), Dataset(spark, target.warehouse.folder)
+    for number, step in enumerate(change_script.standard_steps() if steps is None else steps, start=1):
+        script = step if isinstance(step, Sequence) else [step]
+        # A written reference may point to a table outside the database, which is then looked up in the input.
+        written = (change.table for change in script if not isinstance(change, Delete))
+        outside = data.tables(*{field.parent for spec in written for field in spec.foreign_keys} - set(specs))
+        tables = outside | {spec: target.table(spec) for spec in specs}
+        change_script.apply_and_store(tables, script, target.warehouse, stored)
+        reports += report(number)
+    return union_all(rows.toDF("step", "object_name", "row_count", "total") for rows in reports)
 
 
 def insert_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,7 +107,7 @@ def insert_by_name(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     insertion = changes.insert_statements(
         data[SHIPMENTS], offered, SHIPMENTS, data.parents(SHIPMENTS), "stmt_no", "seq", feed.FEED_RULES
     )
-    _store_shipments(Warehouse(spark, out_dir), *insertion)
+    _store_shipments(data, Warehouse(spark, out_dir), insertion.table, rejected(insertion.offered))
     verdict = F.when(F.col(VIOLATION).isin(*feed.FEED_RULES), "invalid").otherwise(outcome("inserted"))
     return insertion.offered.select("seq", "stmt_no", verdict.alias("outcome"), F.col(changes.NEW_ID).alias("id"))
 
@@ -51,9 +117,9 @@ def insert_ignore(spark: SparkSession, data_dir: str, out_dir: str | None = None
     data = Dataset(spark, data_dir)
     offered = feed.inserts(data[SHIPMENT_FEED], *SHIPMENTS.columns)
     insertion = changes.insert_ignore(
-        data[SHIPMENTS], offered, SHIPMENTS, data.parents(SHIPMENTS), "seq", feed.FEED_RULES
+        data[SHIPMENTS], offered, SHIPMENTS, data.parents(SHIPMENTS), "seq", feed.FEED_RULES, _saved_counter(data)
     )
-    _store_shipments(Warehouse(spark, out_dir), *insertion)
+    _store_shipments(data, Warehouse(spark, out_dir), insertion.table, rejected(insertion.offered))
     return insertion.offered.select("seq", "id", outcome("inserted"))
 
 
@@ -78,8 +144,9 @@ def update_where(
     new_color: str = defaults.BLUE,
 ) -> DataFrame:
     """Give all parts of one color another."""
-    parts = changes.update(Dataset(spark, data_dir)[PARTS], {"color": new_color}, equals(color=old_color))
-    return Warehouse(spark, out_dir).write(PARTS.name, parts)
+    data = Dataset(spark, data_dir)
+    parts = changes.update(data[PARTS], {"color": new_color}, equals(color=old_color))
+    return publish(Warehouse(spark, out_dir), PARTS, parts, follows=data)
 
 
 def update_expression(
@@ -90,7 +157,7 @@ def update_expression(
     suppliers = data[SUPPLIERS].withColumn("status", F.col("status").cast("bigint"))
     flagged = flag_matches(suppliers, data[SHIPMENTS].where(equals(jno=project)), "sno", "supplies")
     raised = changes.update(flagged, {"status": F.col("status") + 1}, F.col("supplies")).drop("supplies")
-    return Warehouse(spark, out_dir).write(SUPPLIERS.name, raised)
+    return publish(Warehouse(spark, out_dir), SUPPLIERS, raised, follows=data)
 
 
 def update_foreign_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,16 +167,16 @@ def update_foreign_key(spark: SparkSession, data_dir: str, out_dir: str | None =
     moved = equals(outcome="moved")
     asked = skew_join(data[SHIPMENTS], moves.where(moved).select("id", "asked_sno"), "id", "left")
     shipments = changes.update(asked, {"sno": F.col("asked_sno")}, present("asked_sno")).drop("asked_sno")
-    warehouse.quarantine(SHIPMENTS.name, moves.where(F.col("outcome").isin("refused", "no_row")))
-    warehouse.write(SHIPMENTS.name, shipments)
+    _store_shipments(data, warehouse, shipments, moves.where(F.col("outcome").isin("refused", "no_row")))
     final_sno = F.when(moved, F.col("asked_sno")).otherwise(F.col("old_sno"))
     return moves.select("id", "outcome", "old_sno", final_sno.alias("final_sno"))
 
 
 def delete_where(spark: SparkSession, data_dir: str, out_dir: str | None = None, supplier: str = "S2") -> DataFrame:
     """Delete a supplier's shipments and return those that remain."""
-    shipments = changes.delete(Dataset(spark, data_dir)[SHIPMENTS], equals(sno=supplier))
-    return Warehouse(spark, out_dir).write(SHIPMENTS.name, shipments)
+    data = Dataset(spark, data_dir)
+    script = [Delete(SHIPMENTS, equals(sno=supplier))]
+    return change_script.apply_and_store(data.tables(SHIPMENTS), script, Warehouse(spark, out_dir), data)[SHIPMENTS]
 
 
 def delete_with_children(
@@ -119,14 +186,45 @@ def delete_with_children(
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
     doomed = data.master(SUPPLIERS).where(equals(city=city))
     remaining = changes.delete_with_children(data.tables(SUPPLIERS, SHIPMENTS), SUPPLIERS, doomed)
-    return union_all(warehouse.write(spec.name, rows).select(*origin(spec), "sno") for spec, rows in remaining.items())
+    counter = _counter_after(data, data[SHIPMENTS])
+    shipments = publish(warehouse, SHIPMENTS, remaining[SHIPMENTS], data, lambda: counter)
+    suppliers = publish(warehouse, SUPPLIERS, remaining[SUPPLIERS], data)
+    return shipments.select(*origin(SHIPMENTS), "sno").union(suppliers.select(*origin(SUPPLIERS), "sno"))
 
 
 def shipment_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the feed's valid inserts, updates and deletes into shipments; each shipment's last change decides."""
-    data = Dataset(spark, data_dir)
-    screened = materialize(feed.screen_feed(data[SHIPMENT_FEED], data.parents(SHIPMENTS)))
-    return _store_shipments(Warehouse(spark, out_dir), feed.merged_shipments(data[SHIPMENTS], screened), screened)
+    """Merge the feed's valid inserts, updates and deletes into shipments; each shipment's last change decides.
+
+    The new state remembers the feed rows that it has taken in, so merging them into it again changes nothing.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    shipments, memory = data[SHIPMENTS], FeedMemory(data)
+    screened = materialize(feed.screen_feed(memory.feed(), data.parents(SHIPMENTS)))
+    written = accepted(screened).where(~equals(op="delete"))
+    notes = memory.remember(screened, warehouse) | _counter_after(data, shipments, written)
+    refused = rejected(screened).where(~F.col("taken")).drop("taken")
+    return _store_shipments(data, warehouse, feed.merged_shipments(shipments, screened), refused, **notes)
+
+
+def shipment_replay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the feed in order under the table's rules, and report each row's outcome and the quantity it replaced.
+
+    Unlike a merge, this refuses an insert of an id that exists and an update or delete of one that does not. New ids
+    come from a counter that is saved with the table, stays within the unsigned range and never repeats a deleted id.
+    A later run on the stored table continues from it, and leaves out the feed rows that were replayed before.
+    """
+    data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
+    shipments, memory = data[SHIPMENTS], FeedMemory(data)
+    pending = memory.feed().where(~F.col("taken")).distinct()
+    screened = materialize(screen(pending, SHIPMENTS, data.parents(SHIPMENTS), feed.FEED_RULES))
+    replayed = materialize(replay(shipments, screened, max(_saved_counter(data), changes.next_id("id", shipments) - 1)))
+
+    applied = replayed.where(equals(outcome=APPLIED)).withColumn("id", F.col("shipment"))
+    final = changes.merge(shipments, feed.deciding_changes(applied), "id", is_delete=equals(op="delete"))
+    refused = replayed.where(~equals(outcome=APPLIED)).select(*SHIPMENT_FEED.columns, "outcome")
+    notes = memory.remember(screened, warehouse) | _counter_after(data, shipments, applied)
+    name_table(SHIPMENTS, _store_shipments(data, warehouse, final, refused, **notes), warehouse.folder)
+    return replayed.select("seq", "outcome", F.coalesce("shipment", "id").alias("id"), "old_qty")
 
 
 def supplier_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -161,7 +259,19 @@ def view_totals_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     return moved
 
 
-def _store_shipments(warehouse: Warehouse, shipments: DataFrame, screened: DataFrame) -> DataFrame:
-    """Quarantine the screened rows that were refused, then store the next state of shipments."""
-    warehouse.quarantine(SHIPMENTS.name, rejected(screened))
-    return warehouse.write(SHIPMENTS.name, shipments)
+def _saved_counter(data: Dataset) -> int:
+    return data.notes(SHIPMENTS).get(changes.LAST_ID, 0)
+
+
+def _counter_after(data: Dataset, *held: DataFrame) -> dict[str, int]:
+    """The note of the id counter for a state that has held these rows, whichever of them it deletes."""
+    highest = union_all(rows.select("id") for rows in held).agg(changes.highest_valid_id("id")).first()[0]
+    return {changes.LAST_ID: max(_saved_counter(data), highest)}
+
+
+def _store_shipments(
+    data: Dataset, warehouse: Warehouse, shipments: DataFrame, refused: DataFrame, **notes: object
+) -> DataFrame:
+    """Quarantine the refused rows, then publish the next state of shipments."""
+    warehouse.quarantine(SHIPMENTS.name, refused)
+    return publish(warehouse, SHIPMENTS, shipments, data, lambda: notes)

@@ -1,6 +1,6 @@
 """What the maintenance jobs return with their default parameters, in SQL."""
 
-from tallyard.plans.shared_sql import FEED, REPLAYED, SUPPLIER
+from tallyard.plans.shared_sql import FEED, PROJECT, REPLAYED, SUPPLIER
 
 SUPPLY_CHANGE_SCRIPT_SQL = """
 SELECT 'shipments' AS table_name, id AS row_no,
@@ -88,3 +88,26 @@ SELECT jno, pno, count(*) FILTER (is_old) AS old_rows, coalesce(sum(qty) FILTER
 FROM (SELECT *, true AS is_old FROM shipments UNION ALL SELECT *, false FROM replayed
     UNION ALL SELECT id, sno, pno, jno, qty, false FROM feed WHERE op = 'insert' AND id IS NULL)
 WHERE jno IS NOT NULL AND pno IS NOT NULL GROUP BY jno, pno HAVING old_rows <> new_rows OR old_qty <> new_qty"""
+
+LIVE_DATABASE_SQL = f"""WITH {PROJECT},
+steps AS (SELECT range::INT AS step FROM range(6)),
+x AS (FROM steps, shipments WHERE step < 1 OR sno IS DISTINCT FROM 'S2'),
+st AS (FROM steps, students WHERE step < 4 OR NOT coalesce(starts_with(address, '天津'), false)),
+e AS (FROM steps, employees WHERE step < 5 OR job IS DISTINCT FROM 'director'),
+shown(step, object_name, amount) AS (
+    SELECT step, 'employees', salary::DECIMAL(38, 2) FROM e
+    UNION ALL SELECT step, 'department_salary', max(salary) FROM e JOIN departments USING (dno) GROUP BY step, dno
+    UNION ALL SELECT step, 'shipments', qty FROM x
+    UNION ALL SELECT step, 'project_supply', qty FROM x JOIN j USING (jno)
+        WHERE jname = '三建' OR (step >= 2 AND jno = 'J1')
+    UNION ALL SELECT step, 'suppliers', NULL FROM steps, suppliers WHERE step < 1 OR sno IS DISTINCT FROM 'S2'
+    UNION ALL SELECT step, 'suppliers', NULL FROM steps WHERE step >= 3 AND NOT EXISTS (FROM suppliers WHERE sno = 'S0')
+    UNION ALL SELECT step, 'projects', NULL FROM steps, projects
+    UNION ALL SELECT step, 'departments', NULL FROM steps, departments
+    UNION ALL SELECT step, unnest(['students', 'student_address']), NULL FROM st),
+objects(object_name, summed) AS (
+    SELECT unnest(['employees', 'department_salary', 'shipments', 'project_supply']), true
+    UNION ALL SELECT unnest(['suppliers', 'projects', 'departments', 'students', 'student_address']), false)
+SELECT steps.step, o.object_name, count(s.step) AS row_count, if(summed, coalesce(sum(amount), 0), NULL) AS total
+FROM steps CROSS JOIN objects o LEFT JOIN shown s ON (s.step, s.object_name) = (steps.step, o.object_name)
+GROUP BY steps.step, o.object_name, summed"""

@@ -50,18 +50,22 @@ def check_unsigned(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(constraints.range_violations(data[spec], spec) for spec in (SHIPMENTS, *SCHOOL_TABLES))
 
 
-def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The master and school rows that share a key, with harmless repeats told from conflicts."""
-    data = Dataset(spark, data_dir)
-    return union_all(constraints.duplicate_keys(data[spec], spec) for spec in (*MASTER_TABLES, *SCHOOL_TABLES))
+def check_primary_key(spark: SparkSession, data_dir: str, loose_keys: bool = False) -> DataFrame:
+    """The master and school rows that share a key, with harmless repeats told from conflicts.
 
+    With ``loose_keys``, text keys that differ only in case, accents or trailing spaces are one key.
+    """
+    data, specs = Dataset(spark, data_dir), (*MASTER_TABLES, *SCHOOL_TABLES)
+    return union_all(constraints.duplicate_keys(data[spec], spec, loose_keys) for spec in specs)
 
-def check_foreign_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shipments, students and employees that refer to a missing parent, once for each such column."""
-    data = Dataset(spark, data_dir)
-    return union_all(
-        constraints.orphans(data[spec], spec, data.parents(spec)) for spec in (SHIPMENTS, STUDENTS, EMPLOYEES)
-    )
+
+def check_foreign_key(spark: SparkSession, data_dir: str, loose_keys: bool = False) -> DataFrame:
+    """The shipments, students and employees that refer to a missing parent, once for each such column.
+
+    With ``loose_keys``, a text key also finds a parent that differs only in case, accents or trailing spaces.
+    """
+    data, specs = Dataset(spark, data_dir), (SHIPMENTS, STUDENTS, EMPLOYEES)
+    return union_all(constraints.orphans(data[spec], spec, data.parents(spec), loose_keys) for spec in specs)
 
 
 def check_delete_restrict(

@@ -79,7 +79,11 @@ def stream_short_lived_grants(
     out_dir: str | None = None,
     poll_every: str | None = None,
     within_seconds: int = 3600,
+    salts: int = 8,
 ) -> DataFrame:
-    """Raise an alert whenever a right is granted and then revoked again within an hour."""
+    """Raise an alert whenever a right is granted and then revoked again within an hour.
+
+    ``salts`` is the number of tasks that can share the work of one very busy grantee.
+    """
     data, warehouse = Dataset(spark, data_dir), Warehouse(spark, out_dir)
-    return ShortLivedGrants(warehouse, within_seconds).follow(data.stream(GRANT_LOG), poll_every)
+    return ShortLivedGrants(warehouse, within_seconds, salts).follow(data.stream(GRANT_LOG), poll_every)

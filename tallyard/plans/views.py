@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.access import restricted_views
-from tallyard.access.principals import users
 from tallyard.functions.logic import equals
 from tallyard.model.spec import Field, TableSpec
-from tallyard.model.tables import DEPARTMENTS, EMPLOYEES, GRANT_LOG, PARTS, PROJECTS, ROLE_MEMBERS, SHIPMENTS, STUDENTS
+from tallyard.model.tables import PARTS, SHIPMENTS, STUDENTS
 from tallyard.operators.changes import conform, update
 from tallyard.operators.joins import skew_join, union_all
 from tallyard.operators.ordering import number_rows
-from tallyard.sources.catalog import define_view, drop_view, staged
+from tallyard.sources.catalog import View, define_view, drop_view, publish, staged
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 from tallyard.supply import defaults, project_view
@@ -30,12 +29,17 @@ PROJECT_COUNTERS = TableSpec(
     ),
     key="id",
 )
+COLORED_PARTS = View(
+    "colored_parts",
+    [PARTS],
+    "SELECT pno FROM {part_master} WHERE pno IS NOT NULL GROUP BY pno HAVING min_by(color, row_no) = :color",
+)
 
 
 def project_supply_view(spark: SparkSession, data_dir: str, project_name: str = defaults.PROJECT_NAME) -> DataFrame:
     """Define the view ``project_supply`` of all shipments to the projects of one name, and return it."""
-    data = Dataset(spark, data_dir)
-    return project_view.define(data[SHIPMENTS], data.master(PROJECTS), project_name)
+    drop_view(spark, project_view.PROJECT_SUPPLY.name)
+    return project_view.PROJECT_SUPPLY.define(Dataset(spark, data_dir), project_name=project_name)
 
 
 def project_view_totals(spark: SparkSession, data_dir: str, project_name: str = defaults.PROJECT_NAME) -> DataFrame:
@@ -60,7 +64,7 @@ def project_view_report(
 def view_create(spark: SparkSession, data_dir: str, color: str = defaults.RED) -> DataFrame:
     """Define the view ``colored_parts`` and use it in a join: each project's total quantity of that color."""
     data = Dataset(spark, data_dir)
-    view = define_view(spark, "colored_parts", data.master(PARTS).where(equals(color=color)).select("pno"))
+    view = COLORED_PARTS.define(data, color=color)
     return skew_join(data[SHIPMENTS], view, "pno").groupBy("jno").agg(F.sum("qty").alias("total_qty"))
 
 
@@ -105,39 +109,36 @@ def stage_query(
 
 def view_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``student_address``, which shows students' addresses and nothing else, and return it."""
-    restricted_views.define_student_address(Dataset(spark, data_dir)[STUDENTS])
-    return spark.table(restricted_views.STUDENT_ADDRESS)
+    return restricted_views.STUDENT_ADDRESS.define(Dataset(spark, data_dir))
 
 
 def view_update_through(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Trim the spaces around students' addresses through the address view, and store the changed students."""
-    view = restricted_views.define_student_address(Dataset(spark, data_dir)[STUDENTS])
-    trimmed = F.trim("address")
+    data, trimmed = Dataset(spark, data_dir), F.trim("address")
+    view = restricted_views.define_student_address(data)
     students = view.update({"address": trimmed}, where=F.col("address") != trimmed)
-    return Warehouse(spark, out_dir).write(STUDENTS.name, students)
+    return publish(Warehouse(spark, out_dir), STUDENTS, students, follows=data)
 
 
 def view_delete_through(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, city: str = defaults.TIANJIN
 ) -> DataFrame:
     """Delete the students whose address starts with a city through the address view, and store those who remain."""
-    view = restricted_views.define_student_address(Dataset(spark, data_dir)[STUDENTS])
-    return Warehouse(spark, out_dir).write(STUDENTS.name, view.delete(F.col("address").startswith(city)))
+    data = Dataset(spark, data_dir)
+    students = restricted_views.define_student_address(data).delete(F.col("address").startswith(city))
+    return publish(Warehouse(spark, out_dir), STUDENTS, students, follows=data)
 
 
 def view_own_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``employee_own``, which gives every user the employee records that bear their name."""
-    data = Dataset(spark, data_dir)
-    return restricted_views.define_employee_own(data[EMPLOYEES], users(data[GRANT_LOG], data[ROLE_MEMBERS]))
+    return restricted_views.EMPLOYEE_OWN.define(Dataset(spark, data_dir))
 
 
 def view_aggregate_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``job_salary``, which shows salary statistics per job and no employee row."""
-    employees = Dataset(spark, data_dir)[EMPLOYEES]
-    return define_view(spark, "job_salary", restricted_views.salary_statistics(employees, "job"))
+    return restricted_views.JOB_SALARY.define(Dataset(spark, data_dir))
 
 
 def department_salary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define the view ``department_salary``: average, highest and lowest salary per staffed department."""
-    data = Dataset(spark, data_dir)
-    return restricted_views.define_department_salary(data[EMPLOYEES], data[DEPARTMENTS])
+    return restricted_views.DEPARTMENT_SALARY.define(Dataset(spark, data_dir))

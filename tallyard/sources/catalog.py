@@ -1,21 +1,46 @@
-"""Names in Spark's catalog: databases, typed tables and views.
+"""Names in Spark's catalog: databases, typed tables and views that follow their tables.
 
-Tables are external, so dropping one removes its name and never its files.
+Stored states never change, so a change shows by moving the table's name to the next state; :func:`publish` does that.
+A view is SQL text over table names and is looked up on every read. Tables are external, so dropping one removes its
+name and never its files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyard.model.spec import TableSpec
 from tallyard.session import temporary_settings
-from tallyard.sources.files import make_folder
+from tallyard.sources.dataset import Dataset
+from tallyard.sources.files import make_folder, matching_paths
 from tallyard.sources.scratch import materialize
-from tallyard.sources.warehouse import Warehouse
+from tallyard.sources.warehouse import Notes, Warehouse
+
+
+@dataclass(frozen=True)
+class View:
+    """A named query. Its text has ``{table}`` for each of its tables, and ``:marker`` for each value."""
+
+    name: str
+    tables: Sequence[TableSpec]
+    query: str
+
+    def define(self, data: Dataset, **values: object) -> DataFrame:
+        """Give the dataset's tables their plain names in the session, define the view over them, and return it."""
+        return self.define_over(data.tables(*self.tables), data.folder, **values)
+
+    def define_over(self, states: Mapping[TableSpec, DataFrame], folder: str, **values: object) -> DataFrame:
+        """Like :meth:`define`, for given states of a folder's tables."""
+        for spec in self.tables:
+            name_table(spec, states[spec], folder)
+        query = self.query.format_map({spec.name: _quoted(spec.name) for spec in self.tables})
+        return define_view(states[self.tables[0]].sparkSession, self.name, query, **values)
 
 
 class Database:
@@ -27,35 +52,65 @@ class Database:
         self.spark = warehouse.spark
         self.name = name
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(name)} LOCATION :folder", {"folder": warehouse.folder})
+        make_folder(self.spark, f"{_databases_of(warehouse)}/{name}")
 
     def create_table(self, spec: TableSpec) -> None:
         """Create the typed table over whatever the warehouse holds of it. An existing table is left alone."""
-        if self.spark.catalog.tableExists(self._qualified(spec)):
+        name = _quoted(self.name, spec.name)
+        if self.spark.catalog.tableExists(name):
             return
-        stored = self.warehouse.versions(spec.name)
-        path = stored[max(stored)] if stored else f"{self.warehouse.folder}/{spec.name}/empty"
-        make_folder(self.spark, path)
-        self.spark.catalog.createTable(self._qualified(spec), path, "parquet", StructType.fromDDL(spec.schema))
+        if self.warehouse.versions(spec.name):
+            path, schema = self.warehouse.path(spec.name), self.warehouse.read(spec.name).schema
+        else:
+            path = make_folder(self.spark, f"{self.warehouse.folder}/{spec.name}/empty")
+            schema = StructType.fromDDL(spec.schema)
+        self.spark.catalog.createTable(name, path, "parquet", schema)
+
+    def create_view(self, view: View, **values: object) -> None:
+        """Keep the view in the database, over the database's own tables. An earlier view of that name is replaced."""
+        query = view.query.format_map({spec.name: _quoted(self.name, spec.name) for spec in view.tables})
+        _store_query(self.spark, f"CREATE OR REPLACE VIEW {_quoted(self.name, view.name)} AS {query}", values)
 
     def drop_tables(self, specs: Sequence[TableSpec]) -> None:
         """Drop those of the tables that exist. They are given parents first and dropped children first."""
-        for name in filter(self.spark.catalog.tableExists, map(self._qualified, reversed(specs))):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} was not created by this library, and dropping it could delete its files")
-            self.spark.sql(f"DROP TABLE {name}")
+        for spec in reversed(specs):
+            _drop_table(self.spark, _quoted(self.name, spec.name))
 
-    def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    def publish(self, spec: TableSpec, rows: DataFrame, follows: Dataset | None = None) -> DataFrame:
         """Store the rows as the table's next state, switch its name over to them and return the table."""
-        self.warehouse.write(spec.name, rows.select(*spec.columns))
-        path = self.warehouse.path(spec.name)
-        self.spark.sql(f"ALTER TABLE {self._qualified(spec)} SET LOCATION :path", {"path": path})
+        stored = publish(self.warehouse, spec, rows.select(*spec.columns), follows)
+        _point_table(self.spark, _quoted(self.name, spec.name), self.warehouse.path(spec.name), stored.schema)
         return self.table(spec)
 
-    def table(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(self._qualified(spec))
+    def table(self, named: TableSpec | View) -> DataFrame:
+        """A table or view of the database as it stands now."""
+        return self.spark.table(_quoted(self.name, named.name))
+
 
-    def _qualified(self, spec: TableSpec) -> str:
-        return f"{_quoted(self.name)}.{_quoted(spec.name)}"
+def publish(
+    warehouse: Warehouse, spec: TableSpec, rows: DataFrame, follows: Dataset | None = None, notes: Notes = dict
+) -> DataFrame:
+    """Store the rows as the table's next state, move the table's names to it, and return it as read back.
+
+    The names are the tables of the databases that show this warehouse, and the session's plain name if it showed this
+    warehouse or the dataset that the state ``follows``. Such a state also inherits the notes of the one before.
+    """
+    spark, inherited = warehouse.spark, follows.notes(spec) if follows else {}
+    stored = warehouse.write(spec.name, rows, notes=lambda: {**inherited, **notes()})
+    path = warehouse.path(spec.name)
+    for database in matching_paths(spark, f"{_databases_of(warehouse)}/*"):
+        name = _quoted(database.rpartition("/")[2], spec.name)
+        if spark.catalog.tableExists(name) and _location(spark, name).rpartition("/")[0] == path.rpartition("/")[0]:
+            _point_table(spark, name, path, stored.schema)
+    if spark.conf.get(_source_setting(spec), None) in (warehouse.folder, (follows or warehouse).folder):
+        name_table(spec, stored, warehouse.folder)
+    return stored
+
+
+def name_table(spec: TableSpec, rows: DataFrame, folder: str) -> None:
+    """Let the session's SQL read these rows, which are the table's state in that folder, by the table's plain name."""
+    define_view(rows.sparkSession, spec.name, rows)
+    rows.sparkSession.conf.set(_source_setting(spec), folder)
 
 
 def define_view(spark: SparkSession, name: str, query: str | DataFrame, **values: object) -> DataFrame:
@@ -65,9 +120,7 @@ def define_view(spark: SparkSession, name: str, query: str | DataFrame, **values
     ``values`` fill its ``:name`` markers. A view given as a DataFrame stays bound to that DataFrame's inputs.
     """
     if isinstance(query, str):
-        # The values become part of the stored text, in which Spark would otherwise expand ${...} on every read.
-        with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
-            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}", values)
+        _store_query(spark, f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query}", values)
     else:
         query.createOrReplaceTempView(_quoted(name))
     return spark.table(_quoted(name))
@@ -92,5 +145,40 @@ def staged(name: str, rows: DataFrame) -> Iterator[DataFrame]:
         drop_view(spark, name)
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def _store_query(spark: SparkSession, statement: str, values: dict[str, object]) -> None:
+    # The values become part of the stored text, in which Spark would otherwise expand ${...} on every read.
+    with temporary_settings(spark, {"spark.sql.variable.substitute": "false"}):
+        spark.sql(statement, values)
+
+
+def _point_table(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() == schema.simpleString():
+        spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
+    else:
+        _drop_table(spark, name)
+        spark.catalog.createTable(name, path, "parquet", schema)
+
+
+def _drop_table(spark: SparkSession, name: str) -> None:
+    if not spark.catalog.tableExists(name):
+        return
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} was not created by this library, and dropping it could delete its files")
+    spark.sql(f"DROP TABLE {name}")
+
+
+def _location(spark: SparkSession, name: str) -> str:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0]).get("location", "")
+
+
+def _databases_of(warehouse: Warehouse) -> str:
+    """The folder that has an entry for each database that was created over the warehouse."""
+    return f"{warehouse.folder}/_databases"
+
+
+def _source_setting(spec: TableSpec) -> str:
+    return f"spark.tallyard.source.{spec.name}"
+
+
+def _quoted(*parts: str) -> str:
+    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)

@@ -5,6 +5,9 @@ A state that a job has stored in the folder takes precedence, so one job's outpu
 
 from __future__ import annotations
 
+from typing import Any
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,10 @@ from tallyard.operators.keys import first_per_key
 from tallyard.sources.warehouse import Warehouse
 
 
+class MissingColumns(Exception):
+    """An input table lacks columns that its declaration names."""
+
+
 class Dataset:
     """Reads input tables under their declared schemas. A table is only touched when it is asked for."""
 
@@ -20,13 +27,27 @@ class Dataset:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._stored = Warehouse(spark, self.folder)
+        self._checked: set[TableSpec] = set()
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        """The table's rows as offered, faults and repeats included."""
+        """The table's rows as offered, faults and repeats included. A column that a job has widened stays wide."""
         if self._stored.versions(spec.name):
-            as_offered = (F.col(field.name).cast(field.offered_type) for field in spec.fields)
-            return self._stored.read(spec.name).select(*as_offered)
-        return self.spark.read.schema(spec.offered_schema).parquet(f"{self.folder}/{spec.name}.parquet")
+            rows = _having_columns(self._stored.read(spec.name), spec).select(*spec.columns)
+            retyped = (field for field in spec.fields if field.offered_as)
+            return rows.withColumns({field.name: F.col(field.name).cast(field.offered_as) for field in retyped})
+        self._check_files(spec)
+        return self.spark.read.schema(spec.offered_schema).parquet(self._files(spec))
+
+    def notes(self, spec: TableSpec) -> dict[str, Any]:
+        """What the job that stored the table noted with it. Raw input has no notes."""
+        return self._stored.notes(spec.name)
+
+    def fingerprint(self, *specs: TableSpec) -> str:
+        """A digest of the names, sizes and times of the tables' files, which changes when they do."""
+        stored = [spec for spec in specs if self._stored.versions(spec.name)]
+        paths = [self._stored.path(spec.name) if spec in stored else self._files(spec) for spec in specs]
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "empty"
 
     def master(self, spec: TableSpec) -> DataFrame:
         """One row per non-null key, the first to arrive, so that a join to it multiplies nothing."""
@@ -42,6 +63,28 @@ class Dataset:
 
     def stream(self, spec: TableSpec, files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream of its files, including those that arrive later. A backlog takes several batches."""
+        self._check_files(spec)
         reader = self.spark.readStream.schema(spec.offered_schema).option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{spec.name}.parquet}}")
+
+    def _files(self, spec: TableSpec) -> str:
+        return f"{self.folder}/{spec.name}.parquet"
+
+    def _check_files(self, spec: TableSpec) -> None:
+        """Fail if the files lack a declared column, which Spark would read as nulls. One file stands for all."""
+        if spec in self._checked:
+            return
+        try:
+            _having_columns(self.spark.read.parquet(self._files(spec)), spec)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # A folder without files is an empty table.
+                raise
+        self._checked.add(spec)
+
+
+def _having_columns(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    found = {column.lower() for column in rows.columns}
+    if missing := [column for column in spec.columns if column.lower() not in found]:
+        raise MissingColumns(f"{spec.name} has no column {', '.join(missing)}")
+    return rows

@@ -16,6 +16,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     """Create the folder unless it exists, and return its full location, file system included."""
     file_system, path = locate(spark, folder)
     file_system.mkdirs(path)
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, so that two ways of writing it compare equal."""
+    file_system, path = locate(spark, location)
     return file_system.makeQualified(path).toString()
 
 
@@ -29,6 +35,15 @@ def write_small_file(spark: SparkSession, location: str, content: bytes) -> None
         stream.close()
 
 
+def read_small_file(spark: SparkSession, location: str) -> bytes:
+    file_system, path = locate(spark, location)
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` of a location, under the session's credentials."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

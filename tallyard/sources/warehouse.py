@@ -1,22 +1,28 @@
 """An output folder whose tables are never changed in place.
 
-Every write goes to a new subfolder ``TABLE/VERSION-TIME`` and counts only once Spark has left its ``_SUCCESS``
-marker there. A job that is stopped halfway therefore damages nothing, earlier states stay readable, and of a version
+Every write goes to a new subfolder ``TABLE/VERSION-TIME`` and counts only once it has its ``_SUCCESS``
+marker. A job that is stopped halfway therefore damages nothing, earlier states stay readable, and of a version
 that was written twice only the later copy is read. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyard.sources.files import matching_paths
+from tallyard.sources.files import matching_paths, read_small_file, write_small_file
 from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import new_folder
 
+# Gives the small facts that are kept with a state, such as its id counter. It is called once the rows are written.
+Notes = Callable[[], Mapping[str, Any]]
+
 
 class Warehouse:
     """Numbered versions of Parquet tables: either successive states of a table or the batches appended to it."""
@@ -27,14 +33,22 @@ class Warehouse:
         self.folder = str(folder).rstrip("/") if folder else new_folder(spark, "output")
 
     def write(
-        self, table: str, rows: DataFrame, version: int | None = None, partition_by: Sequence[str] = ()
+        self,
+        table: str,
+        rows: DataFrame,
+        version: int | None = None,
+        partition_by: Sequence[str] = (),
+        notes: Notes = dict,
     ) -> DataFrame:
         """Store the rows as the given version, by default the next one, and return them as read back."""
         if version is None:
             version = max(self.versions(table), default=-1) + 1
         path = f"{self.folder}/{table}/{version:08d}-{time.time_ns()}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.partitionBy(*partition_by).parquet(path)
+        if noted := notes():
+            write_small_file(self.spark, f"{path}/_notes.json", json.dumps(noted).encode())
+        write_small_file(self.spark, f"{path}/_SUCCESS", b"")
         return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
     def write_once(
@@ -52,14 +66,25 @@ class Warehouse:
         """One state of the table, by default the latest."""
         return self.spark.read.parquet(self.path(table, version))
 
-    def read_batches(self, table: str, schema: StructType | str, after: int = -1) -> DataFrame:
-        """All versions above ``after`` together. There may be none."""
-        paths = [path for version, path in self.versions(table).items() if version > after]
+    def notes(self, table: str) -> dict[str, Any]:
+        """The notes that were written with the table's latest state, if any."""
+        found = self.versions(table) and matching_paths(self.spark, f"{self.path(table)}/_notes.json")
+        return json.loads(read_small_file(self.spark, found[0])) if found else {}
+
+    def read_batches(
+        self, table: str, schema: StructType | str, after: int = -1, before: float = math.inf
+    ) -> DataFrame:
+        """All versions between ``after`` and ``before`` together. There may be none."""
+        paths = [path for version, path in self.versions(table).items() if after < version < before]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def read_quarantine(self, table: str, schema: str, before: float = math.inf) -> DataFrame:
+        """The rows that the table refused, in all batches below ``before``."""
+        return self.read_batches(_quarantine_of(table), schema, before=before)
+
     def read_with_quarantine(self, table: str, schema: str) -> DataFrame:
         """All batches of a table and of its quarantine. A column that only one of the two has is null in the other."""
-        return self.read_batches(table, schema).union(self.read_batches(_quarantine_of(table), schema))
+        return self.read_batches(table, schema).union(self.read_quarantine(table, schema))
 
     def path(self, table: str, version: int | None = None) -> str:
         """The folder of one finished version, by default the latest."""

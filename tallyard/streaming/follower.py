@@ -24,6 +24,9 @@ class Follower(ABC):
         self.warehouse = warehouse
         self.spark = warehouse.spark
 
+    def prepare(self) -> None:
+        """Do once per run what would otherwise be done for every batch, such as reducing a master table."""
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that run inside the stream, above all those that remember earlier batches."""
@@ -41,6 +44,7 @@ class Follower(ABC):
 
         With ``poll_every``, an interval such as ``1 minute``, keep following until the query is stopped.
         """
+        self.prepare()
         trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
         query = (
             self.transform(stream)

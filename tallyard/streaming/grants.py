@@ -50,27 +50,28 @@ class ShortLivedGrants(Follower):
     """An alert for each grant and later revoke that share rights and were issued within a given time.
 
     Time is cut into slots of that length and the slot is part of the join key, so a revoke only meets the grants of
-    its own and the previous slot, however busy its grantee is.
+    its own and the previous slot. Spark does not split a hot key in a stream, so the grants of a slot are also dealt
+    over ``salts`` keys, and each revoke goes to all of them. Neither number may change between runs of one stream.
     """
 
     name = "short_lived_grants"
 
-    def __init__(self, warehouse: Warehouse, within_seconds: int) -> None:
+    def __init__(self, warehouse: Warehouse, within_seconds: int, salts: int = 8) -> None:
         super().__init__(warehouse)
-        if within_seconds <= 0:
-            raise ValueError("within_seconds must be positive")
-        self.span = within_seconds * _MICROS_PER_SECOND
+        if within_seconds <= 0 or salts <= 0:
+            raise ValueError("within_seconds and salts must be positive")
+        self.span, self.salts = within_seconds * _MICROS_PER_SECOND, salts
 
     def transform(self, stream: DataFrame) -> DataFrame:
         grants = _timed_events(stream.where(is_grant())).toDF(*HOLDING, "grant_seq", "granted")
         revokes = _timed_events(stream.where(~is_grant())).toDF(*HOLDING, "revoke_seq", "revoked")
         granted, revoked = F.col("granted"), F.col("revoked")
         slots_in_reach = F.array(self._slot(revoked - self.span), self._slot(revoked))
-        return (
-            grants.withColumn("slot", self._slot(granted))
-            .join(revokes.withColumn("slot", F.explode(slots_in_reach)), [*HOLDING, "slot"])
-            .where((revoked - granted).between(0, self.span) & (F.col("revoke_seq") > F.col("grant_seq")))
-        )
+        grants = grants.withColumns({"slot": self._slot(granted), "salt": F.pmod(F.hash("grant_seq"), self.salts)})
+        revokes = revokes.withColumn("slot", F.explode(slots_in_reach))
+        revokes = revokes.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+        met = grants.join(revokes, [*HOLDING, "slot", "salt"])
+        return met.where((revoked - granted).between(0, self.span) & (F.col("revoke_seq") > F.col("grant_seq")))
 
     def store(self, batch: DataFrame, number: int) -> None:
         # A statement arrives whole, so all rights that two statements share are matched in the same batch.

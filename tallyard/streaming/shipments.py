@@ -11,13 +11,13 @@ from tallyard.functions.numbers import bigint, sum_or_zero
 from tallyard.model.tables import SHIPMENTS
 from tallyard.operators.changes import delete
 from tallyard.operators.constraints import VIOLATION, Tables, accepted, outcome, rejected, screen
-from tallyard.operators.joins import semi_join, skew_join
+from tallyard.operators.joins import anti_join, semi_join, skew_join
 from tallyard.sources.literals import no_rows
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.follower import Follower
 from tallyard.streaming.running_table import RunningTable, combine, keep_newest
-from tallyard.supply.feed import FEED_RULES, VALUES, keyed_changes, names_a_shipment
+from tallyard.supply.feed import FEED_RULES, MISSING_ID, OPERATIONS, UNKNOWN_OP, VALUES, keyed_changes, names_a_shipment
 from tallyard.supply.questions import supplier_parts, to_projects_named
 
 
@@ -30,6 +30,9 @@ class ShipmentIngest(Follower):
         super().__init__(warehouse)
         self.parents = parents
 
+    def prepare(self) -> None:
+        self.parents = {spec: materialize(rows.select(spec.key).distinct()) for spec, rows in self.parents.items()}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return _each_insert_once(stream, *VALUES)
 
@@ -47,7 +50,7 @@ class ShipmentCopy(Follower):
     """A copy of shipments in which each id's highest-numbered change decides.
 
     The copy remembers that change's ``seq``, also for a deleted row, so an older change that comes late neither
-    overwrites nor revives it. Feed rows that name no shipment are quarantined as they come.
+    overwrites nor revives it. Feed rows that name no shipment are quarantined, each ``seq`` once, with the reason.
     """
 
     name = "shipments_copy"
@@ -61,7 +64,10 @@ class ShipmentCopy(Follower):
         return stream
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.warehouse.quarantine(self.name, batch.where(~names_a_shipment()), number)
+        earlier = self.warehouse.read_quarantine(self.name, "seq bigint", before=number)
+        set_aside = anti_join(batch.where(~names_a_shipment()).distinct(), earlier, "seq")
+        reason = F.when(F.col("op").isin(*OPERATIONS), MISSING_ID).otherwise(UNKNOWN_OP)
+        self.warehouse.quarantine(self.name, set_aside.withColumn(VIOLATION, reason), number)
         self.copy.apply(keyed_changes(batch), number)
 
     def read(self) -> DataFrame:
@@ -79,6 +85,9 @@ class ProjectTotals(Follower):
         add_up = combine("pno", shipments=F.sum, total_qty=F.sum)
         self.totals = RunningTable(warehouse, self.name, self._per_part(shipments), add_up)
 
+    def prepare(self) -> None:
+        self.projects = materialize(self.projects.where(equals(jname=self.project_name)).select("jno", "jname"))
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return _each_insert_once(stream, "pno", "jno", "qty")
 
@@ -104,6 +113,9 @@ class DailySupply(Follower):
         add_up = combine(["issued_on", "city"], shipments=F.sum, total_qty=F.sum)
         self.totals = RunningTable(warehouse, self.name, nothing, add_up)
 
+    def prepare(self) -> None:
+        self.cities = materialize(self.cities)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(present("issued_at")).withColumn("issued_on", utc_date(F.col("issued_at")))
         return _each_insert_once(dated, "issued_on", "sno", "qty")

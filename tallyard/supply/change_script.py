@@ -1,19 +1,27 @@
-"""The standard change script of the supply tables, and how the result of a script is stored."""
+"""The standard change scripts, scripts kept in files, and how the result of a script is stored."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyard.access.restricted_views import ADDRESS_ONLY
 from tallyard.functions.logic import equals
 from tallyard.model.spec import TableSpec
-from tallyard.model.tables import PARTS, SHIPMENTS, SUPPLIERS, SUPPLY_TABLES
+from tallyard.model.tables import ALL_TABLES, EMPLOYEES, PARTS, PROJECTS, SHIPMENTS, STUDENTS, SUPPLIERS
+from tallyard.operators.changes import LAST_ID
 from tallyard.operators.constraints import Tables
 from tallyard.operators.scripts import CHANGE_LOG_SCHEMA, Change, Delete, Insert, Update, run_script
+from tallyard.sources.catalog import publish
+from tallyard.sources.dataset import Dataset
+from tallyard.sources.files import read_small_file
 from tallyard.sources.literals import literal_rows
-from tallyard.sources.warehouse import Warehouse
-from tallyard.supply.defaults import BLUE, RED
+from tallyard.sources.warehouse import Notes, Warehouse
+from tallyard.supply.defaults import BLUE, PROJECT, PROJECT_NAME, RED, TIANJIN
 
 CHANGE_LOG = "change_log"
 
@@ -29,18 +37,53 @@ def standard_script() -> list[Change]:
     ]
 
 
+def standard_steps() -> list[list[Change]]:
+    """Retire a supplier, rename a project, add a supplier, and remove one city's students and all directors."""
+    return [
+        [Delete(SHIPMENTS, where=equals(sno="S2")), Delete(SUPPLIERS, where=equals(sno="S2"))],
+        [Update(PROJECTS, {"jname": PROJECT_NAME}, where=equals(jno=PROJECT))],
+        [Insert(SUPPLIERS, {"sno": "S0", "sname": "岚汀五金", "status": 20, "city": TIANJIN})],
+        [Delete(STUDENTS, where=F.col("address").startswith(TIANJIN), through=ADDRESS_ONLY)],
+        [Delete(EMPLOYEES, where=equals(job="director"))],
+    ]
+
+
+def read_script(spark: SparkSession, location: str) -> list[Change]:
+    """The changes in a JSON file. Conditions and assigned values are Spark SQL expressions::
+
+        [{"update": "shipments", "set": {"qty": "qty + 10"}, "where": "sno = 'S1'"},
+         {"delete": "shipments", "where": "qty = 0"},
+         {"insert": "suppliers", "values": {"sno": "S9", "sname": "Acme", "status": 10, "city": "Leeds"}}]
+    """
+    return [_change(entry) for entry in json.loads(read_small_file(spark, location))]
+
+
 def apply_and_store(
-    tables: Tables, script: Sequence[Change], warehouse: Warehouse, version: int | None = None
+    tables: Tables, script: Sequence[Change], warehouse: Warehouse, follows: Dataset | None = None
 ) -> dict[TableSpec, DataFrame]:
-    """Run the script and return the tables that it names, as read back.
+    """Run the script, publish the tables that it names, and return those as read back.
 
-    Shipments are written before their parents. The change log comes last, so it shows that all else is stored.
+    ``follows`` is the dataset that the tables come from, whose id counters go on. Children are written before their
+    parents. The change log comes last, so it shows that all else is stored.
     """
-    changed, log = run_script(tables, script)
+
+    def store(spec: TableSpec, rows: DataFrame, notes: Notes) -> DataFrame:
+        return publish(warehouse, spec, rows, follows, notes)
+
     named = {change.table for change in script}
-    stored = {
-        spec: warehouse.write(spec.name, changed[spec], version) for spec in reversed(SUPPLY_TABLES) if spec in named
-    }
-    records = literal_rows(warehouse.spark, (record._asdict() for record in log), CHANGE_LOG_SCHEMA)
-    warehouse.write(CHANGE_LOG, records, version)
-    return stored
+    last_ids = {spec: follows.notes(spec).get(LAST_ID, 0) for spec in named} if follows else None
+    changed, log = run_script(tables, script, store, last_ids)
+    warehouse.write(CHANGE_LOG, literal_rows(warehouse.spark, (record._asdict() for record in log), CHANGE_LOG_SCHEMA))
+    return {spec: rows for spec, rows in changed.items() if spec in named}
+
+
+def _change(entry: Mapping[str, Any]) -> Change:
+    tables = {spec.name: spec for spec in ALL_TABLES}
+    match entry:
+        case {"update": name, "set": {**assignments}, "where": str(where)} if name in tables:
+            return Update(tables[name], {column: F.expr(text) for column, text in assignments.items()}, F.expr(where))
+        case {"delete": name, "where": str(where)} if name in tables:
+            return Delete(tables[name], F.expr(where))
+        case {"insert": name, "values": {**values}} if name in tables:
+            return Insert(tables[name], values)
+    raise ValueError(f"{entry!r} is no update, delete or insert of a declared table")

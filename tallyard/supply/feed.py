@@ -19,6 +19,9 @@ OPERATIONS = ("insert", "update", "delete")
 VALUES = SHIPMENTS.value_columns
 # A key that its master table holds is taken as it is, so the length rule does not apply to the feed.
 FEED_RULES = (NOT_NULL, UNSIGNED, FOREIGN_KEY)
+# Why a feed row is set aside before its values are looked at.
+UNKNOWN_OP = "unknown_op"
+MISSING_ID = "missing_id"
 
 
 def inserts(feed: DataFrame, *columns: str) -> DataFrame:
@@ -45,19 +48,23 @@ def screen_feed(feed: DataFrame, parents: Tables) -> DataFrame:
     """Each feed row once, with the ``violation`` that sets it aside, if any. A delete needs no values."""
     screened = screen(feed.distinct(), SHIPMENTS, parents, FEED_RULES)
     reason = (
-        F.when(~is_true(F.col("op").isin(*OPERATIONS)), "unknown_op")
-        .when(~equals(op="insert") & F.col("id").isNull(), "missing_id")
+        F.when(~is_true(F.col("op").isin(*OPERATIONS)), UNKNOWN_OP)
+        .when(~equals(op="insert") & F.col("id").isNull(), MISSING_ID)
         .when(~equals(op="delete"), F.col(VIOLATION))
     )
     return screened.withColumn(VIOLATION, reason)
 
 
 def merged_shipments(shipments: DataFrame, screened_feed: DataFrame) -> DataFrame:
-    """Shipments after the feed's valid changes. Inserts without an id get ids above any that was ever named."""
-    valid = accepted(screened_feed)
-    unnamed = valid.where(F.col("id").isNull()).select("seq", *VALUES)
+    """Shipments after the feed's valid changes. Inserts without an id get ids above any that was ever named.
+
+    Rows flagged as ``taken`` by an earlier run change nothing again, but still outrank an older change that comes late.
+    """
+    valid, is_new = accepted(screened_feed), ~F.col("taken")
+    unnamed = valid.where(F.col("id").isNull() & is_new).select("seq", *VALUES)
     added = number_rows(unnamed, ["seq"], "id", start=next_id("id", shipments, screened_feed)).drop("seq")
-    return merge(shipments, deciding_changes(valid), "id", equals(op="delete")).unionByName(added)
+    deciding = last_per_key(valid.select("id", *VALUES, "seq", "op", "taken"), "id", "seq").where(is_new)
+    return merge(shipments, deciding, "id", equals(op="delete")).unionByName(added)
 
 
 def supplier_moves(shipments: DataFrame, feed: DataFrame, suppliers: DataFrame) -> DataFrame:

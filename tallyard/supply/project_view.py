@@ -6,19 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import equals
+from tallyard.model.tables import PROJECTS, SHIPMENTS
 from tallyard.operators.joins import union_all
-from tallyard.sources.catalog import define_view, drop_view
-from tallyard.supply.questions import to_projects_named
-
-VIEW_NAME = "project_supply"
-
-
-def define(shipments: DataFrame, projects: DataFrame, project_name: str) -> DataFrame:
-    """Replace any earlier view by the supplier, part and quantity of each shipment to a project of that name."""
-    spark = shipments.sparkSession
-    drop_view(spark, VIEW_NAME)
-    supplies = to_projects_named(shipments, projects, project_name).select("sno", "pno", "qty")
-    return define_view(spark, VIEW_NAME, supplies)
+from tallyard.sources.catalog import View
+
+# The join condition is that of ``skew_join``, so a hot project is split and partitions are pruned.
+PROJECT_SUPPLY = View(
+    "project_supply",
+    [SHIPMENTS, PROJECTS],
+    """SELECT sno, pno, qty FROM {shipments} SEMI JOIN (
+           SELECT jno AS named FROM {projects} GROUP BY jno HAVING min_by(jname, row_no) = :project_name
+       ) ON jno <=> named AND jno = named""",
+)
 
 
 def totals(view: DataFrame) -> DataFrame:

@@ -51,6 +51,11 @@ def write_tables(folder: Path, tables: Mapping[TableSpec, Sequence[tuple]]) -> s
     return str(folder)
 
 
+def feed_row(seq, op, id=None, sno="S1", pno="P1", jno="J1", qty=1, at=None, by="clerk", statement=None) -> tuple:
+    """A row of the shipment feed, by default a statement of its own."""
+    return seq, seq if statement is None else statement, at, by, op, id, sno, pno, jno, qty
+
+
 def read_rows(folder: str, spec: TableSpec) -> list[tuple]:
     return [tuple(row.values()) for row in pq.read_table(f"{folder}/{spec.name}.parquet").to_pylist()]
 

@@ -1,7 +1,12 @@
 """Access reports on hand-written policies. All users and grants are made up for the tests."""
 
+import math
+import random
 from collections import Counter, defaultdict
 
+import pytest
+
+from tallyard.access.role_mining import propose_roles
 from tallyard.model.tables import EMPLOYEES, GRANT_LOG, ROLE_MEMBERS
 from tallyard.plans import access_reviews, grants
 from tallyard.plans.shared_sql import GRANTS, RIGHT, USERS
@@ -142,7 +147,43 @@ def test_a_right_that_no_peer_holds_scores_highest(spark, tmp_path):
     }
 
 
-def test_every_direct_right_of_a_user_gets_one_score(spark, odd):
+def test_every_right_of_a_user_gets_one_score(spark, odd):
     scores = access_reviews.unusual_grants(spark, odd).collect()
-    assert sorted(row[:4] for row in scores) == sorted(direct_rights(odd))
+    assert Counter(row[:7] for row in scores) == bag(grants.grants_effective(spark, odd).drop("grantable"))
+    assert sorted(row[:4] for row in scores if row.direct) == sorted(direct_rights(odd))
     assert all(row.score > 0 and 0 <= row.peer_holders <= row.peers for row in scores)
+
+
+def test_scores_use_every_role_and_cover_rights_held_through_roles(spark, tmp_path):
+    dice, roles = random.Random(0), [f"role{n}" for n in range(8)]
+    roles_of = {f"user{n}": frozenset(dice.sample(roles, 6)) for n in range(40)}
+    held = {name: set(dice.sample("abcdefghijklmnopqrst", 2)) for name in [*roles, *roles_of, "PUBLIC"]}
+    statements = [grant("select", " ".join(objects), name) for name, objects in held.items()]
+    folder = policy(tmp_path, statements, [(role, user, False) for user in roles_of for role in roles_of[user]])
+
+    has = {user: held[user].union(held["PUBLIC"], *map(held.get, roles_of[user])) for user in roles_of}
+    expected = {}
+    for user, right in ((user, right) for user in has for right in has[user]):
+        unbiased = {role for role in roles_of[user] if right not in held[role]}
+        groups = [list(has), *([peer for peer in has if role in roles_of[peer]] for role in unbiased)]
+        groups += [[peer for peer in has if roles_of[peer] == unbiased]] * (unbiased == roles_of[user])
+        shares = (max(sum(right in has[peer] for peer in group) - 1, 0.5) / len(group) for group in groups)
+        telling = (share for share, group in zip(shares, groups) if share * len(group) > 0.6 or group is groups[0])
+        expected[user, right] = -math.log2(max(telling))
+    scores = access_reviews.unusual_grants(spark, folder).collect()
+    assert {row[:2]: row.score for row in scores} == pytest.approx(expected)
+
+
+def test_mining_the_grants_that_are_left_saves_nothing(spark):
+    folder = sample_folder("sf0.01")
+    replaced = {row[1:5] for row in access_reviews.mine_roles(spark, folder).collect()}
+    left = set(direct_rights(folder, "NOT grantable")) - replaced
+    assert propose_roles(spark.createDataFrame(left, ["user_name", *RIGHT.split(", ")])).collect() == []
+
+
+def test_neither_the_public_nor_a_role_passes_a_right_on(spark, tmp_path):
+    statements = [grant("select", "t", holder, option=True) for holder in ("PUBLIC", "crew", "ann")]
+    statements += [grant("select", "t", f"from {holder}", by=holder) for holder in ("PUBLIC", "crew", "ann")]
+    depths = grants.grant_chains(spark, policy(tmp_path, statements, members=[("crew", None, None)]))
+    handed_on = dict(depths.where("grantee LIKE 'from %'").select("grantee", "depth").collect())
+    assert handed_on == {"from PUBLIC": None, "from crew": None, "from ann": 2}

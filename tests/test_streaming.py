@@ -2,7 +2,9 @@
 
 import random
 import time
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,10 +17,11 @@ from tallyard.session import temporary_settings
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.follower import Follower
+from tallyard.streaming.grants import ShortLivedGrants
 from tallyard.streaming.running_table import RunningTable, combine
 from tallyard.streaming.shipments import ShipmentCopy
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, sql_of
+from tests.support import add_file, assert_matches_sql, column, feed_row, sql_of
 
 STREAMED = (SHIPMENT_FEED, GRANT_LOG)
 STREAM_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if name.startswith("stream_")]
@@ -102,3 +105,20 @@ def test_a_running_table_is_rewritten_now_and_then_and_ignores_replays(spark, tm
         table.apply(one, batch)
         assert table.read().collect() == [(0, batch + 2)]
     assert sorted(warehouse.versions("t")) == [0, 3]
+
+
+def test_a_row_that_is_set_aside_is_quarantined_once_with_its_reason(spark, example):
+    warehouse, unnamed, unknown = Warehouse(spark), feed_row(1, "update"), feed_row(2, "check", 5)
+    copy = ShipmentCopy(warehouse, Dataset(spark, example)[SHIPMENTS])
+    for number, rows in [(0, [unnamed, unnamed]), (1, [unnamed, unknown]), (1, [unnamed, unknown])]:
+        copy.store(spark.createDataFrame(rows, SHIPMENT_FEED.schema), number)
+    quarantined = warehouse.read_quarantine(copy.name, "seq bigint, violation string")
+    assert sorted(quarantined.collect()) == [(1, "missing_id"), (2, "unknown_op")]
+
+
+def test_the_grants_and_revokes_of_one_busy_grantee_meet_in_several_tasks(spark, as_if_large):
+    when, rights = datetime(2025, 1, 1, tzinfo=timezone.utc), (["t"], [("select", "*")], False)
+    log = [(seq, when, "grant" if seq < 60 else "revoke", "dba", "busy", *rights) for seq in range(70)]
+    met = ShortLivedGrants(Warehouse(spark), 3600).transform(spark.createDataFrame(log, GRANT_LOG.schema))
+    per_task = Counter(column(met.select(F.spark_partition_id())))
+    assert per_task.total() == 600 and len(per_task) > 2

@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
-from tallyard.model.tables import SHIPMENTS
+from tallyard.functions.logic import equals
+from tallyard.model.tables import PROJECTS, SHIPMENTS, SUPPLIERS
+from tallyard.operators.scripts import Delete, Insert, Update
 from tallyard.plans import end_to_end, loading, maintenance, sourcing, usage, views
 from tallyard.sources.warehouse import Warehouse
 from tests.support import bag, column, write_tables
@@ -107,13 +109,13 @@ def test_each_job_sees_what_earlier_jobs_stored_in_its_folder(spark, example, tm
 
 def test_end_to_end_resumes_after_stops_and_does_nothing_twice(spark, example, tmp_path, monkeypatch):
     writes, real_write = [], Warehouse.write
-    stops = [("shipments", end_to_end.LOADED), ("suppliers", end_to_end.CHANGED)]
+    stops = [("shipments", 0), ("suppliers", 1)]  # at the load of one table, and at the change of another
 
-    def write(self, table, rows, version=None, partition_by=()):
-        if stops and (table, version) == stops[0]:
+    def write(self, table, *arguments, **options):
+        if stops and (table, writes.count(table)) == stops[0]:
             raise InterruptedError(stops.pop(0))
-        writes.append((table, version))
-        return real_write(self, table, rows, version, partition_by)
+        writes.append(table)
+        return real_write(self, table, *arguments, **options)
 
     monkeypatch.setattr(Warehouse, "write", write)
     for _ in range(2):
@@ -121,10 +123,47 @@ def test_end_to_end_resumes_after_stops_and_does_nothing_twice(spark, example, t
             end_to_end.supply_end_to_end(spark, example, str(tmp_path))
     expected = Counter([("P1", "蓝", 400, 400), ("P3", "蓝", 800, 400), ("P5", "蓝", 500, 100)])
     assert bag(end_to_end.supply_end_to_end(spark, example, str(tmp_path))) == expected
-    assert writes.count(("suppliers", end_to_end.LOADED)) == writes.count(("usage_answers", 0)) == 1
+    assert [writes.count(table) for table in ("projects", "suppliers", "usage_answers")] == [1, 2, 1]
 
     writes.clear()
     assert bag(end_to_end.supply_end_to_end(spark, example, str(tmp_path))) == expected
     assert writes == []
     reads = Warehouse(spark, str(tmp_path)).read("project_view_reads")
     assert Counter(column(reads.select("section"))) == {"rows": 5, "totals": 3, "supplier": 1}
+
+
+def test_end_to_end_takes_neither_other_output_nor_another_input_for_its_own(spark, example, tmp_path):
+    out = str(tmp_path / "out")
+    maintenance.delete_where(spark, example, out)
+    before = end_to_end.supply_end_to_end(spark, example, out).select("pno", "qty_before")
+    assert dict(before.collect()) == {"P1": 400, "P3": 800, "P5": 500}
+
+    other = write_tables(tmp_path / "other", {**TABLES, SHIPMENTS: [(1, "S2", "P2", "J1", 7)]})
+    assert end_to_end.supply_end_to_end(spark, other, out).collect() == [("P2", "绿", 7, 0)]
+    with pytest.raises(ValueError, match="must differ"):
+        end_to_end.supply_end_to_end(spark, out, f"file://{out}/")
+
+
+def test_table_names_and_views_show_a_change_without_being_redefined(spark, example, tmp_path):
+    folder = str(tmp_path / "a folder")
+    loading.supply_load(spark, example, folder)
+    views.project_supply_view(spark, folder)
+    views.view_create(spark, folder)
+    names = ("supply.shipments", "supply.suppliers", "project_supply", "colored_parts")
+    assert [spark.table(name).count() for name in names] == [19, 5, 7, 3]
+
+    maintenance.supply_change_script(spark, example, str(tmp_path / "unrelated"))
+    assert [spark.table(name).count() for name in names] == [19, 5, 7, 3]
+    maintenance.supply_change_script(spark, folder, folder)
+    assert [spark.table(name).count() for name in names] == [13, 4, 5, 0]
+
+
+def test_a_live_database_runs_the_callers_changes_under_unchanged_names(spark, example):
+    steps = [
+        Insert(SHIPMENTS, {"sno": "S5", "pno": "P9", "jno": "J1", "qty": 1}),
+        Delete(SUPPLIERS, equals(sno="S1")),
+        [Insert(PROJECTS, {"jno": "J8", "jname": "三建", "city": "天津"}), Update(SHIPMENTS, {"jno": "J8"}, equals(id=2))],
+    ]
+    report = maintenance.live_database(spark, example, steps=steps).where("object_name = 'project_supply'")
+    assert sorted(report.drop("object_name").collect()) == [(0, 7, 1700), (1, 7, 1700), (2, 7, 1700), (3, 8, 1800)]
+    assert spark.newSession().table("live.project_supply").count() == spark.table("live.projects").count() == 8
