@@ -27,7 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the weakest texts, up to the quantile that best fits the labels. Without a bad label, all stay."""
+    """Drop the weakest texts, up to the quantile that best fits the labels. Without labels of both kinds, all stay."""
     labels = read_table(spark, sf_dir, "labels")
     return drop_low_quality(docs, fit_ranker(docs, label_preferences(docs, labels)), cut=labels)
 
