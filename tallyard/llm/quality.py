@@ -24,7 +24,7 @@ from tallyard.sources.scratch import materialize
 
 PASS_SCORE = 0.3
 
-_RIDGE, _NEWTON_STEPS = 0.003, 25
+_RIDGE, _NEWTON_STEPS = 0.001, 25
 # Strengths are counted in steps of this size within these bounds, so the quantiles are exact and their table is small.
 _STEP, _STRONGEST = 1 / 256, 64
 

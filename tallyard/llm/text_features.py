@@ -25,6 +25,8 @@ _BYTE_CLASSES = {
     "symbols": "#$%&*+/@^~",
 }
 _SHORT_WORD = 3
+# A word repeats by chance in a short text, so repeats are set against this many more words than the text has.
+_BENEFIT_OF_DOUBT = 30
 
 FEATURES = (
     *_BYTE_CLASSES,
@@ -59,11 +61,11 @@ def text_features(texts: pa.Array) -> np.ndarray:
         total(pc.utf8_is_upper(words.distinct)),
         total(pc.utf8_is_alpha(pc.utf8_rtrim(words.distinct, ".,"))),
         np.bincount(used // vocabulary, minlength=len(texts)),
-        most_times,
-        np.bincount(owners[1:][uses[1:] == uses[:-1]], minlength=len(texts)),
     ]
+    doubled = np.bincount(owners[1:][uses[1:] == uses[:-1]], minlength=len(texts))
+    repeats = (count / (counts + _BENEFIT_OF_DOUBT) for count in (most_times, doubled))
     per_word = 1 / np.maximum(counts, 1)
-    shares = np.column_stack([_byte_shares(texts), *(count * per_word for count in word_counts)])
+    shares = np.column_stack([_byte_shares(texts), *(count * per_word for count in word_counts), *repeats])
     return np.column_stack([np.sqrt(shares), np.log1p(counts), np.log1p(total(sizes) * per_word)])
 
 
