@@ -10,16 +10,18 @@ from __future__ import annotations
 import sys
 from dataclasses import dataclass, replace
 from functools import cache
-from itertools import accumulate, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import chain_hash, list_sums, offsets_of, owners_of, ranges, softmax
 from tallyard.llm.execution import map_column
+from tallyard.llm.sampling import bounded_sample, rows_named
 from tallyard.llm.texts import Words, whole_text
+from tallyard.sources.scratch import materialize, release
 
 UNDETERMINED = "und"
 
@@ -95,7 +97,7 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` and ``lang`` of a sample that takes the languages in turn, so that rare ones are in it.
+    """Learn from the ``text`` and ``lang`` of a sample that gives the languages equal shares, so rare ones count.
 
     Rows whose text or language is null, and texts without a letter, teach nothing. Repeated rows count once, other
     columns are ignored, and the result depends on neither row order nor partitioning. Without any usable row the
@@ -192,16 +194,12 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
     """The sampled rows in a fixed order. They are chosen by key and size first, so that no other text is moved."""
     rows = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text().alias("text"))
     rows = rows.withColumn("key", F.xxhash64("lang", "text"))
-    sizes = rows.select("lang", "key", F.octet_length("text").alias("size")).distinct()
-    sizes = sizes.where(F.col("size").between(1, training.max_bytes))
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-    in_turns = sizes.withColumn("turn", turn).where(F.col("turn") <= training.max_documents).orderBy("turn", "key")
-    offered = in_turns.limit(training.max_documents).collect()
-    totals = accumulate(row["size"] for row in offered)
-    keys = [row["key"] for row, total in zip(offered, totals) if total <= training.max_bytes]
-    chosen = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(keys, pa.int64())}))
-    sample = rows.join(F.broadcast(chosen), "key", "semi").distinct().toArrow()
-    return sample.sort_by([("lang", "ascending"), ("key", "ascending")])
+    sizes = rows.select("lang", "key", F.octet_length("text").alias("size"))
+    sizes = materialize(sizes.where(F.col("size").between(1, training.max_bytes)).distinct())
+    offered = bounded_sample(sizes, training.max_documents, strata="lang")
+    release(sizes)
+    chosen = offered.filter(np.cumsum(offered["size"].to_numpy()) <= training.max_bytes).select(["key"])
+    return rows_named(rows, chosen).distinct().toArrow().sort_by([("lang", "ascending"), ("key", "ascending")])
 
 
 def _descend(model: LanguageModel, examples: _Examples, steps: int) -> None:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.arrays import from_lists, to_lists
 from tallyard.llm.execution import Columns, map_column, map_groups, map_slices
 from tallyard.llm.routing import Router, fit_router
+from tallyard.llm.sampling import bounded_sample, rows_named
 from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize, materialize_counted, release
 
@@ -123,9 +124,9 @@ def _vectors(embeddings: DataFrame, dimensions: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids, in order, and the vectors of a repeatable sample. Only ids are sorted to choose it."""
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(size)
-    return _ids_and_vectors(vectors.join(F.broadcast(chosen), "vec_id", "semi").toArrow().sort_by("vec_id"))
+    """The ids, in order, and the vectors of a repeatable sample."""
+    chosen = rows_named(vectors, bounded_sample(vectors.select("vec_id"), size))
+    return _ids_and_vectors(chosen.toArrow().sort_by("vec_id"))
 
 
 def _ids_and_vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

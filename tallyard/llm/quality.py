@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyard.llm.arrays import from_lists, offsets_of, to_lists
 from tallyard.llm.execution import map_column
+from tallyard.llm.sampling import bounded_sample, rows_named
 from tallyard.llm.text_features import FEATURES, text_features
 from tallyard.llm.texts import whole_text
 from tallyard.operators.joins import semi_join, skew_join
@@ -46,17 +47,14 @@ class Ranker:
         return pa.array((centred * self.weights).sum(axis=1).clip(-_STRONGEST, _STRONGEST))
 
 
-def label_preferences(docs: DataFrame, labels: DataFrame, max_labelled: int = 10_000, rivals: int = 8) -> DataFrame:
+def label_preferences(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000, rivals: int = 5) -> DataFrame:
     """Pairs of ``winner`` and ``loser`` that prefer documents of ``quality`` 1 to those of quality 0.
 
-    At most ``max_labelled`` documents of each quality are sampled, and each meets ``rivals`` random opponents.
+    At most ``max_labelled`` documents are sampled, and each meets ``rivals`` random opponents.
     Labels that are null, contradict each other or belong to no document are ignored.
     """
-    known = materialize(semi_join(_agreed(labels), docs, "doc_id"))
-    good, bad = (
-        known.where(F.col("quality") == quality).orderBy(F.xxhash64("doc_id")).limit(max_labelled).toArrow()["doc_id"]
-        for quality in (1, 0)
-    )
+    sample = bounded_sample(materialize(semi_join(_agreed(labels), docs, "doc_id")), max_labelled, strata="quality")
+    good, bad = (sample["doc_id"].filter(sample["quality"].to_numpy() == quality) for quality in (1, 0))
     random = np.random.default_rng(0)
     count = rivals * max(len(good), len(bad)) if len(good) and len(bad) else 0
     winners, losers = (side.take(random.permutation(count) % max(len(side), 1)) for side in (good, bad))
@@ -69,10 +67,8 @@ def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = 100_000
     Features are computed where the texts lie, and only those of the sampled pairs are collected. A pair with an
     unknown or null id is ignored, and rows that share an id are averaged. Without any pair all texts tie.
     """
-    pairs = preferences.select("winner", "loser").dropna().orderBy(F.xxhash64("winner", "loser")).limit(max_pairs)
-    pairs = pairs.toArrow()
-    named = docs.sparkSession.createDataFrame(pa.table({"doc_id": np.union1d(pairs["winner"], pairs["loser"])}))
-    sampled = docs.select("doc_id", "text").join(F.broadcast(named), "doc_id", "semi")
+    pairs = bounded_sample(preferences.select("winner", "loser").dropna(), max_pairs)
+    sampled = rows_named(docs, pa.table({"doc_id": np.union1d(pairs["winner"], pairs["loser"])}))
     described = sampled.select("doc_id", map_column(whole_text(), _feature_lists, "array<double>").alias("features"))
     averaged = F.array(*(F.avg(F.col("features")[at]) for at in range(len(FEATURES))))
     described = described.groupBy("doc_id").agg(averaged.alias("features")).toArrow().sort_by("doc_id")

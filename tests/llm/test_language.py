@@ -65,7 +65,8 @@ def test_the_model_does_not_depend_on_order_or_partitions(training, model):
 
 def test_the_sample_keeps_its_bounds_and_its_rare_languages(training):
     prose_only = training.where("lang <> 'xx'")
-    assert Counter(_sample(prose_only, Training(max_documents=7))["lang"].to_pylist()) == {"en": 3, "fi": 3, "ru": 1}
+    drawn = Counter(_sample(prose_only, Training(max_documents=31))["lang"].to_pylist())
+    assert drawn.total() == 31 and drawn["ru"] == 1 and 11 <= drawn["fi"] <= 19
     assert 0 < len("".join(_sample(prose_only, Training(max_bytes=900))["text"].to_pylist()).encode()) <= 900
 
 
