@@ -20,6 +20,7 @@ from tests.support import column, sample_folder
 
 PATH = vocabulary_path(WORD_VOCABULARY)
 END = 70_000
+CHARACTERS = st.sampled_from("".join(ODD_TEXTS[1:-1])) | st.sampled_from("sé'., ") | st.characters(codec="utf-8")
 ROWS = odd_rows() + [(1000 - number, prose(number, 60)) for number in range(60)]
 
 
@@ -59,7 +60,7 @@ def test_the_coder_takes_extreme_tables(counts):
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text(st.sampled_from("".join(ODD_TEXTS[1:-1])) | st.characters(codec="utf-8")), min_size=1))
+@given(texts=st.lists(st.text(CHARACTERS), min_size=1))
 def test_encoding_by_words_equals_encoding_whole_texts(library_ids, by_words, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(vocabularies, "_REMEMBERED_BYTES", 2000)
