@@ -7,6 +7,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,17 +21,19 @@ Job = Callable[..., DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job in ``tallyard.plans``, by name."""
-    found = {}
-    for info in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{info.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function
-    return found
+    names = (info.name for info in pkgutil.iter_modules(plans.__path__))
+    modules = (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
+    return {name: job for module in modules for name, job in jobs_in(module).items()}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and not name.startswith("_")}
+
+
+def main(arguments: Sequence[str] | None = None, available: dict[str, Job] | None = None) -> None:
+    available = available or jobs()
     options = vars(_parser(available).parse_args(arguments))
     name, data_dir, out_dir = options.pop("job"), options.pop("data_dir"), options.pop("out_dir")
     job = available[name]
