@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the input folder, which also holds
 ``labels`` and ``benchmark``. All but the last return their input's columns. A stage that learns does so from its own
 input. An empty table passes through every stage.
+
+    python corpus_pipeline.py run DATA_DIR --out-dir OUT_DIR
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyard import cli
 from tallyard.llm.bpe import BytePairCodec
 from tallyard.llm.decontamination import drop_contaminated
 from tallyard.llm.execution import lean_storage
@@ -67,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(available={"run": run})
