@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 from weakref import WeakKeyDictionary
@@ -49,12 +49,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results made inside the block when it ends. Write what you need before then."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the intermediate results made inside the block when it ends.
+
+    Write what you need before then, or store it with the function that the block is given, whose results outlive it.
+    """
     made: list[str] = []
+    outside = copy_context()
     token = _made_in_scope.set(made)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _made_in_scope.reset(token)
         for folder in made:

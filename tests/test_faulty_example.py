@@ -1,6 +1,7 @@
 """The jobs on a few rows with planted faults, against answers worked out by hand. All rows are made up."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -358,8 +359,16 @@ BASKET_ANSWERS = {
 
 
 @pytest.fixture(scope="module")
-def faulty(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("faulty"), FAULTY)
+def results(request, spark, tmp_path_factory):
+    """Starts the selected jobs a few at a time, each in a session of its own. They spend most time planning."""
+    folder, available = write_tables(tmp_path_factory.mktemp("faulty"), FAULTY), jobs()
+    selected = [item.callspec.params["name"] for item in request.session.items if item.function is test_on_faulty_rows]
+
+    def run(name):
+        return available[name](spark.newSession(), folder).collect()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
 def in_utc(row):
@@ -367,8 +376,8 @@ def in_utc(row):
 
 
 @pytest.mark.parametrize("name", FAULTY_ANSWERS)
-def test_on_faulty_rows(spark, faulty, name):
-    assert Counter(map(in_utc, jobs()[name](spark, faulty).collect())) == Counter(FAULTY_ANSWERS[name])
+def test_on_faulty_rows(results, name):
+    assert Counter(map(in_utc, results[name].result())) == Counter(FAULTY_ANSWERS[name])
 
 
 @pytest.mark.parametrize("name", BASKET_ANSWERS)

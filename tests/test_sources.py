@@ -115,3 +115,9 @@ def test_release_removes_an_intermediate_result_and_never_a_table(spark, tmp_pat
     files = [Path(file.removeprefix("file:")) for file in step.inputFiles()]
     scratch.release(table, step)
     assert table.count() == 2 and files and not any(file.exists() for file in files)
+
+
+def test_a_result_can_outlive_the_scope_of_the_steps_that_led_to_it(spark):
+    with scratch.scratch_scope(spark) as keep:
+        kept = keep(scratch.materialize(spark.range(3)))
+    assert column(kept) == [0, 1, 2]
