@@ -27,7 +27,7 @@ from tallyard.llm.set_overlap import Threshold, Tile
 from tallyard.llm.texts import document_key, spare_name, whole_text, word_hashes
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import fan_out_join, semi_join, skew_join
-from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured, release
+from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 
 _SHINGLES_PER_SHARD = 2_000_000
 # A token is a shingle's hash under a class of its frequency, four classes to a doubling, so tokens sort rarest first.
@@ -73,7 +73,7 @@ def drop_near_duplicates(
 
 def _members(docs: DataFrame, shingle_words: int, threshold: Threshold, tile_tokens: int) -> DataFrame:
     """Each ``document`` with the ``size`` of its set and its ``component``, which is null if the set is empty."""
-    with lean_storage(docs.sparkSession):
+    with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
         identity = map_column(whole_text(), partial(_identify_sets, width=shingle_words), "set_id long, size long")
         members = docs.select(document_key().alias("document"), identity.alias("set")).select("document", "set.*")
         members, measured = materialize_measured(members, shingles=F.sum("size"))
@@ -83,9 +83,7 @@ def _members(docs: DataFrame, shingle_words: int, threshold: Threshold, tile_tok
         release(shared)
         components = _components(sets, threshold, tile_tokens)
         joined = skew_join(members, components, "set_id", "left")
-        grouped = materialize(joined.select("document", "size", F.coalesce("component", "set_id").alias("component")))
-    release(members, sets)
-    return grouped
+        return keep(joined.select("document", "size", F.coalesce("component", "set_id").alias("component")))
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

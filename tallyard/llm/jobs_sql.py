@@ -13,8 +13,7 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_t
     sum(log10((coalesce(c, 0) + 0.1) / (n + 0.1 * (v + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY doc_id, held_out, n"""
 
-# The result of archive_pages.
-PAGE_RECORDS_SQL = """
+ARCHIVE_PAGES_SQL = """
 WITH payloads AS (SELECT page_id, url, coalesce(html, '') AS payload FROM pages),
 resolved AS (
     SELECT *, if(strlen(payload) >= 1000, nullif(max(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to

@@ -29,7 +29,7 @@ from tallyard.llm.arrays import chain_hash, offsets_of, owners_of, to_lists
 from tallyard.llm.execution import Columns, lean_storage, map_partitions, map_slices
 from tallyard.llm.texts import whole_text, word_hashes
 from tallyard.operators.joins import union_all
-from tallyard.sources.scratch import materialize, materialize_measured, release
+from tallyard.sources.scratch import materialize, materialize_measured, scratch_scope
 
 _ROOT, _END, _START = 0, 1, 2
 
@@ -105,8 +105,8 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     Without any row, the tree is a root that knows no word.
     """
     texts = docs.select(whole_text().alias("text"))
-    candidates = _candidate_contexts(texts, growth)
-    with lean_storage(docs.sparkSession):
+    with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
+        candidates = _candidate_contexts(texts, growth)
         counts = materialize(_count_next_symbols(texts, candidates.index, growth.max_depth))
         sizes = counts.groupBy("context").agg(
             F.sum("count").alias("n"), F.count("*").alias("d"), F.count_if(F.col("count") == 1).alias("once")
@@ -123,8 +123,7 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
             levels.append(materialize(_next_level(counts, contexts, levels[-1])))
         retained = _retain(frequent, union_all(levels), growth.min_divergence)
         in_tree = _small_table(docs, pd.DataFrame({"context": [_ROOT, *retained.index]}))
-        entries = materialize(union_all(levels).join(in_tree, "context", "semi").drop("probability", "gain"))
-    release(counts, *levels)
+        entries = keep(union_all(levels).join(in_tree, "context", "semi").drop("probability", "gain"))
     backoffs = np.log10(retained["d"] / retained["n"])
     return SuffixTree(backoffs, entries, growth.max_depth, tokens, math.log10(growth.smoothing / mass))
 

@@ -16,7 +16,7 @@ from tallyard.llm.arrays import offsets_of
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as every operator reads it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
+    return F.make_valid_utf8(F.concat_ws("", text))
 
 
 def document_key() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyard.llm import archive as archive_module
 from tallyard.llm import jobs
 from tallyard.llm.archive import ContentArchive, list_pages
-from tallyard.llm.jobs_sql import PAGE_RECORDS_SQL
+from tallyard.llm.jobs_sql import ARCHIVE_PAGES_SQL
 from tallyard.llm.warc import read_warc, write_warc
 from tallyard.sources.warehouse import Warehouse
 from tests.llm.corpus import documents, odd_rows, run_sql
@@ -118,4 +118,4 @@ def test_an_empty_table_gives_an_empty_archive(spark, warehouse, tmp_path):
 
 
 def test_the_job_equals_its_sql(spark):
-    assert bag(jobs.archive_pages(spark, sample_folder("sf0.001"))) == Counter(run_sql(PAGE_RECORDS_SQL))
+    assert bag(jobs.archive_pages(spark, sample_folder("sf0.001"))) == Counter(run_sql(ARCHIVE_PAGES_SQL))
