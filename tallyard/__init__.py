@@ -1,3 +1,3 @@
-"""Supply analytics, rule-checked table maintenance and access reviews on Apache Spark."""
+"""Supply analytics, rule-checked table maintenance, access reviews and corpus preparation on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
