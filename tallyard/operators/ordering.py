@@ -103,9 +103,15 @@ class OrderedGroups:
         if long_keys.isEmpty():
             return cls(keys, order, rows, None)
         long_keys = materialize(long_keys)
-        long = skew_join(rows, long_keys, keys, "semi").repartitionByRange(*keys, *order)
-        slices = materialize(long.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(keys, order, skew_join(rows, long_keys, keys, "anti"), slices)
+        long = cls.sliced(skew_join(rows, long_keys, keys, "semi"), keys, order)
+        return replace(long, short=skew_join(rows, long_keys, keys, "anti"))
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, keys: Keys, order: Keys) -> OrderedGroups:
+        """Like :meth:`of`, for groups that are known to be long, such as a whole table under a constant key."""
+        keys, order = key_list(keys), key_list(order)
+        slices = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+        return cls(keys, order, rows.limit(0), slices)
 
     def frame(self) -> DataFrame:
         """All rows, with the columns added so far."""

@@ -56,7 +56,7 @@ def replay(shipments: DataFrame, screened: DataFrame, last_id: int) -> DataFrame
 
 def _draw_ids(inserts: DataFrame, last_id: int) -> DataFrame:
     """Fill in the ids that the counter hands out, where each named id raises it and each unnamed one adds 1."""
-    in_order = OrderedGroups.of(inserts.withColumn("feed", F.lit(0)), "feed", "seq")
+    in_order = OrderedGroups.sliced(inserts.withColumn("feed", F.lit(0)), "feed", "seq")
     counted = in_order.running_count("drawn", where=F.col("id").isNull())
     raised = counted.running_max("raised", F.col("id") - F.col("drawn")).frame()
     counter = F.greatest("raised", F.lit(last_id)) + F.col("drawn")
