@@ -27,22 +27,26 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 class ContentArchive:
     """The tables ``record_headers`` and ``payloads`` of a warehouse. One job at a time may add to them.
 
-    Payloads are stored before their headers, so an addition that stops halfway leaves no record incomplete.
+    Payloads are stored before their headers, so an addition that stops halfway leaves no record incomplete. An
+    addition may carry a ``batch`` number, and is then skipped if that batch is in already.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
 
-    def add_records(self, records: DataFrame) -> None:
+    def add_records(self, records: DataFrame, batch: int | None = None) -> None:
         """Add rows of ``header`` and ``payload``, as read from WARC files. Repeated records are all kept.
 
         A null payload is empty, a row without a header is left out, and other columns are ignored.
         """
         payload = F.coalesce("payload", F.lit(b""))
         records = records.where(F.col("header").isNotNull())
-        self._add(records.select("header", _digest(payload).alias("digest")), records.select(payload.alias("payload")))
+        headers = records.select("header", _digest(payload).alias("digest"))
+        self._add(headers, records.select(payload.alias("payload")), batch)
 
-    def add_pages(self, pages: DataFrame, revisit_bytes: int = 1000, fetched_at: datetime | None = None) -> None:
+    def add_pages(
+        self, pages: DataFrame, batch: int | None = None, revisit_bytes: int = 1000, fetched_at: datetime | None = None
+    ) -> None:
         """Add a record for each row of ``page_id``, ``url`` and ``html``, dated ``fetched_at`` or now.
 
         Among the given pages with equal payloads of ``revisit_bytes`` or more, the highest ``page_id`` is a response,
@@ -51,7 +55,9 @@ class ContentArchive:
         """
         payload = F.coalesce("html", F.lit("")).cast("binary")
         sized = pages.select("page_id", "url", _digest(payload).alias("digest"), F.octet_length(payload).alias("size"))
-        described = materialize(sized.withColumn("record_id", _record_id("page_id", "url", "digest")))
+        date = (fetched_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+        dated = sized.withColumn("date", F.lit(date))
+        described = materialize(dated.withColumn("record_id", _record_id("page_id", "url", "digest", "date")))
         originals = described.where(F.col("size") >= revisit_bytes).groupBy("digest")
         originals = originals.agg(F.max(F.struct("page_id", "record_id", "url")).alias("original"))
         matched = skew_join(described, originals, "digest", "left")
@@ -60,9 +66,8 @@ class ContentArchive:
         matched = matched.withColumn("original", F.when(is_other, F.col("original")))
 
         block_digest = F.when(F.col("original").isNull(), F.col("digest")).otherwise(_digest(F.lit(b"")))
-        header = _page_header(fetched_at or datetime.now(timezone.utc))
-        headers = matched.select(header.alias("header"), block_digest.alias("digest"))
-        self._add(headers, pages.select(payload.alias("payload")))
+        headers = matched.select(_page_header().alias("header"), block_digest.alias("digest"))
+        self._add(headers, pages.select(payload.alias("payload")), batch)
         release(described)
 
     def headers(self) -> DataFrame:
@@ -81,17 +86,19 @@ class ContentArchive:
         verified = F.when(_digest(payload) == F.col("digest"), payload).otherwise(complaint)
         return joined.select("header", verified.alias("payload"))
 
-    def _add(self, headers: DataFrame, payloads: DataFrame) -> None:
+    def _add(self, headers: DataFrame, payloads: DataFrame, batch: int | None) -> None:
+        if batch in self._warehouse.versions(_HEADER_TABLE):
+            return
         filled = payloads.where(F.octet_length("payload") > 0)
         addressed = filled.select(_digest(F.col("payload")).alias("digest"), "payload")
-        unknown = skew_join(addressed, self.payloads().select("digest"), "digest", "anti")
         # An independent hash confirms that the payloads merged under one digest are copies.
         witness = F.xxhash64("payload")
         clash = F.raise_error(F.concat(F.lit("Different payloads have the same digest "), "digest"))
         payload = F.when(F.min(witness) == F.max(witness), F.first("payload")).otherwise(clash)
+        distinct = addressed.groupBy("digest").agg(payload.alias("payload"))
         with lean_storage(self._warehouse.spark):
-            self._warehouse.write(_PAYLOAD_TABLE, unknown.groupBy("digest").agg(payload.alias("payload")))
-            self._warehouse.write(_HEADER_TABLE, headers)
+            self._warehouse.write(_PAYLOAD_TABLE, distinct.join(self.payloads(), "digest", "anti"))
+            self._warehouse.write(_HEADER_TABLE, headers, batch)
 
 
 def list_pages(records: DataFrame) -> DataFrame:
@@ -134,21 +141,20 @@ def _target_uri(url: Column) -> Column:
     return F.coalesce(F.nullif(url, F.lit("")), F.lit("about:blank"))
 
 
-def _page_header(fetched_at: datetime) -> Column:
+def _page_header() -> Column:
     is_revisit = F.col("original").isNotNull()
-    date = F.lit(fetched_at.astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     content = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.col("size")}
     http = header_block("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
-        "WARC-Date": date,
+        "WARC-Date": F.col("date"),
         "WARC-Target-URI": _target_uri(F.col("url")),
         "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.when(is_revisit, _target_uri(F.col("original.url"))),
-        "WARC-Refers-To-Date": F.when(is_revisit, date),
+        "WARC-Refers-To-Date": F.when(is_revisit, F.col("date")),
         PAGE_ID_FIELD: F.col("page_id"),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length(http) + F.when(is_revisit, 0).otherwise(F.col("size")),

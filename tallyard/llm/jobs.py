@@ -8,6 +8,8 @@ without it, it uses a new folder inside ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,11 +104,14 @@ def near_duplicate_groups(
     return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words, similarity)
 
 
-def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Put the pages in a content-addressed archive, rebuild WARC files from it, and list the records in those files."""
+def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: int = 0) -> DataFrame:
+    """Put the pages in a content-addressed archive, rebuild WARC files from it, and list the records in those files.
+
+    The files go to ``warc-TIME``. A rerun adds nothing to the archive unless it names another ``batch``.
+    """
     warehouse = Warehouse(spark, out_dir)
-    archive, folder = ContentArchive(warehouse), f"{warehouse.folder}/warc"
-    archive.add_pages(read_table(spark, data_dir, "pages"))
+    archive, folder = ContentArchive(warehouse), f"{warehouse.folder}/warc-{time.time_ns()}"
+    archive.add_pages(read_table(spark, data_dir, "pages"), batch)
     with lean_storage(spark):
         write_warc(archive.records(), folder)
     return list_pages(read_warc(spark, folder))

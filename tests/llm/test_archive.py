@@ -60,8 +60,8 @@ def members(folder):
 
 def test_foreign_records_are_rebuilt_exactly_from_payloads_stored_once(crawl, warehouse, tmp_path):
     archive = ContentArchive(warehouse)
-    archive.add_records(crawl)
-    archive.add_records(crawl)
+    for batch in (0, 1, 1):
+        archive.add_records(crawl, batch)
     stored = [(hashlib.sha256(payload).hexdigest(), payload) for payload in (BODY, b"software: none")]
     assert bag(archive.payloads()) == Counter(stored)
     assert write_warc(archive.records(), str(tmp_path / "out")) == 2 * len(FOREIGN)
@@ -117,5 +117,7 @@ def test_an_empty_table_gives_an_empty_archive(spark, warehouse, tmp_path):
     assert list_pages(read_warc(spark, str(tmp_path / "out"))).collect() == []
 
 
-def test_the_job_equals_its_sql(spark):
-    assert bag(jobs.archive_pages(spark, sample_folder("sf0.001"))) == Counter(run_sql(ARCHIVE_PAGES_SQL))
+def test_the_job_equals_its_sql_also_when_it_is_run_again(spark, tmp_path):
+    for _ in range(2):
+        listed = jobs.archive_pages(spark, sample_folder("sf0.001"), str(tmp_path))
+        assert bag(listed) == Counter(run_sql(ARCHIVE_PAGES_SQL))
