@@ -27,9 +27,11 @@ from tallyard.llm.set_overlap import Threshold, Tile
 from tallyard.llm.texts import document_key, spare_name, whole_text, word_hashes
 from tallyard.operators.components import connected_components
 from tallyard.operators.joins import fan_out_join, semi_join, skew_join
+from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured, release, scratch_scope
 
 _SHINGLES_PER_SHARD = 2_000_000
+_SETS_PER_BLOCK = 100
 # A token is a shingle's hash under a class of its frequency, four classes to a doubling, so tokens sort rarest first.
 _HASH_BITS, _CLASSES_PER_DOUBLING = 55, 4
 
@@ -45,6 +47,7 @@ def similarity_groups(
 
     A text that is null or has no word links with nothing. Rows that repeat an id, or have none, are documents of their
     own. Other columns are ignored. ``tile_tokens`` sizes the tasks that compare sets, and changes no result.
+    The texts are read twice and must come in the same order whenever a task is repeated, so pass a stored table.
     """
     members = _members(docs, shingle_words, Threshold.of(similarity), tile_tokens)
     summary = F.min("document.doc_id").alias("smallest"), F.count("*").alias("documents")
@@ -141,7 +144,9 @@ def _shared_shingles(docs: DataFrame, width: int, shards: int) -> DataFrame:
         is_shared[codes[holders != one_holder[codes]]] = True
         return holders[is_shared[codes]], shingles[is_shared[codes]]
 
-    dealt = map_slices(docs.select(whole_text().alias("text")), deal, "shard long, holders binary, shingles binary")
+    dealt = map_slices(docs.select(whole_text().alias("text")), deal, "shard int, holders binary, shingles binary")
+    # Hashing so few keys would give some tasks several shards and others none.
+    dealt = dealt.repartitionById(min(shards, 2 * shuffle_partitions(docs.sparkSession)), "shard")
     return map_groups(dealt, ["shard"], keep_shared, "set_id long, shingle long")
 
 
@@ -195,7 +200,8 @@ def _prefixes(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFr
     prefix = F.filter("tokens", lambda _, at: threshold.within_reach(length - at, F.col("size")))
     described = {"family": smallest_hash, "typicality": rarities / F.col("size"), "length": length, "tokens": prefix}
     sets = sets.withColumns(described)
-    families = sets.groupBy("family").agg(F.ceil(F.sum("length") / tile_tokens).alias("blocks"))
+    blocks = F.greatest(F.sum("length") / tile_tokens, F.count("*") / _SETS_PER_BLOCK)
+    families = sets.groupBy("family").agg(F.ceil(blocks).alias("blocks"))
     placed = skew_join(sets, families, "family").withColumn("block", F.xxhash64("family", F.pmod("set_id", "blocks")))
     spelt = placed.select("*", F.posexplode("tokens").alias("at", "token"))
     remaining = (F.col("length") - F.col("at")).alias("remaining")
