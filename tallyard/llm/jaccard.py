@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents by an exact Jaccard join on word shingles.
+"""Near-duplicate documents, as groups or as pairs, by an exact Jaccard join on word shingles.
 
 1. Documents with the same set of shingles are one set from the start, however many copies there are.
 2. The shingles that two or more sets share are found. A set that has too few of them can link with nothing.
@@ -13,6 +13,7 @@ undergoes twice. Shingles and sets are known by their hashes; nothing else is ap
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -74,21 +75,56 @@ def drop_near_duplicates(
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(staying, key, "semi").drop(key)
 
 
+def similar_pairs(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, tile_tokens: int = 500_000
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of :func:`similarity_groups`, as pairs of classes and the members of the classes.
+
+    A class is the documents with one set of shingles, named by their smallest id. The pairs are ``class_a`` and the
+    greater ``class_b`` with their ``similarity``. The members are a row per row of ``docs``, with ``doc_id``,
+    ``class_id`` and ``n_links``, the number of other rows that it links with.
+
+    A family of near copies has a number of pairs that grows with its square. Where groups will do, ask for those.
+    """
+    threshold = Threshold.of(similarity)
+    with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
+        members, sets = _members_and_sets(docs, shingle_words, threshold)
+        strays = _unconnected(materialize(_prefixes(sets, threshold, tile_tokens))).withColumn("stray", F.lit(True))
+        found = _join_in_tiles(_seats(strays, threshold), _unconnected(sets), threshold, Tile.pairs, "a", "b", "common")
+        summary = F.min("document.doc_id").alias("class"), F.min("size").alias("size"), F.count("*").alias("rows")
+        classes = materialize(members.groupBy("set_id").agg(*summary))
+        for end in ("a", "b"):
+            found = skew_join(found, classes.toDF(end, f"class_{end}", f"size_{end}", f"rows_{end}"), end)
+        found = materialize(found)
+
+        ends, union = ("class_a", "class_b"), F.col("size_a") + F.col("size_b") - F.col("common")
+        pairs = found.select(F.least(*ends), F.greatest(*ends), F.col("common") / union).toDF(*ends, "similarity")
+        reached = classes.select("set_id", "rows").union(found.select("a", "rows_b")).union(found.select("b", "rows_a"))
+        counts = reached.groupBy("set_id").agg((F.sum("rows") - 1).alias("n_links")).join(classes, "set_id")
+        listed = skew_join(members.drop("size"), counts, "set_id", "left").fillna(0, ["n_links"])
+        class_id = F.coalesce("class", "document.doc_id").alias("class_id")
+        return keep(pairs), keep(listed.select("document.doc_id", class_id, "n_links"))
+
+
 def _members(docs: DataFrame, shingle_words: int, threshold: Threshold, tile_tokens: int) -> DataFrame:
     """Each ``document`` with the ``size`` of its set and its ``component``, which is null if the set is empty."""
     with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
-        identity = map_column(whole_text(), partial(_identify_sets, width=shingle_words), "set_id long, size long")
-        members = docs.select(document_key().alias("document"), identity.alias("set")).select("document", "set.*")
-        members, measured = materialize_measured(members, shingles=F.sum("size"))
-        shards = math.ceil((measured["shingles"] or 1) / _SHINGLES_PER_SHARD)
-        shared = materialize(_shared_shingles(docs, shingle_words, shards))
-        sets = materialize(_rare_first_sets(shared, members, threshold))
-        release(shared)
-        components = _components(sets, threshold, tile_tokens)
-        joined = skew_join(members, components, "set_id", "left")
+        members, sets = _members_and_sets(docs, shingle_words, threshold)
+        joined = skew_join(members, _components(sets, threshold, tile_tokens), "set_id", "left")
         return keep(joined.select("document", "size", F.coalesce("component", "set_id").alias("component")))
 
 
+def _members_and_sets(docs: DataFrame, width: int, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
+    """Each ``document`` with its ``set_id`` and ``size``, and the sets that may link with others."""
+    identity = map_column(whole_text(), partial(_identify_sets, width=width), "set_id long, size long")
+    members = docs.select(document_key().alias("document"), identity.alias("set")).select("document", "set.*")
+    members, measured = materialize_measured(members, shingles=F.sum("size"))
+    shared = materialize(_shared_shingles(docs, width, math.ceil((measured["shingles"] or 1) / _SHINGLES_PER_SHARD)))
+    sets = materialize(_rare_first_sets(shared, members, threshold))
+    release(shared)
+    return members, sets
+
+
 def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The id of each text's set, the distinct shingles of all texts, and the offsets of the texts among them."""
     words, offsets = word_hashes(texts)
@@ -175,15 +211,15 @@ def _components(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> Data
     tried = materialize(led.groupBy("set_id", "block").agg(F.collect_set("leader.set_id").alias("tried")))
     followers = tried.select(F.explode("tried").alias("a"), F.col("block").alias("b"), "set_id")
     seats = followers.union(followers.withColumn("set_id", F.col("a")).distinct())
-    apart = sets.withColumns({"component": F.col("set_id"), "tried": F.array().cast("array<long>")})
-    links = _links(seats.withColumn("side", F.col("set_id") == F.col("a")), apart, threshold)
+    seats = seats.withColumn("side", F.col("set_id") == F.col("a"))
+    links = _join_in_tiles(seats, _unconnected(sets), threshold, Tile.links, "a", "b")
     found = materialize(connected_components(sets.select("set_id").toDF("node"), links).toDF("set_id", "component"))
 
-    seats, unsettled = materialize_counted(_remaining_seats(prefixes, leaders, found, threshold))
+    seats, unsettled = materialize_counted(_seats(_unsettled_prefixes(prefixes, leaders, found), threshold))
     if not unsettled:
         return found
     known = found.join(tried.drop("block"), "set_id", "left").withColumn("tried", F.coalesce("tried", F.array()))
-    links = _links(seats, sets.join(known, "set_id"), threshold)
+    links = _join_in_tiles(seats, sets.join(known, "set_id"), threshold, Tile.links, "a", "b")
     merged = connected_components(found.select("component").distinct().toDF("node"), links)
     return skew_join(found.toDF("set_id", "node"), merged, "node").drop("node")
 
@@ -208,35 +244,43 @@ def _prefixes(sets: DataFrame, threshold: Threshold, tile_tokens: int) -> DataFr
     return spelt.select("set_id", "size", "block", "typicality", "token", remaining)
 
 
-def _remaining_seats(prefixes: DataFrame, leaders: DataFrame, found: DataFrame, threshold: Threshold) -> DataFrame:
-    """The tiles, each a pair of blocks ``a`` and ``b``, in which a set may still meet a link.
-
-    Under one token, the sets in the leader's component need no comparing with each other. So they look only for the
-    *strays* of other components, and just those look for everyone.
-    """
+def _unsettled_prefixes(prefixes: DataFrame, leaders: DataFrame, found: DataFrame) -> DataFrame:
+    """The prefix rows of the tokens that have a ``stray``: a set outside the component of the token's leader."""
     placed = skew_join(prefixes, found, "set_id")
     main = skew_join(leaders.select("token", "leader.set_id"), found.toDF("set_id", "main"), "set_id").drop("set_id")
     placed = materialize(skew_join(placed, main, "token").withColumn("stray", F.col("component") != F.col("main")))
-    open_rows = materialize(semi_join(placed, placed.where("stray"), "token"))
-    release(placed)
+    return materialize(semi_join(placed, placed.where("stray"), "token"))
+
+
+def _seats(prefixes: DataFrame, threshold: Threshold) -> DataFrame:
+    """The tiles, each a pair of blocks ``a`` and ``b``, in which a set may meet a link.
 
-    hosts = open_rows.groupBy("token", "stray", F.col("block").alias("host")).agg(
+    Under one token, only strays look for everyone. The other sets are connected already and look for strays alone.
+    """
+    hosts = prefixes.groupBy("token", "stray", F.col("block").alias("host")).agg(
         F.min("size").alias("host_size"),
         F.max("remaining").alias("host_remaining"),
         F.when(F.min("component") == F.max("component"), F.min("component")).alias("sole_component"),
     )
     sought = F.explode(F.when(F.col("stray"), F.lit([True, False])).otherwise(F.lit([True])))
-    visits = fan_out_join(open_rows.withColumn("stray", sought), hosts, ["token", "stray"])
+    visits = fan_out_join(prefixes.withColumn("stray", sought), hosts, ["token", "stray"])
     visits = visits.where(~F.col("component").eqNullSafe(F.col("sole_component")))
     visits = visits.where(threshold.met_by(F.least("remaining", "host_remaining"), F.col("size"), F.col("host_size")))
     tile = F.least("block", "host").alias("a"), F.greatest("block", "host").alias("b")
-    return visits.select(*tile, "set_id", (F.col("block") < F.col("host")).alias("side")).distinct()
+    side = F.when(F.col("block") != F.col("host"), F.col("block") < F.col("host"))
+    return visits.select(*tile, "set_id", side.alias("side")).distinct()
+
 
+def _unconnected(sets: DataFrame) -> DataFrame:
+    return sets.withColumns({"component": F.col("set_id"), "tried": F.array().cast("array<long>")})
 
-def _links(seats: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """Bring each set to its tiles and join it there. Returns the pairs ``a`` and ``b`` of linked components."""
 
-    def join(tile: pa.Table) -> Columns:
-        return np.array(list(Tile(tile, threshold).links()), np.int64).reshape(-1, 2).T
+def _join_in_tiles(
+    seats: DataFrame, sets: DataFrame, threshold: Threshold, join: Callable[[Tile], Iterator[tuple]], *columns: str
+) -> DataFrame:
+    """Bring each set to its tiles, and return the rows of whole numbers that ``join`` finds in them."""
+
+    def run(tile: pa.Table) -> Columns:
+        return np.array(list(join(Tile(tile, threshold))), np.int64).reshape(-1, len(columns)).T
 
-    return map_groups(skew_join(seats, sets, "set_id"), ["a", "b"], join, "a long, b long")
+    return map_groups(skew_join(seats, sets, "set_id"), ["a", "b"], run, ", ".join(f"{name} long" for name in columns))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import repeat
 from typing import TypeVar
 
 import numpy as np
@@ -48,13 +49,13 @@ class Threshold:
 class Tile:
     """Rows of ``set_id``, ``size``, ``tokens``, ``component``, ``tried`` (sets already compared) and ``side``.
 
-    If the rows have two sides, one is joined with the other. Otherwise all are joined with each other.
+    The sets of one side are joined with those of the other. If the side is null, all are joined with each other.
     """
 
     def __init__(self, rows: pa.Table, threshold: Threshold) -> None:
         rows = rows.sort_by([("size", "ascending"), ("set_id", "ascending")])
         self._threshold = threshold
-        self._ids, self._sizes, self._sides = (rows[name].to_numpy() for name in ("set_id", "size", "side"))
+        self._ids, self._sizes, self._sides = rows["set_id"].to_numpy(), rows["size"].to_numpy(), rows["side"]
         self._components = rows["component"].to_numpy().copy()
         self._tried = [set(others) for others in rows["tried"].to_pylist()]
 
@@ -65,17 +66,28 @@ class Tile:
         self._marked = np.zeros(len(distinct), bool)
         self._ascending = self._owners * len(distinct) + self._tokens
 
+    def pairs(self) -> Iterator[tuple[int, int, int]]:
+        """Every pair of linked sets from different components, with their number of common tokens."""
+        for probe, others, overlaps in self._matches():
+            yield from zip(repeat(self._ids[probe]), self._ids[others], overlaps)
+
     def links(self) -> Iterator[tuple[int, int]]:
-        """Enough pairs of linked components to connect all that are linked, and no pair that is connected already."""
-        left = self._sides[self._owners]
-        for probing, indexed in [(left, ~left), (~left, left)] if left.any() != left.all() else [(True, True)]:
+        """Enough pairs of components to connect all that are linked. Sets already connected are not compared."""
+        for probe, others, _ in self._matches():
+            for component in set(self._components[others].tolist()):
+                yield int(self._components[probe]), component
+                self._components[self._components == self._components[probe]] = component
+
+    def _matches(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Per set, the shorter sets that it links with and its overlap with each."""
+        left = self._sides.fill_null(True).to_numpy()[self._owners]
+        for probing, indexed in [(left, left)] if self._sides.null_count else [(left, ~left), (~left, left)]:
             for probe, others, mine, theirs in self._candidates(probing, indexed):
                 passed = others[self._suffixes_allow(probe, others, mine, theirs)].tolist()
                 untried = np.array([other for other in passed if not self._were_compared(probe, other)], np.int64)
-                linked = self._threshold.met_by(self._overlaps(probe, untried), *self._sizes_of(probe, untried))
-                for component in set(self._components[untried[linked]].tolist()):
-                    yield int(self._components[probe]), component
-                    self._components[self._components == self._components[probe]] = component
+                overlaps = self._overlaps(probe, untried)
+                linked = self._threshold.met_by(overlaps, *self._sizes_of(probe, untried))
+                yield probe, untried[linked], overlaps[linked]
 
     def _candidates(self, probing: np.ndarray, indexed: np.ndarray) -> Iterator[tuple]:
         """Per set, the shorter ones that pass the prefix, length and positional filters.

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tallyard.llm import jaccard, jobs
-from tallyard.llm.jaccard import drop_near_duplicates, similarity_groups
+from tallyard.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from tallyard.llm.set_overlap import Threshold, Tile
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
 from tests.support import bag, sample_folder
@@ -58,11 +58,13 @@ def test_a_tile_loses_no_link_and_verifies_no_pair_twice(similarity, two_sides,
         bases = [set(dice.sample(range(60), dice.randint(1, 40))) for _ in range(4)]
         shared = [dice.choice(bases) ^ set(dice.sample(range(60), dice.randrange(5))) or {0} for _ in range(30)]
         sets = [tokens | {(number, own) for own in range(dice.randrange(2))} for number, tokens in enumerate(shared)]
-        ids, sides = range(30), [two_sides and number % 3 == 0 for number in range(30)]
+        ids, sides = range(30), [number % 3 == 0 if two_sides else None for number in range(30)]
         columns = {"size": list(map(len, sets)), "tokens": list(map(sorted, shared)), "tried": [[]] * 30}
-        verified.clear()
-        tile = Tile(pa.table({"set_id": ids, "component": ids, "side": sides, **columns}), Threshold.of(similarity))
+        rows = pa.table({"set_id": ids, "component": ids, "side": pa.array(sides, pa.bool_()), **columns})
+        tile = Tile(rows, Threshold.of(similarity))
         expected = [(a, b) for a, b in links(sets, similarity) if not two_sides or sides[a] != sides[b]]
+        assert sorted((min(a, b), max(a, b)) for a, b, _ in tile.pairs()) == expected
+        verified.clear()
         assert components(30, tile.links()) == components(30, expected)
         pairs = [frozenset([probe, other]) for probe, others in verified for other in others]
         assert len(pairs) == len(set(pairs))
@@ -81,9 +83,22 @@ def test_chains_of_near_copies_equal_brute_force(spark, as_if_large, monkeypatch
     assert bag(groups) == brute_force(rows, width, similarity)
 
 
+def test_pairs_and_link_counts_equal_brute_force(spark):
+    texts = [prose(number % 70, number % 7, list("abcdefg")) for number in range(90)]
+    sets = [set(text.split()) for text in texts]
+    named = [sets.index(words) if words else number for number, words in enumerate(sets)]
+    expected = links(sets, 0.5)
+    pairs, members = similar_pairs(documents(spark, enumerate(texts)), 1, 0.5, tile_tokens=20)
+    assert sorted(pairs.collect()) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in expected if (named[a], named[b]) == (a, b)
+    ]
+    assert sorted(members.collect()) == [(n, named[n], sum(n in pair for pair in expected)) for n in range(90)]
+    assert [rows.count() for rows in similar_pairs(documents(spark, []))] == [0, 0]
+
+
 def test_a_large_family_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
-    seated, real = [], jaccard._links
-    monkeypatch.setattr(jaccard, "_links", lambda seats, *rest: seated.append(seats.count()) or real(seats, *rest))
+    seated, real = [], jaccard._join_in_tiles
+    monkeypatch.setattr(jaccard, "_join_in_tiles", lambda *given: seated.append(given[0].count()) or real(*given))
     text = prose(0, 100)
     rows = [(number, f"{text} ending{number // 2}") for number in range(3000)]
     groups = similarity_groups(documents(spark, rows), tile_tokens=5000)
