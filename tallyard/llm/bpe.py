@@ -8,6 +8,7 @@ token for every byte of a text. Reading it backwards gives the ids, and more tex
 
 from __future__ import annotations
 
+import re
 import sys
 from array import array
 from collections.abc import Callable, Sequence
@@ -15,6 +16,7 @@ from functools import cache, cached_property
 from itertools import chain, pairwise
 from pathlib import Path
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -31,9 +33,11 @@ _PIECE = regex.compile(SPLIT_PATTERN)
 # A piece always ends between these two characters, and the pieces on either side do not depend on the other side.
 _NEXT_SEAM = regex.compile(r"\S\s")
 _PREVIOUS_SEAM = regex.compile(r"\S\s", regex.REVERSE)
+# The stretches between those seams. ``re`` finds them much faster, but counts four control characters as white space.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 
 _NO_TOKEN = -1
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 128
 
 
@@ -51,18 +55,23 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """The ids of a text."""
         encoder = self._encoder
-
-        def encode(texts: pa.Array) -> pa.Array:
-            packed = pa.array(map(encoder.value.packed_ids, texts.to_pylist()), pa.large_binary())
-            return to_lists(*unpack(packed, np.int32))
-
-        return map_column(whole_text(text), encode, "array<int>")
+        return map_column(whole_text(text), lambda texts: encoder.value.encode(texts), "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for. An id that is null or not in the vocabulary fails the job."""
         encoder = self._encoder
         return map_column(_or_empty(ids), lambda lists: encoder.value.decode(lists), "binary")
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the bytes ``decoded`` from them, which takes one worker instead of two."""
+        encoder = self._encoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            return pa.StructArray.from_arrays([ids, encoder.value.decode(ids)], ["ids", "decoded"])
+
+        return map_column(whole_text(text), there_and_back, "ids array<int>, decoded binary")
+
     def prefix_table(self, text: Column | str) -> Column:
         """The last token of each byte prefix of a text: the state to keep for a text that will change."""
         return self._per_row(PrefixEncoder.prefix_table, text=whole_text(text))
@@ -98,14 +107,17 @@ class PrefixEncoder:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for every byte")
-        self._ranks = ranks
+        self._ranks, self._longest = ranks, max(map(len, ranks))
 
-    def packed_ids(self, text: str) -> bytes:
-        """The ids of a text as int32 bytes."""
-        return b"".join(map(self._packed_pieces.__getitem__, _pieces(text)))
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        packed = (b"".join(map(self._packed_words.__getitem__, _WORD.findall(text))) for text in texts.to_pylist())
+        return to_lists(*unpack(pa.array(packed, pa.large_binary()), np.int32))
 
     def prefix_table(self, text: str) -> list[int]:
-        return [token for piece in _pieces(text) for token in self._piece_table(piece.encode())]
+        table = []
+        for piece in _pieces(text):
+            table += self._piece_table(piece.encode())
+        return table
 
     def table_ids(self, table: Sequence[int]) -> list[int]:
         ids, end = [], len(table)
@@ -141,18 +153,13 @@ class PrefixEncoder:
 
     def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each prefix of a piece, given those of its first prefixes."""
-        endings, may_follow = self._endings, self._may_follow
         # The last known entry is left out, since it may have been set for the end of a piece.
-        table = [_NO_TOKEN, *known[: len(piece)][:-1]]
-        for end in range(len(table), len(piece) + 1):
-            candidates, start = [], end - 1
-            while start >= 0 and (token := endings.get(piece[start:end])) is not None:
-                if token != _NO_TOKEN:
-                    candidates.append((table[start], token))
-                start -= 1
-            while not may_follow[candidates[-1]]:
-                candidates.pop()
-            table.append(candidates[-1][1])
+        table, may_follow = [_NO_TOKEN, *known[: len(piece)][:-1]], self._may_follow
+        done = len(table) - 1
+        for last_byte, (token, size) in self._finder.iter(piece.decode("latin-1"), max(done - self._longest, 0)):
+            if last_byte == done and may_follow[table[-size], token]:
+                table.append(token)
+                done += 1
         # A piece that is in the vocabulary is one token even if no order of merges leads to it.
         table[-1] = self._ranks.get(piece, table[-1])
         return table[1:]
@@ -175,17 +182,21 @@ class PrefixEncoder:
         return pa.array(map(self._tokens.get, range(max(self._tokens) + 1)), pa.large_binary())
 
     @cached_property
-    def _endings(self) -> dict[bytes, int]:
-        """Every ending of a token, with its own rank if it has one."""
-        return {token[at:]: _NO_TOKEN for token in self._ranks for at in range(1, len(token))} | self._ranks
+    def _finder(self) -> ahocorasick.Automaton:
+        """Lists, byte by byte, the tokens that end there."""
+        finder = ahocorasick.Automaton()
+        for token, rank in self._ranks.items():
+            finder.add_word(token.decode("latin-1"), (rank, len(token)))
+        finder.make_automaton()
+        return finder
 
     @cached_property
     def _may_follow(self) -> _Memo:
         return _Memo(self._survives_merging)
 
     @cached_property
-    def _packed_pieces(self) -> _Memo:
-        return _Memo(lambda piece: array("i", self.table_ids(self._piece_table(piece.encode()))).tobytes())
+    def _packed_words(self) -> _Memo:
+        return _Memo(lambda word: array("i", self.table_ids(self.prefix_table(word))).tobytes())
 
 
 class _Memo(dict):

@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -19,7 +20,7 @@ from tests.llm.corpus import documents, odd_rows, sample_rows
 from tests.support import sample_folder
 
 PATH = vocabulary_path(BYTE_VOCABULARY)
-FRAGMENTS = ["the", "ing", "a", "l", "s", "'", "'ll", " ", "  ", "\n", "\t", "1", "20", "!", "é", "漢", "😀", " "]
+FRAGMENTS = ["the", "ing", "a", "l", "s", "'", "'ll", " ", "  ", "\n", "\x1c", "1", "20", "!", "é", "漢", "😀", " "]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join)
 THOROUGH = settings(max_examples=500, deadline=None, database=None, derandomize=True)
 
@@ -33,7 +34,7 @@ ENCODER, LIBRARY = encoders(parse_ranks(PATH.read_bytes()))
 
 
 def ids_of(text, encoder=ENCODER):
-    return np.frombuffer(encoder.packed_ids(text), np.int32).tolist()
+    return encoder.encode(pa.array([text])).flatten().to_numpy().tolist()
 
 
 @THOROUGH
