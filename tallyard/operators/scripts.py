@@ -142,6 +142,8 @@ def run_script(
     ``last_ids`` and from every id that a table has held during the script, and the new counter is among its notes.
     """
     named = {change.table for change in script}
+    if unknown := named - tables.keys():
+        raise ValueError(f"The script changes {unknown.pop().name}, which is not among its tables")
     drafts = {spec: _Draft(spec, tables[spec], (last_ids or {}).get(spec, 0)) for spec in tables if spec in named}
     tables, refusals = dict(tables), {}
     for step, change in enumerate(script, start=1):
