@@ -1,6 +1,6 @@
 """A learned partition of a vector space (Dong et al., "Learning space partitions for nearest neighbor search", 2020).
 
-A sample's neighbour graph is cut into equal parts with few edges between them. A small network then learns which
+A sample's neighbour graph is cut into equal parts with few edges between them. A small classifier then learns which
 parts hold a vector's neighbours, and so extends the parts to the whole space.
 """
 
@@ -14,27 +14,23 @@ from tallyard.llm.arrays import softmax
 
 _GRAPH_NEIGHBOURS, _GRAPH_BLOCK = 15, 512
 _SMOOTHING_PASSES, _SWAP_PASSES = 10, 20
-_HIDDEN_UNITS, _BATCH, _STEPS, _LEARNING_RATE = 128, 256, 1000, 0.01
+_BATCH, _STEPS, _LEARNING_RATE = 1024, 300, 0.05
 
 
 @dataclass(frozen=True)
 class Router:
-    """The weights and biases of a network with one hidden layer."""
+    """A linear softmax classifier with one class per partition."""
 
-    layers: list[np.ndarray]
+    weights: np.ndarray
+    biases: np.ndarray
 
     @property
     def partitions(self) -> int:
-        return len(self.layers[-1])
+        return len(self.biases)
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector all partitions, the most probable first."""
-        return np.argsort(-self._forward(_directions(vectors))[1], axis=1, kind="stable")
-
-    def _forward(self, directions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, first_bias, second, second_bias = self.layers
-        hidden = np.maximum(directions @ first + first_bias, 0)
-        return hidden, hidden @ second + second_bias
+        return np.argsort(-(_directions(vectors) @ self.weights + self.biases), axis=1, kind="stable")
 
 
 def fit_router(sample: np.ndarray, partitions: int, seed: int = 0) -> Router:
@@ -103,22 +99,17 @@ def _neighbour_graph(sample: np.ndarray) -> np.ndarray:
 
 
 def _train(directions: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> Router:
-    """Minimise the cross-entropy with Adam."""
-    first = random.normal(size=(directions.shape[1], _HIDDEN_UNITS))
-    second = random.normal(size=(_HIDDEN_UNITS, targets.shape[1])) / _HIDDEN_UNITS
-    layers = (first, np.zeros(_HIDDEN_UNITS), second, np.zeros(targets.shape[1]))
-    router = Router([layer.astype(np.float32) for layer in layers])
-    moments = [(np.zeros_like(layer), np.zeros_like(layer)) for layer in router.layers]
+    """Minimise the cross-entropy with Adam, on centred and scaled inputs, as embeddings often fill a narrow cone."""
+    centre = directions.mean(axis=0)
+    spread = max(np.linalg.norm(directions - centre, axis=1).mean(), 1e-3)
+    inputs = np.column_stack([(directions - centre) / spread, np.full(len(directions), 0.1, np.float32)])
+    weights, mean, square = np.zeros((3, inputs.shape[1], targets.shape[1]), np.float32)
     for step in range(1, _STEPS + 1):
-        batch = random.integers(len(directions), size=_BATCH)
-        inputs = directions[batch]
-        hidden, logits = router._forward(inputs)
-        errors = (softmax(logits) - targets[batch]) / _BATCH
-        hidden_errors = errors @ router.layers[2].T * (hidden > 0)
-        gradients = (inputs.T @ hidden_errors, hidden_errors.sum(axis=0), hidden.T @ errors, errors.sum(axis=0))
+        batch = random.integers(len(inputs), size=_BATCH)
+        gradient = inputs[batch].T @ (softmax(inputs[batch] @ weights) - targets[batch]) / _BATCH
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
         rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for layer, gradient, (mean, square) in zip(router.layers, gradients, moments):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            layer -= rate * mean / (np.sqrt(square) + 1e-8)
-    return router
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    slopes = weights[:-1] / spread
+    return Router(slopes, inputs[0, -1] * weights[-1] - centre @ slopes)
