@@ -9,6 +9,7 @@ import base64
 import hashlib
 import os
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from functools import cached_property
 from operator import itemgetter
 from pathlib import Path
@@ -28,6 +29,9 @@ WORD_VOCABULARY = "word_bpe_49k.json"
 # The published pattern that cuts a text into the pieces which byte-level rank files encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Most words are plain: Latin-1 letters, perhaps with a full stop or comma after them.
+_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(256)))), ".,"
+_PLAIN_WORD = f"^[{_LETTERS}]+[{_MARKS}]?$"
 _REMEMBERED_BYTES = 80 << 20
 _WORDS_PER_CALL = 500
 
@@ -119,24 +123,53 @@ class WordTokenizer(JsonTokenizer):
         places = np.full(len(distinct), -1)
         places[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
         unknown = np.flatnonzero(places < 0)
-        places[unknown] = len(self._words) + np.arange(len(unknown))
-        self._learn(distinct.take(unknown))
+        is_plain = pc.match_substring_regex(distinct.take(unknown), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        is_plain = is_plain & self._prepares_letter_by_letter
+        for new, encode in ((unknown[is_plain], self._by_model), (unknown[~is_plain], self._by_all_stages)):
+            places[new] = len(self._words) + np.arange(len(new))
+            self._learn(distinct.take(new), encode)
         ids, word_offsets = unpack(self._ids.take(places).take(words.codes), np.uint32)
         return ids, word_offsets[words.offsets]
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
-    def _learn(self, words: pa.Array) -> None:
-        learned = [self._packed_ids(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL)]
+    def _learn(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> None:
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        learned = [encode(words[at : at + _WORDS_PER_CALL]).cast(pa.large_binary()) for at in starts]
         self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, *learned])
 
-    def _packed_ids(self, words: pa.Array) -> pa.Array:
+    def _by_all_stages(self, words: pa.Array) -> pa.Array:
         """Each word's ids. They are encoded as one text, since a call costs the library as much as a word does."""
         encoding = self._library.encode(" ".join(words.to_numpy(zero_copy_only=False)), add_special_tokens=False)
         token_starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
-        return pack(np.array(encoding.ids, np.uint32), token_starts.searchsorted(word_starts)).cast(pa.large_binary())
+        return pack(np.array(encoding.ids, np.uint32), token_starts.searchsorted(word_starts))
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Each plain word's ids from the library's model alone. The stages before it take twice as long as it does."""
+        tokenize, ids, ends = self._library.model.tokenize, [], [0]
+        for word in " ".join(words.to_numpy(zero_copy_only=False)).translate(self._prepared).split(" "):
+            ids += [token.id for piece in word.split("\t") for token in tokenize(piece)]
+            ends.append(len(ids))
+        return pack(np.array(ids, np.uint32), np.array(ends))
+
+    @cached_property
+    def _prepared(self) -> dict[int, str]:
+        """What the library's earlier stages make of each plain character. A tab starts a new piece."""
+        return {ord(one): "\t" * (one in _MARKS) + self._prepare(one) for one in _LETTERS + _MARKS}
+
+    @cached_property
+    def _prepares_letter_by_letter(self) -> bool:
+        added = self._library.get_added_tokens_decoder().values()
+        probes = (letters + mark for letters in (_LETTERS, _LETTERS[::-1]) for mark in _MARKS)
+        same = all(self._prepare(probe) == probe.translate(self._prepared) for probe in probes)
+        return same and all(token.special for token in added)
+
+    def _prepare(self, word: str) -> str:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        word = word if normalizer is None else normalizer.normalize_str(word)
+        return word if splitter is None else "\t".join(piece for piece, _ in splitter.pre_tokenize_str(word))
 
 
 def _in_a_row(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
