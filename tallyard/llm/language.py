@@ -26,6 +26,7 @@ from tallyard.sources.scratch import materialize, release
 UNDETERMINED = "und"
 
 _LONGEST_SUBWORD = 4
+_WORDS_AT_ONCE = 5000
 _SPANS_PER_STEP, _LONGEST_TRAINING_SPAN, _LEARNING_RATE = 64, 32, 2.0
 _CALIBRATION_SPANS, _LONGEST_CALIBRATION_SPAN, _HELD_BACK_EVERY = 4000, 128, 5
 _PREDICTION = "lang string, score double, familiarity double, rejected boolean"
@@ -86,7 +87,7 @@ class LanguageModel:
         counts = list_sums(np.diff(subwords.offsets)[codes], offsets)
 
         def mean(of_bucket: np.ndarray) -> np.ndarray:
-            of_word = list_sums(of_bucket[subwords.buckets], subwords.offsets).astype(np.float64)
+            of_word = list_sums(of_bucket.take(subwords.buckets), subwords.offsets).astype(np.float64)
             return list_sums(of_word[codes], offsets) / np.maximum(counts, 1)
 
         return counts, mean(self.seen), np.column_stack([mean(row) for row in self.embeddings]) @ self.output
@@ -138,7 +139,13 @@ class _Subwords:
 
     @classmethod
     def of(cls, words: Words, bucket_count: int) -> _Subwords:
-        joined = "\n".join(["", *words.spellings()]).lower() + " " * _LONGEST_SUBWORD
+        starts = range(0, max(len(words.distinct), 1), _WORDS_AT_ONCE)
+        buckets, counts = zip(*(cls._hash(words.distinct[at : at + _WORDS_AT_ONCE], bucket_count) for at in starts))
+        return cls(np.concatenate(buckets), offsets_of(np.concatenate(counts)))
+
+    @staticmethod
+    def _hash(words: pa.Array, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
+        joined = "\n".join(["", *words.to_numpy(zero_copy_only=False)]).lower() + " " * _LONGEST_SUBWORD
         characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32).astype(np.int64)
         is_letter = _letters()[characters]
         letters, places = characters * is_letter, len(characters) - _LONGEST_SUBWORD
@@ -153,7 +160,7 @@ class _Subwords:
             is_subword[:, last] = unbroken if last > 1 else is_letter[:places] | ends_in_letter
             unbroken = unbroken & ends_in_letter if last else unbroken
         word_starts = np.append(np.flatnonzero(characters == ord("\n")), places)
-        return cls(buckets[is_subword].astype(np.intp), offsets_of(is_subword.sum(axis=1))[word_starts])
+        return buckets[is_subword], list_sums(is_subword.ravel(), word_starts * _LONGEST_SUBWORD)
 
     def of_words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of some words in a row, and how many each word has."""
@@ -171,10 +178,12 @@ class _Examples:
     labels: np.ndarray
     random: np.random.Generator
 
-    def whole(self) -> tuple[np.ndarray, np.ndarray]:
-        """The word codes and offsets of the whole documents."""
-        lengths = np.diff(self.words.offsets)[self.documents]
-        return self.words.codes[ranges(self.words.offsets[self.documents], lengths)], offsets_of(lengths)
+    def all_buckets(self) -> np.ndarray:
+        """The buckets of every word that occurs anywhere in the documents."""
+        occurs = np.zeros(len(self.words.distinct), bool)
+        for document in self.documents:
+            occurs[self.words.codes[self.words.offsets[document] : self.words.offsets[document + 1]]] = True
+        return self.subwords.buckets[np.repeat(occurs, np.diff(self.subwords.offsets))]
 
     def passages(self, count: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The word codes, offsets and labels of passages from anywhere in the texts. Short, hard ones are common."""
@@ -204,7 +213,7 @@ def _sample(docs: DataFrame, training: Training) -> pa.Table:
 
 def _descend(model: LanguageModel, examples: _Examples, steps: int) -> None:
     """Train the model in place on the cross-entropy of random passages, at a rate that falls to 0."""
-    model.seen[examples.subwords.of_words(np.unique(examples.whole()[0]))[0]] = 1
+    model.seen[examples.all_buckets()] = 1
     for step in range(steps):
         codes, offsets, labels = examples.passages(_SPANS_PER_STEP, _LONGEST_TRAINING_SPAN)
         buckets, of_word = examples.subwords.of_words(codes)
@@ -223,7 +232,8 @@ def _descend(model: LanguageModel, examples: _Examples, steps: int) -> None:
 def _calibrate(model: LanguageModel, examples: _Examples, precision: float) -> LanguageModel:
     """Fit the temperature by likelihood, and set both limits of rejection."""
     codes, offsets, labels = examples.passages(_CALIBRATION_SPANS, _LONGEST_CALIBRATION_SPAN)
-    subwords, familiarity, logits = model._read(examples.subwords, codes, offsets)
+    buckets, of_word = examples.subwords.of_words(codes)
+    subwords, familiarity, logits = model._read(_Subwords(buckets, offsets_of(of_word)), np.arange(len(codes)), offsets)
 
     def loss(candidate: LanguageModel) -> float:
         # The floor keeps a few wrongly labelled passages from flattening every score.

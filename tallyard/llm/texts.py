@@ -49,10 +49,6 @@ class Words:
         is_word = (pc.binary_length(encoded.dictionary).to_numpy() > 0)[codes]
         return cls(encoded.dictionary, codes[is_word], offsets_of(is_word)[lists.offsets.to_numpy()])
 
-    def spellings(self) -> list[str]:
-        """The distinct words as Python strings."""
-        return self.distinct.to_numpy(zero_copy_only=False).tolist()
-
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, with A-Z in lower case, and the offsets of the texts among them."""
