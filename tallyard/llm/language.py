@@ -29,6 +29,8 @@ _LONGEST_SUBWORD = 4
 _WORDS_AT_ONCE = 5000
 _SPANS_PER_STEP, _LONGEST_TRAINING_SPAN, _LEARNING_RATE = 64, 32, 2.0
 _CALIBRATION_SPANS, _LONGEST_CALIBRATION_SPAN, _HELD_BACK_EVERY = 4000, 128, 5
+# A text that scores below the first of these is always too ambiguous, and one that reaches the second never is.
+_SCORE_LIMITS = 0.6, 0.9
 _PREDICTION = "lang string, score double, familiarity double, rejected boolean"
 
 
@@ -36,7 +38,7 @@ _PREDICTION = "lang string, score double, familiarity double, rejected boolean"
 class Training:
     """How a model is fitted. ``max_documents`` and ``max_bytes`` bound the sample, which is held in one process.
 
-    ``precision`` is the share of accepted held-back passages that must be right.
+    ``precision`` is the share of accepted held-back documents that must be right.
     """
 
     max_documents: int = 4000
@@ -44,7 +46,7 @@ class Training:
     buckets: int = 1 << 18
     dimensions: int = 12
     steps: int = 600
-    precision: float = 0.99
+    precision: float = 0.95
     seed: int = 0
 
 
@@ -162,6 +164,12 @@ class _Subwords:
         word_starts = np.append(np.flatnonzero(characters == ord("\n")), places)
         return buckets[is_subword], list_sums(is_subword.ravel(), word_starts * _LONGEST_SUBWORD)
 
+    def only(self, codes: np.ndarray) -> tuple[_Subwords, np.ndarray]:
+        """The subwords of just some words, and the codes that those words then have."""
+        kept, codes = np.unique(codes, return_inverse=True)
+        buckets, counts = self.of_words(kept)
+        return _Subwords(buckets, offsets_of(counts)), codes
+
     def of_words(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The buckets of some words in a row, and how many each word has."""
         counts = self.offsets[codes + 1] - self.offsets[codes]
@@ -178,11 +186,15 @@ class _Examples:
     labels: np.ndarray
     random: np.random.Generator
 
+    def whole(self) -> tuple[np.ndarray, np.ndarray]:
+        """The word codes and offsets of the whole documents."""
+        lengths = np.diff(self.words.offsets)[self.documents]
+        return self.words.codes[ranges(self.words.offsets[self.documents], lengths)], offsets_of(lengths)
+
     def all_buckets(self) -> np.ndarray:
         """The buckets of every word that occurs anywhere in the documents."""
         occurs = np.zeros(len(self.words.distinct), bool)
-        for document in self.documents:
-            occurs[self.words.codes[self.words.offsets[document] : self.words.offsets[document + 1]]] = True
+        occurs[self.whole()[0]] = True
         return self.subwords.buckets[np.repeat(occurs, np.diff(self.subwords.offsets))]
 
     def passages(self, count: int, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -232,8 +244,7 @@ def _descend(model: LanguageModel, examples: _Examples, steps: int) -> None:
 def _calibrate(model: LanguageModel, examples: _Examples, precision: float) -> LanguageModel:
     """Fit the temperature by likelihood, and set both limits of rejection."""
     codes, offsets, labels = examples.passages(_CALIBRATION_SPANS, _LONGEST_CALIBRATION_SPAN)
-    buckets, of_word = examples.subwords.of_words(codes)
-    subwords, familiarity, logits = model._read(_Subwords(buckets, offsets_of(of_word)), np.arange(len(codes)), offsets)
+    subwords, familiarity, logits = model._read(*examples.subwords.only(codes), offsets)
 
     def loss(candidate: LanguageModel) -> float:
         # The floor keeps a few wrongly labelled passages from flattening every score.
@@ -242,10 +253,12 @@ def _calibrate(model: LanguageModel, examples: _Examples, precision: float) -> L
     grid = product(np.geomspace(0.02, 4, 24), np.linspace(0, 1, 6))
     model = min((replace(model, sharpness=sharpness) for sharpness in grid), key=loss)
 
-    probabilities = model._probabilities(logits, subwords)
+    # The limit on the score is for whole documents, which are far easier than these passages.
+    codes, offsets = examples.whole()
+    subwords, _, logits = model._read(*examples.subwords.only(codes), offsets)
+    probabilities, labels = model._probabilities(logits, subwords), examples.labels
     by_score = np.argsort(-probabilities.max(axis=1))
     right_so_far = np.cumsum((probabilities.argmax(axis=1) == labels)[by_score]) / np.arange(1, len(labels) + 1)
     precise = by_score[right_so_far >= precision]
-    # A text that is likelier than not in its language is enough where all passages are precise, or where none is.
-    min_score = probabilities[precise[-1]].max() if len(precise) and right_so_far[-1] < precision else 0.5
-    return replace(model, min_score=min(min_score, 0.9), min_familiarity=np.median(familiarity) / 2)
+    needed = probabilities[precise[-1]].max() if len(precise) and right_so_far[-1] < precision else 0
+    return replace(model, min_score=np.clip(needed, *_SCORE_LIMITS), min_familiarity=np.median(familiarity) / 2)
