@@ -15,6 +15,7 @@ from collections.abc import Callable, Sequence
 from functools import cache, cached_property
 from itertools import chain, pairwise
 from pathlib import Path
+from weakref import WeakMethod
 
 import ahocorasick
 import numpy as np
@@ -151,6 +152,9 @@ class PrefixEncoder:
         content, token_offsets = unpack(spelt, np.uint8)
         return pack(content, token_offsets[offsets_of(lists.value_lengths().to_numpy())])
 
+    def _packed_ids(self, word: str) -> bytes:
+        return array("i", self.table_ids(self.prefix_table(word))).tobytes()
+
     def _piece_table(self, piece: bytes, known: Sequence[int] = ()) -> list[int]:
         """The last token of each prefix of a piece, given those of its first prefixes."""
         # The last known entry is left out, since it may have been set for the end of a piece.
@@ -196,21 +200,22 @@ class PrefixEncoder:
 
     @cached_property
     def _packed_words(self) -> _Memo:
-        return _Memo(lambda word: array("i", self.table_ids(self.prefix_table(word))).tobytes())
+        return _Memo(self._packed_ids)
 
 
 class _Memo(dict):
-    """The results of a function of short sequences, forgotten whenever they take too much memory."""
+    """The results of a method of short sequences, forgotten whenever they take too much memory."""
 
-    def __init__(self, compute: Callable) -> None:
-        self._compute, self._size = compute, 0
+    def __init__(self, method: Callable) -> None:
+        # A strong reference would make a cycle, and a worker would carry the results into the next job.
+        self._method, self._size = WeakMethod(method), 0
 
     def __missing__(self, key: Sequence) -> object:
         if self._size > _REMEMBERED_BYTES:
             self.clear()
             self._size = 0
         self._size += _BYTES_PER_ENTRY + len(key)
-        self[key] = value = self._compute(key)
+        self[key] = value = self._method()(key)
         return value
 
 

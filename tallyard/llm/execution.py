@@ -23,6 +23,7 @@ from tallyard.sources.files import write_small_file
 from tallyard.sources.scratch import new_folder
 
 SLICE_BYTES = 4 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 _Rows = TypeVar("_Rows", pa.Array, pa.RecordBatch)
@@ -34,7 +35,7 @@ def map_column(values: Column, work: Callable[[pa.Array], pa.Array], returns: st
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(work, _slices(batches))
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     # The work is deterministic. Saying otherwise keeps Spark from repeating it for every use of the column.
     return F.arrow_udf(run, returns).asNondeterministic()(values)
 
@@ -82,10 +83,17 @@ def _slices(batches: Iterable[_Rows]) -> Iterator[_Rows]:
 
 
 def _arrow_schema(rows: DataFrame, schema: str) -> pa.Schema:
-    _ship_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send Python a slice at a time. Its default is 16 times that."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES * 7 // 8)
+    _ship_package(spark.sparkContext)
+
+
 @cache
 def _ship_package(context: SparkContext) -> None:
     """Send the library's source to the executors, once per application, so that they need not have it installed."""
