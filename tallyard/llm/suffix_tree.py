@@ -1,16 +1,16 @@
 """Language-model scores from a probabilistic suffix tree (Ron, Singer and Tishby, "The power of amnesia", 1996).
 
 A *symbol* is a word, with A-Z in lower case, or the end of a text, and a *context* is the few symbols before one. Both
-are known by 64-bit hashes. The tree holds the contexts that are frequent and whose next symbol is distributed
-differently than after their parent, which is the context without its oldest symbol. A symbol is scored in the longest
-context that the tree has for it:
+are known by 64-bit hashes. The tree holds every repeated context whose next symbol is distributed differently than
+after its parent, which is the context without its oldest symbol. A symbol is scored in the longest context that the
+tree has for it:
 
     P(w) = (c(w) + k) / (N + k (V + 1))                                at the root, where one class is all unknown words
     P(w | s) = (max(c(s, w) - 1, 0) + d(s) P(w | parent of s)) / n(s)   for n(s) occurrences with d(s) distinct symbols
 
-Each context is frequent, so there are few of them and they are broadcast. The next-symbol table grows with the corpus
-and stays distributed. It holds each entry's *lift*: the log of what the entry's own count adds to the second term.
-A text's log probability is then a plain sum, which takes one join.
+The contexts and the next-symbol table grow with the corpus and stay distributed. A context has a *backoff*, the log of
+d(s) / n(s), and an entry has a *lift*, the log of what its own count adds to the second term. A text's log probability
+is then a plain sum of such terms, which takes one join.
 """
 
 from __future__ import annotations
@@ -25,26 +25,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import chain_hash, offsets_of, owners_of, to_lists
-from tallyard.llm.execution import Columns, lean_storage, map_partitions, map_slices
-from tallyard.llm.texts import whole_text, word_hashes
-from tallyard.operators.joins import union_all
-from tallyard.sources.scratch import materialize, materialize_measured, scratch_scope
+from tallyard.llm.arrays import chain_hash, list_sums, owners_of, pack, run_starts, unpack
+from tallyard.llm.execution import Columns, lean_storage, map_groups, map_partitions, map_slices
+from tallyard.llm.key_filter import KeyFilter
+from tallyard.llm.texts import document_key, whole_text, word_hashes
+from tallyard.operators.joins import skew_join, union_all
+from tallyard.session import shuffle_partitions
+from tallyard.sources.scratch import materialize, materialize_measured, release, scratch_scope
 
 _ROOT, _END, _START = 0, 1, 2
+# These lay out the work, and change no result.
+_HOT_SHARE = 4e-3
+_SYMBOLS_PER_SHARD = 500_000
+_TERMS_PER_SHARD = 1_500_000
+_SHORT_CODES = np.iinfo(np.uint16).max
+
+_REPEATED = "depth long, parent long, context long, n long, d long, once long, symbol long, count long"
+_RETAINED = "context long, parent long, count long, backoff double"
+_SUMS = "doc_id long, text_hash long, n_tokens long, known long, base double, total double"
 
 
 @dataclass(frozen=True)
 class Growth:
     """Which contexts a tree retains.
 
-    A context must stand before ``min_share`` of all symbols, which allows ``1 / min_share`` of them per depth at any
-    corpus size. Its distribution must also diverge from its parent's by ``min_divergence`` (Kullback-Leibler, log10).
-    The divergence is estimated leaving each occurrence out, so chance differences fail the test. ``smoothing`` is k.
+    A context's distribution must diverge from its parent's by ``min_divergence`` (Kullback-Leibler, log10). The
+    divergence is estimated leaving each occurrence out, which takes two occurrences; ``min_count`` can ask for more.
+    The number of contexts has no limit. ``smoothing`` is k.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-4
+    min_count: int = 2
     min_divergence: float = 0.005
     smoothing: float = 0.1
 
@@ -53,11 +64,11 @@ class Growth:
 class SuffixTree:
     """A fitted tree.
 
-    ``contexts`` has the ``backoff`` log10(d / n) of each context but the root. ``entries`` has ``context``, ``symbol``,
-    ``count`` and ``lift``. ``unknown`` is the log10 probability of an unknown word at the root.
+    ``contexts`` has each ``context`` but the root, with its ``count`` and ``backoff``. ``entries`` has ``context``,
+    ``symbol``, ``count`` and ``lift``. ``unknown`` is the log10 probability of an unknown word at the root.
     """
 
-    contexts: pd.Series
+    contexts: DataFrame
     entries: DataFrame
     depth: int
     train_tokens: int
@@ -69,34 +80,37 @@ class SuffixTree:
         The scores are log10 probabilities of the whole text, under the root alone and under the tree. A null or empty
         text is its end alone. Repeated and null ids are kept as they are, and other columns are ignored.
 
-        Entries that make up ``1 / local_entries`` of the training tokens, hence at most ``local_entries`` per depth,
-        are broadcast. That takes the hot keys out of the join, and changes no score.
+        The most frequent lifts and backoffs, at most ``local_entries``, are broadcast, and the others are joined. That
+        takes the hot keys out of the join, and changes no score.
         """
-        key = _key(F.col("context"), F.col("symbol")).alias("key")
-        entries = self.entries.select(key, "lift", "count", (F.col("context") == _ROOT).alias("at_root"))
-        is_frequent = F.col("count") >= self.train_tokens / local_entries
-        frequent = entries.where(is_frequent).select("key", "lift").toArrow()
-        lifts = pd.Series(frequent["lift"].to_numpy(), frequent["key"].to_numpy())
-        tables, depth = docs.sparkSession.sparkContext.broadcast((self.contexts, lifts)), self.depth
-
-        texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-        schema = "doc_id long, n_tokens long, known long, base double, total double, rare array<long>"
-        begun = map_slices(texts, lambda rows: _score_locally(rows, *tables.value, depth), schema)
-        with lean_storage(docs.sparkSession):
-            begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-
-        found = begun.select("row", F.explode("rare").alias("key")).join(entries.where(~is_frequent), "key")
-        at_root = F.col("at_root").cast("long")
-        rest = found.select("row", at_root, at_root * F.col("lift"), "lift").toDF("row", "known", "base", "total")
-        floor = F.max("n_tokens") * self.unknown
-        sums = union_all([begun.drop("rare"), rest]).groupBy("row").agg(
-            F.max("doc_id").alias("doc_id"),
+        context = F.col("context")
+        lifts = self.entries.select(_key(context, F.col("symbol")), "lift", "count", context == _ROOT)
+        backoffs = self.contexts.select(context, "backoff", "count", F.lit(False))
+        terms = lifts.union(backoffs).toDF("key", "term", "count", "at_root")
+        frequent, rare, n_rare = _split_terms(terms, local_entries)
+        cluster, depth = docs.sparkSession.sparkContext, self.depth
+        tables = cluster.broadcast((frequent, KeyFilter.of(rare, n_rare)))
+        shards = max(cluster.defaultParallelism, math.ceil(n_rare / _TERMS_PER_SHARD))
+
+        texts = docs.select(F.col("doc_id").cast("long"), document_key().text_hash, whole_text())
+        texts = texts.toDF("doc_id", "text_hash", "text")
+        schema = f"{_SUMS}, shard int, keys binary"
+        begun = map_slices(texts, lambda rows: _score_locally(rows, *tables.value, depth, shards), schema)
+        # The keys travel packed. A task gets the terms of its shard first, and then streams the lookups past them.
+        schema = "shard int, keys binary, terms binary, at_root binary"
+        dealt = union_all([begun, map_slices(rare.drop("count"), lambda rows: _deal_terms(rows, shards), schema)])
+        dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions(F.col("terms").isNull())
+
+        # Rows that are equal in id and text are summed as one. Each of them states its number of tokens once.
+        copies, floor = F.count_if(F.col("n_tokens") > 0), F.max("n_tokens") * self.unknown
+        sums = map_partitions(dealt, _add_rare_terms, _SUMS).groupBy("doc_id", "text_hash").agg(
             F.max("n_tokens").alias("n_tokens"),
-            F.sum("known").alias("n_known"),
-            (floor + F.sum("base")).alias("base_score"),
-            (floor + F.sum("total")).alias("score"),
+            (F.sum("known") / copies).cast("long").alias("n_known"),
+            (floor + F.sum("base") / copies).alias("base_score"),
+            (floor + F.sum("total") / copies).alias("score"),
+            copies.alias("copies"),
         )
-        return sums.drop("row")
+        return sums.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("text_hash", "copies")
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -106,26 +120,31 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
     """
     texts = docs.select(whole_text().alias("text"))
     with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
-        candidates = _candidate_contexts(texts, growth)
-        counts = materialize(_count_next_symbols(texts, candidates.index, growth.max_depth))
-        sizes = counts.groupBy("context").agg(
-            F.sum("count").alias("n"), F.count("*").alias("d"), F.count_if(F.col("count") == 1).alias("once")
-        )
-        sizes = sizes.toArrow().to_pandas().set_index("context")
-        tokens, vocabulary, _ = map(int, sizes.loc[_ROOT]) if len(sizes) else (0, 0, 0)
+        hot = _hot_contexts(texts, _HOT_SHARE, growth.max_depth)
+        counts = materialize(_count_next_symbols(texts, hot.index, growth.max_depth))
+        words = counts.where(F.col("context") == _ROOT)
+        tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.smoothing * (vocabulary + 1)
-        frequent = candidates.join(sizes[sizes["n"] >= max(2, growth.min_share * tokens)], how="inner")
+        of_hot = materialize(_repeated_after_hot(counts, hot, growth))
+        of_cold = materialize(_repeated_after_cold(texts, hot.index, words, tokens, growth))
 
         smoothed = F.col("count") + growth.smoothing
-        at_root = {"probability": smoothed / mass, "lift": F.log10(smoothed / growth.smoothing), "gain": F.lit(0.0)}
-        levels = [counts.where(F.col("context") == _ROOT).withColumns(at_root)]
-        for _, contexts in frequent.groupby("depth"):
-            levels.append(materialize(_next_level(counts, contexts, levels[-1])))
-        retained = _retain(frequent, union_all(levels), growth.min_divergence)
-        in_tree = _small_table(docs, pd.DataFrame({"context": [_ROOT, *retained.index]}))
-        entries = keep(union_all(levels).join(in_tree, "context", "semi").drop("probability", "gain"))
-    backoffs = np.log10(retained["d"] / retained["n"])
-    return SuffixTree(backoffs, entries, growth.max_depth, tokens, math.log10(growth.smoothing / mass))
+        levels = [words.withColumns({"probability": smoothed / mass, "lift": F.log10(smoothed / growth.smoothing)})]
+        for depth in range(1, growth.max_depth + 1):
+            repeated = of_hot.unionByName(of_cold).where(F.col("depth") == depth)
+            levels.append(materialize(_next_level(repeated, levels[-1])))
+        release(of_hot, of_cold)
+
+        root, *levels = levels
+        stored = "context", "symbol", "count", "lift"
+        contexts = [docs.sparkSession.createDataFrame([], _RETAINED).limit(0)]
+        entries = [keep(root.select(*stored))]
+        for level in reversed(levels):
+            contexts.append(keep(_retain(level, contexts[-1], growth.min_divergence)))
+            entries.append(keep(skew_join(level.select(*stored), contexts[-1].select("context"), "context", "semi")))
+            release(level)
+    unknown = math.log10(growth.smoothing / mass)
+    return SuffixTree(union_all(contexts).drop("parent"), union_all(entries), growth.max_depth, tokens, unknown)
 
 
 def _key(context: Column | np.ndarray, symbol: Column | np.ndarray) -> Column | np.ndarray:
@@ -142,11 +161,15 @@ class _Symbols:
         self.offsets = offsets + np.arange(len(offsets))
         self.owners = owners_of(self.offsets)
 
+    def before(self, places: np.ndarray, distance: int) -> np.ndarray:
+        """The symbols at the given distance before some places."""
+        older = places - distance
+        inside = older >= self.offsets[self.owners[places]]
+        return np.where(inside, self.values[older * inside], _START)
+
     def lengthen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> np.ndarray:
         """The contexts of the given depth before some places, from those that are one symbol shorter."""
-        older = places - depth
-        inside = older >= self.offsets[self.owners[places]]
-        return chain_hash(contexts, np.where(inside, self.values[older * inside], _START))
+        return chain_hash(contexts, self.before(places, depth))
 
     def walk(self, known: pd.Index, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the root down, the places whose context of each depth is a known one, and those contexts."""
@@ -159,20 +182,20 @@ class _Symbols:
             yield places, contexts
 
 
-def _candidate_contexts(texts: DataFrame, growth: Growth) -> pd.DataFrame:
-    """The ``parent`` and ``depth`` of at most ``2 / min_share`` contexts per depth, the frequent ones among them.
+def _hot_contexts(texts: DataFrame, share: float, max_depth: int) -> pd.DataFrame:
+    """The ``parent`` and ``depth`` of the contexts too frequent to count in one shard. All others are *cold*.
 
-    Each slice reports what has half the share there. What goes unreported is less than half the share of the corpus,
-    so the reports of a frequent context add up to at least the other half.
+    Each slice reports what has half the ``share`` there. What goes unreported is less than half the share of the
+    corpus, so the reports of a context with the whole share add up to at least the other half.
     """
-    half_share = growth.min_share / 2
+    half_share = share / 2
 
     def report(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for symbols in (_Symbols(rows["text"]) for rows in slices):
             size = len(symbols.values)
             yield [_ROOT], [_ROOT], [0], [size]
             places, parents = np.arange(size), np.full(size, _ROOT)
-            for depth in range(1, growth.max_depth + 1):
+            for depth in range(1, max_depth + 1):
                 contexts = symbols.lengthen(places, parents, depth)
                 codes, distinct = pd.factorize(contexts)
                 counts, parent_of = np.bincount(codes), np.empty_like(distinct)
@@ -184,8 +207,11 @@ def _candidate_contexts(texts: DataFrame, growth: Growth) -> pd.DataFrame:
     reports = map_partitions(texts, report, "context long, parent long, depth long, count long")
     totals = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("count"))
     totals, measured = materialize_measured(totals, tokens=F.max("count"))
-    candidates = totals.where((F.col("depth") > 0) & (F.col("count") >= half_share * (measured["tokens"] or 0)))
-    return candidates.drop("count").toArrow().to_pandas().set_index("context")
+    tokens = measured["tokens"] or 0
+    if half_share * tokens > _SYMBOLS_PER_SHARD:
+        return _hot_contexts(texts, _SYMBOLS_PER_SHARD / tokens, max_depth)
+    hot = totals.where((F.col("depth") > 0) & (F.col("count") >= half_share * tokens))
+    return hot.drop("count").toArrow().to_pandas().set_index("context")
 
 
 def _count_next_symbols(texts: DataFrame, known: pd.Index, max_depth: int) -> DataFrame:
@@ -206,51 +232,201 @@ def _count_next_symbols(texts: DataFrame, known: pd.Index, max_depth: int) -> Da
     return partial.groupBy("context", "symbol").agg(F.sum("count").alias("count"))
 
 
-def _next_level(counts: DataFrame, contexts: pd.DataFrame, parents: DataFrame) -> DataFrame:
-    """The entries of the contexts of one depth, with their ``gain`` over the parent when an occurrence is left out.
+def _repeated_after_hot(counts: DataFrame, hot: pd.DataFrame, growth: Growth) -> DataFrame:
+    """The repeated entries of the hot contexts, with the context's ``n``, ``d`` and number of symbols seen ``once``.
+
+    The discount takes all of a count of 1, so such an entry has no lift and is not stored. A context without a repeated
+    entry predicts just what its parent does.
+    """
+    sizes = counts.groupBy("context").agg(
+        F.sum("count").alias("n"), F.count("*").alias("d"), F.count_if(F.col("count") == 1).alias("once")
+    )
+    contexts = hot.join(sizes.toArrow().to_pandas().set_index("context"), how="inner").reset_index()
+    repeated = counts.where(F.col("count") > 1).join(_small_table(counts, contexts), "context")
+    return repeated.where(F.col("n") >= growth.min_count)
+
 
-    The discount takes all of a count of 1, so such an entry has no lift and is not stored.
+def _repeated_after_cold(texts: DataFrame, hot: pd.Index, words: DataFrame, tokens: int, growth: Growth) -> DataFrame:
+    """The rows of :func:`_repeated_after_hot` for all other contexts.
+
+    Each symbol goes, with those before it, to the shard of its shortest cold context. That shard thereby has every
+    occurrence of the longer contexts too, so one shuffle serves all depths. Common words travel as two-byte codes.
+    """
+    spark, width = texts.sparkSession, growth.max_depth + 1
+    common = words.orderBy(F.desc("count")).limit(_SHORT_CODES).select("symbol").toArrow()["symbol"].to_numpy()
+    shared = spark.sparkContext.broadcast((hot, pd.Index(common)))
+    shards = max(shuffle_partitions(spark), math.ceil(tokens / _SYMBOLS_PER_SHARD))
+
+    def deal(rows: pa.RecordBatch) -> Columns:
+        (hot, common), symbols = shared.value, _Symbols(rows["text"])
+        places, contexts = np.arange(len(symbols.values)), np.full(len(symbols.values), _ROOT)
+        grams = np.column_stack([symbols.before(places, distance) for distance in range(width)])
+        shard_of = np.zeros(len(places), np.min_scalar_type(shards))
+        for depth in range(1, width):
+            contexts = chain_hash(contexts, grams[places, depth])
+            shard_of[places] = contexts % shards
+            is_hot = hot.get_indexer(contexts) >= 0
+            places, contexts = places[is_hot], contexts[is_hot]
+        sent = np.delete(np.arange(len(grams)), places)
+        sent = sent[np.argsort(shard_of[sent], kind="stable")]
+        shard_of, values = shard_of[sent].astype(np.int32), grams.take(sent, axis=0).ravel()
+        starts = np.flatnonzero(run_starts(shard_of))
+        codes, bounds = (common.get_indexer(values) + 1).astype(np.uint16), np.append(starts, len(sent)) * width
+        uncoded = np.flatnonzero(codes == 0)
+        return shard_of[starts], pack(codes, bounds), pack(values[uncoded], np.searchsorted(uncoded, bounds))
+
+    def count(shard: pa.Table) -> Columns:
+        (hot, common), codes = shared.value, unpack(shard["codes"], np.uint16)[0]
+        values = np.append(0, common)[codes]
+        values[codes == 0] = unpack(shard["uncoded"], np.int64)[0]
+        levels = _count_in_shard(values.reshape(-1, width), hot, growth)
+        return [np.concatenate(column) for column in zip(*levels)]
+
+    dealt = map_slices(texts, deal, "shard int, codes binary, uncoded binary")
+    # Hashing so few keys would give some tasks several shards and others none.
+    dealt = dealt.repartitionById(shuffle_partitions(spark), "shard")
+    return map_groups(dealt, ["shard"], count, _REPEATED)
+
+
+def _count_in_shard(grams: np.ndarray, hot: pd.Index, growth: Growth) -> Iterator[Columns]:
+    """Per depth, the repeated entries of the cold contexts. A row of ``grams`` is a symbol and those before it.
+
+    One occurrence is left out and one discounted, so only a count of three can make a divergence positive. A context
+    without such a count fails the test, as do all that lengthen it, and need not leave the shard.
+    """
+    places, parents = np.arange(len(grams)), np.full(len(grams), _ROOT)
+    for depth in range(1, grams.shape[1]):
+        codes, contexts = pd.factorize(chain_hash(parents, grams[places, depth]))
+        n = np.bincount(codes)
+        enough = n[codes] >= growth.min_count
+        places, parents, codes = places[enough], parents[enough], codes[enough]
+        symbols = grams[places, 0]
+        entries, keys = pd.factorize(_key(contexts[codes], symbols))
+        counts, at = np.bincount(entries), np.empty_like(keys)
+        at[entries] = np.arange(len(entries))
+        d, once = np.bincount(codes[at]), np.bincount(codes[at[counts == 1]], minlength=len(n))
+        may_pass = np.full(len(n), growth.min_divergence <= 0)
+        may_pass[codes[at[counts > 2]]] = True
+        at = at[(counts > 1) & may_pass[codes[at]]]
+        at = at[hot.get_indexer(contexts[codes[at]]) < 0]
+        at = at[np.argsort(codes[at])]
+        of, depths = codes[at], np.full(len(at), depth)
+        yield depths, parents[at], contexts[of], n[of], d[of], once[of], symbols[at], counts[entries[at]]
+        parents = contexts[codes]
+
+
+def _next_level(repeated: DataFrame, parents: DataFrame) -> DataFrame:
+    """The entries of one depth, each with its ``gain``: its part of the divergence when an occurrence is left out.
+
+    The ``backoff`` and ``single_gain``, the part of all symbols seen once, belong to the entry's context.
     """
     count, n, d, inherited = F.col("count"), F.col("n"), F.col("d"), F.col("inherited")
-    repeated = counts.where(count > 1).join(_small_table(counts, contexts.reset_index()), "context")
-    above = parents.select("context", "symbol", "probability").toDF("parent", "symbol", "inherited")
-    return repeated.join(above, ["parent", "symbol"]).select(
-        *counts.columns,
+    above = parents.select(_key(F.col("context"), F.col("symbol")), "probability").toDF("key", "inherited")
+    return repeated.join(above, _key(F.col("parent"), F.col("symbol")) == F.col("key")).select(
+        "parent",
+        "context",
+        "symbol",
+        "count",
         ((count - 1 + d * inherited) / n).alias("probability"),
         F.log10(1 + (count - 1) / (d * inherited)).alias("lift"),
-        (count * F.log10(((count - 2) / inherited + d) / (n - 1))).alias("gain"),
+        (count / n * F.log10(((count - 2) / inherited + d) / (n - 1))).alias("gain"),
+        (F.col("once") / n * F.log10(F.greatest(d - 1, F.lit(1)) / (n - 1))).alias("single_gain"),
+        F.log10(d / n).alias("backoff"),
+        "n",
     )
 
 
-def _retain(contexts: pd.DataFrame, entries: DataFrame, min_divergence: float) -> pd.DataFrame:
-    """The contexts that pass the divergence test, and the suffixes that lead to them."""
-    gains = entries.groupBy("context").agg(F.sum("gain").alias("gain")).toArrow().to_pandas().set_index("context")
-    of_repeated = gains["gain"].reindex(contexts.index, fill_value=0.0)
-    of_single = contexts["once"] * np.log10(np.maximum(contexts["d"] - 1, 1) / (contexts["n"] - 1))
-    kept = (of_repeated + of_single) / contexts["n"] >= min_divergence
-    for _ in contexts["depth"].unique():
-        kept |= contexts.index.isin(contexts["parent"][kept])
-    return contexts[kept]
+def _retain(level: DataFrame, longer: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts of one depth that pass the divergence test, or lead to one of the ``longer`` retained ones."""
+    needed = longer.select(F.col("parent").alias("context"), F.lit(True).alias("needed"))
+    passes = F.sum("gain") + F.max("single_gain") >= min_divergence
+    described = F.max("parent").alias("parent"), F.max("n").alias("count"), F.max("backoff").alias("backoff")
+    tested = union_all([level, needed]).groupBy("context").agg(*described, (passes | F.bool_or("needed")).alias("kept"))
+    return tested.where("kept").drop("kept")
 
 
 def _small_table(beside: DataFrame, contexts: pd.DataFrame) -> DataFrame:
-    """A row per context, of which there is a bounded number, marked for broadcast."""
+    """A row per hot context, of which there are few, marked for broadcast."""
     return F.broadcast(beside.sparkSession.createDataFrame(pa.Table.from_pandas(contexts, preserve_index=False)))
 
 
-def _score_locally(rows: pa.RecordBatch, backoffs: pd.Series, lifts: pd.Series, depth: int) -> Columns:
-    """Each text's sums over the tree's backoffs and the broadcast lifts, and the keys that are left to look up."""
+def _split_terms(terms: DataFrame, room: int) -> tuple[pd.Series, DataFrame, int]:
+    """At most ``room`` of the most frequent terms by their key, all other terms, and the number of those others."""
+    frequency = F.floor(4 * F.log2("count"))
+    classes = sorted(terms.groupBy(frequency).count().collect(), reverse=True)
+    least, taken = math.inf, 0
+    for of_class, size in classes:
+        if taken + size > room:
+            break
+        least, taken = of_class, taken + size
+    frequent, rare = terms.where(frequency >= least).select("key", "term").toArrow(), terms.where(frequency < least)
+    n_rare = sum(size for _, size in classes) - taken
+    return pd.Series(frequent["term"].to_numpy(), frequent["key"].to_numpy()), rare, n_rare
+
+
+def _score_locally(
+    rows: pa.RecordBatch, frequent: pd.Series, rare_filter: KeyFilter, max_depth: int, shards: int
+) -> Columns:
+    """A row per text with its sums over the broadcast terms, then one per text and shard with the keys to look up."""
     symbols = _Symbols(rows["text"])
-    hits, sums, rare_keys, rare_owners = [], [], [], []
-    for places, contexts in symbols.walk(backoffs.index, depth):
-        keys, owners = _key(contexts, symbols.values[places]), symbols.owners[places]
-        lift = lifts.reindex(keys).to_numpy()
-        is_rare = np.isnan(lift)
-        terms = np.where(is_rare, 0, lift) + backoffs.reindex(contexts, fill_value=0.0).to_numpy()
-        hits.append(np.bincount(owners[~is_rare], minlength=len(rows)))
-        sums.append(np.bincount(owners, terms, len(rows)))
+    sums, rare_keys, rare_owners = [], [], []
+
+    def add_terms(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Returns which keys are among the frequent terms, and which may be among the rare ones."""
+        at = frequent.index.get_indexer(keys)
+        is_frequent, is_rare = at >= 0, at < 0
+        is_rare[~is_frequent] = rare_filter.may_hold(keys[~is_frequent])
+        sums.append(np.bincount(owners[is_frequent], frequent.to_numpy()[at[is_frequent]], len(rows)).astype(float))
         rare_keys.append(keys[is_rare])
         rare_owners.append(owners[is_rare])
+        return is_frequent, is_rare
+
+    is_known, _ = add_terms(_key(_ROOT, symbols.values), symbols.owners)
+    places, contexts = np.arange(len(symbols.values)), np.full(len(symbols.values), _ROOT)
+    for depth in range(1, max_depth + 1):
+        contexts = symbols.lengthen(places, contexts, depth)
+        may_be_retained = np.logical_or(*add_terms(contexts, symbols.owners[places]))
+        places, contexts = places[may_be_retained], contexts[may_be_retained]
+        add_terms(_key(contexts, symbols.values[places]), symbols.owners[places])
     keys, owners = np.concatenate(rare_keys), np.concatenate(rare_owners)
-    rare = to_lists(keys[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=len(rows))))
-    return rows["doc_id"], np.diff(symbols.offsets), hits[0], sums[0], sum(sums), rare
+    owners, shard_of = owners.astype(np.min_scalar_type(len(rows))), (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.lexsort((shard_of, owners))
+    starts = np.flatnonzero(run_starts(owners[order], shard_of[order]))
+    ids = rows.select(["doc_id", "text_hash"]).take(np.append(np.arange(len(rows)), owners[order[starts]]))
+    known = np.bincount(symbols.owners[is_known], minlength=len(rows))
+    begun = [np.pad(column, (0, len(starts))) for column in (np.diff(symbols.offsets), known, sums[0], sum(sums))]
+    home = chain_hash(rows["text_hash"].to_numpy(), rows["doc_id"].fill_null(0).to_numpy()) % shards
+    bounds = np.pad(np.append(starts, len(keys)), (len(rows), 0))
+    return *ids.columns, *begun, np.append(home, shard_of[order[starts]]).astype(np.int32), pack(keys[order], bounds)
+
+
+def _deal_terms(rows: pa.RecordBatch, shards: int) -> Columns:
+    """The terms of a slice, packed into one row per shard."""
+    keys, terms, at_root = (rows[name].to_numpy(zero_copy_only=False) for name in ("key", "term", "at_root"))
+    shard_of = (keys % shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard_of, kind="stable")
+    bounds = np.append(np.flatnonzero(run_starts(shard_of[order])), len(keys))
+    return shard_of[order[bounds[:-1]]].astype(np.int32), *(pack(of[order], bounds) for of in (keys, terms, at_root))
+
+
+def _add_rare_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The rows of texts, with the terms of their keys added to their sums. The rows of terms must come first."""
+    parts, index = [], None
+    for rows in slices:
+        n_parts = len(rows) - rows["terms"].null_count
+        if index is None:
+            parts.append(rows[:n_parts])
+            if n_parts == len(rows):
+                continue
+            table = pa.Table.from_batches(parts)
+            index = pd.Index(unpack(table["keys"], np.int64)[0])
+            # A key without a term is found at -1, where it adds nothing.
+            terms = np.append(unpack(table["terms"], np.float64)[0], 0)
+            at_root = np.append(unpack(table["at_root"], bool)[0], False)
+        rows = rows[n_parts:]
+        keys, offsets = unpack(rows["keys"], np.int64)
+        at = index.get_indexer(keys)
+        found, is_word = terms[at], at_root[at]
+        added = {"known": is_word.astype(np.int64), "base": is_word * found, "total": found}
+        sums = (rows[name].to_numpy() + list_sums(values, offsets) for name, values in added.items())
+        yield rows["doc_id"], rows["text_hash"], rows["n_tokens"], *sums

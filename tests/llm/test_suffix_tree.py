@@ -5,13 +5,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyard.llm import jobs
+from tallyard.llm import jobs, key_filter, suffix_tree
 from tallyard.llm.jobs_sql import UNIGRAM_SCORES_SQL
 from tallyard.llm.suffix_tree import Growth, fit_suffix_tree
 from tests.llm.corpus import documents, odd_rows, prose, run_sql
 from tests.support import sample_folder
 
-GROWTH = Growth(max_depth=3, min_share=0.004)
+GROWTH = Growth(max_depth=3, min_count=5)
 WORDS = list("abcdefgh")
 TRAINING = [f"{prose(n, 9, WORDS)} {'Red big fish' if n % 2 else 'old big tree'} rare{n % 50}" for n in range(80)]
 
@@ -23,12 +23,11 @@ def events(text):
 
 
 class PlainTree:
-    def __init__(self, texts):
+    def __init__(self, texts, least=GROWTH.min_count):
         self.counts = defaultdict(Counter)
         for history, symbol in (event for text in texts for event in events(text)):
             for start in range(len(history) + 1):
                 self.counts[history[start:]][symbol] += 1
-        least = max(2, GROWTH.min_share * self.counts[()].total())
         frequent = [context for context, after in self.counts.items() if context and after.total() >= least]
         passed = [context for context in frequent if self.divergence(context) >= GROWTH.min_divergence]
         self.contexts = {context[start:] for context in passed for start in range(len(context))}
@@ -71,7 +70,7 @@ def trees(spark):
 def test_only_contexts_that_tell_something_are_retained(trees):
     tree, plain = trees
     assert (b"red", b"big") in plain.contexts and (b"a", b"red", b"big") in plain.refused
-    assert len(tree.contexts) == len(plain.contexts)
+    assert tree.contexts.count() == len(plain.contexts)
 
 
 @pytest.mark.parametrize("local_entries", [1, 50, 10**6])
@@ -82,6 +81,25 @@ def test_scores_are_the_same_however_much_is_broadcast(spark, trees, local_entri
     assert rounded(tree.score(documents(spark, rows), local_entries)) == expected
 
 
+def test_a_rare_context_that_tells_something_is_retained_however_large_the_corpus(spark):
+    texts = [*["x " * 500] * 80, *["pale blue dot", "deep blue sea"] * 3]
+    tree, plain = fit_suffix_tree(documents(spark, enumerate(texts))), PlainTree(texts, least=2)
+    assert (b"pale", b"blue") in plain.contexts
+    rows = list(enumerate(["pale blue dot", "pale blue sea", "x deep blue sea"]))
+    assert rounded(tree.score(documents(spark, rows))) == Counter((n, *plain.scores(text)) for n, text in rows)
+    assert tree.contexts.count() == len(plain.contexts)
+
+
+def test_small_shards_and_an_overfull_filter_change_nothing(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_HOT_SHARE", 0.5)
+    monkeypatch.setattr(suffix_tree, "_SYMBOLS_PER_SHARD", 70)
+    monkeypatch.setattr(key_filter, "_MAX_CELLS", 2)
+    rows = list(enumerate([*TRAINING, "a red big tree fish old unheard big tree"]))
+    tree, plain = fit_suffix_tree(documents(spark, rows[:-1])), PlainTree(TRAINING, least=2)
+    assert tree.contexts.count() == len(plain.contexts)
+    assert rounded(tree.score(documents(spark, rows), 50)) == Counter((n, *plain.scores(text)) for n, text in rows)
+
+
 def test_every_state_is_a_probability_distribution(trees):
     _, plain = trees
     symbols = [*plain.counts[()], "any unknown word"]
