@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.llm.texts import document_key, spare_name, whole_text
+from tallyard.operators.joins import skew_join
 from tallyard.sources.scratch import materialize, materialize_measured
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
@@ -64,7 +65,8 @@ class MatchRules:
 
     It does if its windows cover ``enough_tokens`` of the item or ``enough_share`` of them. An item shorter than a
     ``window`` must match whole, and one below ``shortest_item`` is too short to tell from chance and matches nothing.
-    A run whose ``consistency`` is too low counts only with its verbatim windows.
+    A run whose ``consistency`` is too low counts only with its verbatim windows. A template window that is more than
+    half slots counts only in a run that a telling window anchors: a verbatim one, or one with fewer slots.
     """
 
     window: int = 8
@@ -131,11 +133,21 @@ def with_templates(rows: DataFrame, *kept: Column) -> DataFrame:
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFrame:
-    item_windows, widths = _item_windows(benchmark, rules)
-    doc_windows = _windows(with_templates(docs, document_key().alias("document")), F.lit(widths), rules.window)
-    hits = doc_windows.select("document", "hash", "at", _in_window("tokens").alias("found")).join(item_windows, "hash")
-
-    per_item = _runs(hits, rules).groupBy("document", "item")
+    telling, slot_heavy, widths = _item_windows(benchmark, rules)
+    hits = _document_windows(docs, widths, rules).join(telling, "hash")
+    if slot_heavy is None:
+        runs = _runs(hits, rules)
+    else:
+        # Only the documents with a hit are searched again, and only where that hit puts a slot-heavy window.
+        anchors = materialize(hits.select("document", "item", _shift()).distinct())
+        sought = skew_join(anchors, slot_heavy, "item").withColumn("at", F.col("shift") + F.col("item_at"))
+        windows = _document_windows(_anchored(docs, anchors), widths, rules)
+        hits = windows.join(telling, "hash")
+        more = materialize(windows.join(sought.drop("shift"), ["document", "at", "hash"]))
+        # A run is also judged without its slot-heavy windows, so that a conflict in those takes nothing away.
+        runs = _runs(hits, rules).union(_runs(hits.unionByName(more), rules))
+
+    per_item = runs.groupBy("document", "item")
     matched = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
     matches = per_item.agg(matched.alias("matched_tokens"), F.bool_or("reparameterised").alias("reparameterised"))
     coverage = F.col("matched_tokens") / F.col("item.length")
@@ -143,6 +155,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules) -> DataFram
     return leaks.select("document", "item.item_id", "matched_tokens", coverage.alias("coverage"), "reparameterised")
 
 
+def _anchored(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", "text", document_key().alias("document"))
+    wanted = materialize(anchors.select("document").distinct())
+    return materialize(texts.join(wanted, "document", "semi").drop("document"))
+
+
+def _shift() -> Column:
+    return (F.col("at") - F.col("item_at")).alias("shift")
+
+
+def _document_windows(docs: DataFrame, widths: list[int], rules: MatchRules) -> DataFrame:
+    windows = _windows(with_templates(docs, document_key().alias("document")), F.lit(widths), rules.window)
+    return windows.select("document", "hash", "at", _in_window("tokens").alias("found"))
+
+
 def _windows(rows: DataFrame, widths: Column, widest: int) -> DataFrame:
     """A row with ``at``, ``width`` and ``hash`` for every window of the tokens and of the template."""
     view, at, width = F.col("view"), F.col("at"), F.col("width")
@@ -160,14 +187,17 @@ def _is_slot(token: Column) -> Column:
     return token.isin(NUMBER, NAME, UNIT)
 
 
-def _item_windows(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, list[int]]:
-    """The benchmark's windows, marked for broadcast only if their measured size allows it, and their widths."""
+def _item_windows(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame | None, list[int]]:
+    """The benchmark's telling windows, its slot-heavy ones if it has any, and the widths of all.
+
+    The telling ones are marked for broadcast only if their measured size allows it.
+    """
     length = F.size("tokens")
     items = with_templates(benchmark, F.col("item_id")).where(length >= rules.shortest_item)
     windows = _windows(items, F.array(F.least(length, F.lit(rules.window))), rules.window)
-    # A window that is mostly slots would match any table of figures or any title.
-    telling = windows.where(2 * F.size(F.filter(_in_window("view"), _is_slot)) <= F.col("width"))
-    described = telling.select(
+    # On its own, a window that is mostly slots would match any table of figures or any title.
+    described = windows.select(
+        (2 * F.size(F.filter(_in_window("view"), _is_slot)) > F.col("width")).alias("heavy"),
         "hash",
         F.struct("item_id", F.xxhash64("tokens").alias("text_hash"), length.alias("length")).alias("item"),
         F.col("at").alias("item_at"),
@@ -176,9 +206,13 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> tuple[DataFrame, l
     )
     size = 2 * F.octet_length(F.concat_ws("", "asked")) + _BYTES_PER_TOKEN * F.size("asked")
     widths = F.collect_set(F.size("asked"))
-    stored, measured = materialize_measured(described.distinct(), size=F.sum(size), widths=widths)
-    fits = (measured["size"] or 0) <= _BROADCAST_BYTES
-    return F.broadcast(stored) if fits else stored.hint("merge"), sorted(measured["widths"]) or [rules.window]
+    heavy = F.col("heavy")
+    stored, measured = materialize_measured(
+        described.distinct(), size=F.sum(F.when(~heavy, size)), widths=widths, heavy=F.count_if(heavy)
+    )
+    telling, slot_heavy = stored.where(~heavy).drop("heavy"), stored.where(heavy).drop("heavy")
+    telling = F.broadcast(telling) if (measured["size"] or 0) <= _BROADCAST_BYTES else telling.hint("merge")
+    return telling, slot_heavy if measured["heavy"] else None, sorted(measured["widths"]) or [rules.window]
 
 
 def _runs(hits: DataFrame, rules: MatchRules) -> DataFrame:
@@ -187,7 +221,7 @@ def _runs(hits: DataFrame, rules: MatchRules) -> DataFrame:
         "document",
         "item",
         "item_at",
-        (F.col("at") - F.col("item_at")).alias("shift"),
+        _shift(),
         (F.col("asked") == F.col("found")).alias("verbatim"),
         F.posexplode(F.arrays_zip("kind", "asked", "found")).alias("step", "token"),
     )

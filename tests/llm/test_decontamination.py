@@ -71,6 +71,23 @@ def test_leaks_are_found_whether_or_not_the_benchmark_fits_a_broadcast(spark, it
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_slot_heavy_windows_count_in_a_run_that_a_telling_one_anchors(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(decontamination, "_BROADCAST_BYTES", broadcast_bytes)
+    # Questions made up for the test.
+    asked = ["Tom has 3 kg, Ann 5 kg and Bob 7 kg. How much in all?", f"Tom {prose(7, 12)} 1 2 3 4 5 5 5 5 5"]
+    texts = [
+        around("Eva has 4 lb, Max 9 lb and Ida 2 lb. How much in all?"),
+        around("Eva has 4 lb, Eva 9 km and Eva 2 oz. How much in all?"),
+        around("Eva has 4 lb, Max 9 lb and Ida 2 lb. How odd!"),
+        f"Eva has 4 lb, Max 9 lb and Ida. {prose(8, 9)} 9 lb and Ida 2 lb. How much in all?",
+        f"Eva {prose(7, 12)} 11 12 13 14 15 16 17 18 19",
+    ]
+    benchmark = documents(spark, enumerate(asked), "item_id long, text string")
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark).drop("coverage")
+    assert sorted(leaks.collect()) == [(0, 0, 15, True), (4, 1, 17, True)]
+
+
 def test_odd_rows_are_kept_and_a_leak_takes_only_its_own_row(spark, items):
     clean, leaked = odd_rows(), [(50, PASSAGE), (None, SHORT), (None, SHORT)]
     docs = documents(spark, clean + leaked)
