@@ -6,6 +6,8 @@
 4. Each set is compared with one *leader* per prefix shingle. That connects a family of near copies in linear time.
 5. Sets that share a prefix shingle and are still apart are compared in bounded tiles, so no link is lost.
 
+Where links are listed or counted, step 4 is left out, and all sets that share a prefix shingle meet in the tiles.
+
 :mod:`tallyard.llm.set_overlap` has the length, positional and suffix filters and the verification, which no pair
 undergoes twice. Shingles and sets are known by their hashes; nothing else is approximate.
 """
@@ -38,7 +40,11 @@ _HASH_BITS, _CLASSES_PER_DOUBLING = 55, 4
 
 
 def similarity_groups(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, tile_tokens: int = 500_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    tile_tokens: int = 500_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``component_size``.
 
@@ -49,8 +55,12 @@ def similarity_groups(
     A text that is null or has no word links with nothing. Rows that repeat an id, or have none, are documents of their
     own. Other columns are ignored. ``tile_tokens`` sizes the tasks that compare sets, and changes no result.
     The texts are read twice and must come in the same order whenever a task is repeated, so pass a stored table.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Every link is then verified, which
+    in a family of near copies takes time that grows with its square. The links are summed in the tiles, not stored.
     """
-    members = _members(docs, shingle_words, Threshold.of(similarity), tile_tokens)
+    find_members = _counted_members if count_links else _members
+    members = find_members(docs, shingle_words, Threshold.of(similarity), tile_tokens)
     summary = F.min("document.doc_id").alias("smallest"), F.count("*").alias("documents")
     named = skew_join(members, members.groupBy("component").agg(*summary), "component", "left")
     return named.select(
@@ -58,6 +68,7 @@ def similarity_groups(
         F.col("size").alias("n_shingles"),
         F.coalesce("smallest", "document.doc_id").alias("component_id"),
         F.coalesce("documents", F.lit(1)).alias("component_size"),
+        *(["n_links"] if count_links else []),
     )
 
 
@@ -114,6 +125,23 @@ def _members(docs: DataFrame, shingle_words: int, threshold: Threshold, tile_tok
         return keep(joined.select("document", "size", F.coalesce("component", "set_id").alias("component")))
 
 
+def _counted_members(docs: DataFrame, shingle_words: int, threshold: Threshold, tile_tokens: int) -> DataFrame:
+    """The rows of :func:`_members` with their ``n_links``, from the join that finds every link."""
+    with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
+        members, sets = _members_and_sets(docs, shingle_words, threshold)
+        copies = materialize(members.groupBy("set_id").agg(F.count("*").alias("copies")))
+        strays = _unconnected(materialize(_prefixes(sets, threshold, tile_tokens))).withColumn("stray", F.lit(True))
+        seats, weighed = materialize(_seats(strays, threshold)), _unconnected(sets).join(copies, "set_id")
+        tallies = materialize(_join_in_tiles(seats, weighed, threshold, Tile.tallies, "a", "b", "reached"))
+
+        links = tallies.where(F.col("a") != F.col("b")).select("a", "b")
+        components = connected_components(sets.select("set_id").toDF("node"), links).toDF("set_id", "component")
+        reached = copies.union(tallies.select("a", "reached")).groupBy("set_id")
+        per_set = reached.agg((F.sum("copies") - 1).alias("n_links")).join(components, "set_id", "left")
+        joined = skew_join(members, per_set, "set_id", "left").fillna(0, ["n_links"])
+        return keep(joined.select("document", "size", F.coalesce("component", "set_id").alias("component"), "n_links"))
+
+
 def _members_and_sets(docs: DataFrame, width: int, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
     """Each ``document`` with its ``set_id`` and ``size``, and the sets that may link with others."""
     identity = map_column(whole_text(), partial(_identify_sets, width=width), "set_id long, size long")

@@ -100,8 +100,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, similarity: float = 0.85
 ) -> DataFrame:
-    """Give each document the smallest id that it reaches through documents with nearly the same word shingles."""
-    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words, similarity)
+    """Give each document the smallest id that it reaches through documents with nearly the same word shingles.
+
+    ``n_links`` is the number of other documents that are that close to it.
+    """
+    return similarity_groups(read_table(spark, data_dir, "documents"), shingle_words, similarity, count_links=True)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: int = 0) -> DataFrame:

@@ -54,7 +54,7 @@ class Tile:
 
     def __init__(self, rows: pa.Table, threshold: Threshold) -> None:
         rows = rows.sort_by([("size", "ascending"), ("set_id", "ascending")])
-        self._threshold = threshold
+        self._threshold, self._rows = threshold, rows
         self._ids, self._sizes, self._sides = rows["set_id"].to_numpy(), rows["size"].to_numpy(), rows["side"]
         self._components = rows["component"].to_numpy().copy()
         self._tried = [set(others) for others in rows["tried"].to_pylist()]
@@ -78,6 +78,18 @@ class Tile:
                 yield int(self._components[probe]), component
                 self._components[self._components == self._components[probe]] = component
 
+    def tallies(self) -> Iterator[tuple[int, int, int]]:
+        """Per linked set, the smallest id connected with it, and the summed ``copies`` of the sets it links with."""
+        copies, smallest = self._rows["copies"].to_numpy(), self._ids.copy()
+        reached = np.zeros(len(copies), np.int64)
+        for probe, others, _ in self._matches():
+            reached[probe] += copies[others].sum()
+            reached[others] += copies[probe]
+            if (smallest[others] != smallest[probe]).any():
+                merged = np.append(smallest[others], smallest[probe])
+                smallest[np.isin(smallest, merged)] = merged.min()
+        return zip(self._ids[reached > 0], smallest[reached > 0], reached[reached > 0])
+
     def _matches(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per set, the shorter sets that it links with and its overlap with each."""
         left = self._sides.fill_null(True).to_numpy()[self._owners]

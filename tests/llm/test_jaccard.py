@@ -31,12 +31,15 @@ def components(count, pairs):
     return groups
 
 
-def brute_force(rows, width, similarity):
+def brute_force(rows, width, similarity, count_links=False):
     texts = [(text or "").encode().lower().split() for _, text in rows]
     sets = [{tuple(text[at : at + width]) for at in range(max(len(text) - width + 1, bool(text)))} for text in texts]
+    pairs = links(sets, similarity)
+    n_links = Counter(end for pair in pairs for end in pair)
     return Counter(
         (doc_id, len(shingles), min({rows[member][0] for member in group} - {None}, default=None), len(group))
-        for (doc_id, _), shingles, group in zip(rows, sets, components(len(rows), links(sets, similarity)))
+        + ((n_links[at],) if count_links else ())
+        for at, ((doc_id, _), shingles, group) in enumerate(zip(rows, sets, components(len(rows), pairs)))
     )
 
 
@@ -96,6 +99,16 @@ def test_pairs_and_link_counts_equal_brute_force(spark):
     assert [rows.count() for rows in similar_pairs(documents(spark, []))] == [0, 0]
 
 
+def test_groups_count_every_link_across_tiles_and_exact_copies(spark):
+    dice, texts = random.Random(0), [prose(number, 60) for number in range(3)]
+    for _ in range(90):
+        texts.append(edited(dice.choice(texts), dice, dice.randrange(3)))
+    rows = [*enumerate(texts, start=100), *odd_rows()]
+    groups = similarity_groups(documents(spark, rows), 4, 0.8, tile_tokens=300, count_links=True)
+    assert bag(groups) == brute_force(rows, 4, 0.8, count_links=True)
+    assert similarity_groups(documents(spark, []), count_links=True).collect() == []
+
+
 def test_a_large_family_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
     seated, real = [], jaccard._join_in_tiles
     monkeypatch.setattr(jaccard, "_join_in_tiles", lambda *given: seated.append(given[0].count()) or real(*given))
@@ -121,5 +134,5 @@ def test_tables_without_a_word(spark, rows):
 
 
 def test_the_job_equals_brute_force(spark):
-    expected = brute_force(sample_rows("documents", "doc_id", "text"), 4, 0.85)
+    expected = brute_force(sample_rows("documents", "doc_id", "text"), 4, 0.85, count_links=True)
     assert bag(jobs.near_duplicate_groups(spark, sample_folder("sf0.001"))) == expected
