@@ -10,7 +10,10 @@ tree has for it:
 
 The contexts and the next-symbol table grow with the corpus and stay distributed. A context has a *backoff*, the log of
 d(s) / n(s), and an entry has a *lift*, the log of what its own count adds to the second term. A text's log probability
-is then a plain sum of such terms, which takes one join.
+is then a plain sum of such terms.
+
+The root and the hot contexts are tables of rows. The cold contexts, which are nearly all, are grown and kept packed in
+the shards of :mod:`tallyard.llm.grams`. A large corpus is shuffled in passes, each freeing its disk for the next.
 """
 
 from __future__ import annotations
@@ -18,31 +21,52 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.arrays import chain_hash, list_sums, owners_of, pack, run_starts, unpack
+from tallyard.llm.arrays import chain_hash, list_sums, offsets_of, run_starts, unpack
 from tallyard.llm.execution import Columns, lean_storage, map_groups, map_partitions, map_slices
+from tallyard.llm.grams import (
+    CODED_WORDS,
+    CONTEXT,
+    ENTRY,
+    ROOT,
+    START,
+    Layout,
+    Symbols,
+    deal,
+    entry_key,
+    records,
+    targets_of,
+)
 from tallyard.llm.key_filter import KeyFilter
-from tallyard.llm.texts import document_key, whole_text, word_hashes
+from tallyard.llm.texts import whole_text
+from tallyard.llm.tree_lookups import LocalTerms, pack_lifts, sum_terms
 from tallyard.operators.joins import skew_join, union_all
-from tallyard.session import shuffle_partitions
 from tallyard.sources.scratch import materialize, materialize_measured, release, scratch_scope
 
-_ROOT, _END, _START = 0, 1, 2
 # These lay out the work, and change no result.
 _HOT_SHARE = 4e-3
 _SYMBOLS_PER_SHARD = 500_000
-_TERMS_PER_SHARD = 1_500_000
-_SHORT_CODES = np.iinfo(np.uint16).max
+_SHARDS_PER_TASK = 4
+_TERMS_PER_BIN = 600_000
+# A pass reads all texts again, so a small corpus takes one and no corpus takes more than a few.
+_SYMBOLS_PER_FITTING_PASS, _MAX_FITTING_PASSES = 10_000_000, 2
+_BYTES_PER_SCORING_PASS, _MAX_SCORING_PASSES = 64 << 20, 4
+
+_COUNTED_CONTEXT = np.dtype(
+    [("context", "i8"), ("parent", "i8"), ("entries", "i4"), ("n", "i4"), ("d", "i4"), ("once", "i4")]
+)
+_COUNTED_ENTRY = np.dtype([("symbol", "i8"), ("count", "i4")])
+_LEVEL = "shard int, depth int, contexts binary, entries binary"
 
-_REPEATED = "depth long, parent long, context long, n long, d long, once long, symbol long, count long"
-_RETAINED = "context long, parent long, count long, backoff double"
-_SUMS = "doc_id long, text_hash long, n_tokens long, known long, base double, total double"
+_Values = TypeVar("_Values", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -64,53 +88,88 @@ class Growth:
 class SuffixTree:
     """A fitted tree.
 
-    ``contexts`` has each ``context`` but the root, with its ``count`` and ``backoff``. ``entries`` has ``context``,
-    ``symbol``, ``count`` and ``lift``. ``unknown`` is the log10 probability of an unknown word at the root.
+    ``hot_contexts`` and ``hot_entries``, which include the root's, are rows. ``branches`` has the rest, packed per
+    shard and depth. ``unknown`` is the log10 probability of an unknown word at the root.
     """
 
-    contexts: DataFrame
-    entries: DataFrame
-    depth: int
+    hot_contexts: DataFrame
+    hot_entries: DataFrame
+    branches: DataFrame
+    layout: Layout
     train_tokens: int
     unknown: float
 
+    @property
+    def depth(self) -> int:
+        return self.layout.depth
+
+    @property
+    def contexts(self) -> DataFrame:
+        """Each ``context`` but the root, with its ``count`` and ``backoff``."""
+
+        def unpacked(rows: pa.RecordBatch) -> Columns:
+            contexts = unpack(rows["contexts"], CONTEXT)[0]
+            return contexts["context"].copy(), contexts["count"].astype(np.int64), contexts["backoff"].copy()
+
+        cold = map_slices(self.branches.select("contexts"), unpacked, "context long, count long, backoff double")
+        return self.hot_contexts.unionByName(cold)
+
+    @property
+    def entries(self) -> DataFrame:
+        """The next-symbol table: ``context``, ``symbol``, ``count`` and ``lift``."""
+
+        def unpacked(rows: pa.RecordBatch) -> Columns:
+            contexts, entries = unpack(rows["contexts"], CONTEXT)[0], unpack(rows["entries"], ENTRY)[0]
+            context_of = np.repeat(contexts["context"], contexts["entries"])
+            return context_of, entries["symbol"].copy(), entries["count"].astype(np.int64), entries["lift"].copy()
+
+        schema = "context long, symbol long, count long, lift double"
+        return self.hot_entries.unionByName(map_slices(self.branches.select("contexts", "entries"), unpacked, schema))
+
     def score(self, docs: DataFrame, local_entries: int = 2_000_000) -> DataFrame:
         """One row per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         The scores are log10 probabilities of the whole text, under the root alone and under the tree. A null or empty
         text is its end alone. Repeated and null ids are kept as they are, and other columns are ignored.
 
-        The most frequent lifts and backoffs, at most ``local_entries``, are broadcast, and the others are joined. That
-        takes the hot keys out of the join, and changes no score.
+        The most frequent lifts of the root and the hot contexts, at most ``local_entries``, are broadcast, and all
+        others are joined. That takes the hot keys out of the join, and changes no score.
         """
-        context = F.col("context")
-        lifts = self.entries.select(_key(context, F.col("symbol")), "lift", "count", context == _ROOT)
-        backoffs = self.contexts.select(context, "backoff", "count", F.lit(False))
-        terms = lifts.union(backoffs).toDF("key", "term", "count", "at_root")
-        frequent, rare, n_rare = _split_terms(terms, local_entries)
-        cluster, depth = docs.sparkSession.sparkContext, self.depth
-        tables = cluster.broadcast((frequent, KeyFilter.of(rare, n_rare)))
-        shards = max(cluster.defaultParallelism, math.ceil(n_rare / _TERMS_PER_SHARD))
-
-        texts = docs.select(F.col("doc_id").cast("long"), document_key().text_hash, whole_text())
-        texts = texts.toDF("doc_id", "text_hash", "text")
-        schema = f"{_SUMS}, shard int, keys binary"
-        begun = map_slices(texts, lambda rows: _score_locally(rows, *tables.value, depth, shards), schema)
-        # The keys travel packed. A task gets the terms of its shard first, and then streams the lookups past them.
-        schema = "shard int, keys binary, terms binary, at_root binary"
-        dealt = union_all([begun, map_slices(rare.drop("count"), lambda rows: _deal_terms(rows, shards), schema)])
-        dealt = dealt.repartitionById(shards, "shard").sortWithinPartitions(F.col("terms").isNull())
-
-        # Rows that are equal in id and text are summed as one. Each of them states its number of tokens once.
-        copies, floor = F.count_if(F.col("n_tokens") > 0), F.max("n_tokens") * self.unknown
-        sums = map_partitions(dealt, _add_rare_terms, _SUMS).groupBy("doc_id", "text_hash").agg(
-            F.max("n_tokens").alias("n_tokens"),
-            (F.sum("known") / copies).cast("long").alias("n_known"),
-            (floor + F.sum("base") / copies).alias("base_score"),
-            (floor + F.sum("total") / copies).alias("score"),
-            copies.alias("copies"),
+        spark, doc_id, copies = docs.sparkSession, F.col("doc_id").cast("long"), F.col("copies")
+        # Rows that are equal in id and text have one owner, and are summed as one.
+        texts = docs.select(doc_id, F.xxhash64(doc_id.isNull(), doc_id, "text"), whole_text())
+        texts = texts.toDF("doc_id", "owner", "text")
+        sizes = F.count("*").alias("copies"), F.sum(F.octet_length("text")).alias("bytes")
+        owners, measured = materialize_measured(texts.groupBy("owner", "doc_id").agg(*sizes), bytes=F.sum("bytes"))
+        passes = _passes(measured["bytes"] or 0, _BYTES_PER_SCORING_PASS, _MAX_SCORING_PASSES)
+        with lean_storage(spark), scratch_scope(spark) as keep:
+            tree, local = self._deal_terms(local_entries)
+            shares = (texts.where(F.pmod(F.hash("owner"), F.lit(passes)) == turn) for turn in range(passes))
+            sums = [keep(sum_terms(share.drop("doc_id"), tree, local)) for share in shares]
+            local.unpersist()
+
+        base = F.col("tokens") / copies * self.unknown + F.col("at_root") / copies
+        scores = owners.join(union_all(sums), "owner").select(
+            "doc_id",
+            (F.col("tokens") / copies).cast("long").alias("n_tokens"),
+            (F.col("known") / copies).cast("long").alias("n_known"),
+            base.alias("base_score"),
+            (base + F.col("in_contexts") / copies).alias("score"),
+            F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
         )
-        return sums.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("text_hash", "copies")
+        return scores.drop("copy")
+
+    def _deal_terms(self, local_entries: int) -> tuple[DataFrame, Broadcast[LocalTerms]]:
+        """The terms that are joined, packed and with their ``bin``, and those that are broadcast."""
+        cluster, context = self.branches.sparkSession.sparkContext, F.col("context")
+        lifts = self.hot_entries.select(entry_key(context, F.col("symbol")), "lift", "count", context == ROOT)
+        frequent, rare, n_rare = _split_lifts(lifts.toDF("key", "lift", "count", "at_root"), local_entries)
+        n_cold = self.branches.agg(F.sum("n_terms")).first()[0] or 0
+        bins = max(cluster.defaultParallelism, math.ceil((n_rare + n_cold) / _TERMS_PER_BIN))
+        cold = self.branches.select((F.col("shard") % bins).alias("bin"), "contexts", "entries")
+        backoffs = _collect_by_key(self.hot_contexts, "context", "backoff")
+        local = LocalTerms(self.layout, bins, backoffs, frequent, KeyFilter.of(rare, n_rare))
+        return union_all([cold, materialize(pack_lifts(rare, bins))]), cluster.broadcast(local)
 
 
 def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
@@ -118,68 +177,45 @@ def fit_suffix_tree(docs: DataFrame, growth: Growth = Growth()) -> SuffixTree:
 
     Without any row, the tree is a root that knows no word.
     """
-    texts = docs.select(whole_text().alias("text"))
-    with lean_storage(docs.sparkSession), scratch_scope(docs.sparkSession) as keep:
+    spark, texts = docs.sparkSession, docs.select(whole_text().alias("text"))
+    with lean_storage(spark), scratch_scope(spark) as keep:
         hot = _hot_contexts(texts, _HOT_SHARE, growth.max_depth)
         counts = materialize(_count_next_symbols(texts, hot.index, growth.max_depth))
-        words = counts.where(F.col("context") == _ROOT)
+        smoothed = F.col("count") + growth.smoothing
+        words = keep(counts.where(F.col("context") == ROOT).withColumn("lift", F.log10(smoothed / growth.smoothing)))
         tokens, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
         mass = tokens + growth.smoothing * (vocabulary + 1)
-        of_hot = materialize(_repeated_after_hot(counts, hot, growth))
-        of_cold = materialize(_repeated_after_cold(texts, hot.index, words, tokens, growth))
 
-        smoothed = F.col("count") + growth.smoothing
-        levels = [words.withColumns({"probability": smoothed / mass, "lift": F.log10(smoothed / growth.smoothing)})]
-        for depth in range(1, growth.max_depth + 1):
-            repeated = of_hot.unionByName(of_cold).where(F.col("depth") == depth)
-            levels.append(materialize(_next_level(repeated, levels[-1])))
-        release(of_hot, of_cold)
-
-        root, *levels = levels
-        stored = "context", "symbol", "count", "lift"
-        contexts = [docs.sparkSession.createDataFrame([], _RETAINED).limit(0)]
-        entries = [keep(root.select(*stored))]
-        for level in reversed(levels):
-            contexts.append(keep(_retain(level, contexts[-1], growth.min_divergence)))
-            entries.append(keep(skew_join(level.select(*stored), contexts[-1].select("context"), "context", "semi")))
-            release(level)
+        levels, repeated = [words.withColumn("probability", smoothed / mass)], _repeated_after_hot(counts, hot, growth)
+        for depth in range(1, max(hot["depth"], default=0) + 1):
+            levels.append(materialize(_next_level(repeated.where(F.col("depth") == depth), levels[-1])))
+        release(counts)
+
+        passes = _passes(tokens, _SYMBOLS_PER_FITTING_PASS, _MAX_FITTING_PASSES)
+        per_pass = max(spark.sparkContext.defaultParallelism, math.ceil(tokens / passes / _SYMBOLS_PER_SHARD))
+        common = words.orderBy(F.desc("count")).limit(CODED_WORDS).select("symbol").toArrow()["symbol"].to_numpy()
+        layout = Layout(hot.index, pd.Index(np.append(common, START)), growth.max_depth, passes * per_pass)
+        shared, branches = spark.sparkContext.broadcast(layout), []
+        for first in range(0, layout.shards, per_pass):
+            counted = materialize(_count_branches(texts, shared, range(first, first + per_pass), growth))
+            branches.append(keep(_fit_branches(counted, per_pass, union_all(levels), growth.min_divergence)))
+            release(counted)
+        branches = union_all(branches)
+
+        stems = branches.select("depth", F.explode("stems").alias("parent"))
+        contexts = [spark.createDataFrame([], "context long, parent long, count long, backoff double").limit(0)]
+        entries = [words]
+        for depth in reversed(range(1, len(levels))):
+            longer = stems.where(F.col("depth") == depth + 1).select("parent").union(contexts[-1].select("parent"))
+            contexts.append(keep(_retain(levels[depth], longer, growth.min_divergence)))
+            retained = contexts[-1].select("context")
+            entries.append(keep(skew_join(levels[depth].select(*words.columns), retained, "context", "semi")))
     unknown = math.log10(growth.smoothing / mass)
-    return SuffixTree(union_all(contexts).drop("parent"), union_all(entries), growth.max_depth, tokens, unknown)
-
-
-def _key(context: Column | np.ndarray, symbol: Column | np.ndarray) -> Column | np.ndarray:
-    """One number for a context and a symbol, which are independent hashes."""
-    return context.bitwiseXOR(symbol) if isinstance(context, Column) else context ^ symbol
-
-
-class _Symbols:
-    """The symbols of a slice of texts."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words, offsets = word_hashes(texts)
-        self.values = np.insert(words, offsets[1:], _END)
-        self.offsets = offsets + np.arange(len(offsets))
-        self.owners = owners_of(self.offsets)
-
-    def before(self, places: np.ndarray, distance: int) -> np.ndarray:
-        """The symbols at the given distance before some places."""
-        older = places - distance
-        inside = older >= self.offsets[self.owners[places]]
-        return np.where(inside, self.values[older * inside], _START)
+    return SuffixTree(union_all(contexts).drop("parent"), union_all(entries), branches, layout, tokens, unknown)
 
-    def lengthen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> np.ndarray:
-        """The contexts of the given depth before some places, from those that are one symbol shorter."""
-        return chain_hash(contexts, self.before(places, depth))
 
-    def walk(self, known: pd.Index, max_depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down, the places whose context of each depth is a known one, and those contexts."""
-        places, contexts = np.arange(len(self.values)), np.full(len(self.values), _ROOT)
-        yield places, contexts
-        for depth in range(1, max_depth + 1):
-            contexts = self.lengthen(places, contexts, depth)
-            is_known = known.get_indexer(contexts) >= 0
-            places, contexts = places[is_known], contexts[is_known]
-            yield places, contexts
+def _passes(size: int, per_pass: int, most: int) -> int:
+    return min(size // per_pass + 1, most)
 
 
 def _hot_contexts(texts: DataFrame, share: float, max_depth: int) -> pd.DataFrame:
@@ -191,10 +227,10 @@ def _hot_contexts(texts: DataFrame, share: float, max_depth: int) -> pd.DataFram
     half_share = share / 2
 
     def report(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for symbols in (_Symbols(rows["text"]) for rows in slices):
+        for symbols in (Symbols(rows["text"], max_depth) for rows in slices):
             size = len(symbols.values)
-            yield [_ROOT], [_ROOT], [0], [size]
-            places, parents = np.arange(size), np.full(size, _ROOT)
+            yield [ROOT], [ROOT], [0], [size]
+            places, parents = np.arange(size), np.full(size, ROOT)
             for depth in range(1, max_depth + 1):
                 contexts = symbols.lengthen(places, parents, depth)
                 codes, distinct = pd.factorize(contexts)
@@ -219,14 +255,14 @@ def _count_next_symbols(texts: DataFrame, known: pd.Index, max_depth: int) -> Da
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for symbols in (_Symbols(rows["text"]) for rows in slices):
-            for places, contexts in symbols.walk(shared.value, max_depth):
-                codes, keys = pd.factorize(_key(contexts, symbols.values[places]))
+        for symbols in (Symbols(rows["text"], max_depth) for rows in slices):
+            for places, contexts in symbols.walk(shared.value):
+                codes, keys = pd.factorize(entry_key(contexts, symbols.values[places]))
                 context_of = np.empty_like(keys)
                 context_of[codes] = contexts
                 # In runs of one context the rows take far less room in the shuffle.
                 order = np.argsort(context_of)
-                yield context_of[order], _key(context_of, keys)[order], np.bincount(codes)[order]
+                yield context_of[order], entry_key(context_of, keys)[order], np.bincount(codes)[order]
 
     partial = map_partitions(texts, count, "context long, symbol long, count long")
     return partial.groupBy("context", "symbol").agg(F.sum("count").alias("count"))
@@ -246,94 +282,134 @@ def _repeated_after_hot(counts: DataFrame, hot: pd.DataFrame, growth: Growth) ->
     return repeated.where(F.col("n") >= growth.min_count)
 
 
-def _repeated_after_cold(texts: DataFrame, hot: pd.Index, words: DataFrame, tokens: int, growth: Growth) -> DataFrame:
-    """The rows of :func:`_repeated_after_hot` for all other contexts.
+def _by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    """A few of so many consecutive shards per task. Hashing so few keys would give some tasks many and others none."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(shards / _SHARDS_PER_TASK))
+    return rows.repartitionById(tasks, "shard")
 
-    Each symbol goes, with those before it, to the shard of its shortest cold context. That shard thereby has every
-    occurrence of the longer contexts too, so one shuffle serves all depths. Common words travel as two-byte codes.
+
+def _count_branches(texts: DataFrame, layout: Broadcast[Layout], shards: range, growth: Growth) -> DataFrame:
+    """The cold contexts of some shards with their repeated entries, packed into a row per shard and depth.
+
+    ``wanted`` has the keys of the entries outside the shard, at the root or in a hot context, that they inherit from.
     """
-    spark, width = texts.sparkSession, growth.max_depth + 1
-    common = words.orderBy(F.desc("count")).limit(_SHORT_CODES).select("symbol").toArrow()["symbol"].to_numpy()
-    shared = spark.sparkContext.broadcast((hot, pd.Index(common)))
-    shards = max(shuffle_partitions(spark), math.ceil(tokens / _SYMBOLS_PER_SHARD))
-
-    def deal(rows: pa.RecordBatch) -> Columns:
-        (hot, common), symbols = shared.value, _Symbols(rows["text"])
-        places, contexts = np.arange(len(symbols.values)), np.full(len(symbols.values), _ROOT)
-        grams = np.column_stack([symbols.before(places, distance) for distance in range(width)])
-        shard_of = np.zeros(len(places), np.min_scalar_type(shards))
-        for depth in range(1, width):
-            contexts = chain_hash(contexts, grams[places, depth])
-            shard_of[places] = contexts % shards
-            is_hot = hot.get_indexer(contexts) >= 0
-            places, contexts = places[is_hot], contexts[is_hot]
-        sent = np.delete(np.arange(len(grams)), places)
-        sent = sent[np.argsort(shard_of[sent], kind="stable")]
-        shard_of, values = shard_of[sent].astype(np.int32), grams.take(sent, axis=0).ravel()
-        starts = np.flatnonzero(run_starts(shard_of))
-        codes, bounds = (common.get_indexer(values) + 1).astype(np.uint16), np.append(starts, len(sent)) * width
-        uncoded = np.flatnonzero(codes == 0)
-        return shard_of[starts], pack(codes, bounds), pack(values[uncoded], np.searchsorted(uncoded, bounds))
+
+    def send(rows: pa.RecordBatch) -> Columns:
+        symbols = Symbols(rows["text"], growth.max_depth)
+        places, shard_of = layout.value.route(symbols)
+        due = np.flatnonzero((shard_of >= shards.start) & (shard_of < shards.stop))
+        targets = targets_of(shard_of[due])
+        order, offsets = deal(shard_of[due], targets)
+        return targets, *layout.value.encode(symbols, places[due[order]], offsets)
 
     def count(shard: pa.Table) -> Columns:
-        (hot, common), codes = shared.value, unpack(shard["codes"], np.uint16)[0]
-        values = np.append(0, common)[codes]
-        values[codes == 0] = unpack(shard["uncoded"], np.int64)[0]
-        levels = _count_in_shard(values.reshape(-1, width), hot, growth)
-        return [np.concatenate(column) for column in zip(*levels)]
+        levels = _count_in_shard(layout.value.decode(shard), layout.value, growth)
+        return [list(column) for column in zip(*((shard["shard"][0].as_py(), *level) for level in levels))]
 
-    dealt = map_slices(texts, deal, "shard int, codes binary, uncoded binary")
-    # Hashing so few keys would give some tasks several shards and others none.
-    dealt = dealt.repartitionById(shuffle_partitions(spark), "shard")
-    return map_groups(dealt, ["shard"], count, _REPEATED)
+    dealt = map_slices(texts, send, "shard int, codes binary, uncoded binary")
+    return map_groups(_by_shard(dealt, len(shards)), ["shard"], count, f"{_LEVEL}, wanted array<long>")
 
 
-def _count_in_shard(grams: np.ndarray, hot: pd.Index, growth: Growth) -> Iterator[Columns]:
+def _count_in_shard(grams: np.ndarray, layout: Layout, growth: Growth) -> Iterator[tuple]:
     """Per depth, the repeated entries of the cold contexts. A row of ``grams`` is a symbol and those before it.
 
     One occurrence is left out and one discounted, so only a count of three can make a divergence positive. A context
-    without such a count fails the test, as do all that lengthen it, and need not leave the shard.
+    without such a count fails the test, as do all that lengthen it, and need not be stored.
     """
-    places, parents = np.arange(len(grams)), np.full(len(grams), _ROOT)
+    places, parents = np.arange(len(grams)), np.full(len(grams), ROOT)
     for depth in range(1, grams.shape[1]):
         codes, contexts = pd.factorize(chain_hash(parents, grams[places, depth]))
         n = np.bincount(codes)
-        enough = n[codes] >= growth.min_count
+        enough = np.flatnonzero(n[codes] >= growth.min_count)
         places, parents, codes = places[enough], parents[enough], codes[enough]
-        symbols = grams[places, 0]
-        entries, keys = pd.factorize(_key(contexts[codes], symbols))
+        cold = np.flatnonzero(~layout.is_hot(contexts)[codes])
+        entries, keys = pd.factorize(entry_key(contexts[codes[cold]], grams[places[cold], 0]))
         counts, at = np.bincount(entries), np.empty_like(keys)
-        at[entries] = np.arange(len(entries))
-        d, once = np.bincount(codes[at]), np.bincount(codes[at[counts == 1]], minlength=len(n))
+        at[entries] = cold
+        of = codes[at]
+        d, once = np.bincount(of), np.bincount(of[counts == 1], minlength=len(n))
         may_pass = np.full(len(n), growth.min_divergence <= 0)
-        may_pass[codes[at[counts > 2]]] = True
-        at = at[(counts > 1) & may_pass[codes[at]]]
-        at = at[hot.get_indexer(contexts[codes[at]]) < 0]
-        at = at[np.argsort(codes[at])]
-        of, depths = codes[at], np.full(len(at), depth)
-        yield depths, parents[at], contexts[of], n[of], d[of], once[of], symbols[at], counts[entries[at]]
+        may_pass[of[counts > 2]] = True
+        stored = np.flatnonzero((counts > 1) & may_pass[of])
+        stored = stored[np.argsort(of[stored])]
+        symbols, parent_of = grams[places[at[stored]], 0], parents[at[stored]]
+        starts = np.flatnonzero(run_starts(of[stored]))
+        own, sizes = of[stored[starts]], np.diff(starts, append=len(stored))
+        yield (
+            depth,
+            records(_COUNTED_CONTEXT, contexts[own], parent_of[starts], sizes, n[own], d[own], once[own]).tobytes(),
+            records(_COUNTED_ENTRY, symbols, counts[stored]).tobytes(),
+            pd.unique(entry_key(parent_of, symbols)[(parent_of == ROOT) | layout.is_hot(parent_of)]),
+        )
         parents = contexts[codes]
 
 
-def _next_level(repeated: DataFrame, parents: DataFrame) -> DataFrame:
-    """The entries of one depth, each with its ``gain``: its part of the divergence when an occurrence is left out.
+def _fit_branches(counted: DataFrame, shards: int, outside: DataFrame, min_divergence: float) -> DataFrame:
+    """The retained part of counted branches, given the ``probability`` of each entry ``outside`` the shards.
+
+    ``stems`` has the parents outside the shard that a row's contexts need, and ``n_terms`` counts the row's terms.
+    """
+    known = outside.select(entry_key(F.col("context"), F.col("symbol")).alias("key"), "probability")
+    inherited = counted.select("shard", F.explode("wanted").alias("key")).join(known.hint("merge"), "key")
+
+    def fit(shard: pa.Table) -> Columns:
+        given = pd.Series(*(shard[name].drop_null().to_numpy() for name in ("probability", "key")))
+        levels = _fit_in_shard(shard.filter(shard["depth"].is_valid()).sort_by("depth"), given, min_divergence)
+        return [list(column) for column in zip(*((shard["shard"][0].as_py(), *level) for level in levels))]
+
+    rows = _by_shard(union_all([counted.drop("wanted"), inherited]), shards)
+    return map_groups(rows, ["shard"], fit, f"{_LEVEL}, stems array<long>, n_terms long")
+
+
+def _fit_in_shard(counted: pa.Table, given: pd.Series, min_divergence: float) -> Iterator[tuple]:
+    """Weigh a shard's entries from the shortest contexts on, then retain its contexts from the longest back."""
+    levels, above, shorter = [], given, []
+    for row in counted.to_pylist():
+        contexts = np.frombuffer(row["contexts"], _COUNTED_CONTEXT)
+        entries = np.frombuffer(row["entries"], _COUNTED_ENTRY)
+        of, offsets = np.repeat(contexts, contexts["entries"]), offsets_of(contexts["entries"])
+        inherited = above.to_numpy()[above.index.get_indexer(entry_key(of["parent"], entries["symbol"]))]
+        terms = _weigh(entries["count"], of["n"], of["d"], of["once"], inherited)
+        passes = list_sums(terms["gain"], offsets) + terms["single_gain"][offsets[:-1]] >= min_divergence
+        fitted = (
+            records(CONTEXT, contexts["context"], contexts["entries"], contexts["n"], terms["backoff"][offsets[:-1]]),
+            records(ENTRY, entries["symbol"], entries["count"], terms["lift"]),
+        )
+        parents = pd.Index(contexts["parent"].copy())
+        levels.append((row["depth"], *fitted, passes, parents, ~parents.isin(shorter)))
+        keys = np.append(given.index, entry_key(of["context"], entries["symbol"]))
+        above, shorter = pd.Series(np.append(given, terms["probability"]), keys), contexts["context"].copy()
+
+    needed = []
+    for depth, contexts, entries, passes, parents, is_first in reversed(levels):
+        kept = passes | pd.Index(contexts["context"].copy()).isin(needed)
+        contexts, entries = contexts.compress(kept), entries.compress(np.repeat(kept, contexts["entries"]))
+        needed, stems = parents[kept], parents[kept & is_first].unique().to_numpy()
+        yield depth, contexts.tobytes(), entries.tobytes(), stems, len(contexts) + len(entries)
+
+
+def _weigh(count: _Values, n: _Values, d: _Values, once: _Values, inherited: _Values) -> dict[str, _Values]:
+    """The terms of entries, and the ``gain`` of each: its part of the divergence when an occurrence is left out.
 
     The ``backoff`` and ``single_gain``, the part of all symbols seen once, belong to the entry's context.
     """
-    count, n, d, inherited = F.col("count"), F.col("n"), F.col("d"), F.col("inherited")
-    above = parents.select(_key(F.col("context"), F.col("symbol")), "probability").toDF("key", "inherited")
-    return repeated.join(above, _key(F.col("parent"), F.col("symbol")) == F.col("key")).select(
-        "parent",
-        "context",
-        "symbol",
-        "count",
-        ((count - 1 + d * inherited) / n).alias("probability"),
-        F.log10(1 + (count - 1) / (d * inherited)).alias("lift"),
-        (count / n * F.log10(((count - 2) / inherited + d) / (n - 1))).alias("gain"),
-        (F.col("once") / n * F.log10(F.greatest(d - 1, F.lit(1)) / (n - 1))).alias("single_gain"),
-        F.log10(d / n).alias("backoff"),
-        "n",
-    )
+    in_spark = isinstance(count, Column)
+    log10, others = (F.log10, F.greatest(d - 1, F.lit(1))) if in_spark else (np.log10, np.maximum(d - 1, 1))
+    return {
+        "probability": (count - 1 + d * inherited) / n,
+        "lift": log10(1 + (count - 1) / (d * inherited)),
+        "gain": count / n * log10(((count - 2) / inherited + d) / (n - 1)),
+        "single_gain": once / n * log10(others / (n - 1)),
+        "backoff": log10(d / n),
+    }
+
+
+def _next_level(repeated: DataFrame, parents: DataFrame) -> DataFrame:
+    """The weighed entries of the hot contexts of one depth."""
+    above = parents.select(entry_key(F.col("context"), F.col("symbol")), "probability").toDF("key", "inherited")
+    entries = repeated.join(above, entry_key(F.col("parent"), F.col("symbol")) == F.col("key"))
+    terms = _weigh(*map(F.col, ("count", "n", "d", "once", "inherited")))
+    return entries.withColumns(terms).select("parent", "context", "symbol", "count", "n", *terms)
 
 
 def _retain(level: DataFrame, longer: DataFrame, min_divergence: float) -> DataFrame:
@@ -350,83 +426,19 @@ def _small_table(beside: DataFrame, contexts: pd.DataFrame) -> DataFrame:
     return F.broadcast(beside.sparkSession.createDataFrame(pa.Table.from_pandas(contexts, preserve_index=False)))
 
 
-def _split_terms(terms: DataFrame, room: int) -> tuple[pd.Series, DataFrame, int]:
-    """At most ``room`` of the most frequent terms by their key, all other terms, and the number of those others."""
+def _split_lifts(lifts: DataFrame, room: int) -> tuple[pd.Series, DataFrame, int]:
+    """At most ``room`` of the most frequent lifts by their key, all other lifts, and the number of those others."""
     frequency = F.floor(4 * F.log2("count"))
-    classes = sorted(terms.groupBy(frequency).count().collect(), reverse=True)
+    classes = sorted(lifts.groupBy(frequency).count().collect(), reverse=True)
     least, taken = math.inf, 0
     for of_class, size in classes:
         if taken + size > room:
             break
         least, taken = of_class, taken + size
-    frequent, rare = terms.where(frequency >= least).select("key", "term").toArrow(), terms.where(frequency < least)
-    n_rare = sum(size for _, size in classes) - taken
-    return pd.Series(frequent["term"].to_numpy(), frequent["key"].to_numpy()), rare, n_rare
-
-
-def _score_locally(
-    rows: pa.RecordBatch, frequent: pd.Series, rare_filter: KeyFilter, max_depth: int, shards: int
-) -> Columns:
-    """A row per text with its sums over the broadcast terms, then one per text and shard with the keys to look up."""
-    symbols = _Symbols(rows["text"])
-    sums, rare_keys, rare_owners = [], [], []
-
-    def add_terms(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Returns which keys are among the frequent terms, and which may be among the rare ones."""
-        at = frequent.index.get_indexer(keys)
-        is_frequent, is_rare = at >= 0, at < 0
-        is_rare[~is_frequent] = rare_filter.may_hold(keys[~is_frequent])
-        sums.append(np.bincount(owners[is_frequent], frequent.to_numpy()[at[is_frequent]], len(rows)).astype(float))
-        rare_keys.append(keys[is_rare])
-        rare_owners.append(owners[is_rare])
-        return is_frequent, is_rare
-
-    is_known, _ = add_terms(_key(_ROOT, symbols.values), symbols.owners)
-    places, contexts = np.arange(len(symbols.values)), np.full(len(symbols.values), _ROOT)
-    for depth in range(1, max_depth + 1):
-        contexts = symbols.lengthen(places, contexts, depth)
-        may_be_retained = np.logical_or(*add_terms(contexts, symbols.owners[places]))
-        places, contexts = places[may_be_retained], contexts[may_be_retained]
-        add_terms(_key(contexts, symbols.values[places]), symbols.owners[places])
-    keys, owners = np.concatenate(rare_keys), np.concatenate(rare_owners)
-    owners, shard_of = owners.astype(np.min_scalar_type(len(rows))), (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.lexsort((shard_of, owners))
-    starts = np.flatnonzero(run_starts(owners[order], shard_of[order]))
-    ids = rows.select(["doc_id", "text_hash"]).take(np.append(np.arange(len(rows)), owners[order[starts]]))
-    known = np.bincount(symbols.owners[is_known], minlength=len(rows))
-    begun = [np.pad(column, (0, len(starts))) for column in (np.diff(symbols.offsets), known, sums[0], sum(sums))]
-    home = chain_hash(rows["text_hash"].to_numpy(), rows["doc_id"].fill_null(0).to_numpy()) % shards
-    bounds = np.pad(np.append(starts, len(keys)), (len(rows), 0))
-    return *ids.columns, *begun, np.append(home, shard_of[order[starts]]).astype(np.int32), pack(keys[order], bounds)
-
-
-def _deal_terms(rows: pa.RecordBatch, shards: int) -> Columns:
-    """The terms of a slice, packed into one row per shard."""
-    keys, terms, at_root = (rows[name].to_numpy(zero_copy_only=False) for name in ("key", "term", "at_root"))
-    shard_of = (keys % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard_of, kind="stable")
-    bounds = np.append(np.flatnonzero(run_starts(shard_of[order])), len(keys))
-    return shard_of[order[bounds[:-1]]].astype(np.int32), *(pack(of[order], bounds) for of in (keys, terms, at_root))
-
-
-def _add_rare_terms(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The rows of texts, with the terms of their keys added to their sums. The rows of terms must come first."""
-    parts, index = [], None
-    for rows in slices:
-        n_parts = len(rows) - rows["terms"].null_count
-        if index is None:
-            parts.append(rows[:n_parts])
-            if n_parts == len(rows):
-                continue
-            table = pa.Table.from_batches(parts)
-            index = pd.Index(unpack(table["keys"], np.int64)[0])
-            # A key without a term is found at -1, where it adds nothing.
-            terms = np.append(unpack(table["terms"], np.float64)[0], 0)
-            at_root = np.append(unpack(table["at_root"], bool)[0], False)
-        rows = rows[n_parts:]
-        keys, offsets = unpack(rows["keys"], np.int64)
-        at = index.get_indexer(keys)
-        found, is_word = terms[at], at_root[at]
-        added = {"known": is_word.astype(np.int64), "base": is_word * found, "total": found}
-        sums = (rows[name].to_numpy() + list_sums(values, offsets) for name, values in added.items())
-        yield rows["doc_id"], rows["text_hash"], rows["n_tokens"], *sums
+    frequent = _collect_by_key(lifts.where(frequency >= least), "key", "lift")
+    return frequent, lifts.where(frequency < least), sum(size for _, size in classes) - taken
+
+
+def _collect_by_key(rows: DataFrame, key: str, value: str) -> pd.Series:
+    table = rows.select(key, value).toArrow()
+    return pd.Series(table[value].to_numpy(), table[key].to_numpy())

@@ -9,7 +9,7 @@ from tallyard.llm import jobs, key_filter, suffix_tree
 from tallyard.llm.jobs_sql import UNIGRAM_SCORES_SQL
 from tallyard.llm.suffix_tree import Growth, fit_suffix_tree
 from tests.llm.corpus import documents, odd_rows, prose, run_sql
-from tests.support import sample_folder
+from tests.support import sample_folder, shuffle_bytes
 
 GROWTH = Growth(max_depth=3, min_count=5)
 WORDS = list("abcdefgh")
@@ -100,6 +100,26 @@ def test_small_shards_and_an_overfull_filter_change_nothing(spark, as_if_large,
     assert rounded(tree.score(documents(spark, rows), 50)) == Counter((n, *plain.scores(text)) for n, text in rows)
 
 
+def test_fitting_and_scoring_in_passes_change_nothing(spark, trees, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_HOT_SHARE", 0.1)
+    monkeypatch.setattr(suffix_tree, "_SYMBOLS_PER_FITTING_PASS", 1)
+    monkeypatch.setattr(suffix_tree, "_BYTES_PER_SCORING_PASS", 1)
+    (at_once, plain), rows = trees, list(enumerate([*TRAINING, None, "", TRAINING[0]]))
+    tree = fit_suffix_tree(documents(spark, rows), GROWTH)
+    lifts, expected = ({row[:3]: row.lift for row in fitted.entries.collect()} for fitted in (tree, at_once))
+    assert lifts == pytest.approx(expected)
+    rows += odd_rows()
+    assert rounded(tree.score(documents(spark, rows), 20)) == Counter((n, *plain.scores(text)) for n, text in rows)
+
+
+def test_a_word_takes_little_disk_even_if_the_tree_has_outgrown_its_filter(spark, trees, monkeypatch):
+    monkeypatch.setattr(key_filter, "_MAX_CELLS", 1)
+    vocabulary, texts, words = [*WORDS, *(f"rare{n}" for n in range(50))], 200, 500
+    docs = documents(spark, [(n, prose(n, words, vocabulary)) for n in range(texts)])
+    peak, _ = shuffle_bytes(spark, lambda: trees[0].score(docs, local_entries=1).collect())
+    assert peak < 25 * texts * words
+
+
 def test_every_state_is_a_probability_distribution(trees):
     _, plain = trees
     symbols = [*plain.counts[()], "any unknown word"]

@@ -6,13 +6,16 @@ import importlib
 import importlib.util
 import os
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -76,6 +79,34 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffle_bytes(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """Do the work and watch its shuffle files. Returns the most bytes that they held at once, and their sum."""
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, done = [Path(folder.getPath()) for folder in manager.localDirs()], Event()
+
+    def files() -> set[str]:
+        found = ((root, name) for folder in folders for root, _, names in os.walk(folder) for name in names)
+        return {f"{root}/{name}" for root, name in found if name.endswith(".data")}
+
+    def watch(earlier: set[str]) -> tuple[int, int]:
+        peak, seen, last = 0, {}, False
+        while not last:
+            last, now = done.wait(0.1), {}
+            for path in files() - earlier:
+                with suppress(FileNotFoundError):
+                    now[path] = os.path.getsize(path)
+            peak, seen = max(peak, sum(now.values())), seen | now
+        return peak, sum(seen.values())
+
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(watch, files())
+        try:
+            work()
+        finally:
+            done.set()
+    return watching.result()
+
+
 def sql_of(job: Job) -> str | None:
     """The SQL that states the job's result, if there is any."""
     name = f"{job.__module__}_sql"
