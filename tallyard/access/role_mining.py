@@ -6,15 +6,19 @@ every member already holds, so adopting it changes nobody's access.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.access.rights import RIGHT
-from tallyard.operators.joins import skew_join, union_all
-from tallyard.sources.scratch import materialize, materialize_counted, release
+from tallyard.functions.numbers import bigint
+from tallyard.operators.joins import fan_out_join, skew_join, union_all
+from tallyard.operators.ordering import number_rows
+from tallyard.sources.scratch import materialize, materialize_counted, release, scratch_scope
 
 # One pick gives wide groups with few common rights, two give narrow groups with many.
 _PICKS_PER_CANDIDATE = (1, 2) * 6
+_HASHED_SEARCHES = 4
+_GRANT = ("user_name", "right")
 
 
 def propose_roles(grants: DataFrame, min_members: int = 3) -> DataFrame:
@@ -24,52 +28,109 @@ def propose_roles(grants: DataFrame, min_members: int = 3) -> DataFrame:
 
     Users fall into candidate groups by min-hashes of their rights, so similar users meet without being compared.
     Each user joins the candidate that saves most per member. The search is then repeated on the grants left over,
-    until it saves nothing.
+    until it saves nothing. Hashes find small overlaps only by luck, which takes ever more searches as the grants grow.
+    So if a few searches have all saved something, an exhaustive one takes the rest.
     """
-    (remaining, left), replaced = materialize_counted(grants.select("user_name", *RIGHT)), []
-    while True:
-        # Seeding by the number of grants gives each search new hashes, yet the same grants the same search.
-        candidates = materialize(_candidate_groups(remaining, seed=left))
-        rated = skew_join(candidates, _worthwhile(_common_rights(candidates, remaining, min_members)), "role")
-        merit = F.struct(F.col("grants_saved") / F.col("members"), "role")
-        joined = materialize(rated.groupBy("user_name").agg(F.max_by("role", merit).alias("role")))
-
-        common = materialize(_common_rights(joined, remaining, min_members))
-        role_rights = skew_join(common.drop("members"), _worthwhile(common), "role")
-        covered, count = materialize_counted(
-            skew_join(skew_join(remaining, joined, "user_name"), role_rights, ["role", *RIGHT])
-        )
-        replaced.append(covered)
-        release(candidates, joined, common)
-        if count == 0:
-            break
-        searched = remaining
-        remaining, left = materialize_counted(skew_join(searched, covered, ["user_name", *RIGHT], "anti"))
-        release(searched)
-    role_name = F.format_string("proposed_%016x", "role").alias("role_name")
-    return union_all(replaced).select(role_name, "user_name", *RIGHT, "members", "rights", "grants_saved")
-
-
-def _candidate_groups(grants: DataFrame, seed: int) -> DataFrame:
-    """Each user's candidate groups as ``role``: the users for whom one min-hash, or two, pick the same rights."""
-    hashed = grants.select("user_name", F.xxhash64(F.lit(seed), *RIGHT).alias("right"))
+    with scratch_scope(grants.sparkSession) as keep:
+        grants = materialize(grants.select("user_name", *RIGHT))
+        rights = number_rows(grants.select(*RIGHT).distinct(), RIGHT, "right")
+        (remaining, left), replaced = materialize_counted(skew_join(grants, rights, RIGHT)), []
+        for _ in range(_HASHED_SEARCHES):
+            # Seeding by the number of grants gives each search new hashes, yet the same grants the same search.
+            covered, count = materialize_counted(_search_by_hashes(remaining, left, min_members))
+            replaced.append(covered)
+            if count == 0:
+                break
+            remaining, left = materialize_counted(skew_join(remaining, covered, _GRANT, "anti"))
+        else:
+            replaced += _search_by_pairs(remaining.select(*_GRANT), min_members)
+        role_name = F.format_string("proposed_%016x", "role").alias("role_name")
+        named = skew_join(union_all(replaced), rights, "right")
+        return keep(named.select(role_name, "user_name", *RIGHT, "members", "rights", "grants_saved"))
+
+
+def _search_by_hashes(grants: DataFrame, seed: int, min_members: int) -> DataFrame:
+    """The grants replaced if each user joins the best group for which one min-hash, or two, pick the same rights."""
     groups = [
-        F.xxhash64(*(F.min(F.xxhash64("right", F.lit(band), F.lit(pick))) for pick in range(picks)))
+        F.xxhash64(*(F.min(F.xxhash64("hash", F.lit(band), F.lit(pick))) for pick in range(picks)))
         for band, picks in enumerate(_PICKS_PER_CANDIDATE)
     ]
-    signatures = hashed.groupBy("user_name").agg(F.array(*groups).alias("groups"))
-    return signatures.select("user_name", F.explode("groups").alias("role"))
+    hashed = grants.withColumn("hash", F.xxhash64(F.lit(seed), *RIGHT)).groupBy("user_name")
+    signatures = materialize(hashed.agg(F.array(*groups).alias("groups"), F.bit_or(_bit("right")).alias("mask")))
+    candidates = signatures.select("user_name", "mask", F.explode("groups").alias("role"))
+    best = F.max_by("role", F.struct("merit", "role")).alias("role")
+    joined = materialize(_offers(candidates, grants, min_members).groupBy("user_name").agg(best))
+    return _replaced(_offers(joined.withColumn("mask", bigint(-1)), grants, min_members))
 
 
-def _common_rights(groups: DataFrame, grants: DataFrame, min_members: int) -> DataFrame:
-    """For each group with enough ``members``, the rights that all of them hold."""
-    sizes = groups.groupBy("role").agg(F.count("*").alias("members")).where(F.col("members") >= min_members)
-    held = skew_join(grants, skew_join(groups, sizes, "role"), "user_name")
-    return held.groupBy("role", "members", *RIGHT).count().where(F.col("count") == F.col("members")).drop("count")
+def _search_by_pairs(grants: DataFrame, min_members: int) -> list[DataFrame]:
+    """The grants replaced, pass by pass, until no role at all would save anything.
+
+    Such a role has at least two rights, so the holders of each pair of rights are all the candidates there are. A user
+    joins all that do not overlap, best first. A grant that no candidate offers to replace is not searched again.
+    """
+    min_members = max(min_members, 2)
+    grants = skew_join(grants, grants.groupBy("right").count().where(F.col("count") >= min_members), "right", "semi")
+    masks = grants.groupBy("user_name").agg(F.bit_or(_bit("right")).alias("mask"))
+    (grants, left), replaced = materialize_counted(skew_join(grants, masks, "user_name")), []
+    while left:
+        pairs = fan_out_join(grants, grants.select("user_name", F.col("right").alias("other")), "user_name")
+        role = F.xxhash64(F.lit(len(replaced)), "right", "other").alias("role")
+        candidates = pairs.where(F.col("right") < F.col("other")).select("user_name", "mask", role)
+        best_first = F.sort_array(F.collect_list(F.struct("merit", "role", "common")), asc=False)
+        offers = _offers(candidates, grants, min_members).groupBy("user_name").agg(best_first.alias("offers"))
+        offered = F.array_distinct(F.flatten("offers.common")).alias("offered")
+        choices = materialize(offers.select("user_name", _without_overlaps(F.col("offers")).alias("chosen"), offered))
+
+        joined = choices.select("user_name", F.inline("chosen"))
+        sizes = joined.groupBy("role").agg(F.count("*").alias("members")).where(F.col("members") >= min_members)
+        replaced.append(materialize(_replaced(_worthwhile(skew_join(joined, sizes, "role")))))
+        mask = F.aggregate("offered", bigint(0), lambda bits, right: bits.bitwiseOR(_bit(right)))
+        still_open = choices.withColumn("mask", mask).select("user_name", "mask", F.explode("offered").alias("right"))
+        searched, (grants, left) = grants, materialize_counted(skew_join(still_open, replaced[-1], _GRANT, "anti"))
+        release(searched, choices)
+    return replaced
+
+
+def _offers(groups: DataFrame, grants: DataFrame, min_members: int) -> DataFrame:
+    """A row per member of each group that would save grants as a role, with the rights that are ``common`` to it.
+
+    Of groups with the same members one stands for all. A member's ``mask`` has the bit of each right that they hold, so
+    only the rights whose bit is in all masks of a group need to be counted.
+    """
+    described = F.count("*"), F.bit_and("mask"), F.bit_xor(F.xxhash64("user_name"))
+    sizes = groups.groupBy("role").agg(*described).toDF("role", "members", "mask", "crew")
+    sizes = sizes.where(F.col("members") >= min_members).groupBy("members", "mask", "crew")
+    sizes = sizes.agg(F.max("role").alias("role")).drop("crew")
+    members = materialize(skew_join(groups.drop("mask"), sizes, "role"))
+    held = skew_join(grants.select(*_GRANT), members, "user_name").where(F.col("mask").bitwiseAND(_bit("right")) != 0)
+    common = held.groupBy("role", "members", "right").count().where(F.col("count") == F.col("members"))
+    roles = _worthwhile(common.groupBy("role", "members").agg(F.collect_list("right").alias("common")))
+    return skew_join(members.select("user_name", "role"), roles, "role")
+
+
+def _worthwhile(roles: DataFrame) -> DataFrame:
+    """The rows of the roles that would save grants, with the ``grants_saved`` and, as ``merit``, those per member."""
+    members, rights = F.col("members"), F.size("common")
+    saved = members * rights - members - rights
+    return roles.where(saved > 0).withColumns({"grants_saved": saved, "merit": saved / members})
+
+
+def _without_overlaps(offers: Column) -> Column:
+    """Those of the offers, taken in order, that share no right with one taken before."""
+
+    def consider(taken: Column, offer: Column) -> Column:
+        clashes = F.arrays_overlap(F.flatten(taken["common"]), offer["common"])
+        return F.when(clashes, taken).otherwise(F.concat(taken, F.array(offer)))
+
+    return F.aggregate(offers, F.array().cast("array<struct<merit:double,role:bigint,common:array<bigint>>>"), consider)
+
+
+def _replaced(memberships: DataFrame) -> DataFrame:
+    rights, right = F.size("common").cast("bigint").alias("rights"), F.explode("common").alias("right")
+    return memberships.select("role", "user_name", "members", rights, "grants_saved", right)
 
 
-def _worthwhile(common: DataFrame) -> DataFrame:
-    """The groups that would save grants as a role."""
-    roles = common.groupBy("role", "members").agg(F.count("*").alias("rights"))
-    saved = F.col("members") * F.col("rights") - F.col("members") - F.col("rights")
-    return roles.withColumn("grants_saved", saved).where(F.col("grants_saved") > 0)
+def _bit(right: Column | str) -> Column:
+    """One of 64 bits for a right's number."""
+    return F.call_function("shiftleft", bigint(1), F.pmod(right, F.lit(64)).cast("int"))

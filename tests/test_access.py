@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 
@@ -181,6 +182,16 @@ def test_mining_the_grants_that_are_left_saves_nothing(spark):
     assert propose_roles(spark.createDataFrame(left, ["user_name", *RIGHT.split(", ")])).collect() == []
 
 
+def test_small_overlaps_are_all_found_without_waiting_for_lucky_hashes(spark):
+    dice = random.Random(0)
+    held = {f"user{n}": {f"table{t}" for t in dice.sample(range(90), 8)} for n in range(200)}
+    rows = [(user, table, "select", "*") for user in held for table in held[user]]
+    for row in propose_roles(spark.createDataFrame(rows, ["user_name", *RIGHT.split(", ")])).collect():
+        held[row.user_name].remove(row.object_name)
+    holders = Counter(pair for tables in held.values() for pair in combinations(sorted(tables), 2))
+    assert max(holders.values()) < 3
+
+
 def test_neither_the_public_nor_a_role_passes_a_right_on(spark, tmp_path):
     statements = [grant("select", "t", holder, option=True) for holder in ("PUBLIC", "crew", "ann")]
     statements += [grant("select", "t", f"from {holder}", by=holder) for holder in ("PUBLIC", "crew", "ann")]
