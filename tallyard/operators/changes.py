@@ -17,6 +17,8 @@ from tallyard.operators.constraints import (
     Tables,
     accepted,
     compared_key,
+    loose_matches,
+    parent_spelling,
     rejected,
     screen,
     screen_keys,
@@ -98,17 +100,14 @@ def load(offered: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool
         judged = materialize(screen_keys(keyed, "_key", spec.row_id).drop("_key"))
     else:
         judged = materialize(screened)
-    rows = _rows_to_store(judged, spec)
-    for field in spec.foreign_keys if loose_keys else ():
-        rows = respell(rows, field.name, field.parent, parents[field.parent])
-    return Insertion(rows, judged)
+    spellings = {field.name: F.col(parent_spelling(field)) for field in spec.foreign_keys if loose_keys}
+    return Insertion(_rows_to_store(judged.withColumns(spellings), spec), judged)
 
 
 def respell(rows: DataFrame, column: str, parent: TableSpec, loaded: DataFrame) -> DataFrame:
     """Replace each key by the spelling of the loaded parent row that it loosely matches, or by null if none does."""
-    spellings = loaded.select(compared_key(loaded, parent.key, loose_keys=True), parent.key).toDF("_key", "_spelling")
-    matched = skew_join(rows.withColumn("_key", compared_key(rows, column, loose_keys=True)), spellings, "_key", "left")
-    return matched.withColumn(column, F.col("_spelling")).drop("_key", "_spelling")
+    matched = skew_join(rows, loose_matches(rows, column, loaded, parent.key, "_spelling"), column, "left")
+    return matched.withColumn(column, F.col("_spelling")).drop("_spelling")
 
 
 def build_parents_first(

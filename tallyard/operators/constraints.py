@@ -16,6 +16,7 @@ from tallyard.functions.numbers import is_whole_number, unsigned_problem, unsign
 from tallyard.functions.text import loose
 from tallyard.model.spec import Field, TableSpec
 from tallyard.operators.joins import anti_join, flag_matches, semi_join, skew_join, union_all
+from tallyard.sources.scratch import materialize
 
 NOT_NULL = "not_null"
 TYPE = "type"
@@ -40,7 +41,8 @@ def screen(
 ) -> DataFrame:
     """Add ``violation``, the first of ``rules`` that an offered row breaks.
 
-    Generated columns are not judged, because the table fills them in.
+    Generated columns are not judged, because the table fills them in. With ``loose_keys``, each foreign key that is
+    checked also gets the column that :func:`parent_spelling` names.
     """
     fields = [field for field in spec.fields if not field.generated]
     flagged = _flag_parents(rows, spec, parents, loose_keys) if FOREIGN_KEY in rules else rows
@@ -49,7 +51,23 @@ def screen(
         widened = (field for field in fields if (field.name, field.offered_type) not in rows.dtypes)
         broken[TYPE] |= any_of(~fits_type(rows, field.name, field.offered_type) for field in widened)
     first_broken = F.coalesce(*(F.when(condition, rule) for rule, condition in broken.items()))
-    return flagged.select(*rows.columns, first_broken.alias(VIOLATION))
+    spellings = map(parent_spelling, spec.foreign_keys if loose_keys and FOREIGN_KEY in rules else ())
+    return flagged.select(*rows.columns, *spellings, first_broken.alias(VIOLATION))
+
+
+def parent_spelling(field: Field) -> str:
+    """The column in which loose screening gives a foreign key as its parent spells it, or null if it has none."""
+    return f"{field.name}_of_parent"
+
+
+def loose_matches(rows: DataFrame, column: str, parent: DataFrame, key: str, spelling: str) -> DataFrame:
+    """Each distinct value of ``column`` that loosely matches a parent's ``key``, with the least ``spelling`` of that.
+
+    Loose comparison is slow, so it is done once per spelling. The rows themselves join this result by exact text.
+    """
+    values, keys = rows.select(column).distinct(), parent.select(F.col(key).alias(spelling))
+    keys = keys.groupBy(compared_key(keys, spelling, loose_keys=True).alias(_KEY)).agg(F.min(spelling).alias(spelling))
+    return values.withColumn(_KEY, compared_key(values, column, loose_keys=True)).join(keys, _KEY).drop(_KEY)
 
 
 def fits_type(rows: DataFrame, column: str, wanted: DataType | str) -> Column:
@@ -125,7 +143,7 @@ def orphans(rows: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool
     if not spec.foreign_keys:
         raise ValueError(f"{spec.name} declares no foreign key")
     return union_all(
-        anti_join(*_by_reference(rows.where(present(field.name)), field, parents, loose_keys), _KEY).select(
+        anti_join(rows.where(present(field.name)), _referable(rows, field, parents, loose_keys), field.name).select(
             *origin(spec),
             F.lit(field.name).alias("column_name"),
             F.col(field.name).cast("string").alias("missing_key"),
@@ -197,16 +215,23 @@ def _has_parent(field: Field) -> str:
     return f"_{field.name}_has_parent"
 
 
-def _by_reference(rows: DataFrame, field: Field, parents: Tables, loose_keys: bool) -> list[DataFrame]:
-    """The rows and the parent table of one foreign key, both with the key to join them on."""
-    sides = (rows, field.name), (parents[field.parent], field.parent.key)
-    return [side.withColumn(_KEY, compared_key(side, column, loose_keys)) for side, column in sides]
+def _referable(rows: DataFrame, field: Field, parents: Tables, loose_keys: bool) -> DataFrame:
+    """The exact values with which a foreign key of the rows finds a parent."""
+    parent, key = parents[field.parent], field.parent.key
+    if loose_keys:
+        return materialize(loose_matches(rows, field.name, parent, key, parent_spelling(field)))
+    return parent.select(F.col(key).alias(field.name))
 
 
 def _flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables, loose_keys: bool = False) -> DataFrame:
+    flagged = rows
     for field in spec.foreign_keys:
-        rows = flag_matches(*_by_reference(rows, field, parents, loose_keys), _KEY, _has_parent(field)).drop(_KEY)
-    return rows
+        values, flag = _referable(rows, field, parents, loose_keys), _has_parent(field)
+        if loose_keys:
+            flagged = skew_join(flagged, values, field.name, "left").withColumn(flag, present(parent_spelling(field)))
+        else:
+            flagged = flag_matches(flagged, values, field.name, flag)
+    return flagged
 
 
 def _list_faults(rows: DataFrame, spec: TableSpec, faults: Mapping[Field, tuple[Column, list[Column]]]) -> DataFrame:

@@ -8,6 +8,7 @@ from tallyard.operators import changes
 from tallyard.operators.scripts import run_script
 from tallyard.sources.dataset import Dataset
 from tallyard.supply import change_script, questions
+from tests.support import final_plan
 from tests.worked_example import TABLES
 
 WORK = {
@@ -38,3 +39,11 @@ def test_a_load_runs_its_joins_once(spark, example, tally, monkeypatch):
     monkeypatch.setattr(changes, "screen", lambda *given, **options: real_screen(*given, **options).where(counting))
     WORK["load"](Dataset(spark, example).tables(*SUPPLY_TABLES)).collect()
     assert passes() == 1
+
+
+def test_a_loose_load_takes_the_spellings_from_the_joins_that_check_the_keys(spark, example):
+    tables = Dataset(spark, example).tables(*SUPPLY_TABLES)
+    offered = tables[SHIPMENTS].withColumn("sno", F.lower("sno"))
+    loaded = changes.load(offered, SHIPMENTS, tables, loose_keys=True).table.drop("id")
+    assert sorted(loaded.collect()) == sorted(row[1:] for row in TABLES[SHIPMENTS])
+    assert "Join" not in final_plan(loaded)
