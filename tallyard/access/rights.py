@@ -25,8 +25,12 @@ def is_grant() -> Column:
     return equals(action="grant")
 
 
-def right_events(log: DataFrame) -> DataFrame:
-    """One row per grant or revoke and right that it names. Repeats stay, so this needs no shuffle and no state."""
+def right_events(log: DataFrame, *carried: str) -> DataFrame:
+    """One row per grant or revoke and right that it names, with the log's ``carried`` columns.
+
+    Repeats stay, so this needs no shuffle and no state.
+    """
+    grantable = is_true(F.col("grantable")).alias("grantable")
     spelt_out = F.when(equals(privilege="all"), F.lit(list(ALL_PRIVILEGES))).otherwise(F.array("privilege"))
     return (
         log.where(F.col("action").isin("grant", "revoke") & present("grantee"))
@@ -34,7 +38,7 @@ def right_events(log: DataFrame) -> DataFrame:
         .select("*", F.inline("privileges"))
         .withColumn("privilege", F.explode(spelt_out))
         .where(present(*RIGHT))
-        .select("seq", "issued_at", "action", "grantor", *HOLDING, is_true(F.col("grantable")).alias("grantable"))
+        .select("seq", "issued_at", "action", "grantor", *HOLDING, grantable, *carried)
     )
 
 

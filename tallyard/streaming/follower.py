@@ -19,6 +19,8 @@ class Follower(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # A follower that remembers earlier batches in a table gets each batch as it came, and transforms it when storing.
+    remembers_in_table: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
@@ -46,9 +48,9 @@ class Follower(ABC):
         """
         self.prepare()
         trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
+        rows = stream if self.remembers_in_table else self.transform(stream)
         query = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{self.name}")
             .trigger(**trigger)
             .foreachBatch(self._handle)

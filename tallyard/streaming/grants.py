@@ -9,7 +9,10 @@ from tallyard.access.rights import HOLDING, RIGHT, is_grant, right_events, stand
 from tallyard.functions.logic import present
 from tallyard.functions.numbers import bigint
 from tallyard.model.tables import GRANT_LOG
+from tallyard.operators.joins import anti_join, skew_join
+from tallyard.session import tile_rows
 from tallyard.sources.literals import no_rows
+from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.follower import Follower
 from tallyard.streaming.running_table import RunningTable, keep_newest
@@ -49,12 +52,14 @@ class HeldRights(Follower):
 class ShortLivedGrants(Follower):
     """An alert for each grant and later revoke that share rights and were issued within a given time.
 
-    Time is cut into slots of that length and the slot is part of the join key, so a revoke only meets the grants of
-    its own and the previous slot. Spark does not split a hot key in a stream, so the grants of a slot are also dealt
-    over ``salts`` keys, and each revoke goes to all of them. Neither number may change between runs of one stream.
+    The statements seen so far are kept in a table, not in the stream's state, and a batch reads only those within
+    reach of its own times. Time is cut into slots of the given length and the slot is part of the join key, so a revoke
+    only meets the grants of its own and the previous slot. The grants of a busy slot are also dealt over up to
+    ``salts`` keys, and each revoke goes to all of them. The time may not change between runs of one stream.
     """
 
     name = "short_lived_grants"
+    remembers_in_table = True
 
     def __init__(self, warehouse: Warehouse, within_seconds: int, salts: int = 8) -> None:
         super().__init__(warehouse)
@@ -62,32 +67,47 @@ class ShortLivedGrants(Follower):
             raise ValueError("within_seconds and salts must be positive")
         self.span, self.salts = within_seconds * _MICROS_PER_SECOND, salts
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        grants = _timed_events(stream.where(is_grant())).toDF(*HOLDING, "grant_seq", "granted")
-        revokes = _timed_events(stream.where(~is_grant())).toDF(*HOLDING, "revoke_seq", "revoked")
-        granted, revoked = F.col("granted"), F.col("revoked")
-        slots_in_reach = F.array(self._slot(revoked - self.span), self._slot(revoked))
-        grants = grants.withColumns({"slot": self._slot(granted), "salt": F.pmod(F.hash("grant_seq"), self.salts)})
-        revokes = revokes.withColumn("slot", F.explode(slots_in_reach))
-        revokes = revokes.withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-        met = grants.join(revokes, [*HOLDING, "slot", "salt"])
-        return met.where((revoked - granted).between(0, self.span) & (F.col("revoke_seq") > F.col("grant_seq")))
+    def transform(self, stream: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """A row per right that a grant and a revoke in reach share, unless both are among the ``earlier`` ones."""
+        log = stream.withColumn("new", F.lit(True))
+        log = log if earlier is None else log.unionByName(earlier.withColumn("new", F.lit(False)))
+        events, key = right_events(self._in_shared_slots(log), "new", "slot", "salt"), [*HOLDING, "slot", "salt"]
+        timed = [*key, "seq", _micros(), "new"]
+        grants = events.where(is_grant()).select(timed).toDF(*key, "grant_seq", "granted", "new_grant")
+        revokes = events.where(~is_grant()).select(timed).toDF(*key, "revoke_seq", "revoked", "new_revoke")
+        in_time = (F.col("revoked") - F.col("granted")).between(0, self.span)
+        is_new = F.col("new_grant") | F.col("new_revoke")
+        return grants.join(revokes, key).where(is_new & in_time & (F.col("revoke_seq") > F.col("grant_seq")))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        table, lists = f"{self.name}_statements", {name: F.array_distinct(name) for name in ("objects", "privileges")}
+        dated = batch.where(F.col("action").isin("grant", "revoke") & present("grantee", "issued_at"))
+        first, last = (micros or 0 for micros in dated.agg(F.min(_micros()), F.max(_micros())).first())
+        dated = dated.withColumns({**lists, "micros": _micros()})
+        earlier = self.warehouse.read_batches(table, dated.schema, before=number)
+        earlier = earlier.where(F.col("micros").between(first - self.span, last + self.span))
+        # Repeats are dropped before they can multiply. A repeat has the time of its original, so that is in reach.
+        new = self.warehouse.write(table, anti_join(dated.dropDuplicates(["seq"]), earlier, "seq"), number)
         # A statement arrives whole, so all rights that two statements share are matched in the same batch.
-        alerts = batch.groupBy("grant_seq", "revoke_seq", "grantee").agg(F.count_distinct(*RIGHT).alias("rights"))
-        self.warehouse.write(self.name, alerts, number)
+        pairs = self.transform(new, earlier).groupBy("grant_seq", "revoke_seq", "grantee")
+        self.warehouse.write(self.name, pairs.agg(F.count_distinct(*RIGHT).alias("rights")), number)
 
     def read(self) -> DataFrame:
         schema = "grant_seq bigint, revoke_seq bigint, grantee string, rights bigint"
         return self.warehouse.read_batches(self.name, schema)
 
-    def _slot(self, micros: Column) -> Column:
-        return micros - F.pmod(micros, F.lit(self.span))
-
-
-def _timed_events(log: DataFrame) -> DataFrame:
-    """The rights of each dated statement with its ``seq`` and time. Repeats are dropped before they can multiply."""
-    lists = {name: F.array_distinct(name) for name in ("objects", "privileges")}
-    statements = log.where(present("issued_at")).withColumns(lists).dropDuplicates(["seq"])
-    return right_events(statements).select(*HOLDING, "seq", F.unix_micros("issued_at"))
+    def _in_shared_slots(self, log: DataFrame) -> DataFrame:
+        """The statements with each ``slot`` and ``salt`` in which they may meet another one of their grantee."""
+        own, previous = (micros - F.pmod(micros, F.lit(self.span)) for micros in (_micros(), _micros() - self.span))
+        slotted = log.withColumn("slot", F.explode(F.when(is_grant(), F.array(own)).otherwise(F.array(own, previous))))
+        grants = F.count_if(is_grant())
+        shared = (grants > 0) & F.bool_or(~is_grant()) & F.bool_or("new")
+        salts = F.least(F.ceil(grants / tile_rows(self.spark)), F.lit(self.salts))
+        slots = slotted.groupBy("grantee", "slot").agg(F.when(shared, salts).alias("salts")).where(present("salts"))
+        one, every = F.array(F.pmod(F.hash("seq"), "salts")), F.sequence(bigint(0), F.col("salts") - 1)
+        salt = F.explode(F.when(is_grant(), one).otherwise(every))
+        return materialize(skew_join(slotted, materialize(slots), ["grantee", "slot"]).withColumn("salt", salt))
+
+
+def _micros() -> Column:
+    return F.unix_micros("issued_at")

@@ -122,3 +122,16 @@ def test_the_grants_and_revokes_of_one_busy_grantee_meet_in_several_tasks(spark,
     met = ShortLivedGrants(Warehouse(spark), 3600).transform(spark.createDataFrame(log, GRANT_LOG.schema))
     per_task = Counter(column(met.select(F.spark_partition_id())))
     assert per_task.total() == 600 and len(per_task) > 2
+
+
+def test_short_lived_grants_are_found_across_batches_without_any_stream_state(spark, tmp_path):
+    def statement(seq, action, hour):
+        when = datetime(2025, 1, 1, hour, tzinfo=timezone.utc)
+        return seq, when, action, "dba", "ann", ["t"], [{"privilege": "all", "column_name": "*"}], False
+
+    data, out, revoke = tmp_path / "data", tmp_path / "out", statement(3, "revoke", 5)
+    for rows in ([revoke], [statement(1, "grant", 3), statement(2, "grant", 4)], [revoke, statement(4, "revoke", 5)]):
+        add_file(data, GRANT_LOG, rows)
+        alerts = jobs()["stream_short_lived_grants"](spark, str(data), str(out))
+    assert sorted(alerts.collect()) == [(2, 3, "ann", 5), (2, 4, "ann", 5)]
+    assert list(out.glob("_streams/*/commits")) and not list(out.glob("_streams/*/state/*"))
