@@ -15,7 +15,7 @@ from tallyard.functions.logic import present
 Keys = str | Sequence[str]
 
 # Up to this many places, Spark applies a limit on row_number before the shuffle as well as after it.
-_MAX_PLACES = 1000
+MAX_PLACES = 1000
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -35,8 +35,8 @@ def last_per_key(rows: DataFrame, keys: Keys, order: str) -> DataFrame:
 
 def top_per_key(rows: DataFrame, keys: Keys, places: int, *order: Column | str) -> DataFrame:
     """The first ``places`` rows of each key in the given order, with their ``place`` counting from 1."""
-    if not 0 < places <= _MAX_PLACES:
-        raise ValueError(f"places must lie between 1 and {_MAX_PLACES}")
+    if not 0 < places <= MAX_PLACES:
+        raise ValueError(f"places must lie between 1 and {MAX_PLACES}")
     place = F.row_number().over(Window.partitionBy(*key_list(keys)).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= places)
 

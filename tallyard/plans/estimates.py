@@ -11,6 +11,7 @@ from tallyard.functions.logic import equals, is_true, present
 from tallyard.functions.numbers import fits_unsigned
 from tallyard.model.tables import PARTS, SHIPMENTS
 from tallyard.operators.joins import skew_join, union_all
+from tallyard.session import bounded_tasks
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -94,16 +95,18 @@ def recommend_parts(
     """
     warehouse, pair = Warehouse(spark, out_dir), ["jno", "pno"]
     shipments = Dataset(spark, data_dir)[SHIPMENTS].where(present(*pair))
-    orders = materialize(shipments.groupBy(*pair, "sno").agg(F.count("*").alias("orders"), F.min("id").alias("id")))
-    first_uses = orders.groupBy(*pair).agg(F.min("id").alias("id"))
-    held_out = materialize(first_uses.where(F.col("id") % test_every == 0).select(*pair))
-    model = PartRecommender.fit(skew_join(orders, held_out, pair, "anti"), places)
-    suggestions = warehouse.write("suggested_parts", model.suggestions())
-
-    lists = {"model_hits": suggestions, "popularity_hits": model.popular}
-    listed = union_all(rows.select(*pair, F.lit(True).alias(name)) for name, rows in lists.items())
-    hits = skew_join(listed, held_out, pair, "semi").agg(*(F.count(name).alias(name) for name in lists))
-    warehouse.write("suggestion_hits", hits)
+    # A shipment leads to several votes, and a task that cannot hold its share of them would spill.
+    with bounded_tasks(spark, 2 * shipments.count()):
+        orders = materialize(shipments.groupBy(*pair, "sno").agg(F.count("*").alias("orders"), F.min("id").alias("id")))
+        first_uses = orders.groupBy(*pair).agg(F.min("id").alias("id"))
+        held_out = materialize(first_uses.where(F.col("id") % test_every == 0).select(*pair))
+        model = PartRecommender.fit(skew_join(orders, held_out, pair, "anti"), places)
+        suggestions = warehouse.write("suggested_parts", model.suggestions())
+
+        lists = {"model_hits": suggestions, "popularity_hits": model.popular}
+        listed = union_all(rows.select(*pair, F.lit(True).alias(name)) for name, rows in lists.items())
+        hits = skew_join(listed, held_out, pair, "semi").agg(*(F.count(name).alias(name) for name in lists))
+        warehouse.write("suggestion_hits", hits)
 
     in_order = F.sort_array(F.collect_list(F.struct("place", "pno")))["pno"]
     per_project = suggestions.groupBy("jno").agg(in_order.alias("suggested"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -16,6 +18,16 @@ Result = TypeVar("Result")
 
 MAX_GROUP_ROWS = "spark.tallyard.maxGroupRows"
 TILE_ROWS = "spark.tallyard.tileRows"
+TASK_ROWS = "spark.tallyard.taskRows"
+
+_PARTITION_COUNTS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+# Spark measures these in compressed bytes. Short rows take some ten times that in a task's sort or hash table.
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
+_SKEW_FACTOR = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,6 +70,23 @@ def temporary_settings(spark: SparkSession, values: Mapping[str, object]) -> Ite
                 spark.conf.set(key, value)
 
 
+def bounded_tasks(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Within the block, work on so many rows takes more tasks as they grow, not larger ones.
+
+    Shuffles get enough partitions, and those of hot keys are split early. Stricter settings of the session stay.
+    """
+    needed = math.ceil(rows / int(spark.conf.get(TASK_ROWS, "500000")))
+    counts = {key: max(int(count), needed) for key in _PARTITION_COUNTS if (count := spark.conf.get(key))}
+    sizes = {key: min(_bytes(spark.conf.get(key)), most) for key, most in _TASK_BYTES.items()}
+    return temporary_settings(spark, {**counts, **sizes, _SKEW_FACTOR: min(float(spark.conf.get(_SKEW_FACTOR)), 2)})
+
+
+def _bytes(size: str) -> int:
+    """A size such as ``64MB`` in bytes."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) << 10 * "bkmgtp".index(unit)
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Do the work for a few items at once, so that Spark jobs too small to fill the cluster do not queue up."""
     with_job_properties = inheritable_thread_target(spark)

@@ -13,14 +13,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.logic import is_true, present
 from tallyard.functions.numbers import sum_or_zero
 from tallyard.operators.joins import shared_items, skew_join, union_all
-from tallyard.operators.keys import top_per_key
+from tallyard.operators.keys import MAX_PLACES, top_per_key
 from tallyard.operators.ordering import OrderedGroups, number_rows
+from tallyard.session import max_group_rows
 from tallyard.sources.scratch import materialize, materialize_counted, release
 
 # A supplier's strength as a trait nears 1 once the project has ordered from it several times this often.
@@ -87,9 +88,13 @@ class PartRecommender:
         weighted = skew_join(materialize(shared), self.traits, ["jno", "trait"])
         votes = skew_join(weighted, self.affinities, ["trait", "pno"])
         completed = votes.groupBy(*_PAIR, "rank").agg(F.sum(F.col("weight") * F.col("count")).alias("score"))
-        candidates = union_all([*contenders, completed, self.popular]).groupBy(*_PAIR, "rank")
-        best = top_per_key(candidates.agg(F.max("score").alias("score")), "jno", self.places, F.desc("score"), "rank")
-        return best.select(*_PAIR, "place")
+        # A part is in each source at most once, so that many leading rows hold the best, and one shuffle finds them.
+        sources, best_first = [union_all(contenders), completed, self.popular], (F.desc("score"), "rank")
+        leading, enough = union_all(sources), len(sources) * self.places
+        if enough <= MAX_PLACES:
+            leading = top_per_key(leading, "jno", enough, *best_first)
+        candidates = leading.groupBy(*_PAIR, "rank").agg(F.max("score").alias("score"))
+        return top_per_key(candidates, "jno", self.places, *best_first).select(*_PAIR, "place")
 
     def _read_down_to(self, depth: int, traits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The candidates seen in the first entries of the traits' lists, and what is left to hope for per project.
@@ -100,23 +105,62 @@ class PartRecommender:
         first_unread = self.affinities.where(F.col("position") == depth + 1).select("trait", "count", "rank")
         traits = skew_join(traits, first_unread.toDF("trait", "next_count", "next_rank"), "trait", "left")
         traits = materialize(traits.withColumn("at_most", F.col("weight") * F.col("next_count")))
-        votes = skew_join(traits, self.affinities.where(F.col("position") <= depth), "trait").groupBy(*_PAIR, "rank")
-        score = F.sum(F.col("weight") * F.col("count")).alias("score")
-        seen = votes.agg(score, sum_or_zero("at_most").alias("ruled_out"))
-        seen = materialize(skew_join(seen, self.known, _PAIR, "anti"))
+        heaps = F.ceil(F.count("*") * depth / max_group_rows(traits.sparkSession)).alias("heaps")
+        unread = sum_or_zero("at_most").alias("unread"), F.max("next_rank").alias("next_rank")
+        rest = materialize(traits.groupBy("jno").agg(*unread, heaps))
+        readers = skew_join(traits, rest.drop("next_rank"), "jno")
+        votes = skew_join(readers, self.affinities.where(F.col("position") <= depth), "trait")
+        vote = (F.col("weight") * F.col("count")).alias("vote")
+        seen = materialize(self._tally(votes.select(*_PAIR, "rank", vote, "at_most", "unread", "heaps"), rest))
 
         leading = top_per_key(seen, "jno", self.places, F.desc("score"), "rank").where(F.col("place") == self.places)
         last_place = leading.select("jno", F.struct("score", (-F.col("rank")).alias("favour")).alias("last_place"))
-        rest = traits.groupBy("jno").agg(sum_or_zero("at_most").alias("unread"), F.max("next_rank").alias("next_rank"))
         # To get all that is unread, a part must tie with the next entry of every list, and so rank behind them all.
         best_unseen = F.struct(F.col("unread").alias("score"), (-F.col("next_rank")).alias("favour"))
         settled = (F.col("unread") == 0) | is_true(F.col("last_place") > best_unseen)
         return seen, materialize(rest.join(last_place, "jno", "left").withColumn("settled", settled))
 
+    def _tally(self, votes: DataFrame, projects: DataFrame) -> DataFrame:
+        """The ``score`` and what is ``ruled_out`` for each unknown part that may still win a place, in one shuffle.
+
+        A project's parts are dealt into its ``heaps``, of which only a large one has several. A part that cannot reach
+        the last place within its heap cannot reach the project's either, and goes no further.
+        """
+        heap = ["jno", "heap"]
+        known = skew_join(self.known.select(*_PAIR), projects.select("jno", "heaps"), "jno")
+        dealt = union_all([votes, known]).withColumn("heap", F.pmod(F.xxhash64("pno"), "heaps")).drop("heaps")
+        parts = dealt.repartition(*heap).groupBy(*heap, "pno").agg(
+            F.sum("vote").alias("score"),
+            sum_or_zero("at_most").alias("ruled_out"),
+            *(F.max(column).alias(column) for column in ("rank", "unread")),
+            F.bool_and(present("vote")).alias("unknown"),
+        )
+        so_far = Window.partitionBy(*heap).orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
+        parts = parts.where(F.col("unknown")).withColumn("to_reach", F.nth_value("score", self.places).over(so_far))
+        hopeless = is_true(F.col("score") + F.col("unread") - F.col("ruled_out") < F.col("to_reach"))
+        return parts.where(~hopeless).select(*_PAIR, "rank", "score", "ruled_out")
+
 
 def _most_popular_unknown(known: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
     """Each project's most widely used parts among those it does not know.
 
+    Nearly every project finds them in a short head of the ranking, which each task has. The others search all of it.
+    """
+    reach, part = _SLICE_GROWTH * places, F.struct("rank", "pno")
+    head = ranking.where(F.col("rank") <= reach).agg(F.sort_array(F.collect_list(part))).scalar()
+    in_head = known.withColumn("pno", F.when(F.array_contains(head["pno"], F.col("pno")), F.col("pno")))
+    taken = materialize(in_head.groupBy("jno").agg(F.collect_list("pno").alias("taken")))
+    suffices = F.size("taken") + places <= reach
+    unknown = F.filter("head", lambda entry: ~F.array_contains("taken", entry["pno"]))
+    near = taken.where(suffices).withColumn("head", head).select("jno", F.posexplode(F.slice(unknown, 1, places)))
+    others = materialize(skew_join(known, taken.where(~suffices), "jno", "semi"))
+    far = _search_ranking(others, ranking, places)
+    return near.select("jno", "col.*", (F.col("pos") + 1).alias("place")).unionByName(far)
+
+
+def _search_ranking(known: DataFrame, ranking: DataFrame, places: int) -> DataFrame:
+    """Each project's first unknown parts in the ranking, however many it knows.
+
     For a project that knows n parts, they lie within the first n + ``places`` of the overall ranking. Numbering its
     known parts yields those ranks without any one task having to count up to n.
     """

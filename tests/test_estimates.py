@@ -147,3 +147,11 @@ def test_suggestions_equal_scoring_every_part_for_every_project(spark, places):
         ranked = sorted((-scores[jno, pno], -users[pno], pno) for pno in users if (jno, pno) not in known)
         expected += [(jno, pno, place) for place, (*_, pno) in enumerate(ranked[:places], start=1)]
     assert sorted(model.suggestions().collect()) == sorted(expected)
+
+
+def test_parts_that_cannot_win_a_place_are_dropped_where_the_votes_are_counted(spark):
+    orders = [(f"J{s}-{n}", f"P{s}", f"S{s}", 1) for s in range(30) for n in range(s + 1)]
+    orders += [("buyer", "known", f"S{s}", 1) for s in range(30)]
+    model = PartRecommender.fit(spark.createDataFrame(orders, ["jno", "pno", "sno", "orders"]), places=2)
+    seen, _ = model._read_down_to(4, model.traits.where("jno = 'buyer'"))
+    assert sorted(row.pno for row in seen.collect()) == ["P28", "P29"]
