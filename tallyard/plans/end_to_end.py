@@ -9,7 +9,7 @@ from tallyard.model.spec import TableSpec
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS, SUPPLY_TABLES
 from tallyard.operators.changes import build_parents_first, load
 from tallyard.operators.constraints import Tables, rejected
-from tallyard.session import side_by_side
+from tallyard.session import bounded_tasks, side_by_side
 from tallyard.sources.catalog import publish
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.files import qualified
@@ -29,13 +29,14 @@ def supply_end_to_end(spark: SparkSession, data_dir: str, out_dir: str | None =
     if qualified(spark, warehouse.folder) == qualified(spark, data.folder):
         raise ValueError("out_dir must differ from the input folder, or a restart would take its own output as input")
     ledger = RunLedger(warehouse, f"end_to_end-{data.fingerprint(*SUPPLY_TABLES)}")
-    loaded = _load(data, warehouse, ledger)
-    _answer_questions(loaded, warehouse, ledger)
-    changed = _change(loaded, warehouse, ledger)
-
-    view = project_view.PROJECT_SUPPLY.define_over(changed, warehouse.folder, project_name=defaults.PROJECT_NAME)
-    reads, table = project_view.three_reads(view, defaults.SUPPLIER), "project_view_reads"
-    ledger.step(table, [table], lambda: warehouse.write(table, reads, partition_by=["section"]))
+    with bounded_tasks(spark, data[SHIPMENTS].count()):
+        loaded = _load(data, warehouse, ledger)
+        _answer_questions(loaded, warehouse, ledger)
+        changed = _change(loaded, warehouse, ledger)
+
+        view = project_view.PROJECT_SUPPLY.define_over(changed, warehouse.folder, project_name=defaults.PROJECT_NAME)
+        reads, table = project_view.three_reads(view, defaults.SUPPLIER), "project_view_reads"
+        ledger.step(table, [table], lambda: warehouse.write(table, reads, partition_by=["section"]))
 
     earlier_view = questions.to_projects_named(loaded[SHIPMENTS], loaded[PROJECTS], defaults.PROJECT_NAME)
     before = project_view.totals(earlier_view).toDF("pno", "qty_before")

@@ -1,6 +1,32 @@
 """The heavy jobs take more tasks as their input grows, not larger ones."""
 
+import pyarrow.parquet as pq
+import pytest
+
+from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
+from tallyard.plans import end_to_end
 from tallyard.session import TASK_ROWS, bounded_tasks, shuffle_partitions, temporary_settings
+from tests.support import AS_IF_LARGE, write_tables
+
+ROWS = 600
+
+
+@pytest.fixture
+def outgrown(spark, tmp_path):
+    """A folder with six tasks' worth of shipments, in a session that has one shuffle partition."""
+    tables = {
+        SUPPLIERS: [(n, f"S{n}", "supplier", 10, f"city{n}") for n in range(100)],
+        PARTS: [(n, f"P{n}", "part", "red", 1) for n in range(100)],
+        PROJECTS: [(n, f"J{n}", "project", f"city{n}") for n in range(100)],
+        SHIPMENTS: [(n, f"S{n % 97}", f"P{n % 89}", f"J{n % 100}", 1) for n in range(ROWS)],
+    }
+    with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": 1, TASK_ROWS: ROWS // 6}):
+        yield write_tables(tmp_path / "data", tables)
+
+
+def assert_written_by_small_tasks(files):
+    sizes = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 2
 
 
 def test_tasks_are_bounded_within_the_block_and_stricter_settings_stay(spark):
@@ -10,3 +36,8 @@ def test_tasks_are_bounded_within_the_block_and_stricter_settings_stay(spark):
             assert shuffle_partitions(spark) == 100
             assert (int(spark.conf.get(split)), int(spark.conf.get(advisory))) == (16 << 20, 8 << 10)
         assert (shuffle_partitions(spark), spark.conf.get(split)) == (8, "1g")
+
+
+def test_the_whole_workflow_loads_in_small_tasks(spark, outgrown, tmp_path):
+    end_to_end.supply_end_to_end(spark, outgrown, str(tmp_path / "out"))
+    assert_written_by_small_tasks(tmp_path.glob("out/shipments/00000000-*/*.parquet"))
