@@ -24,7 +24,7 @@ from tallyard.model.tables import (
 from tallyard.operators.changes import NEW_ID, build_parents_first, load, respell, stored_value
 from tallyard.operators.constraints import VIOLATION, Tables, origin, outcome, parent_spelling, rejected
 from tallyard.operators.joins import union_all
-from tallyard.session import side_by_side
+from tallyard.session import bounded_tasks, side_by_side
 from tallyard.sources.catalog import Database
 from tallyard.sources.csv_dump import dump_csv, restore_csv
 from tallyard.sources.dataset import Dataset
@@ -156,5 +156,6 @@ def _load_tables(data: Dataset, specs: Sequence[TableSpec], target: Database, lo
         target.warehouse.quarantine(spec.name, rejected(judged[spec]).drop(*map(parent_spelling, spec.foreign_keys)))
         return target.publish(spec, rows)
 
-    build_parents_first(data.spark, specs, load_table)
+    with bounded_tasks(data.spark, union_all(data[spec].select() for spec in specs).count()):
+        build_parents_first(data.spark, specs, load_table)
     return {spec: judged[spec] for spec in specs}

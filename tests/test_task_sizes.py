@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
-from tallyard.plans import end_to_end
+from tallyard.plans import end_to_end, loading
 from tallyard.session import TASK_ROWS, bounded_tasks, shuffle_partitions, temporary_settings
 from tests.support import AS_IF_LARGE, write_tables
 
@@ -41,3 +41,8 @@ def test_tasks_are_bounded_within_the_block_and_stricter_settings_stay(spark):
 def test_the_whole_workflow_loads_in_small_tasks(spark, outgrown, tmp_path):
     end_to_end.supply_end_to_end(spark, outgrown, str(tmp_path / "out"))
     assert_written_by_small_tasks(tmp_path.glob("out/shipments/00000000-*/*.parquet"))
+
+
+def test_a_load_numbers_the_shipments_in_small_tasks(spark, outgrown):
+    loading.supply_load(spark, outgrown, database="outgrown")
+    assert_written_by_small_tasks(spark.table("outgrown.shipments").inputFiles())
