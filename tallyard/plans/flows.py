@@ -14,6 +14,7 @@ from tallyard.model.spec import TableSpec
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
 from tallyard.operators.joins import every_pair, semi_join, skew_join, union_all
 from tallyard.operators.keys import top_per_key
+from tallyard.session import bounded_tasks
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.scratch import materialize
 from tallyard.sources.warehouse import Warehouse
@@ -24,7 +25,8 @@ _CITY_COLUMNS = {SUPPLIERS: "supplier_city", PROJECTS: "project_city"}
 
 def shipment_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Join every shipment to its supplier, part and project, and store the wide table for analysis."""
-    wide = _with_masters(Dataset(spark, data_dir), SUPPLIERS, PARTS, PROJECTS).select(
+    data = Dataset(spark, data_dir)
+    wide = _with_masters(data, SUPPLIERS, PARTS, PROJECTS).select(
         "id",
         "sname",
         "supplier_city",
@@ -35,7 +37,8 @@ def shipment_details(spark: SparkSession, data_dir: str, out_dir: str | None = N
         "qty",
         (F.col("qty") * F.col("weight")).alias("total_weight"),
     )
-    return Warehouse(spark, out_dir).write("shipment_details", wide)
+    with bounded_tasks(spark, data[SHIPMENTS].count()):
+        return Warehouse(spark, out_dir).write("shipment_details", wide)
 
 
 def city_color_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
-from tallyard.plans import end_to_end, loading
+from tallyard.plans import end_to_end, flows, loading
 from tallyard.session import TASK_ROWS, bounded_tasks, shuffle_partitions, temporary_settings
 from tests.support import AS_IF_LARGE, write_tables
 
@@ -46,3 +46,7 @@ def test_the_whole_workflow_loads_in_small_tasks(spark, outgrown, tmp_path):
 def test_a_load_numbers_the_shipments_in_small_tasks(spark, outgrown):
     loading.supply_load(spark, outgrown, database="outgrown")
     assert_written_by_small_tasks(spark.table("outgrown.shipments").inputFiles())
+
+
+def test_shipments_meet_their_masters_in_small_tasks(spark, outgrown):
+    assert_written_by_small_tasks(flows.shipment_details(spark, outgrown).inputFiles())
