@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from tallyard.functions.logic import present
 from tallyard.operators.joins import anti_join, semi_join
 from tallyard.operators.keys import Keys, key_list, last_per_key
 from tallyard.sources.warehouse import Warehouse
@@ -48,10 +49,13 @@ class RunningTable:
 
 
 def keep_newest(keys: Keys, order: str) -> Merge:
-    """Per key, the row with the highest ``order`` wins. Rows that no change names are not aggregated."""
+    """Per key, the row with the highest ``order`` wins. Rows that no change names are not aggregated.
+
+    A row without an ``order``, which has never been changed, loses to any change and so is only joined once.
+    """
 
     def merge(table: DataFrame, changes: DataFrame) -> DataFrame:
-        contested = semi_join(table, changes, keys).unionByName(changes)
+        contested = semi_join(table.where(present(order)), changes, keys).unionByName(changes)
         return anti_join(table, changes, keys).unionByName(last_per_key(contested, keys, order))
 
     return merge

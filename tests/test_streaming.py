@@ -18,10 +18,10 @@ from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.follower import Follower
 from tallyard.streaming.grants import ShortLivedGrants
-from tallyard.streaming.running_table import RunningTable, combine
+from tallyard.streaming.running_table import RunningTable, combine, keep_newest
 from tallyard.streaming.shipments import ShipmentCopy
 from tests import odd_tables
-from tests.support import add_file, assert_matches_sql, column, feed_row, sql_of
+from tests.support import add_file, assert_matches_sql, column, feed_row, final_plan, sql_of
 
 STREAMED = (SHIPMENT_FEED, GRANT_LOG)
 STREAM_JOBS = [pytest.param(job, id=name) for name, job in jobs().items() if name.startswith("stream_")]
@@ -135,3 +135,10 @@ def test_short_lived_grants_are_found_across_batches_without_any_stream_state(sp
         alerts = jobs()["stream_short_lived_grants"](spark, str(data), str(out))
     assert sorted(alerts.collect()) == [(2, 3, "ann", 5), (2, 4, "ann", 5)]
     assert list(out.glob("_streams/*/commits")) and not list(out.glob("_streams/*/state/*"))
+
+
+def test_rows_that_were_never_changed_are_joined_once(spark, as_if_large):
+    table = spark.range(3).withColumn("seq", F.lit(None).cast("bigint"))
+    merged = keep_newest("id", "seq")(table, spark.createDataFrame([(1, 7), (1, 5), (4, 6)], ["id", "seq"]))
+    assert dict(merged.collect()) == {0: None, 1: 7, 2: None, 4: 6}
+    assert final_plan(merged).count("Join") == 1
