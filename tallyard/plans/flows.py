@@ -50,14 +50,16 @@ def city_color_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("supplier_city").alias("city"), "color")
         .agg(F.count("*").alias("shipments"), F.sum("qty").alias("total_qty"))
     )
+    with bounded_tasks(spark, data[SHIPMENTS].count()):
+        totals = materialize(totals)
     return grid.join(totals, ["city", "color"], "left").fillna(0, ["shipments", "total_qty"])
 
 
 def city_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow from supplier cities to project cities (``level`` 2), per origin (1) and in all (0)."""
-    cities = ["supplier_city", "project_city"]
+    data, cities = Dataset(spark, data_dir), ["supplier_city", "project_city"]
     per_part = (
-        _with_masters(Dataset(spark, data_dir), SUPPLIERS, PROJECTS)
+        _with_masters(data, SUPPLIERS, PROJECTS)
         .groupBy(*cities, "pno")
         .agg(F.count("*").alias("shipments"), F.sum("qty").alias("qty"))
     )
@@ -70,7 +72,9 @@ def city_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     by_city = per_part.groupingSets([cities, cities[:1]], *cities).agg(level, *measures)
     # A rollup would leave the grand total out when there is nothing to count.
     in_all = per_part.agg(F.lit(0).alias("level"), *measures)
-    return union_all([by_city, in_all]).select("level", *cities, "shipments", "total_qty", "distinct_parts")
+    levels = union_all([by_city, in_all]).select("level", *cities, "shipments", "total_qty", "distinct_parts")
+    with bounded_tasks(spark, data[SHIPMENTS].count()):
+        return materialize(levels)
 
 
 def projects_supplied_locally(spark: SparkSession, data_dir: str) -> DataFrame:

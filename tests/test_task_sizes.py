@@ -1,12 +1,15 @@
 """The heavy jobs take more tasks as their input grows, not larger ones."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
 from tallyard.plans import end_to_end, flows, loading
 from tallyard.session import TASK_ROWS, bounded_tasks, shuffle_partitions, temporary_settings
-from tests.support import AS_IF_LARGE, write_tables
+from tests.support import AS_IF_LARGE, column, write_tables
 
 ROWS = 600
 
@@ -50,3 +53,9 @@ def test_a_load_numbers_the_shipments_in_small_tasks(spark, outgrown):
 
 def test_shipments_meet_their_masters_in_small_tasks(spark, outgrown):
     assert_written_by_small_tasks(flows.shipment_details(spark, outgrown).inputFiles())
+
+
+def test_city_flows_are_totalled_in_small_tasks(spark, outgrown):
+    routes = flows.city_flow_rollup(spark, outgrown).where("level = 2")
+    per_task = Counter(column(routes.select(F.spark_partition_id())))
+    assert per_task.total() == ROWS and max(per_task.values()) < ROWS / 2
