@@ -10,7 +10,8 @@ from tallyard.access.rights import HOLDING, RIGHT
 from tallyard.functions.logic import equals, present
 from tallyard.operators.joins import skew_join, union_all
 from tallyard.operators.keys import first_per_key
-from tallyard.sources.scratch import materialize
+from tallyard.session import bounded_tasks
+from tallyard.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _GROUP = ("peer_kind", "peer_group")
 _EVERYONE = "everyone"
@@ -49,9 +50,9 @@ def score_rights(effective: DataFrame, held: DataFrame, groups: DataFrame) -> Da
     All members of a role have what it holds in ``held``. So neither a role nor a set of roles vouches for a right that
     it confers itself, and a role that is out of place in a department shows up.
     """
-    groups = materialize(groups)
+    groups, counted = materialize_measured(groups, size=F.count("*"), users=F.count_if(equals(peer_kind=_EVERYONE)))
     sizes = groups.groupBy(*_GROUP).agg((F.count("*") - 1).alias("peers"))
-    effective = materialize(effective)
+    effective, rights = materialize_counted(effective)
     # No group explains a public right better than everyone does.
     public = effective.where(VIA_PUBLIC).withColumns(dict.fromkeys(_GROUP, F.lit(_EVERYONE)))
     others = skew_join(effective.where(~F.col(VIA_PUBLIC)), groups, "user_name")
@@ -60,10 +61,12 @@ def score_rights(effective: DataFrame, held: DataFrame, groups: DataFrame) -> Da
     telling = holders.where((F.col("peer_holders") > 0) | equals(peer_kind=_EVERYONE))
     conferred = held.select(F.lit("role"), *HOLDING).toDF(*_GROUP, *RIGHT)
     telling = skew_join(telling, conferred, conferred.columns, "anti")
-    compared = skew_join(in_groups, materialize(skew_join(telling, sizes, _GROUP)), [*_GROUP, *RIGHT])
 
     # Counting the user among the non-holders keeps a tiny group from vouching for a right completely.
     score = F.log2((F.col("peers") + 1) / F.greatest("peer_holders", F.lit(0.5)))
     explanation = F.struct(score.alias("score"), *_GROUP, "peers", "peer_holders")
-    best = compared.groupBy(*effective.columns).agg(F.min(explanation).alias("best"))
-    return best.select(*effective.columns, "best.*")
+    # Each right is sorted once per group of its user, and a task that cannot hold its share of that would spill.
+    with bounded_tasks(effective.sparkSession, rights * counted["size"] // max(counted["users"], 1)):
+        compared = skew_join(in_groups, materialize(skew_join(telling, sizes, _GROUP)), [*_GROUP, *RIGHT])
+        best = compared.groupBy(*effective.columns).agg(F.min(explanation).alias("best"))
+        return materialize(best.select(*effective.columns, "best.*"))

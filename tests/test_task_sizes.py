@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.model.tables import PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
-from tallyard.plans import end_to_end, flows, loading
+from tallyard.model.tables import GRANT_LOG, PARTS, PROJECTS, SHIPMENTS, SUPPLIERS
+from tallyard.plans import access_reviews, end_to_end, flows, loading
 from tallyard.session import TASK_ROWS, bounded_tasks, shuffle_partitions, temporary_settings
 from tests.support import AS_IF_LARGE, column, write_tables
 
@@ -16,12 +16,14 @@ ROWS = 600
 
 @pytest.fixture
 def outgrown(spark, tmp_path):
-    """A folder with six tasks' worth of shipments, in a session that has one shuffle partition."""
+    """A folder with six tasks' worth of shipments and grants, in a session that has one shuffle partition."""
+    reading = [{"privilege": "select", "column_name": "*"}]
     tables = {
         SUPPLIERS: [(n, f"S{n}", "supplier", 10, f"city{n}") for n in range(100)],
         PARTS: [(n, f"P{n}", "part", "red", 1) for n in range(100)],
         PROJECTS: [(n, f"J{n}", "project", f"city{n}") for n in range(100)],
         SHIPMENTS: [(n, f"S{n % 97}", f"P{n % 89}", f"J{n % 100}", 1) for n in range(ROWS)],
+        GRANT_LOG: [(n, None, "grant", "dba", f"user{n}", [f"table{n % 100}"], reading, False) for n in range(ROWS)],
     }
     with temporary_settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": 1, TASK_ROWS: ROWS // 6}):
         yield write_tables(tmp_path / "data", tables)
@@ -59,3 +61,8 @@ def test_city_flows_are_totalled_in_small_tasks(spark, outgrown):
     routes = flows.city_flow_rollup(spark, outgrown).where("level = 2")
     per_task = Counter(column(routes.select(F.spark_partition_id())))
     assert per_task.total() == ROWS and max(per_task.values()) < ROWS / 2
+
+
+def test_rights_are_scored_in_small_tasks(spark, outgrown):
+    per_task = Counter(column(access_reviews.unusual_grants(spark, outgrown).select(F.spark_partition_id())))
+    assert per_task.total() == ROWS and max(per_task.values()) < ROWS / 2
